@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.redshifts import filled_gap, prefer_new
+from skyledger.functions.redshifts import filled_gap_sql, prefer_new_sql
 from skyledger.functions.sql_text import quoted
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate, distinct_keys
@@ -14,10 +16,17 @@ from skyledger.operators.keys import aggregate, distinct_keys
 OUTCOME_FACTS = ("n_observations", "n_gap_rows", "z_original")
 
 
-def enrich(observations: DataFrame, matches: DataFrame, *match_columns: str) -> DataFrame:
+def enrich(
+    observations: DataFrame,
+    matches: DataFrame,
+    match_columns: Sequence[str] = (),
+    source_facts: DataFrame | None = None,
+) -> DataFrame:
     """Pair every observation with each matched object of its source; unmatched ones stay once.
 
-    The original redshift is kept beside the updated one. ``match_columns`` are carried along.
+    The original redshift is kept beside the updated one, and ``match_columns`` are carried along.
+    For observations that are only flagged, ``source_facts`` supplies ``n_observations`` and the
+    like within the same join, so that the wide rows are moved once rather than twice.
     """
     offers = matches.filter("is_matched").selectExpr(
         "id_new",
@@ -27,20 +36,29 @@ def enrich(observations: DataFrame, matches: DataFrame, *match_columns: str) ->
         "root AS _spectrum_root",
         *match_columns,
     )
-    return lookup_join(observations, offers, ["id_new"]).select(
-        *(quoted(name) for name in observations.columns if name.lower() not in ("file", "root")),
+    if source_facts is None:
+        joined = lookup_join(observations, offers, ["id_new"])
+    else:
+        per_source = source_facts.join(offers, "id_new", "left")
+        joined = lookup_join(observations, per_source, ["id_new"], rows_per_key="n_observations")
+    replaced = {"file", "root", *offers.columns[1:]}
+    return joined.selectExpr(
+        *(quoted(name) for name in joined.columns if name.lower() not in replaced),
         "zsp_new",
-        prefer_new("zsp_new", "zsp_best_avail").alias("zsp_best_avail_updated"),
-        filled_gap("zsp_new", "zsp_best_avail").alias("has_filled_gap"),
+        f"{prefer_new_sql('zsp_new', 'zsp_best_avail')} AS zsp_best_avail_updated",
+        f"{filled_gap_sql('zsp_new', 'zsp_best_avail')} AS has_filled_gap",
         "updated_version",
-        prefer_new("_spectrum_file", "file").alias("file"),
-        F.col("_spectrum_root").alias("root"),
+        f"{prefer_new_sql('_spectrum_file', 'file')} AS file",
+        "_spectrum_root AS root",
         *match_columns,
     )
 
 
 def build_gold(
-    validated: DataFrame, matches: DataFrame, previous: DataFrame | None = None
+    observations: DataFrame,
+    matches: DataFrame,
+    previous: DataFrame | None = None,
+    source_facts: DataFrame | None = None,
 ) -> DataFrame:
     """The enriched rows with ``is_newly_added_specz``: filled now, but not in the previous gold.
 
@@ -50,10 +68,9 @@ def build_gold(
     if previous is None:
         compared = matches.withColumn("_was_filled", F.lit(False))
     else:
-        filled = distinct_keys(previous, "id_new", "has_filled_gap")
-        marked = filled.withColumn("_was_filled", F.lit(True))
-        compared = lookup_join(matches.filter("is_matched"), marked, ["id_new"])
-    return enrich(validated, compared, "_was_filled").selectExpr(
+        filled = distinct_keys(previous, "id_new", "has_filled_gap").withColumn("_was_filled", F.lit(True))
+        compared = lookup_join(matches.filter("is_matched"), filled, ["id_new"], costly_facts=True)
+    return enrich(observations, compared, ["_was_filled"], source_facts).selectExpr(
         "* EXCEPT (_was_filled)",
         "has_filled_gap AND _was_filled IS NOT TRUE AS is_newly_added_specz",
     )

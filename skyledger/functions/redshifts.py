@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def prefer_new(new: str, old: str) -> Column:
+def prefer_new_sql(new: str, old: str) -> str:
     """The new value whenever there is one, even a negative one; otherwise the old."""
-    return F.expr(f"coalesce({new}, {old})")
+    return f"coalesce({new}, {old})"
 
 
-def filled_gap(new: str, old: str) -> Column:
+def filled_gap_sql(new: str, old: str) -> str:
     """Whether a real measurement replaces a missing one, as opposed to measuring it again."""
-    return F.expr(f"{new} IS NOT NULL AND {new} > 0 AND {old} < 0")
+    return f"({new} IS NOT NULL AND {new} > 0 AND {old} < 0)"
 
 
 def relative_offset_sql(value: str, truth: str) -> str:

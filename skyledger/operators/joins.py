@@ -37,15 +37,17 @@ def lookup_join(
     how: str = "left",
     *,
     rows_per_key: str | None = None,
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join a table that may have hot keys to one with few rows per key; null equals null.
 
-    The lookup is measured first. Within the session's broadcast threshold it is broadcast, and the
-    facts are not shuffled at all. Beyond it, the rows of each hot key are spread over many slices
-    and only that key's lookup rows are copied to each slice.
+    The lookup is measured first. Within the broadcast limit it is broadcast, and the facts are not
+    shuffled at all. Beyond it, the rows of each hot key are spread over many slices and only that
+    key's lookup rows are copied to each slice. ``how`` is ``left``, ``inner``, ``left_semi`` or
+    ``left_anti``.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If the lookup already has a
-    column that counts each key's facts, naming it in ``rows_per_key`` saves a pass over them.
+    Finding the hot keys takes an extra pass over the facts' keys, unless ``rows_per_key`` names a
+    lookup column that counts them. With ``costly_facts``, they are checkpointed for it.
     """
     if not isinstance(lookup, Sized):
         lookup = stage(lookup)
@@ -55,6 +57,7 @@ def lookup_join(
     if rows_per_key:
         counts = lookup.rows.select(*keys, F.col(rows_per_key).alias("_n_facts"))
     else:
+        facts = checkpoint(facts) if costly_facts else facts
         counts = _estimated_counts(facts, keys)
     hot = F.broadcast(_hot_keys(counts, keys))
     sliced = join_null_safe(facts, hot, keys, "left").withColumn(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from skyledger.operators.frames import literal_frame
 from skyledger.operators.keys import aggregate
 
 VERDICT = "qc_all_pass"
@@ -108,15 +109,16 @@ def failing_rows(flagged: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column with its count, mean, spread and range, from a single scan."""
-    profiles = (
-        f"""struct(
-            '{name}' AS column_name,
-            count({name}) AS n_values,
-            count(*) - count({name}) AS n_null,
-            avg({name}) AS mean_value,
-            stddev_samp({name}) AS stddev_value,
-            double(min({name})) AS min_value,
-            double(max({name})) AS max_value)"""
-        for name in columns
+    values = rows.select(*columns).unpivot([], list(columns), "column_name", "value")
+    profiles = aggregate(
+        values,
+        ["column_name"],
+        n_values="count(value)",
+        n_null="count(*) - count(value)",
+        mean_value="avg(value)",
+        stddev_value="stddev_samp(value)",
+        min_value="min(value)",
+        max_value="max(value)",
     )
-    return aggregate(rows, profiles=f"array({', '.join(profiles)})").selectExpr("inline(profiles)")
+    names = literal_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(profiles, "column_name", "left").fillna(0, ["n_values", "n_null"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.ordering import sort_columns
+from skyledger.functions.sql_text import quoted
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint
@@ -46,13 +47,11 @@ def rank_within(
         "_part",
         *keys,
         (rows_through_run - F.expr("_length + _first_slot - 1")).alias("_offset"),
-        *([F.sum("_length").over(group).alias(size)] if size else []),
-    )
-    return (
-        join_null_safe(placed, offsets, ["_part", *keys], "inner")
-        .withColumn(rank, F.expr("_slot + _offset"))
-        .drop("_part", "_slot", "_offset")
+        F.sum("_length").over(group).alias("_group_size"),
     )
+    added = [f"_slot + _offset AS {rank}", *([f"_group_size AS {size}"] if size else [])]
+    numbered = join_null_safe(placed, offsets, ["_part", *keys], "inner")
+    return numbered.selectExpr(*map(quoted, rows.columns), *added)
 
 
 def lag_within(

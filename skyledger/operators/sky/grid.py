@@ -63,7 +63,8 @@ class _Grid:
 def pairs_within(many: SkyPoints, few: SkyPoints, radius_arcsec: float) -> DataFrame:
     """Every pair of rows strictly closer than the radius, with its ``separation_arcsec``.
 
-    ``many`` is the side whose rows may pile up on one spot; its crowded cells are split.
+    ``many`` is the side whose rows may pile up on one spot; its crowded cells are split. It may be
+    read twice, so it should be a plain scan or a checkpoint.
     """
     grid = _Grid(radius_arcsec)
     met = lookup_join(grid.place(many), grid.spread(few), ["_cell"], "inner")
@@ -111,7 +112,7 @@ class SkyIndex:
 
         The catalogue's columns and ``separation_arcsec`` are null where there is none.
         """
-        met = lookup_join(self._grid.place(probes), self._cells, ["_cell"])
+        met = lookup_join(self._grid.place(probes), self._cells, ["_cell"], costly_facts=True)
         if self._crowd is None:
             return self._pick_listed(met, probes)
 

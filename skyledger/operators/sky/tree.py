@@ -3,13 +3,14 @@
 Widening a search radius until something turns up goes quadratic as soon as a distant probe's
 circle takes in a whole field. Instead the catalogue is sorted along a space-filling curve and cut
 into runs of ``FANOUT`` rows, runs of such runs, and so on. Each run is summarised by its bounding
-box and one member, its witness. A probe is certain to have a neighbour as near as the nearest
-witness, so it needs to look only into the boxes that come at least that close. Runs are cut by
-count rather than by area, so the depth is logarithmic however the rows cluster.
+box and by ``k`` of its members, its witnesses. A probe is certain to find ``k`` neighbours as near
+as any run's witnesses, so it needs to look only into the boxes that come at least that close. Runs
+are cut by count rather than by area, so the depth is logarithmic however the rows cluster.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ NEIGHBOUR_RANK = "neighbour_rank"
 FANOUT = 32
 PROBES_PER_TASK = 250_000
 
-_BOX_BYTES = 96
+_BOX_BYTES = 128
 _CURVE_BITS = 21
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 _ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
@@ -111,13 +112,13 @@ class SkyTree:
         )
 
     def _boxes(self, span: int, is_top: bool) -> Sized:
-        """One level's boxes and witnesses. A top box is found under its own number."""
-        summary = {}
-        for axis in AXES:
-            summary[f"low_{axis}"] = f"min({axis})"
-            summary[f"high_{axis}"] = f"max({axis})"
-            summary[f"witness_{axis}"] = f"min_by({axis}, (slot + {span // 2}) % {span})"
-        in_boxes = self._points.selectExpr("*", f"slot DIV {span} AS box")
+        """One level's boxes, and the boxes of their witnesses. A top box is its own parent."""
+        is_witness = f"slot % {span} - {max(0, span - self._k) // 2} BETWEEN 0 AND {self._k - 1}"
+        summary = {"n_witnesses": "count_if(is_witness)"}
+        for axis, end in itertools.product(AXES, ("min", "max")):
+            summary[f"{end}_{axis}"] = f"{end}({axis})"
+            summary[f"witness_{end}_{axis}"] = f"{end}(IF(is_witness, {axis}, NULL))"
+        in_boxes = self._points.selectExpr("*", f"slot DIV {span} AS box", f"{is_witness} AS is_witness")
         boxes = aggregate(in_boxes, ["box"], **summary).selectExpr(
             "*", f"box DIV {1 if is_top else FANOUT} AS parent"
         )
@@ -125,19 +126,16 @@ class SkyTree:
         return Sized(boxes, n_boxes, n_boxes * _BOX_BYTES)
 
     def _prune(self, visits: DataFrame) -> DataFrame:
-        """Tighten each probe's bound to its k-th nearest witness and keep the boxes within it."""
-        gap = length_sql("greatest(low_{axis} - probe_{axis}, probe_{axis} - high_{axis}, 0)")
-        to_witness = length_sql("witness_{axis} - probe_{axis}")
-        if self._k == 1:
-            assured = "min(to_witness) OVER (PARTITION BY _probe)"
-        else:
-            assured = f"""nth_value(to_witness, {self._k}) OVER (
-                PARTITION BY _probe ORDER BY to_witness
-                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+        """Tighten each probe's bound to the nearest set of witnesses; keep the boxes within it."""
+        gap = length_sql("greatest(min_{axis} - probe_{axis}, probe_{axis} - max_{axis}, 0)")
+        farthest = length_sql(
+            "greatest(witness_max_{axis} - probe_{axis}, probe_{axis} - witness_min_{axis})"
+        )
+        assured = f"IF(n_witnesses = {self._k}, {farthest} + {double_sql(CHORD_SLACK)}, NULL)"
+        bound = "least(bound, min(assured) OVER (PARTITION BY _probe))"
         probe = ["_probe", "probe_ra", "probe_dec", *(f"probe_{axis}" for axis in AXES)]
-        bound = f"least(bound, {assured} + {double_sql(CHORD_SLACK)})"
         return (
-            visits.selectExpr(*probe, "box", "bound", f"{gap} AS gap", f"{to_witness} AS to_witness")
+            visits.selectExpr(*probe, "box", "bound", f"{gap} AS gap", f"{assured} AS assured")
             .filter("gap <= bound")
             .selectExpr(*probe, "box AS parent", "gap", f"{bound} AS bound")
             .filter("gap <= bound")
@@ -147,9 +145,7 @@ class SkyTree:
 
 def _step_into(frontier: DataFrame, children: Sized) -> DataFrame:
     """Replace each box of the frontier by its children. Distant probes make edge boxes hot."""
-    if not children.fits_broadcast:
-        frontier = checkpoint(frontier)
-    return lookup_join(frontier, children, ["parent"], "inner")
+    return lookup_join(frontier, children, ["parent"], "inner", costly_facts=True)
 
 
 def _z_order_sql(word: int) -> str:

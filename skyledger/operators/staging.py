@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -14,6 +13,10 @@ from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import quoted
 
+# Higher than Spark's own threshold, which has to allow for being compared with rough estimates.
+BROADCAST_LIMIT_BYTES = 64 * 1024**2
+BROADCAST_LIMIT_SETTING = "spark.skyledger.maxBroadcastBytes"
+
 _WORD_BYTES = 8
 
 
@@ -28,10 +31,11 @@ class Sized:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-        setting = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-        return self.n_bytes <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+        """Whether the rows are within the session's limit, unless it has turned broadcasts off."""
+        conf = self.rows.sparkSession.conf
+        if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+            return False
+        return self.n_bytes <= int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
 
 
 def shared_folder(spark: SparkSession) -> str:

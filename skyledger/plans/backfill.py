@@ -21,8 +21,8 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint
 from skyledger.plans import tables
-from skyledger.sources.files import literal_path
-from skyledger.sources.release_files import release_lines, split_headers
+from skyledger.sources.files import list_files
+from skyledger.sources.release_files import read_release_lines
 from skyledger.sources.warehouse import Warehouse
 
 RELEASE_KEY = ("source_name", "catalogue_version")
@@ -35,8 +35,7 @@ def backfill_releases(warehouse: Warehouse, folder: str, pattern: str = "*.csv.g
     A file that lacks a required column is rejected whole. Such files are returned, and recorded in
     the control table, each with its ``missing_columns``.
     """
-    text = warehouse.spark.read.text(literal_path(folder), pathGlobFilter=pattern)
-    first_lines, lines = split_headers(release_lines(text))
+    first_lines, lines = read_release_lines(list_files(warehouse.spark, folder, pattern))
     headers = checkpoint(with_missing_columns(release_headers(first_lines)))
     accepted = headers.filter(_IS_ACCEPTED)
 

@@ -33,8 +33,10 @@ class GoldStage:
         """Publish gold from the saved silver tables."""
         return self.publish(self.warehouse.read(tables.OBSERVATIONS), self.warehouse.read(tables.MATCHES))
 
-    def publish(self, validated: DataFrame, matches: DataFrame) -> Row:
-        """Save a new snapshot and return its redshift coverage.
+    def publish(
+        self, observations: DataFrame, matches: DataFrame, source_facts: DataFrame | None = None
+    ) -> Row:
+        """Save a new snapshot, as ``build_gold`` makes it, and return its redshift coverage.
 
         Only an absent snapshot makes this a first run. One that cannot be read is an error, since
         carrying on would announce every filled gap as new.
@@ -43,7 +45,7 @@ class GoldStage:
         if not warehouse.written_by(tables.GOLD, self.run_id):
             previous = warehouse.read(tables.GOLD) if warehouse.exists(tables.GOLD) else None
             used = closest_matches(matches) if self.rules.one_match_per_source else matches
-            gold = build_gold(validated, used, previous)
+            gold = build_gold(observations, used, previous, source_facts)
             warehouse.replace(tables.GOLD, gold, [tables.OBSERVATIONS, tables.MATCHES], self.run_id)
 
         coverage = coverage_summary(gold_outcomes(warehouse.read(tables.GOLD))).first()

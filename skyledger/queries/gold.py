@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalogue.gold import enrich, project_outcomes
 from skyledger.catalogue.matches import SourceMatcher, closest_matches, match_within
-from skyledger.catalogue.observations import validate_observations
+from skyledger.catalogue.observations import MULTIPLICITY, summarise_sources
 from skyledger.catalogue.spectra import type_spectra
 from skyledger.operators.frames import literal_frame
 from skyledger.operators.quality import QualityGateError
@@ -96,7 +96,7 @@ def gold_one_match_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     observations = inputs.flagged.select("id_new", "srcid", "zsp_best_avail", "file")
     leading = ("id_new", "srcid", "zsp_best_avail", "objid")
-    enriched = enrich(observations, closest_matches(inputs.matches()), "objid")
+    enriched = enrich(observations, closest_matches(inputs.matches()), ["objid"])
     return enriched.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
@@ -151,9 +151,10 @@ def source_redshift_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_each(spark: SparkSession, inputs: Inputs, *releases: DataFrame) -> Warehouse:
     """A warehouse with one gold snapshot for each set of primary spectra, in the order given."""
-    validated = validate_observations(inputs.table("observations"))
-    matcher = SourceMatcher(inputs.sources())
+    sources = checkpoint(summarise_sources(inputs.flagged, "position", *MULTIPLICITY))
+    matcher = SourceMatcher(sources.drop(*MULTIPLICITY))
+    multiplicity = sources.select("id_new", *MULTIPLICITY)
     warehouse = fresh_warehouse(spark)
     for primaries in releases:
-        gold.GoldStage(warehouse).publish(validated, matcher.match(primaries))
+        gold.GoldStage(warehouse).publish(inputs.flagged, matcher.match(primaries), multiplicity)
     return warehouse

@@ -34,7 +34,7 @@ def match_rate(matches: DataFrame) -> DataFrame:
 
 def close_pairs(primaries: DataFrame, sources: DataFrame, radius_arcsec: float) -> DataFrame:
     """Every object and source that lie strictly within the radius of each other."""
-    pairs = pairs_within(source_points(sources), _objects(primaries), radius_arcsec)
+    pairs = pairs_within(source_points(checkpoint(sources)), _objects(primaries), radius_arcsec)
     return pairs.select("objid", "id_new", SEPARATION)
 
 

@@ -132,10 +132,9 @@ def follow_up_targets(
         .filter(f"best_sn >= {double_sql(min_sn)} AND z_updated IS NULL")
         .select("id_new", "ra_parent", "dec_parent", "best_sn")
     )
-    insecure = typed_spectra.filter(f"NOT grade <=> {SECURE_GRADE}")
-    spots = aggregate(insecure, ["ra", "dec"], n_spectra="count(*)")
-    pairs = pairs_within(spectrum_points(spots), source_points(targets), radius_arcsec)
-    nearby = aggregate(pairs, ["id_new"], n_spectra="sum(n_spectra)")
+    insecure = typed_spectra.filter(f"NOT grade <=> {SECURE_GRADE}").select("objid", "ra", "dec")
+    pairs = pairs_within(spectrum_points(insecure), source_points(targets), radius_arcsec)
+    nearby = aggregate(pairs, ["id_new"], n_spectra="count(*)")
     return targets.join(nearby, "id_new", "left").selectExpr(
         *targets.columns, "coalesce(n_spectra, 0) AS n_insecure_spectra"
     )

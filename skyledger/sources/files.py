@@ -7,23 +7,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The columns of Spark's binaryFile source, and the name within its path.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_NAME_SQL = "substring_index(path, '/', -1)"
+
 
 def literal_path(path: str) -> str:
     """A path escaped so that Spark's readers do not take any of it for a wildcard."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's ``file_name``, ``published_at`` and ``n_bytes``. No file is opened."""
-    return (
-        spark.read.format("binaryFile")
-        .load(literal_path(folder))
-        .selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            "modificationTime AS published_at",
-            "length AS n_bytes",
-        )
-    )
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``path`` and ``file_name`` of a folder's files, none of which is opened.
+
+    Like all of Spark's readers, this skips names that start with a dot or an underscore.
+    """
+    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern)
+    return files.selectExpr("path", f"{FILE_NAME_SQL} AS file_name")
 
 
 class FileSystem:

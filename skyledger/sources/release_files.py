@@ -10,7 +10,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.csv_cells import cells_sql, has_content_sql
 from skyledger.functions.sql_text import quoted
@@ -19,7 +18,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint
 from skyledger.sources.csv_files import read_csv
-from skyledger.sources.files import FileSystem, literal_path
+from skyledger.sources.files import FILE_NAME_SQL, FileSystem, literal_path
 
 GZIP_BYTES_PER_TASK = 32 * 1024**2
 
@@ -62,19 +61,21 @@ def _column_names(header: Sequence[str | None]) -> list[str]:
     return [name if owners[name.lower()] == n else f"{name}#{n}" for n, name in enumerate(names)]
 
 
-def release_lines(text: DataFrame) -> DataFrame:
-    """The releases in a batch or streaming text scan, as ``file_name`` and ``line_text``."""
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    releases = text.filter(f"{release_feed_sql('_metadata.file_name')} IS NOT NULL")
-    return releases.selectExpr(f"{file_name} AS file_name", "value AS line_text")
+def read_release_lines(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The releases among a listing's ``path`` values, all unpacked in one scan.
 
-
-def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the lines of many gzip files, fresh from the scan, into first lines and the rest.
-
-    Returns ``(file_name, header_line)`` and ``(file_name, line_text)``. Each file is unpacked once.
+    Returns their first lines as ``(file_name, header_line)`` and the rest as
+    ``(file_name, line_text)``.
     """
-    numbered = checkpoint(lines.withColumn("_line", F.monotonically_increasing_id()).hint("rebalance"))
+    is_release = f"{release_feed_sql(FILE_NAME_SQL)} IS NOT NULL"
+    paths = {literal_path(row.path) for row in listing.filter(is_release).select("path").collect()}
+    # A gzip file is never split, so the ids rise with its lines.
+    lines = listing.sparkSession.read.text(sorted(paths)).selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "value AS line_text",
+        "monotonically_increasing_id() AS _line",
+    )
+    numbered = checkpoint(lines.hint("rebalance"))
     starts = aggregate(numbered, ["file_name"], _first="min(_line)", _n_lines="count(*)")
     marked = lookup_join(numbered, starts, ["file_name"], "inner", rows_per_key="_n_lines")
     headers = marked.filter("_line = _first").selectExpr("file_name", "line_text AS header_line")

@@ -9,21 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.catalogue.release_rows import release_headers, release_rows
 from skyledger.functions.versions import parse_version_sql
 from skyledger.operators.keys import aggregate
-from skyledger.sources.release_files import release_lines, split_headers
+from skyledger.sources.files import FILE_SCHEMA
+from skyledger.sources.release_files import read_release_lines
 from skyledger.streaming.runner import StreamSink, read_arrivals
 
 LANDED_SCHEMA = "file_name string, source_name string, catalogue_version string, cells map<string, string>"
 
 
 def land_releases(folder: str, sink: StreamSink, files_per_batch: int | None = None) -> StreamingQuery:
-    """Append the rows of every release in the folder once, with their cells by column name."""
+    """Append the rows of every release in the folder once, with their cells by column name.
 
-    def parse(batch: DataFrame) -> DataFrame:
-        first_lines, lines = split_headers(batch)
+    The stream keeps track of which files are new, and each batch unpacks its own in one scan.
+    """
+
+    def unpack(new_files: DataFrame) -> DataFrame:
+        first_lines, lines = read_release_lines(new_files)
         return release_rows(release_headers(first_lines), lines)
 
-    text = read_arrivals(sink.warehouse.spark, folder, "value string", "text", files_per_batch)
-    return sink.append(release_lines(text), parse)
+    files = read_arrivals(sink.warehouse.spark, folder, FILE_SCHEMA, "binaryFile", files_per_batch)
+    return sink.append(files.select("path"), unpack)
 
 
 def landed_releases(sink: StreamSink) -> DataFrame:

@@ -24,7 +24,11 @@ def read_arrivals(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that land in a folder, as a stream with a declared schema."""
+    """The files that land in a folder, as a stream with a declared schema.
+
+    Keep wildcard characters such as ``[`` out of the file names: for each such name, Spark's file
+    source reads the other files of that batch once more.
+    """
     options = {**CSV_DIALECT, "multiLine": "true"} if file_format == "csv" else {}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
