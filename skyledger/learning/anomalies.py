@@ -1,7 +1,8 @@
 """Observations that pass every fixed check, yet look unlike the rest of their band and programme.
 
-"Normal" is learned as a median and a spread of a few traits. Both come from quantile sketches, so
-they are not dragged along by the very rows that they are meant to expose.
+"Normal" is learned as a usual range and a spread for a few traits. Both come from quantiles, so
+they are not dragged along by the very rows that they are meant to expose. The range is wide enough
+to take in a programme's less common settings, such as a second beam size.
 """
 
 from __future__ import annotations
@@ -15,19 +16,28 @@ from skyledger.operators.keys import aggregate
 from skyledger.operators.ranking import rank_within
 from skyledger.operators.staging import checkpoint
 
-# None of these traits depends on how bright a source is, so a bright source is not an anomaly.
+# Flux differences are set against the noise plus a share of the flux, for the calibration error.
+# A source is therefore no anomaly just for being bright.
 TRAITS = {
+    "flux_change": "try_divide(flux_peak - usual_flux, hypot(noise, 0.1D * usual_flux))",
+    "aperture_excess": "try_divide(flux_aper - flux_peak, hypot(eflux_aper, 0.3D * flux_aper))",
     "log_noise": "log10(noise)",
+    "log_error_ratio": "log10(eflux_aper) - log10(noise)",
     "log_beam": "log10(beam_maj)",
     "log_frequency": "log10(frequency)",
-    "log_error_ratio": "log10(eflux_aper) - log10(noise)",
-    "aperture_excess": "try_divide(flux_aper - flux_peak, hypot(eflux_aper, 0.3D * flux_aper))",
 }
 
-# A group needs this many values of a trait to have a baseline of its own.
-MIN_GROUP_SIZE = 30
+# The usual range leaves out this share of a group's values at either end.
+TAIL_SHARE = 0.02
+# With fewer values the tails would be empty, so a smaller programme takes its band's baseline.
+MIN_GROUP_SIZE = int(1 / TAIL_SHARE) + 1
+# A source needs this many fluxes in a band for their median to outvote a wrong one.
+MIN_REPEATS = 3
 # The least spread, so that a trait that is constant in a group does not make every change extreme.
 MIN_SPREAD = 0.02
+
+_IDENTITY = ("id_new", "srcid", "band", "projectid")
+_QUANTILE_ACCURACY = 1000
 # The distance between the quartiles of a standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -35,50 +45,67 @@ _NORMAL_IQR = 1.349
 def observation_anomalies(flagged: DataFrame, min_score: float = 5.0) -> DataFrame:
     """The suspicious passing observations, ranked, each with the trait that gives it away.
 
-    ``anomaly_score`` is how many robust standard deviations that trait lies from its normal value.
-    ``baseline`` says whether that is the programme's in this band, or the whole band's.
+    ``anomaly_score`` is how many robust standard deviations that trait lies outside its usual range.
+    ``baseline`` says whether the range is the programme's in this band, or the whole band's.
     """
-    identity = ["id_new", "srcid", "band", "projectid"]
-    traits = flagged.filter("qc_all_pass").selectExpr(
-        *identity, *(f"{finite_sql(value)} AS {name}" for name, value in TRAITS.items())
-    )
-    deviations = (
-        f"""struct(
-            abs({name} - normal_{name}.centre) / normal_{name}.spread AS anomaly_score,
+    traits = checkpoint(measure_traits(flagged.filter("qc_all_pass")))
+
+    def deviation(name: str) -> str:
+        normal = f"normal_{name}"
+        return f"""struct(
+            greatest({normal}.low - {name}, {name} - {normal}.high) / {normal}.spread AS anomaly_score,
             '{name}' AS trait,
             {name} AS trait_value,
-            normal_{name}.centre AS normal_value,
-            normal_{name}.baseline AS baseline)"""
-        for name in TRAITS
-    )
+            {normal}.low AS usual_low,
+            {normal}.high AS usual_high,
+            {normal}.baseline AS baseline)"""
+
     suspicious = (
         lookup_join(traits, learn_baselines(traits), ["band", "projectid"], rows_per_key="n_rows")
-        .selectExpr(*identity, f"inline(array(greatest({', '.join(deviations)})))")
+        .selectExpr(*_IDENTITY, f"inline(array(greatest({', '.join(map(deviation, TRAITS))})))")
         .filter(f"anomaly_score >= {double_sql(min_score)}")
     )
-    ranked = rank_within(checkpoint(suspicious), [], ["-anomaly_score", *identity], "anomaly_rank")
+    ranked = rank_within(checkpoint(suspicious), [], ["-anomaly_score", *_IDENTITY], "anomaly_rank")
     return ranked.selectExpr("anomaly_rank", "* EXCEPT (anomaly_rank)")
 
 
+def measure_traits(passing: DataFrame) -> DataFrame:
+    """Each observation's identity and ``TRAITS``; a trait that cannot be measured is null."""
+    usual_fluxes = aggregate(
+        passing.filter("id_new IS NOT NULL"),
+        ["id_new", "band"],
+        n_fluxes="count(flux_peak)",
+        usual_flux=f"percentile_approx(flux_peak, 0.5, {_QUANTILE_ACCURACY})",
+    ).filter(f"n_fluxes >= {MIN_REPEATS}")
+    measured = passing.select(
+        *_IDENTITY, "flux_peak", "noise", "flux_aper", "eflux_aper", "beam_maj", "frequency"
+    )
+    return lookup_join(measured, usual_fluxes, ["id_new", "band"]).selectExpr(
+        *_IDENTITY, *(f"{finite_sql(value)} AS {name}" for name, value in TRAITS.items())
+    )
+
+
 def learn_baselines(traits: DataFrame) -> DataFrame:
     """For every band and programme, ``normal_<trait>``: its own baseline, or else its band's."""
+    fractions = f"array({TAIL_SHARE}, 0.25, 0.75, {1 - TAIL_SHARE})"
 
-    def quartiles(prefix: str) -> dict[str, str]:
+    def quantiles(prefix: str) -> dict[str, str]:
         return {
             f"{prefix}_{name}": f"""IF(count({name}) >= {MIN_GROUP_SIZE},
-                percentile_approx({name}, array(0.25, 0.5, 0.75), 1000), NULL)"""
+                percentile_approx({name}, {fractions}, {_QUANTILE_ACCURACY}), NULL)"""
             for name in TRAITS
         }
 
     def baseline(name: str) -> str:
         chosen = f"coalesce(programme_{name}, band_{name})"
         return f"""struct(
-            {chosen}[1] AS centre,
-            greatest(({chosen}[2] - {chosen}[0]) / {_NORMAL_IQR}, {MIN_SPREAD}) AS spread,
+            {chosen}[0] AS low,
+            {chosen}[3] AS high,
+            greatest(({chosen}[2] - {chosen}[1]) / {_NORMAL_IQR}, {MIN_SPREAD}) AS spread,
             IF(programme_{name} IS NULL, 'band', 'programme') AS baseline) AS normal_{name}"""
 
-    programmes = aggregate(traits, ["band", "projectid"], n_rows="count(*)", **quartiles("programme"))
-    bands = aggregate(traits, ["band"], **quartiles("band"))
+    programmes = aggregate(traits, ["band", "projectid"], n_rows="count(*)", **quantiles("programme"))
+    bands = aggregate(traits, ["band"], **quantiles("band"))
     return join_null_safe(programmes, bands, ["band"], "inner").selectExpr(
         "band", "projectid", "n_rows", *map(baseline, TRAITS)
     )
