@@ -12,6 +12,12 @@ def utc_date_sql(timestamp: str) -> str:
     return f"date_from_unix_date(CAST({days} AS INT))"
 
 
+def in_utc_year_sql(timestamp: str, year: int) -> str:
+    """Whether an instant lies in a UTC calendar year, as a range that a Parquet scan can skip by."""
+    start, end = (f"make_timestamp({edge}, 1, 1, 0, 0, 0, 'UTC')" for edge in (year, year + 1))
+    return f"({timestamp} >= {start} AND {timestamp} < {end})"
+
+
 def is_later_by_sql(later: str, earlier: str, days: int) -> str:
     """Whether more than ``days`` times 24 hours lie between two instants."""
     return f"(unix_micros({later}) - unix_micros({earlier}) > {days * MICROS_PER_DAY})"

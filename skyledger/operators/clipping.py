@@ -10,7 +10,7 @@ from skyledger.functions.sql_text import double_sql
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import Sized, stage
+from skyledger.operators.staging import stage
 
 _MOMENTS = {
     "n_kept": "count(*)",
@@ -42,7 +42,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, n_sigma: float
         if not groups.metrics["n_open_values"]:
             return union_all(settled).drop("_low", "_high")
 
-        unsettled = Sized(groups.rows.filter(f"NOT ({is_settled})"), groups.n_rows, groups.n_bytes)
+        unsettled = groups.reduced_to(groups.rows.filter(f"NOT ({is_settled})"))
         kept = lookup_join(
             values.rows.select(*keys, "_value"), unsettled, keys, "inner", rows_per_key="n_kept"
         ).filter(f"_value >= _low AND _value <= _high AND {is_kept('_value')}")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import Sized, checkpoint, stage
+from skyledger.operators.staging import checkpoint, stage
 
 EDGES_PER_TASK = 1_000_000
 
@@ -70,7 +70,7 @@ def reachability(edges: DataFrame) -> DataFrame:
     paths = stage(direct.distinct(), n_longest="count(*)")
     while paths.metrics["n_longest"]:
         longest = paths.rows.filter(f"depth = {covered}").selectExpr("origin", "target AS via")
-        onward = Sized(paths.rows.withColumnRenamed("origin", "via"), paths.n_rows, paths.n_bytes)
+        onward = paths.reduced_to(paths.rows.withColumnRenamed("origin", "via"))
         extended = (
             lookup_join(longest, onward, ["via"], "inner")
             .filter("origin != target")

@@ -1,6 +1,6 @@
 """Joins and groups by position on the sky. All are exact, and all run as equi-joins."""
 
-from skyledger.operators.sky.grid import SkyIndex, pairs_within
+from skyledger.operators.sky.grid import SkyIndex, pairs_within, summarise_nearby
 from skyledger.operators.sky.groups import linked_groups
 from skyledger.operators.sky.points import SEPARATION, SkyPoints
 from skyledger.operators.sky.tree import NEIGHBOUR_RANK, SkyTree
@@ -13,4 +13,5 @@ __all__ = [
     "SkyTree",
     "linked_groups",
     "pairs_within",
+    "summarise_nearby",
 ]

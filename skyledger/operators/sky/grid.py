@@ -76,6 +76,18 @@ def pairs_within(many: SkyPoints, few: SkyPoints, radius_arcsec: float) -> DataF
     )
 
 
+def summarise_nearby(
+    centres: SkyPoints, others: SkyPoints, radius_arcsec: float, /, **aggregates: str
+) -> DataFrame:
+    """Each centre with SQL aggregates over the other rows within the radius; null if there is none.
+
+    Centres that share a position are searched once, and pairs are reduced in the task that finds them.
+    """
+    rows, position = checkpoint(centres.rows), [centres.ra, centres.dec]
+    pairs = pairs_within(others, centres.with_rows(rows.select(*position).distinct()), radius_arcsec)
+    return lookup_join(rows, aggregate(pairs, position, **aggregates), position)
+
+
 class SkyIndex:
     """A catalogue prepared for any number of nearest-neighbour lookups within one radius.
 
@@ -104,8 +116,8 @@ class SkyIndex:
         self._crowd = None
         if self._cells.metrics["n_crowded"]:
             crowded_cells = self._cells.rows.filter("_crowded").select("_cell")
-            crowd = lookup_join(reaching, crowded_cells, ["_cell"], "left_semi").drop("_cell")
-            self._crowd = SkyTree(catalogue.with_rows(crowd))
+            crowd = lookup_join(reaching, crowded_cells, ["_cell"], "left_semi", costly_facts=True)
+            self._crowd = SkyTree(catalogue.with_rows(crowd.drop("_cell")))
 
     def nearest(self, probes: SkyPoints) -> DataFrame:
         """Each probe row once, with the nearest catalogue row strictly within the radius.

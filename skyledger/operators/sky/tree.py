@@ -60,7 +60,7 @@ class SkyTree:
         self._n_slots = stride * (placed.metrics["n_parts"] or 1)
         self._points = placed.rows.selectExpr("member", *AXES, f"part * {stride}L + row_no AS slot")
         leaves = self._points.selectExpr("member", *AXES, f"slot DIV {FANOUT} AS parent")
-        self._leaves = Sized(leaves, placed.n_rows, placed.n_bytes)
+        self._leaves = placed.reduced_to(leaves)
 
     def nearest(self, probes: SkyPoints, radius_arcsec: float = math.inf) -> DataFrame:
         """Each probe row with each of its ``k`` nearest catalogue rows strictly within the radius.

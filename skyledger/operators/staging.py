@@ -29,6 +29,10 @@ class Sized:
     n_bytes: int
     metrics: dict[str, Any] = field(default_factory=dict)
 
+    def reduced_to(self, part: DataFrame) -> Sized:
+        """Some of these rows or columns, for which this size is an upper bound."""
+        return Sized(part, self.n_rows, self.n_bytes)
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the rows are within the session's limit, unless it has turned broadcasts off."""

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalogue.matches import SourceMatcher
-from skyledger.catalogue.observations import (
-    MULTIPLICITY,
-    OBSERVATION_TYPES,
-    flag_observations,
-    summarise_sources,
-)
+from skyledger.catalogue.observations import MULTIPLICITY, flag_observations, summarise_sources
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import join_null_safe, lookup_join
 from skyledger.operators.keys import aggregate
@@ -23,6 +18,15 @@ from skyledger.plans.config import Rules
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.warehouse import Snapshot, Warehouse
 
+MEASUREMENT_TYPES = {
+    "srcid": "bigint",
+    "id_new": "string",
+    "band": "string",
+    "flux_peak": "double",
+    "noise": "double",
+    "delivered_at": "timestamp",
+}
+
 # The latest delivery of an observation wins; the rest only breaks ties repeatably.
 CORRECTION_ORDER = ("-unix_micros(delivered_at)", "noise", "flux_peak", "id_new", "band")
 
@@ -64,18 +68,19 @@ def append_delivery(
 
 
 def latest_measurements(warehouse: Warehouse) -> KeyedTable:
-    """The table that holds the most recently delivered row of each ``srcid``."""
+    """The table that holds the most recently delivered measurement of each ``srcid``."""
     return KeyedTable(warehouse, tables.LATEST_MEASUREMENTS, ["srcid"], CORRECTION_ORDER)
 
 
 def apply_corrections(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> None:
     """Merge a batch of raw observations into ``latest_measurements``, once per ``batch_id``.
 
-    Batches may come in any order. Rows without a ``srcid`` go to the quarantine table.
+    Batches may come in any order. Rows without a ``srcid`` go to the quarantine table whole.
     """
-    typed = enforce_schema(batch, {**OBSERVATION_TYPES, "delivered_at": "timestamp"})
+    typed = enforce_schema(batch, MEASUREMENT_TYPES)
     warehouse.append(tables.QUARANTINE, typed.filter("srcid IS NULL"), [batch_id], batch_id)
-    latest_measurements(warehouse).upsert(typed.filter("srcid IS NOT NULL"), [batch_id], batch_id)
+    measurements = typed.filter("srcid IS NOT NULL").select(*MEASUREMENT_TYPES)
+    latest_measurements(warehouse).upsert(measurements, [batch_id], batch_id)
 
 
 def merge_matches(

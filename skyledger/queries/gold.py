@@ -39,6 +39,14 @@ def highest_new_redshifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.highest_new_redshifts(gap_filled_sources(spark, data_dir))
 
 
+def withdrawn_redshifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources that lose their filled redshift in a next run, with the reason."""
+    inputs = Inputs(spark, data_dir)
+    matcher = SourceMatcher(inputs.sources("n_gap_rows"))
+    before, now = matcher.match(inputs.previous_primaries), matcher.match(inputs.primaries)
+    return reports.withdrawn_redshifts(before, now)
+
+
 def remeasured_redshifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a matched spectrum confirms, contradicts or spoils a redshift that was known."""
     return reports.remeasured_redshifts(Inputs(spark, data_dir).matches("z_original"))

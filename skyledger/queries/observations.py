@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalogue.observations import MEASUREMENTS, MULTIPLICITY, OBSERVATION_CHECKS
-from skyledger.functions.times import utc_date_sql
+from skyledger.functions.times import in_utc_year_sql, utc_date_sql
 from skyledger.operators import quality
 from skyledger.plans import incremental, tables
 from skyledger.plans.config import Rules
@@ -85,6 +85,12 @@ def prior_catalogue_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return reports.prior_catalogue_reconciliation(inputs.flagged, inputs.table("prior_sources"))
 
 
+def misfiled_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations with a missing or unknown source id, and the id that was probably meant."""
+    inputs = Inputs(spark, data_dir)
+    return reports.misfiled_observations(inputs.flagged, inputs.table("prior_sources"))
+
+
 def source_band_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One noise-weighted flux per source and band."""
     return reports.source_band_photometry(Inputs(spark, data_dir).flagged)
@@ -114,9 +120,10 @@ def observation_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFr
     raw = Inputs(spark, data_dir).table("observations")
     delivery_year = F.expr(f"year({utc_date_sql('delivered_at')})")
     warehouse = fresh_warehouse(spark)
-    for year in [None, *sorted(raw.agg(F.collect_set(delivery_year)).first()[0])]:
-        batch = raw.filter(delivery_year.eqNullSafe(year))
-        incremental.apply_corrections(warehouse, batch, f"delivered-{year or 'undated'}")
+    incremental.apply_corrections(warehouse, raw.filter("delivered_at IS NULL"), "undated")
+    for year in sorted(raw.agg(F.collect_set(delivery_year)).first()[0]):
+        batch = raw.filter(in_utc_year_sql("delivered_at", year))
+        incremental.apply_corrections(warehouse, batch, f"delivered-{year}")
     return (
         incremental.latest_measurements(warehouse)
         .read()

@@ -27,6 +27,11 @@ def latest_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return reports.latest_snapshots(read_table(spark, data_dir, "run_log"), as_of)
 
 
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged tables that have not been rebuilt since one of their inputs changed."""
+    return reports.stale_tables(read_table(spark, data_dir, "run_log"))
+
+
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged table traced back to all its direct and indirect inputs."""
     return reports.table_lineage(read_table(spark, data_dir, "run_log"))

@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame
 from skyledger.catalogue.matches import MATCH_RADIUS_ARCSEC, match_within
 from skyledger.catalogue.observations import source_points
 from skyledger.catalogue.spectra import spectrum_points
-from skyledger.functions.ordering import sort_key_sql
 from skyledger.functions.sphere import ARCSEC_PER_DEGREE
 from skyledger.functions.sql_text import double_sql
 from skyledger.operators.assignment import greedy_assignment
 from skyledger.operators.frames import union_all
-from skyledger.operators.joins import join_null_safe, lookup_join
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
-from skyledger.operators.sky import NEIGHBOUR_RANK, SEPARATION, SkyPoints, SkyTree, pairs_within
+from skyledger.operators.sky import (
+    NEIGHBOUR_RANK,
+    SEPARATION,
+    SkyPoints,
+    SkyTree,
+    pairs_within,
+    summarise_nearby,
+)
 from skyledger.operators.staging import checkpoint
 
 REVIEW_RADIUS_ARCSEC = 2.0
@@ -129,14 +135,13 @@ def peak_versus_prior_match(
     matches: DataFrame, observations: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
     """Whether each object would get the same source if it were matched to the measured peaks."""
-    objects = checkpoint(
-        matches.selectExpr("objid", "ra", "dec", "IF(is_matched, id_new, NULL) AS prior_id_new")
-    )
+    objects = matches.selectExpr("objid", "ra", "dec", "IF(is_matched, id_new, NULL) AS prior_id_new")
     peaks = observations.filter("id_new IS NOT NULL").select("id_new", "ra_peak", "dec_peak")
-    near_peaks = aggregate(
-        pairs_within(SkyPoints(peaks, "id_new", "ra_peak", "dec_peak"), _objects(objects), radius_arcsec),
-        ["objid"],
-        peak_id_new=f"min_by(id_new, {sort_key_sql([SEPARATION, 'id_new'])})",
+    with_peaks = summarise_nearby(
+        spectrum_points(objects),
+        SkyPoints(peaks, "id_new", "ra_peak", "dec_peak"),
+        radius_arcsec,
+        peak_id_new=f"min(struct({SEPARATION}, id_new)).id_new",
         n_peaks="count(*)",
     )
     agreement = """CASE
@@ -146,7 +151,7 @@ def peak_versus_prior_match(
         WHEN peak_id_new IS NOT NULL THEN 'peak_only'
         ELSE 'neither'
     END"""
-    return join_null_safe(objects, near_peaks, ["objid"], "left").selectExpr(
+    return with_peaks.selectExpr(
         "objid",
         "prior_id_new",
         "peak_id_new",

@@ -13,8 +13,12 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.quality import GATE_PCT, meets_gate_sql
 from skyledger.operators.sampling import stratified_sample
+from skyledger.operators.sky import SkyIndex, SkyPoints
 from skyledger.operators.staging import checkpoint
 
+# Two copies of one prior position lie closer than this.
+POSITION_TOLERANCE_ARCSEC = 0.1
+
 _HAS_POSITION = is_usable_sql("ra_parent", "dec_parent")
 
 
@@ -74,7 +78,7 @@ def source_attribute_conflicts(typed: DataFrame) -> DataFrame:
 
 
 def prior_catalogue_reconciliation(
-    typed: DataFrame, prior: DataFrame, tolerance_arcsec: float = 0.1
+    typed: DataFrame, prior: DataFrame, tolerance_arcsec: float = POSITION_TOLERANCE_ARCSEC
 ) -> DataFrame:
     """Every source of either catalogue, with whether the other knows it and puts it in one place."""
     observed = summarise_sources(typed.filter("id_new IS NOT NULL"), "position", "n_observations")
@@ -94,6 +98,42 @@ def prior_catalogue_reconciliation(
     )
 
 
+def misfiled_observations(
+    typed: DataFrame, prior: DataFrame, tolerance_arcsec: float = POSITION_TOLERANCE_ARCSEC
+) -> DataFrame:
+    """The observations whose id the prior catalogue lacks, with the id that was probably meant.
+
+    A missing or misspelt id splits a source in two, and only one half gets the matched redshift.
+    ``evidence`` says what points to ``proposed_id``: the id's ``spelling`` apart from case and
+    padding, the row's ``position``, ``both``, or ``none``. If the two are in ``conflict``, nothing
+    is proposed.
+    """
+    listed = prior.filter("id_new IS NOT NULL")
+    rows = typed.select("id_new", "srcid", "ra_parent", "dec_parent")
+    strays = checkpoint(lookup_join(rows, listed.select("id_new"), ["id_new"], "left_anti"))
+
+    folded = "upper(trim(id_new)) AS folded_id"
+    spellings = aggregate(
+        listed.selectExpr("id_new", folded), ["folded_id"], by_spelling="IF(count(*) = 1, min(id_new), NULL)"
+    )
+    spelt = lookup_join(strays.selectExpr("*", folded), spellings, ["folded_id"])
+    places = listed.selectExpr("id_new AS by_position", "ra_parent AS ra", "dec_parent AS dec")
+    index = SkyIndex(SkyPoints(places, "by_position", "ra", "dec"), tolerance_arcsec)
+    evidence = """CASE
+        WHEN by_spelling = by_position THEN 'both'
+        WHEN by_spelling != by_position THEN 'conflict'
+        WHEN by_spelling IS NOT NULL THEN 'spelling'
+        WHEN by_position IS NOT NULL THEN 'position'
+        ELSE 'none'
+    END"""
+    return index.nearest(SkyPoints(spelt, "srcid", "ra_parent", "dec_parent")).selectExpr(
+        "id_new",
+        "srcid",
+        "IF(by_spelling != by_position, NULL, coalesce(by_spelling, by_position)) AS proposed_id",
+        f"{evidence} AS evidence",
+    )
+
+
 def source_band_photometry(flagged: DataFrame) -> DataFrame:
     """One flux per source and band, weighting its passing observations by inverse variance."""
     per_programme = aggregate(

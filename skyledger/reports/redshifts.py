@@ -15,10 +15,10 @@ from skyledger.catalogue.spectra import SECURE_GRADE, spectrum_points
 from skyledger.functions.redshifts import relative_offset_sql
 from skyledger.functions.sql_text import double_sql
 from skyledger.operators.frames import side_by_side
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import join_null_safe, lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.ranking import exact_median, rank_within
-from skyledger.operators.sky import pairs_within
+from skyledger.operators.sky import summarise_nearby
 from skyledger.operators.staging import checkpoint, stage
 from skyledger.reports.spectra import REDSHIFT_TOLERANCE
 
@@ -46,6 +46,28 @@ def highest_new_redshifts(filled: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("list_position"), "*")
 
 
+def withdrawn_redshifts(previous_matches: DataFrame, matches: DataFrame) -> DataFrame:
+    """The gaps that were filled before and are open again, and why; needs ``n_gap_rows``.
+
+    Gold flags only what is new, so these would vanish silently. There is one row for each object
+    that used to fill the gap.
+    """
+    matches = checkpoint(matches)
+    still_filled = gap_filled_sources(matches).select("id_new").distinct()
+    was_filled = gap_filled_sources(previous_matches)
+    reopened = lookup_join(was_filled, still_filled, ["id_new"], "left_anti", costly_facts=True)
+    objects = matches.selectExpr("objid", "struct(is_matched, id_new) AS now")
+    reason = """CASE
+        WHEN now IS NULL THEN 'no_secure_spectrum'
+        WHEN NOT now.is_matched THEN 'moved_away'
+        WHEN now.id_new != id_new THEN 'matched_elsewhere'
+        ELSE 'redshift_retracted'
+    END"""
+    return join_null_safe(reopened, objects, ["objid"], "left").selectExpr(
+        "id_new", "objid", "zsp_new AS zsp_lost", "updated_version", "file", f"{reason} AS reason"
+    )
+
+
 def remeasured_redshifts(matches: DataFrame, tolerance: float = REDSHIFT_TOLERANCE) -> DataFrame:
     """Whether each match confirms, contradicts or spoils a known redshift; needs ``z_original``."""
     offset = relative_offset_sql("zgrade", "z_original")
@@ -127,17 +149,14 @@ def follow_up_targets(
 
     The outcomes need each source's ``position`` and ``best_sn``.
     """
-    targets = checkpoint(
-        placed_sources(outcomes)
-        .filter(f"best_sn >= {double_sql(min_sn)} AND z_updated IS NULL")
-        .select("id_new", "ra_parent", "dec_parent", "best_sn")
+    targets = outcomes.filter(f"best_sn >= {double_sql(min_sn)} AND z_updated IS NULL").select(
+        "id_new", "ra_parent", "dec_parent", "best_sn"
     )
     insecure = typed_spectra.filter(f"NOT grade <=> {SECURE_GRADE}").select("objid", "ra", "dec")
-    pairs = pairs_within(spectrum_points(insecure), source_points(targets), radius_arcsec)
-    nearby = aggregate(pairs, ["id_new"], n_spectra="count(*)")
-    return targets.join(nearby, "id_new", "left").selectExpr(
-        *targets.columns, "coalesce(n_spectra, 0) AS n_insecure_spectra"
+    counted = summarise_nearby(
+        source_points(targets), spectrum_points(insecure), radius_arcsec, n_insecure_spectra="count(*)"
     )
+    return counted.fillna(0, "n_insecure_spectra")
 
 
 def stage_retention(

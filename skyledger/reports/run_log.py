@@ -15,6 +15,7 @@ from skyledger.operators.graph import reachability
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate, top_per_key
 from skyledger.operators.ranking import lag_within
+from skyledger.operators.staging import checkpoint
 
 
 def snapshot_history(run_log: DataFrame) -> DataFrame:
@@ -51,6 +52,27 @@ def latest_snapshots(run_log: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def stale_tables(run_log: DataFrame) -> DataFrame:
+    """The tables whose latest version is older than that of a table it was built from.
+
+    A failed gate leaves gold readable but behind its inputs; this is how that gets noticed.
+    """
+    latest = checkpoint(
+        aggregate(run_log, ["table_name"], entry="max(struct(snapshot_id, written_at, inputs))").select(
+            "table_name", "entry.*"
+        )
+    )
+    reads = latest.selectExpr("* EXCEPT (inputs)", "explode(array_distinct(inputs)) AS input_name")
+    written = latest.selectExpr("table_name AS input_name", "written_at AS input_written_at")
+    return aggregate(
+        lookup_join(reads, written, ["input_name"], "inner").filter("input_written_at > written_at"),
+        ["table_name", "snapshot_id", "written_at"],
+        n_newer_inputs="count(*)",
+        newest_input="max(struct(input_written_at, input_name)).input_name",
+        newest_input_at="max(input_written_at)",
+    )
+
+
 def table_lineage(run_log: DataFrame) -> DataFrame:
     """Every table's direct and indirect inputs, how far back each lies, and whether it is logged."""
     reads = run_log.selectExpr("table_name AS origin", "explode(inputs) AS target")

@@ -30,7 +30,10 @@ class FileSystem:
     """The few operations on single files that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = hadoop.Path
+        self._to_paths = hadoop.FileUtil.stat2Paths
+        self._to_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
@@ -38,8 +41,9 @@ class FileSystem:
         path = self._path(folder)
         if not self._system.exists(path):
             return []
-        statuses = self._system.listStatus(path)
-        return sorted(statuses[n].getPath().getName() for n in range(len(statuses)))
+        # Joined within the JVM, since fetching the entries one by one takes several calls each.
+        joined = self._to_sequence(self._to_paths(self._system.listStatus(path))).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def size(self, path: str) -> int:
         """A file's length in bytes."""

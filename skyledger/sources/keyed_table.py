@@ -31,7 +31,7 @@ class KeyedTable:
     ) -> Snapshot:
         """Merge a batch of rows into the table."""
         warehouse = self.warehouse
-        n_batches = len(warehouse.snapshot(self.name).folders) if warehouse.exists(self.name) else 0
+        n_batches = warehouse.snapshot(self.name).n_writes if warehouse.exists(self.name) else 0
         if n_batches < self.fold_every:
             return warehouse.append(self.name, changes, inputs, run_id)
         folded = self.winners(warehouse.read(self.name).unionByName(changes))

@@ -1,7 +1,7 @@
 """Tables as Parquet folders plus a run log, so that every version stays readable.
 
-    <root>/<layer>/<table>/<snapshot>-<unique>/    the rows of one write
-    <root>/run_log/<layer>/<table>/                one JSON line for each finished write
+    <root>/<layer>/<table>/<snapshot>-<unique>/              the rows of one write
+    <root>/run_log/<layer>/<table>/<snapshot>-<unique>.json  its log entry, once it has finished
 
 Rows are written first and logged second, and readers follow only the log. A write that dies midway
 therefore leaves the table as it was. Nothing is ever overwritten or deleted. A table must have one
@@ -38,7 +38,10 @@ class SnapshotNotFoundError(LookupError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table, as its run log entry describes it."""
+    """One version of a table, as its run log entry describes it.
+
+    Its rows are those written from ``base_snapshot_id``, the last replacement, up to itself.
+    """
 
     table_name: str
     snapshot_id: int
@@ -46,9 +49,15 @@ class Snapshot:
     n_rows: int
     inputs: list[str]
     run_id: str | None
-    folders: list[str]
+    base_snapshot_id: int
+    folder: str
     schema: dict
 
+    @property
+    def n_writes(self) -> int:
+        """How many writes make up this version."""
+        return self.snapshot_id - self.base_snapshot_id + 1
+
 
 class Warehouse:
     """The tables under one root folder, named ``<layer>.<table>``.
@@ -83,7 +92,7 @@ class Warehouse:
         """Make written rows visible. This is the single step at which a write takes effect."""
         if snapshot.snapshot_id in self._entries(snapshot.table_name):
             raise FileExistsError(f"Another writer has changed {snapshot.table_name} meanwhile")
-        name = f"{snapshot.snapshot_id:012d}{_entry_suffix(snapshot.run_id)}"
+        name = snapshot.folder + _entry_suffix(snapshot.run_id)
         entry = json.dumps(asdict(snapshot)) + "\n"
         self._files.publish_text(self._log_folder(snapshot.table_name), name, entry)
         log.info("%s: snapshot %d, %d rows", snapshot.table_name, snapshot.snapshot_id, snapshot.n_rows)
@@ -91,7 +100,11 @@ class Warehouse:
     def read(self, table: str, snapshot_id: int | None = None) -> DataFrame:
         """A version of a table exactly as it was written; the latest, unless an id is given."""
         snapshot = self.snapshot(table, snapshot_id)
-        folders = [literal_path(f"{self.root}/{folder}") for folder in snapshot.folders]
+        folders = [
+            literal_path(self._data_folder(table, name.partition(".")[0]))
+            for number, name in self._entries(table).items()
+            if snapshot.base_snapshot_id <= number <= snapshot.snapshot_id
+        ]
         return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*folders)
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
@@ -137,9 +150,10 @@ class Warehouse:
         base: Snapshot | None,
     ) -> Snapshot:
         snapshot_id = max(self._entries(table), default=-1) + 1
-        folder = f"{_table_path(table)}/{snapshot_id}-{uuid.uuid4().hex}"
+        folder = f"{snapshot_id:09d}-{uuid.uuid4().hex}"
         written = Observation()
-        rows.observe(written, F.expr("count(*) AS n_rows")).write.parquet(f"{self.root}/{folder}")
+        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
+        counted.write.parquet(self._data_folder(table, folder))
         snapshot = Snapshot(
             table_name=table,
             snapshot_id=snapshot_id,
@@ -147,7 +161,8 @@ class Warehouse:
             n_rows=written.get["n_rows"] + (base.n_rows if base else 0),
             inputs=list(inputs),
             run_id=run_id,
-            folders=[*(base.folders if base else []), folder],
+            base_snapshot_id=base.base_snapshot_id if base else snapshot_id,
+            folder=folder,
             schema=base.schema if base else rows.schema.jsonValue(),
         )
         self.log_snapshot(snapshot)
@@ -155,11 +170,14 @@ class Warehouse:
 
     def _entries(self, table: str) -> dict[int, str]:
         names = self._files.names(self._log_folder(table))
-        return {int(name.partition(".")[0]): name for name in names if name.endswith(".json")}
+        return {int(name.partition("-")[0]): name for name in names if name.endswith(".json")}
 
     def _load_entry(self, table: str, name: str) -> Snapshot:
         return Snapshot(**json.loads(self._files.read_text(f"{self._log_folder(table)}/{name}")))
 
+    def _data_folder(self, table: str, name: str) -> str:
+        return f"{self.root}/{_table_path(table)}/{name}"
+
     def _log_folder(self, table: str) -> str:
         return f"{self.root}/run_log/{_table_path(table)}"
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import graph
+from skyledger.operators import assignment, graph
 from skyledger.operators.assignment import greedy_assignment
 from skyledger.operators.changes import count_changes, diff_by_key, entering_rows, validity_ranges
 from skyledger.operators.clipping import sigma_clip
@@ -86,9 +86,15 @@ def test_sigma_clipping_agrees_with_the_textbook_loop(spark, either_size):
         assert result[key][1:] == pytest.approx((len(groups[key]), len(kept), statistics.fmean(kept), spread))
 
 
-def test_greedy_assignment_equals_going_through_the_pairs_in_order(spark):
+@pytest.mark.parametrize(("pairs_per_task", "chain_length"), [(assignment.PAIRS_PER_TASK, 2000), (9, 21)])
+def test_greedy_assignment_equals_going_through_the_pairs_in_order(
+    spark, monkeypatch, pairs_per_task, chain_length
+):
+    monkeypatch.setattr(assignment, "PAIRS_PER_TASK", pairs_per_task)
     rng = random.Random(5)
     costs = {(rng.choice([None, *range(40)]), f"s{rng.randrange(30)}"): rng.randrange(6) for _ in range(150)}
+    costs |= {(100 + n // 2, f"chain{(n + 1) // 2}"): n for n in range(chain_length)}
+    costs |= {(-1 - a, f"copy{b}"): 0 for a in range(7) for b in range(6)}
     taken, expected = set(), []
     for left, right in sorted(costs, key=lambda pair: (costs[pair], pair[0] is None, pair)):
         if left not in taken and right not in taken:

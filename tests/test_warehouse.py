@@ -82,4 +82,4 @@ def test_folding_a_keyed_table_does_not_change_its_rows(spark, warehouse):
     for version in (2, 5, 1, 4, 3):
         table.upsert(literal_frame(spark, [(None, version), (version % 2, version)], "key int, version int"))
     assert tuples(table.read()) == [(0, 4), (1, 5), (None, 5)]
-    assert len(warehouse.snapshot(TABLE).folders) == 2
+    assert warehouse.snapshot(TABLE).n_writes == 2
