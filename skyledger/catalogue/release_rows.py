@@ -1,7 +1,7 @@
 """The rows of many releases side by side, although their headers differ.
 
-Headers are data here rather than schema: a row's cells become a map from its own file's column
-names, so one scan serves any number of files.
+Headers are data here rather than schema: each line is joined to the column positions of its own
+file, so one scan serves any number of files.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.catalogue.releases import available_releases
 from skyledger.catalogue.spectra import SPECTRUM_TYPES, type_spectra
-from skyledger.functions.csv_cells import cells_sql, has_content_sql
+from skyledger.functions.csv_cells import cell_sql, cells_sql, has_content_sql
+from skyledger.functions.sql_text import struct_sql
 from skyledger.operators.joins import lookup_join
 
 
@@ -21,7 +22,7 @@ def release_headers(files: DataFrame) -> DataFrame:
     The first of equal names counts, and a missing header names no columns.
     """
     positions = """map_from_entries(transform(
-        array_distinct(array_compact(names)),
+        array_distinct(array_remove(names, '')),
         _name -> struct(_name, int(array_position(names, _name)) - 1)))"""
     names = cells_sql("coalesce(header_line, '')")
     releases = available_releases(files.selectExpr("file_name", f"{names} AS names"))
@@ -34,26 +35,34 @@ def with_missing_columns(headers: DataFrame) -> DataFrame:
     return headers.withColumn("missing_columns", F.array_except(required, F.map_keys("positions")))
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each line with content as its ``file_name`` and its ``listed`` cells."""
+    content = lines.filter(has_content_sql("line_text"))
+    return content.selectExpr("file_name", f"{cells_sql('line_text')} AS listed")
+
+
 def release_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line with content of the given releases, with its text ``cells`` by column name.
+    """The rows of the given releases, each with all its text ``cells`` by column name.
 
-    Cells that a short line lacks are null, and surplus cells are ignored.
+    Empty cells and those that a short line lacks are null; surplus cells are ignored.
     """
-    content = lines.select("file_name", "line_text").filter(has_content_sql("line_text"))
-    layouts = headers.selectExpr("file_name", "source_name", "version", "positions")
-    return (
-        lookup_join(content, layouts, ["file_name"], "inner")
-        .selectExpr("*", f"{cells_sql('line_text')} AS listed")
-        .selectExpr(
-            "file_name",
-            "source_name",
-            "version AS catalogue_version",
-            "transform_values(positions, (_name, _position) -> get(listed, _position)) AS cells",
-        )
+    cells = f"transform_values(positions, (_name, _position) -> {cell_sql('listed', '_position')})"
+    rows = _with_positions(headers, lines, "positions")
+    return rows.selectExpr("* EXCEPT (listed, positions)", f"{cells} AS cells")
+
+
+def typed_release_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of the given releases as typed spectra, with the text of each cell under ``raw``."""
+    wanted = ", ".join(f"positions['{name}'] AS {name}" for name in SPECTRUM_TYPES)
+    text = _with_positions(headers, lines, f"struct({wanted})").selectExpr(
+        "* EXCEPT (listed, positions)",
+        *(f"{cell_sql('listed', f'positions.{name}')} AS {name}" for name in SPECTRUM_TYPES),
     )
+    return type_spectra(text.selectExpr("*", f"{struct_sql(SPECTRUM_TYPES)} AS raw"))
 
 
-def typed_release_rows(rows: DataFrame) -> DataFrame:
-    """The required spectrum columns of release rows, typed, beside the other columns."""
-    cells = (f"cells['{name}'] AS {name}" for name in SPECTRUM_TYPES)
-    return type_spectra(rows.selectExpr("*", *cells))
+def _with_positions(headers: DataFrame, lines: DataFrame, positions: str) -> DataFrame:
+    layouts = headers.selectExpr(
+        "file_name", "source_name", "version AS catalogue_version", f"{positions} AS positions"
+    )
+    return lookup_join(split_lines(lines), layouts, ["file_name"], "inner")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.sql_text import quoted
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.ranking import rank_within
 from skyledger.operators.schema import enforce_schema
@@ -48,9 +49,8 @@ def primary_spectra(
 
     ``within`` names columns, such as the release, for each value of which to choose separately.
     """
-    primaries = first_per_key(
-        secure_spectra(raw, grade), [*within, "objid"], PRIMARY_ORDER, n_rows_per_objid="count(*)"
-    )
+    secure = secure_spectra(raw, grade)
+    primaries = first_per_key(secure, [*within, "objid"], _full_order(secure), n_rows_per_objid="count(*)")
     return primaries.selectExpr(
         "*", "n_rows_per_objid > 1 AS has_multiple_rows", "1 AS row_rank_within_objid"
     )
@@ -58,7 +58,7 @@ def primary_spectra(
 
 def rank_spectra(secure: DataFrame) -> DataFrame:
     """All secure spectra, numbered within their object so that the primary one is first."""
-    ranked = rank_within(secure, ["objid"], PRIMARY_ORDER, "_rank", "n_rows_per_objid")
+    ranked = rank_within(secure, ["objid"], _full_order(secure), "_rank", "n_rows_per_objid")
     return ranked.selectExpr(
         "* EXCEPT (_rank)",
         "n_rows_per_objid > 1 AS has_multiple_rows",
@@ -69,3 +69,9 @@ def rank_spectra(secure: DataFrame) -> DataFrame:
 def spectrum_points(spectra: DataFrame) -> SkyPoints:
     """Typed spectra at their positions."""
     return SkyPoints(spectra, "objid", "ra", "dec")
+
+
+def _full_order(spectra: DataFrame) -> list[str]:
+    """The primary order, then a hash that separates rows which differ only in their other columns."""
+    others = [quoted(name) for name in spectra.columns if name not in {*SPECTRUM_TYPES, *PRIMARY_ORDER}]
+    return [*PRIMARY_ORDER, *([f"xxhash64({', '.join(others)})"] if others else [])]

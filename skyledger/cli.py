@@ -22,7 +22,13 @@ from skyledger.sources.warehouse import SnapshotNotFoundError, Warehouse
 log = logging.getLogger("skyledger")
 
 # Failures that the data explains. They end a command with a message rather than a traceback.
-_EXPECTED_FAILURES = (QualityGateError, MissingColumnsError, SnapshotNotFoundError, ingest.IngestError)
+_EXPECTED_FAILURES = (
+    FileNotFoundError,
+    MissingColumnsError,
+    QualityGateError,
+    SnapshotNotFoundError,
+    ingest.IngestError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -13,13 +13,17 @@ def has_content_sql(line: str) -> str:
 
 
 def cells_sql(line: str) -> str:
-    """A line's cells as an array of untrimmed text. Empty cells, quoted or not, are null."""
+    """A line's cells as an array of untrimmed text, without their quotes."""
     unquoted = f"""IF(
         startswith(_cell, '"') AND _cell RLIKE r'^{_QUOTED_CELL}\\z',
         replace(substring(_cell, 2, length(_cell) - 2), '""', '"'),
         _cell)"""
-    cells = f"""IF(
+    return f"""IF(
         contains({line}, '"'),
         transform(regexp_extract_all(concat(',', {line}), r'{_NEXT_CELL}'), _cell -> {unquoted}),
         split({line}, ','))"""
-    return f"transform({cells}, _cell -> IF(_cell = '', NULL, _cell))"
+
+
+def cell_sql(cells: str, position: str | int) -> str:
+    """One of a line's cells, counting from 0; null if it is empty or the line is too short."""
+    return f"IF(get({cells}, {position}) = '', NULL, get({cells}, {position}))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from skyledger.functions.sql_text import double_sql
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import stage
+from skyledger.operators.staging import checkpoint, stage
 
 _MOMENTS = {
     "n_kept": "count(*)",
@@ -33,20 +34,23 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, n_sigma: float
         return f"abs({number} - mean) <= {double_sql(n_sigma)} * stddev"
 
     is_settled = f"_low = _high OR ({is_kept('_low')} AND {is_kept('_high')})"
-    values = stage(rows.selectExpr(*keys, f"{value} AS _value").filter("_value IS NOT NULL"))
-    moments = aggregate(values.rows, keys, n_input="count(*)", **_MOMENTS)
+    values = rows.selectExpr(*keys, f"{value} AS _value").filter("_value IS NOT NULL")
+    n_values = math.inf
+    moments = aggregate(values, keys, n_input="count(*)", **_MOMENTS)
     settled = []
     while True:
         groups = stage(moments, n_open_values=f"sum(IF({is_settled}, 0, n_kept))")
         settled.append(groups.rows.filter(is_settled))
-        if not groups.metrics["n_open_values"]:
+        n_open_values = groups.metrics["n_open_values"]
+        if not n_open_values:
             return union_all(settled).drop("_low", "_high")
 
         unsettled = groups.reduced_to(groups.rows.filter(f"NOT ({is_settled})"))
-        kept = lookup_join(
-            values.rows.select(*keys, "_value"), unsettled, keys, "inner", rows_per_key="n_kept"
-        ).filter(f"_value >= _low AND _value <= _high AND {is_kept('_value')}")
-        if 2 * groups.metrics["n_open_values"] < values.n_rows:
-            values = stage(kept.select(*keys, "n_input", "_value"))
-            kept = values.rows
+        kept = lookup_join(values, unsettled, keys, "inner").filter(
+            f"_value >= _low AND _value <= _high AND {is_kept('_value')}"
+        )
+        # The values are saved anew only when that at least halves what later passes must read.
+        if 2 * n_open_values < n_values:
+            kept = checkpoint(kept.select(*keys, "n_input", "_value"))
+            values, n_values = kept.drop("n_input"), n_open_values
         moments = aggregate(kept, [*keys, "n_input"], **_MOMENTS)

@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Small helpers for building and combining DataFrames."""
 
 from __future__ import annotations
 
@@ -19,6 +19,12 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A plain scan, repartitioned only if it is so small that costly work would leave cores idle."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores / 2 else scan
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Several one-row frames with different columns, as one row."""
     stacked = union_all(summaries)

@@ -18,7 +18,7 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the bigint edges ``(a, b)`` with its ``component``, the least node.
 
-    Every pass lets each task contract its own share of the edges. A node that several tasks saw
+    Every pass lets each task label its own share of the edges. A node that several tasks saw
     ties their results together, and only those ties go on to the next pass. When nearby nodes have
     nearby numbers, as on the sky, hardly any are left after the first.
     """
@@ -26,24 +26,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = stage(edges.select("a", "b"))
     while remaining.n_rows > EDGES_PER_TASK:
         n_tasks = math.ceil(remaining.n_rows / EDGES_PER_TASK)
-        local = checkpoint(_contract_partitions(remaining.rows.repartitionByRange(n_tasks, "a", "b")))
+        local = checkpoint(_label_partitions(remaining.rows.repartitionByRange(n_tasks, "a", "b")))
         chosen = aggregate(local, ["node"], root="min(component)")
         ties = local.join(chosen, "node").filter("component != root")
         remaining = stage(ties.selectExpr("root AS a", "component AS b").distinct())
         passes.append(chosen)
 
-    labels = _contract_partitions(remaining.rows.coalesce(1))
+    labels = _label_partitions(remaining.rows.coalesce(1))
     for chosen in reversed(passes):
         relabelled = lookup_join(chosen, labels.withColumnRenamed("node", "root"), ["root"])
         labels = relabelled.selectExpr("node", "coalesce(component, root) AS component")
     return labels
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _label_partitions(edges: DataFrame) -> DataFrame:
     """The components that each partition's edges form by themselves."""
 
     # Nested, so that it is shipped by value and executors need not have this package installed.
-    def contract(batches):
+    def label(batches):
         ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not ends:
             return
@@ -56,7 +56,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
-    return edges.mapInArrow(contract, "node bigint, component bigint")
+    return edges.mapInArrow(label, "node bigint, component bigint")
 
 
 def reachability(edges: DataFrame) -> DataFrame:

@@ -10,18 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.catalogue.release_rows import (
-    release_headers,
-    release_rows,
-    typed_release_rows,
-    with_missing_columns,
-)
+from skyledger.catalogue.release_rows import release_headers, typed_release_rows, with_missing_columns
 from skyledger.catalogue.spectra import SPECTRUM_TYPES
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint
 from skyledger.plans import tables
-from skyledger.sources.files import list_files
+from skyledger.sources.files import list_folder
 from skyledger.sources.release_files import read_release_lines
 from skyledger.sources.warehouse import Warehouse
 
@@ -35,12 +30,12 @@ def backfill_releases(warehouse: Warehouse, folder: str, pattern: str = "*.csv.g
     A file that lacks a required column is rejected whole. Such files are returned, and recorded in
     the control table, each with its ``missing_columns``.
     """
-    first_lines, lines = read_release_lines(list_files(warehouse.spark, folder, pattern))
+    first_lines, lines = read_release_lines(list_folder(warehouse.spark, folder, pattern))
     headers = checkpoint(with_missing_columns(release_headers(first_lines)))
     accepted = headers.filter(_IS_ACCEPTED)
 
     load_id = F.lit(len(warehouse.snapshot_ids(tables.RELEASE_HISTORY))).alias("load_id")
-    rows = typed_release_rows(release_rows(accepted, lines))
+    rows = typed_release_rows(accepted, lines)
     warehouse.append(tables.RELEASE_HISTORY, rows.select(*RELEASE_KEY, *SPECTRUM_TYPES, load_id), [folder])
     version = F.col("version").alias("catalogue_version")
     loads = headers.select("file_name", "source_name", version, "missing_columns", load_id)

@@ -20,7 +20,7 @@ from skyledger.catalogue import releases
 from skyledger.operators.frames import literal_frame, union_all
 from skyledger.plans import tables
 from skyledger.plans.config import ReleaseFolder
-from skyledger.sources.files import list_files
+from skyledger.sources.files import list_folder
 from skyledger.sources.release_files import read_release
 from skyledger.sources.warehouse import Warehouse
 
@@ -120,7 +120,7 @@ def read_feeds(warehouse: Warehouse, feeds: Sequence[str], columns: Sequence[str
 
 def _plan_loads(watermark: DataFrame, folder: ReleaseFolder, feeds: Sequence[str] | None) -> DataFrame:
     spark = watermark.sparkSession
-    available = releases.available_releases(list_files(spark, folder.path))
+    available = releases.available_releases(list_folder(spark, folder.path))
     if feeds is None:
         checked = available
     else:

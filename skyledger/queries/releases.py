@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalogue import releases
 from skyledger.catalogue.release_rows import release_headers
+from skyledger.operators.frames import on_all_cores
 from skyledger.operators.staging import checkpoint
 from skyledger.plans import ingest, tables
 from skyledger.queries.inputs import fresh_warehouse
@@ -42,11 +43,14 @@ def watermark_upsert(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
 
 def release_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release and column, the cells that type enforcement would turn into null."""
-    headers = release_headers(read_table(spark, data_dir, "release_files"))
-    return reports.cast_audit(headers, read_table(spark, data_dir, "release_lines"))
+    return reports.cast_audit(*_headers_and_lines(spark, data_dir))
 
 
 def release_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release's inferred schema, and how it differs from the feed's previous release."""
+    return reports.schema_drift(*_headers_and_lines(spark, data_dir))
+
+
+def _headers_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     headers = release_headers(read_table(spark, data_dir, "release_files"))
-    return reports.schema_drift(headers, read_table(spark, data_dir, "release_lines"))
+    return headers, on_all_cores(read_table(spark, data_dir, "release_lines"))

@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.catalogue.release_rows import release_rows, typed_release_rows
+from skyledger.catalogue.release_rows import split_lines, typed_release_rows
 from skyledger.catalogue.spectra import SPECTRUM_TYPES
 from skyledger.functions.casts import is_bigint_sql, is_number_sql
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import checkpoint
 
 
 def cast_audit(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per release and typed column, how many cells are missing, fail to convert, and convert."""
     columns = [name for name, data_type in SPECTRUM_TYPES.items() if data_type != "string"]
     counts = aggregate(
-        typed_release_rows(release_rows(headers, lines)),
+        typed_release_rows(headers, lines),
         ["file_name"],
         n_rows="count(*)",
-        **{f"present_{name}": f"count(cells['{name}'])" for name in columns},
+        **{f"present_{name}": f"count(raw.{name})" for name in columns},
         **{f"converted_{name}": f"count({name})" for name in columns},
     )
     audits = (
@@ -38,7 +37,8 @@ def cast_audit(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def inferred_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each release with ``types``: for each column, the narrowest type that all its cells fit."""
-    cells = release_rows(headers, lines).selectExpr("file_name", "explode(cells) AS (name, cell)")
+    # The outer form keeps Spark from splitting every line twice more to test for an empty list.
+    cells = split_lines(lines).selectExpr("file_name", "posexplode_outer(listed) AS (position, cell)")
     # One bit for each kind of cell, so that a column's kinds combine in a plain aggregate.
     kind = f"""CASE
         WHEN {is_bigint_sql("cell")} THEN 1
@@ -51,11 +51,11 @@ def inferred_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
         WHEN kinds <= 3 THEN 'double'
         WHEN kinds = 4 THEN 'boolean'
     END"""
-    columns = aggregate(cells.dropna(subset="cell"), ["file_name", "name"], kinds=f"bit_or({kind})")
+    columns = aggregate(cells.filter("cell != ''"), ["file_name", "position"], kinds=f"bit_or({kind})")
     found = aggregate(
-        columns, ["file_name"], found=f"map_from_entries(collect_list(struct(name, {narrowest})))"
+        columns, ["file_name"], found=f"map_from_entries(collect_list(struct(position, {narrowest})))"
     )
-    types = "transform_values(positions, (_name, _position) -> coalesce(found[_name], 'string'))"
+    types = "transform_values(positions, (_name, _position) -> coalesce(found[_position], 'string'))"
     return headers.join(found, "file_name", "left").selectExpr(
         "* EXCEPT (positions, found)", f"{types} AS types"
     )
@@ -65,7 +65,7 @@ def schema_drift(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per release and column, how its inferred type differs from the feed's previous release."""
     # This window holds one row per release of a feed.
     feed = Window.partitionBy("source_name").orderBy("major", "minor")
-    releases = inferred_schemas(checkpoint(headers), lines).withColumn("before", F.lag("types").over(feed))
+    releases = inferred_schemas(headers, lines).withColumn("before", F.lag("types").over(feed))
     names = "array_union(map_keys(types), coalesce(map_keys(before), array()))"
     drift = """CASE
         WHEN before IS NULL THEN 'first'

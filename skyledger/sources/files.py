@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The columns of Spark's binaryFile source, and the name within its path.
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FILE_NAME_SQL = "substring_index(path, '/', -1)"
+from skyledger.operators.frames import literal_frame
 
 
 def literal_path(path: str) -> str:
@@ -17,13 +16,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``path`` and ``file_name`` of a folder's files, none of which is opened.
+def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` and ``path`` of what a folder holds. Nothing is opened.
 
-    Like all of Spark's readers, this skips names that start with a dot or an underscore.
+    Like Spark's readers, this skips names that start with a dot or an underscore.
     """
-    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern)
-    return files.selectExpr("path", f"{FILE_NAME_SQL} AS file_name")
+    files = FileSystem(spark, folder)
+    if not files.is_folder(folder):
+        raise FileNotFoundError(f"No such folder: {folder}")
+    names = [name for name in files.names(folder) if name[0] not in "._" and fnmatchcase(name, pattern)]
+    return literal_frame(spark, [(name, f"{folder}/{name}") for name in names], "file_name string, path string")
 
 
 class FileSystem:
@@ -45,6 +47,10 @@ class FileSystem:
         joined = self._to_sequence(self._to_paths(self._system.listStatus(path))).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether the path exists and is a folder."""
+        return self._system.isDirectory(self._path(path))
+
     def size(self, path: str) -> int:
         """A file's length in bytes."""
         return self._system.getFileStatus(self._path(path)).getLen()

@@ -1,7 +1,9 @@
 """Gzip CSV releases, each read by its own header, with every cell left as text.
 
 A gzip file can only be unpacked from its start, by one task. That task does nothing else to a
-large file: its lines are spread over the cluster before they are split into cells.
+large file: its lines are spread over the cluster before they are split into cells. A release
+that is too large for this may instead be a folder of that name, holding gzip parts that all start
+with the same header.
 """
 
 from __future__ import annotations
@@ -11,14 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.csv_cells import cells_sql, has_content_sql
+from skyledger.functions.csv_cells import cell_sql, cells_sql, has_content_sql
 from skyledger.functions.sql_text import quoted
 from skyledger.functions.versions import release_feed_sql
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint
 from skyledger.sources.csv_files import read_csv
-from skyledger.sources.files import FILE_NAME_SQL, FileSystem, literal_path
+from skyledger.sources.files import FileSystem, literal_path
 
 GZIP_BYTES_PER_TASK = 32 * 1024**2
 
@@ -29,7 +31,13 @@ def read_release(spark: SparkSession, path: str, *, multiline: bool = False) ->
     By default every line with content is a row, so a stray quote cannot swallow the lines after
     it. With ``multiline``, quoted cells may hold line breaks instead.
     """
-    n_tasks = math.ceil(FileSystem(spark, path).size(path) / GZIP_BYTES_PER_TASK)
+    files = FileSystem(spark, path)
+    if files.is_folder(path):
+        return read_csv(spark, literal_path(path), infer_types=False, multiline=multiline)
+
+    n_full_tasks = files.size(path) / GZIP_BYTES_PER_TASK
+    # While cores would stand idle, much smaller tasks are worth their overhead.
+    n_tasks = math.ceil(max(n_full_tasks, min(16 * n_full_tasks, spark.sparkContext.defaultParallelism)))
 
     def spread(rows: DataFrame) -> DataFrame:
         return rows.repartition(n_tasks) if n_tasks > 1 else rows
@@ -39,22 +47,21 @@ def read_release(spark: SparkSession, path: str, *, multiline: bool = False) ->
 
     lines = spark.read.text(literal_path(path))
     first = lines.selectExpr(f"{cells_sql('value')} AS header").first()
-    names = _column_names(first.header if first else [None])
+    names = _column_names(first.header if first else [""])
     body = lines.filter(f"monotonically_increasing_id() > 0 AND {has_content_sql('value')}")
     return (
         spread(body)
         .selectExpr(f"{cells_sql('value')} AS _cells")
-        .selectExpr(*(f"get(_cells, {n}) AS {quoted(name)}" for n, name in enumerate(names)))
+        .selectExpr(*(f"{cell_sql('_cells', n)} AS {quoted(name)}" for n, name in enumerate(names)))
     )
 
 
-def _column_names(header: Sequence[str | None]) -> list[str]:
+def _column_names(names: Sequence[str]) -> list[str]:
     """Names that differ in more than case, as a table needs them.
 
     A repeated name stays with its first column, preferring a lower-case spelling. The others, and
     columns without a name, are told apart by their position.
     """
-    names = [name or "" for name in header]
     owners = {"": None}
     for position in sorted(range(len(names)), key=lambda n: names[n] != names[n].lower()):
         owners.setdefault(names[position].lower(), position)
@@ -62,21 +69,25 @@ def _column_names(header: Sequence[str | None]) -> list[str]:
 
 
 def read_release_lines(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The releases among a listing's ``path`` values, all unpacked in one scan.
+    """The releases among a listing's ``file_name`` and ``path`` rows, all unpacked in one scan.
 
     Returns their first lines as ``(file_name, header_line)`` and the rest as
     ``(file_name, line_text)``.
     """
-    is_release = f"{release_feed_sql(FILE_NAME_SQL)} IS NOT NULL"
-    paths = {literal_path(row.path) for row in listing.filter(is_release).select("path").collect()}
+    releases = listing.filter(f"{release_feed_sql('file_name')} IS NOT NULL")
+    paths = sorted({literal_path(row.path) for row in releases.select("path").collect()})
     # A gzip file is never split, so the ids rise with its lines.
-    lines = listing.sparkSession.read.text(sorted(paths)).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "value AS line_text",
-        "monotonically_increasing_id() AS _line",
+    lines = listing.sparkSession.read.text(paths).selectExpr(
+        "_metadata.file_path AS _part", "value AS line_text", "monotonically_increasing_id() AS _line"
     )
     numbered = checkpoint(lines.hint("rebalance"))
-    starts = aggregate(numbered, ["file_name"], _first="min(_line)", _n_lines="count(*)")
-    marked = lookup_join(numbered, starts, ["file_name"], "inner", rows_per_key="_n_lines")
-    headers = marked.filter("_line = _first").selectExpr("file_name", "line_text AS header_line")
+
+    own, parent = (f"url_decode(replace(split_part(_part, '/', {n}), '+', '%2B'))" for n in (-1, -2))
+    parts = aggregate(numbered, ["_part"], _first="min(_line)", _n_lines="count(*)").selectExpr(
+        "*", f"IF({release_feed_sql(own)} IS NULL, {parent}, {own}) AS file_name"
+    )
+    marked = lookup_join(numbered, parts, ["_part"], "inner", rows_per_key="_n_lines")
+    common_header = """IF(min(line_text) = max(line_text), min(line_text),
+        raise_error(concat('The parts of ', file_name, ' have different headers')))"""
+    headers = aggregate(marked.filter("_line = _first"), ["file_name"], header_line=common_header)
     return headers, marked.filter("_line > _first").select("file_name", "line_text")

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.catalogue.release_rows import release_headers, release_rows
 from skyledger.functions.versions import parse_version_sql
 from skyledger.operators.keys import aggregate
-from skyledger.sources.files import FILE_SCHEMA
 from skyledger.sources.release_files import read_release_lines
 from skyledger.streaming.runner import StreamSink, read_arrivals
 
-LANDED_SCHEMA = "file_name string, source_name string, catalogue_version string, cells map<string, string>"
+LANDED_SCHEMA = (
+    "file_name string, source_name string, catalogue_version string, cells map<string, string>"
+)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def land_releases(folder: str, sink: StreamSink, files_per_batch: int | None = None) -> StreamingQuery:
@@ -26,8 +28,8 @@ def land_releases(folder: str, sink: StreamSink, files_per_batch: int | None = N
         first_lines, lines = read_release_lines(new_files)
         return release_rows(release_headers(first_lines), lines)
 
-    files = read_arrivals(sink.warehouse.spark, folder, FILE_SCHEMA, "binaryFile", files_per_batch)
-    return sink.append(files.select("path"), unpack)
+    files = read_arrivals(sink.warehouse.spark, folder, _FILE_SCHEMA, "binaryFile", files_per_batch)
+    return sink.append(files.selectExpr("substring_index(path, '/', -1) AS file_name", "path"), unpack)
 
 
 def landed_releases(sink: StreamSink) -> DataFrame:

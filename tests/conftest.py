@@ -13,8 +13,6 @@ from skyledger.session import build_session
 from skyledger.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

@@ -72,7 +72,7 @@ def test_cells_survive_a_round_trip_through_csv(spark, rows):
     csv.writer(text).writerows(rows)
     lines = literal_frame(spark, [(line,) for line in text.getvalue().splitlines()], "line string")
     cells = [row[0] for row in lines.selectExpr(cells_sql("line")).collect()]
-    assert cells == [[cell or None for cell in row] for row in rows]
+    assert cells == rows
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):

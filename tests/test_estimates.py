@@ -22,27 +22,20 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(sql, folder) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(sql, folder).to_pylist()]
+def exact(name, folder) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(load_sql(name), folder).to_pylist()]
 
 
 def test_source_counts(spark, folder):
-    expected = exact(
-        """SELECT if(grouping(projectid) = 0, 'programme', 'total') AS level, projectid, count(*) AS n,
-            count(DISTINCT id_new) AS sources,
-            count(DISTINCT id_new) FILTER (isfinite(zsp_best_avail) AND zsp_best_avail > 0) AS known
-        FROM observations GROUP BY ROLLUP (projectid) ORDER BY ALL""",
-        folder,
-    )
+    expected = exact("exact_source_counts", folder)
+    expected.sort(key=lambda row: (row[0], row[1] is None, row[1]))
     for got, wanted in zip(tuples(queries.approx_source_counts(spark, folder)), expected, strict=True):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.03)
 
 
 def test_depth_quantiles(spark, folder):
-    bands = dict(
-        exact("SELECT band, list(noise) FROM observations WHERE isfinite(noise) AND noise > 0 GROUP BY 1", folder)
-    )
+    bands = dict(exact("noise_by_band", folder))
     quantiles = tuples(queries.approx_depth_quantiles(spark, folder))
     assert {row[:2] for row in quantiles} == set(itertools.product(bands, (5, 25, 50, 75, 95)))
     for band, pct, n_values, value in quantiles:
@@ -59,7 +52,7 @@ def assert_heavy(reported, counts):
 
 
 def test_heavy_sources(spark, folder):
-    counts = exact("SELECT id_new, count(*) FROM observations WHERE id_new IS NOT NULL GROUP BY 1", folder)
+    counts = exact("rows_per_source", folder)
     assert_heavy(tuples(queries.approx_heavy_sources(spark, folder)), dict(counts))
 
 
@@ -78,12 +71,8 @@ def assert_overlaps(reported, objects):
 
 
 def test_release_overlap(spark, folder):
-    releases = exact(
-        f"""SELECT release_label, list(objid) FROM ({load_sql("ranked_by_release")})
-        WHERE objid IS NOT NULL GROUP BY release_label, run_no ORDER BY run_no""",
-        folder,
-    )
-    assert_overlaps(tuples(queries.approx_release_overlap(spark, folder)), {label: set(ids) for label, ids in releases})
+    objects = {label: set(ids) for _, label, ids in sorted(exact("objects_by_release", folder))}
+    assert_overlaps(tuples(queries.approx_release_overlap(spark, folder)), objects)
 
 
 def test_overlap_of_large_releases_and_of_one_without_secure_objects(spark):
@@ -98,11 +87,7 @@ def test_overlap_of_large_releases_and_of_one_without_secure_objects(spark):
 
 
 def test_the_review_sample_fills_every_stratum_from_its_own_rows(spark, folder):
-    population = exact(
-        f"""SELECT band, qc_all_pass IS TRUE AS passed, id_new, srcid, projectid
-        FROM ({load_sql("validate_observations")})""",
-        folder,
-    )
+    population = exact("review_strata", folder)
     drawn = tuples(review_sample(spark, folder))
     assert Counter(row[:2] + row[4:] for row in drawn) <= Counter(population)
     assert Counter(row[:4] for row in drawn) == Counter(

@@ -24,6 +24,12 @@ def test_the_longest_secure_exposure_is_primary(spark):
     assert tuples(primary_spectra(raw), "file", "n_rows_per_objid", "grating") == [("b", 5, "prism")]
 
 
+def test_a_tie_in_every_required_column_is_not_broken_by_the_order_of_rows(spark):
+    rows = [{"remarks": "first"}, {"remarks": "second"}]
+    forward, backward = (spectra(spark, *order).coalesce(1) for order in (rows, rows[::-1]))
+    assert tuples(primary_spectra(forward)) == tuples(primary_spectra(backward))
+
+
 def test_an_unmatched_object_keeps_its_nearest_source_only_in_the_full_match(spark):
     raw = spectra(spark, {"dec": 2 + 0.49 * ARCSEC}, {"objid": 2, "dec": 2 + 0.51 * ARCSEC}, {"objid": 3, "ra": NAN})
     sides = primary_spectra(raw), source_positions(observations(spark, {"id_new": "B"}, {}))

@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from skyledger.catalogue import releases
 from skyledger.operators.frames import literal_frame
@@ -87,6 +88,26 @@ def test_a_release_is_read_by_its_own_header(spark, landing, monkeypatch, bytes_
     ]
 
 
+def test_a_large_release_may_come_as_a_folder_of_parts(warehouse, landing):
+    write_release(landing, "single_v4.5", [release_line(9)])
+    for part in range(3):
+        write_release(landing / "parted_v4.5.csv.gz", f"part-{part}", [release_line(part)])
+    ingest_releases(warehouse, ReleaseFolder(str(landing)), NOW)
+    assert tuples(warehouse.read(tables.feed_table("parted")), "objid") == [("0",), ("1",), ("2",)]
+    backfill_releases(warehouse, str(landing))
+    history = tuples(read_release_history(warehouse), "source_name", "objid")
+    assert history == [("parted", 0), ("parted", 1), ("parted", 2), ("single", 9)]
+
+    write_release(landing / "parted_v4.5.csv.gz", "part-3", [], "another,header")
+    with pytest.raises(PySparkException, match="different headers"):
+        backfill_releases(warehouse, str(landing))
+
+
+def test_a_mistyped_folder_is_an_error_rather_than_nothing_new(warehouse, landing):
+    with pytest.raises(FileNotFoundError):
+        ingest_releases(warehouse, ReleaseFolder(str(landing)), NOW)
+
+
 def test_an_unchanged_feed_is_checked_but_not_read(warehouse, landing):
     folder = ReleaseFolder(str(landing))
     path = write_release(landing, "a_v4.5", [release_line(1)] * 2)

@@ -18,6 +18,12 @@ QUERIES = {
     if query.__module__ == module.__name__ and (Path(sql.__file__).parent / f"{name}.sql").exists()
 }
 
+UNUSUAL_SETTINGS = {
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.codegen.wholeStage": "false",
+}
+
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_the_sample_tables(spark, data_dir, name):
@@ -25,6 +31,6 @@ def test_on_the_sample_tables(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_without_broadcasts_in_another_time_zone(spark, odd_dir, as_if_large, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+def test_on_odd_tables_with_unusual_settings(spark, odd_dir, as_if_large, name):
+    with session_settings(spark, UNUSUAL_SETTINGS):
         assert_matches_sql(QUERIES[name](spark, odd_dir), sql.load_sql(name), odd_dir)
