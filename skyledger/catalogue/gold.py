@@ -68,7 +68,8 @@ def build_gold(
     if previous is None:
         compared = matches.withColumn("_was_filled", F.lit(False))
     else:
-        filled = distinct_keys(previous, "id_new", "has_filled_gap").withColumn("_was_filled", F.lit(True))
+        filled_ids = distinct_keys(previous, "id_new", "has_filled_gap")
+        filled = filled_ids.withColumn("_was_filled", F.lit(True))
         compared = lookup_join(matches.filter("is_matched"), filled, ["id_new"], costly_facts=True)
     return enrich(observations, compared, ["_was_filled"], source_facts).selectExpr(
         "* EXCEPT (_was_filled)",
@@ -105,7 +106,9 @@ def project_outcomes(
     """
     offered = matches.selectExpr("id_new", "zgrade", "is_matched", "true AS is_current")
     if previous_matches is not None:
-        offered = offered.union(previous_matches.selectExpr("id_new", "zgrade", "is_matched", "false"))
+        offered = offered.union(
+            previous_matches.selectExpr("id_new", "zgrade", "is_matched", "false")
+        )
     offers = aggregate(
         offered.filter("is_matched"),
         ["id_new"],

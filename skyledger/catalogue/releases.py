@@ -73,15 +73,6 @@ def load_plan(
     stops at the first one missing. Only if it cannot move at all does it try the next majors,
     taking the first that has a minor 0 and walking on from there.
     """
-
-    def is_listed(major: str, minor: str) -> str:
-        return f"array_contains(in_reach, {version_label_sql(major, minor)})"
-
-    def walk(major: str, start: str, n_steps: int) -> str:
-        last = f"{start} + {n_steps}"
-        stops = f"_minor -> _minor = {last} OR NOT {is_listed(major, '_minor + 1')}"
-        return version_label_sql(major, f"array_min(filter(sequence({start}, {last}), {stops}))")
-
     is_in_reach = f"""major - stored.major BETWEEN 0 AND {max_major_steps}
         AND minor - IF(major = stored.major, stored.minor, 0) BETWEEN 0 AND {max_minor_steps}"""
     feeds = state.selectExpr(
@@ -90,19 +81,20 @@ def load_plan(
         f"{parse_version_sql('version')} AS stored",
         "last_ingested_at IS NULL AS never_loaded",
     )
+    listed = releases.select("source_name", "version", "major", "minor")
     looking_ahead = aggregate(
-        feeds.join(releases.select("source_name", "version", "major", "minor"), "source_name", "left"),
+        feeds.join(listed, "source_name", "left"),
         feeds.columns,
         in_reach=f"collect_set(IF({is_in_reach}, version, NULL))",
     )
 
     next_major = f"""array_min(filter(
         sequence(stored.major, stored.major + {max_major_steps}),
-        _major -> _major > stored.major AND {is_listed("_major", "0")}))"""
+        _major -> _major > stored.major AND {_is_listed_sql("_major", "0")}))"""
     latest = f"""IF(
-        next_major IS NULL OR {is_listed("stored.major", "stored.minor + 1")},
-        {walk("stored.major", "stored.minor", max_minor_steps)},
-        {walk("next_major", "0", max_minor_steps - 1)})"""
+        next_major IS NULL OR {_is_listed_sql("stored.major", "stored.minor + 1")},
+        {_walk_sql("stored.major", "stored.minor", max_minor_steps)},
+        {_walk_sql("next_major", "0", max_minor_steps - 1)})"""
     file_name = "concat(source_name, '_', latest_version, '.csv.gz')"
     return (
         looking_ahead.selectExpr("*", f"{next_major} AS next_major")
@@ -117,6 +109,17 @@ def load_plan(
     )
 
 
+def _is_listed_sql(major: str, minor: str) -> str:
+    return f"array_contains(in_reach, {version_label_sql(major, minor)})"
+
+
+def _walk_sql(major: str, start: str, n_steps: int) -> str:
+    """The version reached from a minor by at most so many steps to the next listed one."""
+    last = f"{start} + {n_steps}"
+    stops = f"_minor -> _minor = {last} OR NOT {_is_listed_sql(major, '_minor + 1')}"
+    return version_label_sql(major, f"array_min(filter(sequence({start}, {last}), {stops}))")
+
+
 def due_loads(plan: DataFrame) -> DataFrame:
     """The feeds of a plan that have a file to load."""
     return plan.filter("is_pending AND file_name IS NOT NULL")
@@ -146,9 +149,7 @@ def advance_watermark(
     )
     state = seed_watermark(union_all([watermark, outcome.drop("was_loaded")]), plan)
     was_loaded = F.col("was_loaded")
-    return state.join(outcome.drop("version"), "source_name", "left").select(
-        "source_name",
-        "version",
-        F.when(was_loaded.isNotNull(), now).otherwise(F.col("last_checked_at")).alias("last_checked_at"),
-        F.when(was_loaded, now).otherwise(F.col("last_ingested_at")).alias("last_ingested_at"),
-    )
+    renewed = {"last_checked_at": was_loaded.isNotNull(), "last_ingested_at": was_loaded}
+    times = {name: F.when(applies, now).otherwise(F.col(name)) for name, applies in renewed.items()}
+    checked = state.join(outcome.drop("version"), "source_name", "left")
+    return checked.withColumns(times).drop("was_loaded")

@@ -50,7 +50,9 @@ def primary_spectra(
     ``within`` names columns, such as the release, for each value of which to choose separately.
     """
     secure = secure_spectra(raw, grade)
-    primaries = first_per_key(secure, [*within, "objid"], _full_order(secure), n_rows_per_objid="count(*)")
+    primaries = first_per_key(
+        secure, [*within, "objid"], _full_order(secure), n_rows_per_objid="count(*)"
+    )
     return primaries.selectExpr(
         "*", "n_rows_per_objid > 1 AS has_multiple_rows", "1 AS row_rank_within_objid"
     )
@@ -72,6 +74,8 @@ def spectrum_points(spectra: DataFrame) -> SkyPoints:
 
 
 def _full_order(spectra: DataFrame) -> list[str]:
-    """The primary order, then a hash that separates rows which differ only in their other columns."""
-    others = [quoted(name) for name in spectra.columns if name not in {*SPECTRUM_TYPES, *PRIMARY_ORDER}]
+    """The primary order, then a hash that separates rows which differ only in other columns."""
+    others = [
+        quoted(name) for name in spectra.columns if name not in {*SPECTRUM_TYPES, *PRIMARY_ORDER}
+    ]
     return [*PRIMARY_ORDER, *([f"xxhash64({', '.join(others)})"] if others else [])]

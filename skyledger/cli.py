@@ -46,12 +46,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run the bronze, silver and gold stages in order."""
-    run_catalogue(warehouse, _export(args), _folder(args), args.feed, _rules(args), run_id=args.run_id)
+    run_catalogue(
+        warehouse, _export(args), _folder(args), args.feed, _rules(args), run_id=args.run_id
+    )
 
 
 def _bronze(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Land the observations, and the feed's newest release if it is new."""
-    refresh_bronze(warehouse, _export(args), _folder(args), args.feed, datetime.now(UTC), args.run_id)
+    refresh_bronze(
+        warehouse, _export(args), _folder(args), args.feed, datetime.now(UTC), args.run_id
+    )
 
 
 def _silver(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -122,15 +126,21 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     export.add_argument("--observations", required=True, help="the observation CSV file or folder")
-    export.add_argument("--schema", help="column types such as 'srcid bigint'; inferred if left out")
-    export.add_argument("--rename", nargs=2, action="append", default=[], metavar=("HEADER", "NAME"))
+    export.add_argument(
+        "--schema", help="column types such as 'srcid bigint'; inferred if left out"
+    )
+    export.add_argument(
+        "--rename", nargs=2, action="append", default=[], metavar=("HEADER", "NAME")
+    )
     folder.add_argument("--releases", required=True, help="the folder of release files")
     folder.add_argument("--seed-version", default=SEED_VERSION, help="where a new feed starts")
     folder.add_argument("--multiline-releases", action="store_true", help="cells may span lines")
     feed.add_argument("--feed", required=True, help="the feed that supplies the spectra")
     rules.add_argument("--gate-pct", type=float, default=Rules.gate_pct)
     rules.add_argument("--secure-grade", type=int, default=Rules.secure_grade)
-    rules.add_argument("--match-radius", type=float, default=Rules.match_radius_arcsec, metavar="ARCSEC")
+    rules.add_argument(
+        "--match-radius", type=float, default=Rules.match_radius_arcsec, metavar="ARCSEC"
+    )
     rules.add_argument("--one-match-per-source", action="store_true")
     resume.add_argument("--run-id", help="give the same id again to resume a run that stopped")
     listing.add_argument("--rows", type=int, default=30, help="how many rows to print")
@@ -139,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--where", default="true", help="a SQL condition, such as has_filled_gap")
     table.add_argument("--order-by", nargs="+", metavar="COLUMN")
 
-    parser = argparse.ArgumentParser(prog="skyledger", description="Curate sky catalogues on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="skyledger", description="Curate sky catalogues on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, action, options in (
         ("run", _run, [export, folder, feed, rules, resume]),

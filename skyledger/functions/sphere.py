@@ -23,7 +23,7 @@ def chord(arcsec: float) -> float:
 
 
 def is_usable_sql(ra: str, dec: str) -> str:
-    """Whether a position is on the sphere; never null. Any finite right ascension is, by wrapping."""
+    """Whether a position is on the sphere; never null. Any finite right ascension wraps onto it."""
     return f"coalesce({is_finite_sql(ra)} AND abs({dec}) <= 90, false)"
 
 

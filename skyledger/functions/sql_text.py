@@ -22,5 +22,7 @@ def struct_sql(names: Iterable[str]) -> str:
 
 def weighted_sum_sql(constant: float, weights: Iterable[float], terms: Iterable[str]) -> str:
     """A linear combination of expressions."""
-    products = (f"{double_sql(weight)} * {term}" for weight, term in zip(weights, terms, strict=True))
+    products = (
+        f"{double_sql(weight)} * {term}" for weight, term in zip(weights, terms, strict=True)
+    )
     return f"({' + '.join([double_sql(constant), *products])})"

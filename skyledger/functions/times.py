@@ -13,7 +13,7 @@ def utc_date_sql(timestamp: str) -> str:
 
 
 def in_utc_year_sql(timestamp: str, year: int) -> str:
-    """Whether an instant lies in a UTC calendar year, as a range that a Parquet scan can skip by."""
+    """Whether an instant lies in a UTC calendar year, as a range that reaches the Parquet scan."""
     start, end = (f"make_timestamp({edge}, 1, 1, 0, 0, 0, 'UTC')" for edge in (year, year + 1))
     return f"({timestamp} >= {start} AND {timestamp} < {end})"
 

@@ -45,7 +45,7 @@ _NORMAL_IQR = 1.349
 def observation_anomalies(flagged: DataFrame, min_score: float = 5.0) -> DataFrame:
     """The suspicious passing observations, ranked, each with the trait that gives it away.
 
-    ``anomaly_score`` is how many robust standard deviations that trait lies outside its usual range.
+    ``anomaly_score`` is how many robust standard deviations the trait lies outside its usual range.
     ``baseline`` says whether the range is the programme's in this band, or the whole band's.
     """
     traits = checkpoint(measure_traits(flagged.filter("qc_all_pass")))
@@ -53,7 +53,8 @@ def observation_anomalies(flagged: DataFrame, min_score: float = 5.0) -> DataFra
     def deviation(name: str) -> str:
         normal = f"normal_{name}"
         return f"""struct(
-            greatest({normal}.low - {name}, {name} - {normal}.high) / {normal}.spread AS anomaly_score,
+            greatest({normal}.low - {name}, {name} - {normal}.high) / {normal}.spread
+                AS anomaly_score,
             '{name}' AS trait,
             {name} AS trait_value,
             {normal}.low AS usual_low,
@@ -104,7 +105,9 @@ def learn_baselines(traits: DataFrame) -> DataFrame:
             greatest(({chosen}[2] - {chosen}[1]) / {_NORMAL_IQR}, {MIN_SPREAD}) AS spread,
             IF(programme_{name} IS NULL, 'band', 'programme') AS baseline) AS normal_{name}"""
 
-    programmes = aggregate(traits, ["band", "projectid"], n_rows="count(*)", **quantiles("programme"))
+    programmes = aggregate(
+        traits, ["band", "projectid"], n_rows="count(*)", **quantiles("programme")
+    )
     bands = aggregate(traits, ["band"], **quantiles("band"))
     return join_null_safe(programmes, bands, ["band"], "inner").selectExpr(
         "band", "projectid", "n_rows", *map(baseline, TRAITS)

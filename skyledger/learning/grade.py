@@ -52,9 +52,9 @@ class GradeModel:
             return cls(math.log((n_secure + 1) / (train.n_rows - n_secure + 1)))
 
         one_hot = f"transform(sequence(0, {GRATING_BUCKETS - 1}), _n -> double(_n = bucket))"
+        features = F.expr(f"concat(array({', '.join(_MEASURES)}), {one_hot})")
         examples = train.rows.withColumn("bucket", F.expr(_GRATING)).select(
-            array_to_vector(F.expr(f"concat(array({', '.join(_MEASURES)}), {one_hot})")).alias("features"),
-            F.expr("double(is_secure) AS label"),
+            array_to_vector(features).alias("features"), F.expr("double(is_secure) AS label")
         )
         fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
         weights = fitted.coefficients.toArray().tolist()
@@ -63,7 +63,8 @@ class GradeModel:
     def predict(self, spectra: DataFrame) -> DataFrame:
         """Add ``p_secure`` to every row, also where inputs are missing."""
         grating = f"array({', '.join(map(double_sql, self.grating_weights))})[{_GRATING}]"
-        log_odds = f"{weighted_sum_sql(self.intercept, self.measure_weights, _MEASURES)} + {grating}"
+        measures = weighted_sum_sql(self.intercept, self.measure_weights, _MEASURES)
+        log_odds = f"{measures} + {grating}"
         typed = enforce_schema(spectra, INPUT_TYPES)
         return typed.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS p_secure")
 
@@ -80,6 +81,11 @@ def score_spectra(typed: DataFrame) -> DataFrame:
         ELSE 'train'
     END"""
     spectra = typed.selectExpr(
-        "objid", "file", f"grade = {SECURE_GRADE} AS is_secure", f"{split} AS data_split", *INPUT_TYPES
+        "objid",
+        "file",
+        f"grade = {SECURE_GRADE} AS is_secure",
+        f"{split} AS data_split",
+        *INPUT_TYPES,
     )
-    return GradeModel.fit(spectra.filter("data_split = 'train'")).predict(spectra).drop(*INPUT_TYPES)
+    model = GradeModel.fit(spectra.filter("data_split = 'train'"))
+    return model.predict(spectra).drop(*INPUT_TYPES)

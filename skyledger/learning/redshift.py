@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.casts import is_finite_sql
 from skyledger.functions.sql_text import double_sql, quoted
-from skyledger.operators.staging import stage
+from skyledger.operators.staging import checkpoint, stage
 
 N_FILTERS = 6
 DEGREE = 3
@@ -78,11 +78,11 @@ def estimate_redshifts(prior: DataFrame, outcomes: DataFrame) -> DataFrame:
         WHEN right(id_new, 1) IN ('0', '5') THEN 'test'
         ELSE 'train'
     END"""
-    sources = stage(
+    sources = checkpoint(
         prior.join(outcomes.select("id_new", "z_updated"), "id_new", "left").selectExpr(
             "id_new", "mags", "z_updated AS z_label", f"{split} AS data_split"
         )
-    ).rows
+    )
     return RedshiftModel.fit(sources.filter("data_split = 'train'")).predict(sources).drop("mags")
 
 

@@ -53,7 +53,8 @@ class _Assignment:
         by_right = first_per_key(pairs.select(left, right, cost), [right], [cost, left])
         mutual = stage(join_null_safe(by_left, by_right.drop(cost), [left, right], "left_semi"))
         for member in (left, right):
-            pairs = lookup_join(pairs, mutual.reduced_to(mutual.rows.select(member)), [member], "left_anti")
+            taken = mutual.reduced_to(mutual.rows.select(member))
+            pairs = lookup_join(pairs, taken, [member], "left_anti")
         return mutual.rows, pairs
 
     def walk_tangles(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +73,9 @@ class _Assignment:
                 yield batch.filter(pa.array(is_accepted, pa.bool_()))
 
         # A hash collision would only join two tangles, which changes no result.
-        edges = pairs.selectExpr("*", f"xxhash64(0, {left}) AS node", f"xxhash64(1, {right}) AS partner")
+        edges = pairs.selectExpr(
+            "*", f"xxhash64(0, {left}) AS node", f"xxhash64(1, {right}) AS partner"
+        )
         components = connected_components(edges.selectExpr("node AS a", "partner AS b"))
         labelled = checkpoint(lookup_join(edges, components, ["node"]))
         sizes = aggregate(labelled, ["component"], n_pairs="count(*)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import struct_sql
@@ -37,7 +37,9 @@ def count_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -
     return counts.filter("n_before != n_after")
 
 
-def entering_rows(states: DataFrame, key: str, version: str, values: Sequence[str] = ()) -> DataFrame:
+def entering_rows(
+    states: DataFrame, key: str, version: str, values: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose key was absent, or had other values, in the version just before.
 
     ``version`` counts in steps of one and a key has at most one row in each, which also bounds the
@@ -55,7 +57,7 @@ def validity_ranges(states: DataFrame, key: str, version: str, values: Sequence[
 
 
 def _mark_starts(states: DataFrame, key: str, version: str, values: Sequence[str]) -> DataFrame:
-    def state(at: str) -> F.Column:
+    def state(at: str) -> Column:
         return F.struct(F.expr(at).alias("at"), *values)
 
     previous = F.lag(state(f"{version} + 1")).over(Window.partitionBy(key).orderBy(version))

@@ -20,7 +20,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """A plain scan, repartitioned only if it is so small that costly work would leave cores idle."""
+    """A plain scan, repartitioned only if it is so small that work on it would leave cores idle."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores / 2 else scan
 

@@ -60,7 +60,7 @@ def _label_partitions(edges: DataFrame) -> DataFrame:
 
 
 def reachability(edges: DataFrame) -> DataFrame:
-    """For directed edges ``(origin, target)``, all pairs that a path joins, with its least ``depth``.
+    """For directed edges ``(origin, target)``, all pairs that a path joins, and at what ``depth``.
 
     Once every path of up to ``d`` steps is known, each shortest path of up to ``2d`` steps is one
     of exactly ``d`` steps followed by a known one. So the depth covered doubles with every pass.

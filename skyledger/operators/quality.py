@@ -37,13 +37,15 @@ class QualityGateError(ValueError):
 
 
 def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add the blocking flags, their three-valued AND, then the advisory flags. No row is dropped."""
+    """Add the blocking flags, their three-valued AND, then the advisory flags. All rows stay."""
     blocking = [check for check in checks if check.blocking]
     advisory = [check for check in checks if not check.blocking]
     verdict = " AND ".join(check.name for check in blocking) or "true"
     flagged = rows.selectExpr("*", *(f"{check.condition} AS {check.name}" for check in blocking))
     return flagged.selectExpr(
-        "*", f"{verdict} AS {VERDICT}", *(f"{check.condition} AS {check.name}" for check in advisory)
+        "*",
+        f"{verdict} AS {VERDICT}",
+        *(f"{check.condition} AS {check.name}" for check in advisory),
     )
 
 

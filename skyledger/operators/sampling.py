@@ -11,7 +11,9 @@ from skyledger.operators.joins import join_null_safe
 from skyledger.operators.keys import aggregate, top_per_key
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
     """Draw ``size`` rows from each stratum without replacement; adds ``draw_no``, ``n_stratum``.
 
     Every row gets an exponentially distributed waiting time from a hash of its content, and the

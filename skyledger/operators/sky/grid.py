@@ -81,10 +81,12 @@ def summarise_nearby(
 ) -> DataFrame:
     """Each centre with SQL aggregates over the other rows within the radius; null if there is none.
 
-    Centres that share a position are searched once, and pairs are reduced in the task that finds them.
+    Centres that share a position are searched once, and pairs are reduced where they are found.
     """
     rows, position = checkpoint(centres.rows), [centres.ra, centres.dec]
-    pairs = pairs_within(others, centres.with_rows(rows.select(*position).distinct()), radius_arcsec)
+    pairs = pairs_within(
+        others, centres.with_rows(rows.select(*position).distinct()), radius_arcsec
+    )
     return lookup_join(rows, aggregate(pairs, position, **aggregates), position)
 
 
@@ -136,7 +138,8 @@ class SkyIndex:
     def _pick_listed(self, met: DataFrame, probes: SkyPoints) -> DataFrame:
         catalogue = self._catalogue
         key, ra, dec = (f"_row.{name}" for name in (catalogue.key, catalogue.ra, catalogue.dec))
-        close = f"filter(_members, _row -> {_near_in_dec_sql(probes.dec, dec, self._radius_arcsec)})"
+        is_close = _near_in_dec_sql(probes.dec, dec, self._radius_arcsec)
+        close = f"filter(_members, _row -> {is_close})"
         measured = f"""transform({close}, _row -> struct(
             {separation_sql(probes.ra, probes.dec, ra, dec)} AS separation,
             {sort_key_sql([key])} AS tie_break,

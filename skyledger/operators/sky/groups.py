@@ -79,7 +79,9 @@ def _clump_links(members: DataFrame, radius_arcsec: float) -> DataFrame:
     patch = "struct(clump)"
     clumps = checkpoint(_patches(members, patch, patch))
     first, second = (
-        SkyPoints(clumps.selectExpr(f"struct(*) AS {end}"), f"{end}.patch", f"{end}.ra", f"{end}.dec")
+        SkyPoints(
+            clumps.selectExpr(f"struct(*) AS {end}"), f"{end}.patch", f"{end}.ra", f"{end}.dec"
+        )
         for end in "ab"
     )
     # A representative lies within one radius of every member of its clump.

@@ -118,7 +118,9 @@ class SkyTree:
         for axis, end in itertools.product(AXES, ("min", "max")):
             summary[f"{end}_{axis}"] = f"{end}({axis})"
             summary[f"witness_{end}_{axis}"] = f"{end}(IF(is_witness, {axis}, NULL))"
-        in_boxes = self._points.selectExpr("*", f"slot DIV {span} AS box", f"{is_witness} AS is_witness")
+        in_boxes = self._points.selectExpr(
+            "*", f"slot DIV {span} AS box", f"{is_witness} AS is_witness"
+        )
         boxes = aggregate(in_boxes, ["box"], **summary).selectExpr(
             "*", f"box DIV {1 if is_top else FANOUT} AS parent"
         )

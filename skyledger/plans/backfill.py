@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.catalogue.release_rows import release_headers, typed_release_rows, with_missing_columns
+from skyledger.catalogue.release_rows import (
+    release_headers,
+    typed_release_rows,
+    with_missing_columns,
+)
 from skyledger.catalogue.spectra import SPECTRUM_TYPES
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
@@ -36,7 +40,9 @@ def backfill_releases(warehouse: Warehouse, folder: str, pattern: str = "*.csv.g
 
     load_id = F.lit(len(warehouse.snapshot_ids(tables.RELEASE_HISTORY))).alias("load_id")
     rows = typed_release_rows(accepted, lines)
-    warehouse.append(tables.RELEASE_HISTORY, rows.select(*RELEASE_KEY, *SPECTRUM_TYPES, load_id), [folder])
+    warehouse.append(
+        tables.RELEASE_HISTORY, rows.select(*RELEASE_KEY, *SPECTRUM_TYPES, load_id), [folder]
+    )
     version = F.col("version").alias("catalogue_version")
     loads = headers.select("file_name", "source_name", version, "missing_columns", load_id)
     warehouse.append(tables.BACKFILL_LOADS, loads, [folder])

@@ -43,7 +43,7 @@ class ReleaseFolder:
 
 @dataclass(frozen=True)
 class Rules:
-    """The thresholds of the silver and gold stages. A ``gate_pct`` of ``None`` disables the gate."""
+    """The thresholds of the silver and gold stages. Without a ``gate_pct`` there is no gate."""
 
     checks: Sequence[Check] = OBSERVATION_CHECKS
     gate_pct: float | None = GATE_PCT

@@ -31,7 +31,9 @@ class GoldStage:
 
     def refresh(self) -> Row:
         """Publish gold from the saved silver tables."""
-        return self.publish(self.warehouse.read(tables.OBSERVATIONS), self.warehouse.read(tables.MATCHES))
+        return self.publish(
+            self.warehouse.read(tables.OBSERVATIONS), self.warehouse.read(tables.MATCHES)
+        )
 
     def publish(
         self, observations: DataFrame, matches: DataFrame, source_facts: DataFrame | None = None

@@ -45,7 +45,9 @@ def append_delivery(
     flagged = flag_observations(delivery, rules.checks)
 
     added = checkpoint(summarise_sources(flagged, "n_observations", "bands_observed"))
-    known = lookup_join(saved.select(added.columns), added.select("id_new"), ["id_new"], "left_semi")
+    known = lookup_join(
+        saved.select(added.columns), added.select("id_new"), ["id_new"], "left_semi"
+    )
     totals = aggregate(
         added.union(known.distinct()),
         ["id_new"],
@@ -64,7 +66,9 @@ def append_delivery(
         .withColumns({**refreshed, "merge_action": F.expr(action)})
         .drop(*(f"new_{name}" for name in MULTIPLICITY))
     )
-    return warehouse.replace(tables.OBSERVATIONS, merged, [tables.OBSERVATIONS, delivery_id], delivery_id)
+    return warehouse.replace(
+        tables.OBSERVATIONS, merged, [tables.OBSERVATIONS, delivery_id], delivery_id
+    )
 
 
 def latest_measurements(warehouse: Warehouse) -> KeyedTable:
@@ -99,9 +103,8 @@ def merge_matches(
             WHEN saved.ra <=> ra AND saved.dec <=> dec THEN 'kept'
             ELSE 'rematched'
         END"""
-        compared = checkpoint(
-            join_null_safe(objects, saved, ["objid"], "left").withColumn("merge_action", F.expr(action))
-        )
+        paired = join_null_safe(objects, saved, ["objid"], "left")
+        compared = checkpoint(paired.withColumn("merge_action", F.expr(action)))
         kept = compared.filter("merge_action = 'kept'").selectExpr(
             "* EXCEPT (saved)", "saved.id_new", f"saved.{SEPARATION}", "saved.is_matched"
         )
@@ -109,4 +112,6 @@ def merge_matches(
         merged = searched.unionByName(kept)
     else:
         merged = matcher.match(objects.withColumn("merge_action", F.lit("inserted")))
-    return warehouse.replace(tables.NEARBY_MATCHES, merged, [tables.SPECTRA, tables.OBSERVATIONS], run_id)
+    return warehouse.replace(
+        tables.NEARBY_MATCHES, merged, [tables.SPECTRA, tables.OBSERVATIONS], run_id
+    )

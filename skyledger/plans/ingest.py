@@ -80,7 +80,9 @@ def ingest_releases(
     failures = {feed: error for feed, attempt in attempts.items() if (error := attempt.exception())}
     loads = [attempt.result() for feed, attempt in attempts.items() if feed not in failures]
 
-    loaded = literal_frame(warehouse.spark, [(done.source_name,) for done in loads], "source_name string")
+    loaded = literal_frame(
+        warehouse.spark, [(done.source_name,) for done in loads], "source_name string"
+    )
     record_run(warehouse, plan, loaded, now)
     log.info("Loaded %d releases; %d failed", len(loads), len(failures))
     if failures:
@@ -89,7 +91,7 @@ def ingest_releases(
 
 
 def catch_up(warehouse: Warehouse, folder: ReleaseFolder, now: datetime) -> list[list[Load]]:
-    """Ingest until a run finds nothing, since one run looks only so far. Returns each run's loads."""
+    """Ingest until a run finds nothing, since each looks only so far. Returns every run's loads."""
     runs = []
     while loads := ingest_releases(warehouse, folder, now):
         runs.append(loads)
@@ -118,7 +120,9 @@ def read_feeds(warehouse: Warehouse, feeds: Sequence[str], columns: Sequence[str
     return union_all(frames)
 
 
-def _plan_loads(watermark: DataFrame, folder: ReleaseFolder, feeds: Sequence[str] | None) -> DataFrame:
+def _plan_loads(
+    watermark: DataFrame, folder: ReleaseFolder, feeds: Sequence[str] | None
+) -> DataFrame:
     spark = watermark.sparkSession
     available = releases.available_releases(list_folder(spark, folder.path))
     if feeds is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -19,6 +20,10 @@ from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_STATUS_SCHEMA = """n_bronze bigint, n_silver bigint, counts_agree boolean, n_pass bigint,
+    gate_passed boolean, n_primary bigint, n_match_rows bigint, n_matched bigint,
+    n_matched_sources bigint"""
+
 
 @dataclass(frozen=True)
 class SilverStage:
@@ -37,61 +42,55 @@ class SilverStage:
         """Run all steps. A failed gate raises, after the observations are saved for inspection."""
         self.save_observations(raw_observations)
         self.save_spectra(raw_spectra, origin)
-        self.save_matches(self.warehouse.read(tables.SPECTRA), self.warehouse.read(tables.OBSERVATIONS))
+        read = self.warehouse.read
+        self.save_matches(read(tables.SPECTRA), read(tables.OBSERVATIONS))
 
     def save_observations(self, raw: DataFrame) -> Row:
         """Save the validated observations, then raise ``QualityGateError`` if too few pass."""
-        if self._is_due(tables.OBSERVATIONS):
-            validated = validate_observations(raw, self.rules.checks)
-            self.warehouse.replace(tables.OBSERVATIONS, validated, [tables.RAW_OBSERVATIONS], self.run_id)
-
-        saved = self.warehouse.read(tables.OBSERVATIONS)
-        report = quality_report(saved, self.rules.checks, self.rules.gate_pct or 0).first()
+        checks, gate_pct = self.rules.checks, self.rules.gate_pct
+        saved = self._save(
+            tables.OBSERVATIONS, lambda: validate_observations(raw, checks), tables.RAW_OBSERVATIONS
+        )
+        report = quality_report(saved, checks, gate_pct or 0).first()
         log.info("Observations: %d pass, %d fail", report.n_pass, report.n_fail)
         for check in report.checks:
             log.info("%s: %d fail, %d undecided", check.check_name, check.n_failed, check.n_unknown)
-        n_raw = raw.count()
-        log.info("%d bronze and %d silver rows; equal: %s", n_raw, report.n_total, n_raw == report.n_total)
-        if self.rules.gate_pct is not None and not report.gate_passed:
-            raise QualityGateError(report, self.rules.gate_pct)
+        n_raw, n_saved = raw.count(), report.n_total
+        log.info("%d bronze and %d silver rows; they agree: %s", n_raw, n_saved, n_raw == n_saved)
+        if gate_pct is not None and not report.gate_passed:
+            raise QualityGateError(report, gate_pct)
         return report
 
     def save_spectra(self, raw: DataFrame, origin: str = tables.RAW_SPECTRA) -> Row:
         """Save each object's primary spectrum; ``origin`` names the raw table in the run log."""
-        if self._is_due(tables.SPECTRA):
-            primaries = primary_spectra(raw, self.rules.secure_grade)
-            self.warehouse.replace(tables.SPECTRA, primaries, [origin], self.run_id)
-
-        kept = aggregate(
-            self.warehouse.read(tables.SPECTRA),
-            n_secure="coalesce(sum(n_rows_per_objid), 0)",
-            n_primary="count(*)",
-        )
+        grade = self.rules.secure_grade
+        saved = self._save(tables.SPECTRA, lambda: primary_spectra(raw, grade), origin)
+        kept = aggregate(saved, n_secure="coalesce(sum(n_rows_per_objid), 0)", n_primary="count(*)")
         report = side_by_side(aggregate(raw, n_spectra="count(*)"), kept).first()
         log.info("Spectra: %d in all, %d secure, %d primary", *report)
         return report
 
     def save_matches(self, primaries: DataFrame, observations: DataFrame) -> Row:
-        """Save every object's nearest source. Observations that failed a check still place theirs."""
-        if self._is_due(tables.MATCHES):
-            matches = crossmatch(primaries, source_positions(observations), self.rules.match_radius_arcsec)
-            self.warehouse.replace(tables.MATCHES, matches, [tables.SPECTRA, tables.OBSERVATIONS], self.run_id)
-
-        report = aggregate(
-            self.warehouse.read(tables.MATCHES),
-            n_matched="count_if(is_matched)",
-            n_total="count(*)",
-            match_pct="try_divide(100 * count_if(is_matched), count(*))",
-        ).first()
-        log.info("Matched %d of %d objects (%.1f%%)", report.n_matched, report.n_total, report.match_pct or 0)
+        """Save every object's nearest source. Observations that failed a check count too."""
+        radius = self.rules.match_radius_arcsec
+        saved = self._save(
+            tables.MATCHES,
+            lambda: crossmatch(primaries, source_positions(observations), radius),
+            tables.SPECTRA,
+            tables.OBSERVATIONS,
+        )
+        counts = aggregate(saved, n_matched="count_if(is_matched)", n_total="count(*)")
+        report = counts.selectExpr("*", "try_divide(100 * n_matched, n_total) AS match_pct").first()
+        log.info("Matched %d of %d objects (%.1f%%)", *report[:2], report.match_pct or 0)
         return report
 
     def status(self, raw_observations: DataFrame) -> DataFrame:
-        """One row on the saved tables. After a failed gate, the later ones are stale and not counted."""
+        """One row on the saved tables. Those after a failed gate are stale, and not counted."""
         saved = self.warehouse.read(tables.OBSERVATIONS)
         gate = quality_summary(saved, self.rules.gate_pct or 0).first()
-        n_bronze = raw_observations.count()
-        downstream = (None,) * 4
+        n_raw = raw_observations.count()
+        validation = (n_raw, gate.n_total, n_raw == gate.n_total, gate.n_pass, gate.gate_passed)
+        matching = (None,) * 4
         if gate.gate_passed:
             matches = aggregate(
                 self.warehouse.read(tables.MATCHES),
@@ -99,14 +98,11 @@ class SilverStage:
                 n_matched="count_if(is_matched)",
                 n_matched_sources="count(DISTINCT IF(is_matched, id_new, NULL))",
             )
-            downstream = (self.warehouse.snapshot(tables.SPECTRA).n_rows, *matches.first())
-        return literal_frame(
-            self.warehouse.spark,
-            [(n_bronze, gate.n_total, n_bronze == gate.n_total, gate.n_pass, gate.gate_passed, *downstream)],
-            """n_bronze bigint, n_silver bigint, counts_agree boolean, n_pass bigint,
-            gate_passed boolean, n_primary bigint, n_match_rows bigint, n_matched bigint,
-            n_matched_sources bigint""",
-        )
-
-    def _is_due(self, table: str) -> bool:
-        return self.warehouse.written_by(table, self.run_id) is None
+            matching = (self.warehouse.snapshot(tables.SPECTRA).n_rows, *matches.first())
+        return literal_frame(self.warehouse.spark, [validation + matching], _STATUS_SCHEMA)
+
+    def _save(self, table: str, build: Callable[[], DataFrame], *inputs: str) -> DataFrame:
+        """The table as this run saves it. Building rows already runs jobs, so it is put off."""
+        if not self.warehouse.written_by(table, self.run_id):
+            self.warehouse.replace(table, build(), inputs, self.run_id)
+        return self.warehouse.read(table)

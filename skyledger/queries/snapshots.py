@@ -47,13 +47,16 @@ def snapshot_time_travel(spark: SparkSession, data_dir: str, as_of: datetime = A
     blocking = [check for check in OBSERVATION_CHECKS if check.blocking]
     advisory = {check.name for check in OBSERVATION_CHECKS if not check.blocking}
     warehouse = fresh_warehouse(spark)
-    for rows, checks in ((raw.filter(F.col("delivered_at") < as_of), blocking), (raw, OBSERVATION_CHECKS)):
-        warehouse.replace(tables.OBSERVATIONS, validate_observations(rows, checks), [tables.RAW_OBSERVATIONS])
+    earlier = validate_observations(raw.filter(F.col("delivered_at") < as_of), blocking)
+    for version in (earlier, validate_observations(raw)):
+        warehouse.replace(tables.OBSERVATIONS, version, [tables.RAW_OBSERVATIONS])
 
     def read_version(snapshot_id: int) -> DataFrame:
         rows = warehouse.read(tables.OBSERVATIONS, snapshot_id)
         has_flags = advisory <= set(rows.columns)
-        return rows.selectExpr("*", f"{snapshot_id}L AS snapshot_id", f"{has_flags} AS has_advisory_flags")
+        return rows.selectExpr(
+            "*", f"{snapshot_id}L AS snapshot_id", f"{has_flags} AS has_advisory_flags"
+        )
 
     versions = [read_version(n) for n in warehouse.snapshot_ids(tables.OBSERVATIONS)]
     return union_all(versions).select(

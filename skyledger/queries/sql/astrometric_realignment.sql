@@ -28,7 +28,8 @@ steps (root, step, dx, dy, dz, n_matched) AS (
             FROM objects JOIN steps USING (root)
             WHERE step < 6
         ) LEFT JOIN sources s
-            ON sqrt(pow(s.x - cx, 2) + pow(s.y - cy, 2) + pow(s.z - cz, 2)) < 2 * sin(radians(0.5 / 3600))
+            ON sqrt(pow(s.x - cx, 2) + pow(s.y - cy, 2) + pow(s.z - cz, 2))
+                < 2 * sin(radians(0.5 / 3600))
         QUALIFY row_number() OVER (PARTITION BY objid ORDER BY arcsec, id_new) = 1
     )
     GROUP BY root, step, dx, dy, dz

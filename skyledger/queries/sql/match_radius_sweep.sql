@@ -6,8 +6,10 @@ WITH objects AS (
 ),
 nearest AS (
     SELECT
-        (SELECT min(great_circle(ra, dec, ra_parent, dec_parent)) FROM source_positions) AS in_place,
-        (SELECT min(great_circle(ra, moved_dec, ra_parent, dec_parent)) FROM source_positions) AS moved
+        (SELECT min(great_circle(ra, dec, ra_parent, dec_parent)) FROM source_positions)
+            AS in_place,
+        (SELECT min(great_circle(ra, moved_dec, ra_parent, dec_parent)) FROM source_positions)
+            AS moved
     FROM objects
 )
 SELECT radius::INT AS radius_mas,

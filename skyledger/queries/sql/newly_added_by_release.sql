@@ -6,4 +6,5 @@ WITH filled AS (
     GROUP BY ALL
 )
 SELECT * FROM filled
-    ANTI JOIN filled earlier ON earlier.id_new = filled.id_new AND earlier.run_no = filled.run_no - 1
+    ANTI JOIN filled earlier
+        ON earlier.id_new = filled.id_new AND earlier.run_no = filled.run_no - 1

@@ -11,7 +11,9 @@ FROM (
             max_value: max(COLUMNS(*))
         } AS "\0"
         FROM (
-            SELECT * EXCLUDE (id_new, srcid, band, projectid, file, observed_at, delivered_at, remarks)
+            SELECT * EXCLUDE (
+                id_new, srcid, band, projectid, file, observed_at, delivered_at, remarks
+            )
             FROM typed_observations
         )
     ) ON COLUMNS(*) INTO NAME column_name VALUE summary

@@ -4,7 +4,8 @@ WITH types AS (
         CASE count(cell)
             WHEN 0 THEN 'string'
             WHEN count(try_cast(cell AS BIGINT)) FILTER (cell SIMILAR TO '[+-]?\d+') THEN 'bigint'
-            WHEN count(*) FILTER (cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
+            WHEN count(*) FILTER (cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                THEN 'double'
             WHEN count(*) FILTER (lower(cell) IN ('true', 'false')) THEN 'boolean'
             ELSE 'string'
         END AS data_type
@@ -18,7 +19,9 @@ compared AS (
     FROM release_headers
     WINDOW feed AS (PARTITION BY source_name ORDER BY major, minor)
 )
-SELECT source_name, version, c.column_name, n.data_type AS inferred_type, o.data_type AS previous_type,
+SELECT source_name, version, c.column_name,
+    n.data_type AS inferred_type,
+    o.data_type AS previous_type,
     CASE
         WHEN previous_file IS NULL THEN 'first'
         WHEN previous_type IS NULL THEN 'added'

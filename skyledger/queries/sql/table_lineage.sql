@@ -8,7 +8,8 @@ paths (table_name, upstream_name, depth) USING KEY (table_name, upstream_name) A
     SELECT DISTINCT p.table_name, input, p.depth + 1
     FROM paths p
         JOIN reads ON reader = p.upstream_name
-        ANTI JOIN recurring.paths seen ON seen.table_name = p.table_name AND seen.upstream_name = input
+        ANTI JOIN recurring.paths seen
+            ON seen.table_name = p.table_name AND seen.upstream_name = input
 )
 SELECT *, upstream_name NOT IN (SELECT table_name FROM run_log) AS is_external
 FROM paths

@@ -87,7 +87,9 @@ def heavy_sources(observations: DataFrame, min_share: float = 0.0002) -> DataFra
 def release_overlap(series: ReleaseSeries) -> DataFrame:
     """About how many secure objects every two releases have, and have in common."""
     sketches = aggregate(
-        secure_spectra(series.spectra), ["run_no"], objects=f"theta_sketch_agg(objid, {SKETCH_BITS})"
+        secure_spectra(series.spectra),
+        ["run_no"],
+        objects=f"theta_sketch_agg(objid, {SKETCH_BITS})",
     )
     releases = checkpoint(
         series.releases.rows.join(sketches, "run_no", "left").selectExpr(
@@ -99,7 +101,8 @@ def release_overlap(series: ReleaseSeries) -> DataFrame:
         "struct(*) AS earlier", f"explode(sequence(run_no + 1, {series.last_run})) AS later_run"
     )
     later = releases.selectExpr("struct(*) AS later", "run_no AS later_run")
-    shared = "coalesce(theta_sketch_estimate(theta_intersection(earlier.objects, later.objects)), 0)"
+    in_both = "theta_intersection(earlier.objects, later.objects)"
+    shared = f"coalesce(theta_sketch_estimate({in_both}), 0)"
     return earlier.join(later, "later_run").selectExpr(
         "earlier.release_label AS earlier_release",
         "later.release_label AS later_release",

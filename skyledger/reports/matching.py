@@ -30,7 +30,9 @@ REVIEW_RADIUS_ARCSEC = 2.0
 
 def match_rate(matches: DataFrame) -> DataFrame:
     """The share of objects that match, per mask and in total. A low one betrays a bad pointing."""
-    masks = checkpoint(aggregate(matches, ["root"], n_total="count(*)", n_matched="count_if(is_matched)"))
+    masks = checkpoint(
+        aggregate(matches, ["root"], n_total="count(*)", n_matched="count_if(is_matched)")
+    )
     total = aggregate(
         masks, n_total="coalesce(sum(n_total), 0)", n_matched="coalesce(sum(n_matched), 0)"
     )
@@ -66,7 +68,9 @@ def one_to_one_match(
 def nearest_sources(primaries: DataFrame, sources: DataFrame, k: int = 3) -> DataFrame:
     """Each object's ``k`` nearest sources at any distance, which show how clear its match is."""
     nearest = SkyTree(source_points(sources), k).nearest(_objects(primaries))
-    return nearest.dropna(subset=NEIGHBOUR_RANK).select("objid", NEIGHBOUR_RANK, "id_new", SEPARATION)
+    return nearest.dropna(subset=NEIGHBOUR_RANK).select(
+        "objid", NEIGHBOUR_RANK, "id_new", SEPARATION
+    )
 
 
 def nearest_spectrum_per_source(
@@ -127,7 +131,11 @@ def match_to_prior_catalogue(
     )
     listed = prior.select("id_new", "ra_parent", "dec_parent")
     return match_within(among_observed, listed, radius_arcsec).selectExpr(
-        "objid", "id_new", SEPARATION, "observed_id_new", "NOT id_new <=> observed_id_new AS is_changed"
+        "objid",
+        "id_new",
+        SEPARATION,
+        "observed_id_new",
+        "NOT id_new <=> observed_id_new AS is_changed",
     )
 
 
@@ -135,7 +143,9 @@ def peak_versus_prior_match(
     matches: DataFrame, observations: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
     """Whether each object would get the same source if it were matched to the measured peaks."""
-    objects = matches.selectExpr("objid", "ra", "dec", "IF(is_matched, id_new, NULL) AS prior_id_new")
+    objects = matches.selectExpr(
+        "objid", "ra", "dec", "IF(is_matched, id_new, NULL) AS prior_id_new"
+    )
     peaks = observations.filter("id_new IS NOT NULL").select("id_new", "ra_peak", "dec_peak")
     with_peaks = summarise_nearby(
         spectrum_points(objects),

@@ -27,8 +27,13 @@ def quality_by_programme_band(flagged: DataFrame, threshold_pct: float = GATE_PC
     per_source = aggregate(
         flagged, ["projectid", "band", "id_new"], n="count(*)", n_passed="count_if(qc_all_pass)"
     )
+    level = """CASE grouping_id()
+        WHEN 0 THEN 'programme_band'
+        WHEN 1 THEN 'programme'
+        ELSE 'total'
+    END"""
     levels = per_source.rollup("projectid", "band").agg(
-        F.expr("elt(int(bit_count(grouping_id())) + 1, 'programme_band', 'programme', 'total') AS level"),
+        F.expr(f"{level} AS level"),
         F.sum("n").alias("n_rows"),
         F.count_distinct("id_new").alias("n_sources"),
         F.sum("n_passed").alias("n_pass"),
@@ -80,7 +85,7 @@ def source_attribute_conflicts(typed: DataFrame) -> DataFrame:
 def prior_catalogue_reconciliation(
     typed: DataFrame, prior: DataFrame, tolerance_arcsec: float = POSITION_TOLERANCE_ARCSEC
 ) -> DataFrame:
-    """Every source of either catalogue, with whether the other knows it and puts it in one place."""
+    """Every source of either catalogue, with whether the other knows it and agrees on its place."""
     observed = summarise_sources(typed.filter("id_new IS NOT NULL"), "position", "n_observations")
     listed = prior.filter("id_new IS NOT NULL").selectExpr(
         "id_new", "true AS is_listed", "ra_parent AS ra_listed", "dec_parent AS dec_listed"
@@ -114,7 +119,9 @@ def misfiled_observations(
 
     folded = "upper(trim(id_new)) AS folded_id"
     spellings = aggregate(
-        listed.selectExpr("id_new", folded), ["folded_id"], by_spelling="IF(count(*) = 1, min(id_new), NULL)"
+        listed.selectExpr("id_new", folded),
+        ["folded_id"],
+        by_spelling="IF(count(*) = 1, min(id_new), NULL)",
     )
     spelt = lookup_join(strays.selectExpr("*", folded), spellings, ["folded_id"])
     places = listed.selectExpr("id_new AS by_position", "ra_parent AS ra", "dec_parent AS dec")

@@ -76,7 +76,8 @@ def remeasured_redshifts(matches: DataFrame, tolerance: float = REDSHIFT_TOLERAN
         WHEN abs({offset}) <= {double_sql(tolerance)} THEN 'confirmed'
         ELSE 'conflicting'
     END"""
-    return matches.filter("is_matched AND zgrade IS NOT NULL AND z_original IS NOT NULL").selectExpr(
+    remeasured = matches.filter("is_matched").dropna(subset=["zgrade", "z_original"])
+    return remeasured.selectExpr(
         "id_new", "objid", "z_original AS z_old", "zgrade AS z_new", f"{verdict} AS verdict"
     )
 
@@ -103,7 +104,9 @@ def sky_coverage_map(outcomes: DataFrame, cells_per_degree: int = 16) -> DataFra
     # Wrapping before scaling keeps any finite right ascension within an integer.
     ra_cell = f"pmod(floor(ra_parent % 360 * {cells_per_degree}), {360 * cells_per_degree})"
     placed = placed_sources(outcomes).selectExpr(
-        "*", f"int({ra_cell}) AS ra_cell", f"int(floor(dec_parent * {cells_per_degree})) AS dec_cell"
+        "*",
+        f"int({ra_cell}) AS ra_cell",
+        f"int(floor(dec_parent * {cells_per_degree})) AS dec_cell",
     )
     return aggregate(
         placed,
@@ -135,7 +138,11 @@ def photometric_redshift_accuracy(
         n_outliers=f"count_if(abs(delta) > {double_sql(outlier_offset)})",
     )
     return bins.join(deviation, "z_bin").selectExpr(
-        "z_bin", "n_sources", "bias", f"{double_sql(MAD_TO_SIGMA)} * deviation AS scatter", "n_outliers"
+        "z_bin",
+        "n_sources",
+        "bias",
+        f"{double_sql(MAD_TO_SIGMA)} * deviation AS scatter",
+        "n_outliers",
     )
 
 
@@ -154,7 +161,10 @@ def follow_up_targets(
     )
     insecure = typed_spectra.filter(f"NOT grade <=> {SECURE_GRADE}").select("objid", "ra", "dec")
     counted = summarise_nearby(
-        source_points(targets), spectrum_points(insecure), radius_arcsec, n_insecure_spectra="count(*)"
+        source_points(targets),
+        spectrum_points(insecure),
+        radius_arcsec,
+        n_insecure_spectra="count(*)",
     )
     return counted.fillna(0, "n_insecure_spectra")
 
@@ -170,7 +180,10 @@ def stage_retention(
         aggregate(raw_observations, observed="count(*)"),
         aggregate(raw_spectra, spectra="count(*)"),
         aggregate(
-            matches, secure="sum(n_rows_per_objid)", primaries="count(*)", matched="count_if(is_matched)"
+            matches,
+            secure="sum(n_rows_per_objid)",
+            primaries="count(*)",
+            matched="count_if(is_matched)",
         ),
         aggregate(
             outcomes,
@@ -190,6 +203,8 @@ def stage_retention(
         counts.fillna(0)
         .selectExpr(stages)
         .selectExpr(
-            "*", "n_before = n_after AS counts_agree", "try_divide(100 * n_after, n_before) AS kept_pct"
+            "*",
+            "n_before = n_after AS counts_agree",
+            "try_divide(100 * n_after, n_before) AS kept_pct",
         )
     )

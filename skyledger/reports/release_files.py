@@ -38,7 +38,9 @@ def cast_audit(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def inferred_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each release with ``types``: for each column, the narrowest type that all its cells fit."""
     # The outer form keeps Spark from splitting every line twice more to test for an empty list.
-    cells = split_lines(lines).selectExpr("file_name", "posexplode_outer(listed) AS (position, cell)")
+    cells = split_lines(lines).selectExpr(
+        "file_name", "posexplode_outer(listed) AS (position, cell)"
+    )
     # One bit for each kind of cell, so that a column's kinds combine in a plain aggregate.
     kind = f"""CASE
         WHEN {is_bigint_sql("cell")} THEN 1
@@ -51,11 +53,15 @@ def inferred_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
         WHEN kinds <= 3 THEN 'double'
         WHEN kinds = 4 THEN 'boolean'
     END"""
-    columns = aggregate(cells.filter("cell != ''"), ["file_name", "position"], kinds=f"bit_or({kind})")
+    columns = aggregate(
+        cells.filter("cell != ''"), ["file_name", "position"], kinds=f"bit_or({kind})"
+    )
     found = aggregate(
-        columns, ["file_name"], found=f"map_from_entries(collect_list(struct(position, {narrowest})))"
+        columns,
+        ["file_name"],
+        found=f"map_from_entries(collect_list(struct(position, {narrowest})))",
     )
-    types = "transform_values(positions, (_name, _position) -> coalesce(found[_position], 'string'))"
+    types = "transform_values(positions, (_name, _at) -> coalesce(found[_at], 'string'))"
     return headers.join(found, "file_name", "left").selectExpr(
         "* EXCEPT (positions, found)", f"{types} AS types"
     )

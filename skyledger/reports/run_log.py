@@ -57,15 +57,15 @@ def stale_tables(run_log: DataFrame) -> DataFrame:
 
     A failed gate leaves gold readable but behind its inputs; this is how that gets noticed.
     """
-    latest = checkpoint(
-        aggregate(run_log, ["table_name"], entry="max(struct(snapshot_id, written_at, inputs))").select(
-            "table_name", "entry.*"
-        )
+    newest = aggregate(
+        run_log, ["table_name"], entry="max(struct(snapshot_id, written_at, inputs))"
     )
+    latest = checkpoint(newest.select("table_name", "entry.*"))
     reads = latest.selectExpr("* EXCEPT (inputs)", "explode(array_distinct(inputs)) AS input_name")
     written = latest.selectExpr("table_name AS input_name", "written_at AS input_written_at")
+    dated_reads = lookup_join(reads, written, ["input_name"], "inner")
     return aggregate(
-        lookup_join(reads, written, ["input_name"], "inner").filter("input_written_at > written_at"),
+        dated_reads.filter("input_written_at > written_at"),
         ["table_name", "snapshot_id", "written_at"],
         n_newer_inputs="count(*)",
         newest_input="max(struct(input_written_at, input_name)).input_name",
@@ -74,9 +74,12 @@ def stale_tables(run_log: DataFrame) -> DataFrame:
 
 
 def table_lineage(run_log: DataFrame) -> DataFrame:
-    """Every table's direct and indirect inputs, how far back each lies, and whether it is logged."""
+    """Every table's direct and indirect inputs, how far back each lies, and if it is logged."""
     reads = run_log.selectExpr("table_name AS origin", "explode(inputs) AS target")
     logged = run_log.selectExpr("table_name AS target", "true AS is_logged").distinct()
     return lookup_join(reachability(reads), logged, ["target"]).selectExpr(
-        "origin AS table_name", "target AS upstream_name", "depth", "is_logged IS NULL AS is_external"
+        "origin AS table_name",
+        "target AS upstream_name",
+        "depth",
+        "is_logged IS NULL AS is_external",
     )

@@ -24,7 +24,9 @@ def redshift_conflicts(secure: DataFrame, tolerance: float = REDSHIFT_TOLERANCE)
         z_min="min(IF(zgrade > 0, zgrade, NULL))",
         z_max="max(zgrade)",
     )
-    disagreeing = objects.filter(f"{relative_offset_sql('z_max', 'z_min')} > {double_sql(tolerance)}")
+    disagreeing = objects.filter(
+        f"{relative_offset_sql('z_max', 'z_min')} > {double_sql(tolerance)}"
+    )
     return disagreeing.selectExpr("objid", "n_spectra", "z_min", "z_max", "zgrade AS z_primary")
 
 

@@ -24,8 +24,12 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     files = FileSystem(spark, folder)
     if not files.is_folder(folder):
         raise FileNotFoundError(f"No such folder: {folder}")
-    names = [name for name in files.names(folder) if name[0] not in "._" and fnmatchcase(name, pattern)]
-    return literal_frame(spark, [(name, f"{folder}/{name}") for name in names], "file_name string, path string")
+    names = [
+        name for name in files.names(folder) if name[0] not in "._" and fnmatchcase(name, pattern)
+    ]
+    return literal_frame(
+        spark, [(name, f"{folder}/{name}") for name in names], "file_name string, path string"
+    )
 
 
 class FileSystem:

@@ -37,7 +37,9 @@ def read_release(spark: SparkSession, path: str, *, multiline: bool = False) ->
 
     n_full_tasks = files.size(path) / GZIP_BYTES_PER_TASK
     # While cores would stand idle, much smaller tasks are worth their overhead.
-    n_tasks = math.ceil(max(n_full_tasks, min(16 * n_full_tasks, spark.sparkContext.defaultParallelism)))
+    n_tasks = math.ceil(
+        max(n_full_tasks, min(16 * n_full_tasks, spark.sparkContext.defaultParallelism))
+    )
 
     def spread(rows: DataFrame) -> DataFrame:
         return rows.repartition(n_tasks) if n_tasks > 1 else rows
@@ -78,11 +80,15 @@ def read_release_lines(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     paths = sorted({literal_path(row.path) for row in releases.select("path").collect()})
     # A gzip file is never split, so the ids rise with its lines.
     lines = listing.sparkSession.read.text(paths).selectExpr(
-        "_metadata.file_path AS _part", "value AS line_text", "monotonically_increasing_id() AS _line"
+        "_metadata.file_path AS _part",
+        "value AS line_text",
+        "monotonically_increasing_id() AS _line",
     )
     numbered = checkpoint(lines.hint("rebalance"))
 
-    own, parent = (f"url_decode(replace(split_part(_part, '/', {n}), '+', '%2B'))" for n in (-1, -2))
+    own, parent = (
+        f"url_decode(replace(split_part(_part, '/', {n}), '+', '%2B'))" for n in (-1, -2)
+    )
     parts = aggregate(numbered, ["_part"], _first="min(_line)", _n_lines="count(*)").selectExpr(
         "*", f"IF({release_feed_sql(own)} IS NULL, {parent}, {own}) AS file_name"
     )

@@ -95,7 +95,9 @@ class Warehouse:
         name = snapshot.folder + _entry_suffix(snapshot.run_id)
         entry = json.dumps(asdict(snapshot)) + "\n"
         self._files.publish_text(self._log_folder(snapshot.table_name), name, entry)
-        log.info("%s: snapshot %d, %d rows", snapshot.table_name, snapshot.snapshot_id, snapshot.n_rows)
+        log.info(
+            "%s: snapshot %d, %d rows", snapshot.table_name, snapshot.snapshot_id, snapshot.n_rows
+        )
 
     def read(self, table: str, snapshot_id: int | None = None) -> DataFrame:
         """A version of a table exactly as it was written; the latest, unless an id is given."""

@@ -25,7 +25,7 @@ def monitor_quality(
     threshold_pct: float = GATE_PCT,
     late_after_days: int = LATE_AFTER_DAYS,
 ) -> StreamingQuery:
-    """Keep the counts and gate verdict of each observing month current, keyed by ``month_start``."""
+    """Keep each observing month's counts and gate verdict current, keyed by ``month_start``."""
     dated = flag_observations(raw).selectExpr(
         "*", f"trunc({utc_date_sql('observed_at')}, 'month') AS month_start"
     )

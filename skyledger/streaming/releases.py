@@ -18,7 +18,9 @@ LANDED_SCHEMA = (
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def land_releases(folder: str, sink: StreamSink, files_per_batch: int | None = None) -> StreamingQuery:
+def land_releases(
+    folder: str, sink: StreamSink, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Append the rows of every release in the folder once, with their cells by column name.
 
     The stream keeps track of which files are new, and each batch unpacks its own in one scan.
@@ -29,7 +31,9 @@ def land_releases(folder: str, sink: StreamSink, files_per_batch: int | None = N
         return release_rows(release_headers(first_lines), lines)
 
     files = read_arrivals(sink.warehouse.spark, folder, _FILE_SCHEMA, "binaryFile", files_per_batch)
-    return sink.append(files.selectExpr("substring_index(path, '/', -1) AS file_name", "path"), unpack)
+    return sink.append(
+        files.selectExpr("substring_index(path, '/', -1) AS file_name", "path"), unpack
+    )
 
 
 def landed_releases(sink: StreamSink) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skyledger.session import session_settings
 from skyledger.sources.csv_files import CSV_DIALECT
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.warehouse import Warehouse
@@ -41,11 +42,15 @@ class StreamSink:
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default the stream works off
     what has arrived and stops; ``{"processingTime": "1 minute"}`` keeps it running.
+
+    Spark fixes the number of an aggregation's state partitions at its first start, and every batch
+    writes a file for each. ``state_partitions`` sets it apart from the session's own number.
     """
 
     warehouse: Warehouse
     table: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int | None = None
 
     def append(self, stream: DataFrame, step: BatchStep | None = None) -> StreamingQuery:
         """Append each batch's rows, or what ``step`` makes of them."""
@@ -63,7 +68,9 @@ class StreamSink:
             changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             self._keyed(keys).upsert(changes, run_id=_batch_name(batch_id))
 
-        return self._start(aggregated, "update", write)
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with session_settings(aggregated.sparkSession, settings if self.state_partitions else {}):
+            return self._start(aggregated, "update", write)
 
     def read(self) -> DataFrame:
         """All rows that ``append`` has saved."""

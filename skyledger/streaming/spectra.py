@@ -41,4 +41,6 @@ def raise_gap_alerts(raw: DataFrame, matcher: SourceMatcher, sink: StreamSink) -
             return alerts
         return alerts.join(sink.read(), "id_new", "left_anti")
 
-    return sink.append(secure_spectra(raw).filter("zgrade > 0").select(*_MATCHED_COLUMNS), new_alerts)
+    return sink.append(
+        secure_spectra(raw).filter("zgrade > 0").select(*_MATCHED_COLUMNS), new_alerts
+    )

@@ -2,21 +2,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from skyledger.operators import joins
-from skyledger.session import build_session
+from skyledger.session import build_session, session_settings
 from skyledger.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -41,21 +42,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Send small tables down the paths meant for large ones: many partitions, salt, no broadcast."""
+    """Send small tables down the paths for large ones: many partitions, salt, no broadcast."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

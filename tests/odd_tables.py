@@ -41,7 +41,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> Path:
         "run_log": _run_log(rng),
     }
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rng.sample(rows, len(rows))), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(rng.sample(rows, len(rows))), folder / f"{name}.parquet"
+        )
     return folder
 
 
@@ -65,7 +67,9 @@ def _sources(rng: random.Random) -> dict[str, tuple[float, float]]:
     places = [near(rng, *field, rng.choice([0.7, 15])) for field in fields for _ in range(30)]
     places += [(40.0, 10 + step * 0.93 * ARCSEC) for step in range(25)]
     places += [*places[:40:5], (0.0, 90.0), (123.0, 90.0), (360.0, 5.0), (0.0, 5.0), (-0.25, 7.0)]
-    return {f"{rng.choice('SsÉ')}{n}": place for n, place in enumerate(rng.sample(places, len(places)))}
+    return {
+        f"{rng.choice('SsÉ')}{n}": place for n, place in enumerate(rng.sample(places, len(places)))
+    }
 
 
 def _observations(rng: random.Random, sources: dict) -> list[dict]:
@@ -105,14 +109,19 @@ def _prior_sources(rng: random.Random, sources: dict) -> list[dict]:
     rows = []
     for name, place in listed.items():
         position = dict(zip(("ra_parent", "dec_parent"), near(rng, *place, 0.06)))
-        mags = [rng.choice([None, -99.0, NAN, 1e30, 24.0, 25.5]) for _ in range(rng.choice([0, 6, 6, 7]))]
+        mags = [
+            rng.choice([None, -99.0, NAN, 1e30, 24.0, 25.5])
+            for _ in range(rng.choice([0, 6, 6, 7]))
+        ]
         rows.append({"id_new": name, **_spoil(rng, position, 0.03), "mags": mags or None})
     return rows
 
 
 def _spectra(rng: random.Random, sources: dict) -> list[dict]:
     places = list(sources.values())
-    objects = [near(rng, *rng.choice(places), rng.choice([0.1, 0.1, 0.3, 4, 9e4])) for _ in range(200)]
+    objects = [
+        near(rng, *rng.choice(places), rng.choice([0.1, 0.1, 0.3, 4, 9e4])) for _ in range(200)
+    ]
     rows = []
     for number in [*range(200), *rng.choices(range(200), k=150), *[0] * 170]:
         row = SPECTRUM | {
@@ -146,19 +155,37 @@ def _release_files(rng: random.Random) -> tuple[list[dict], list[dict]]:
         "stuck": ["5.1", "8.0", "4.05", "4.5.1"],
     }
     names = [f"{feed}_v{version}.csv.gz" for feed in versions for version in versions[feed]]
-    cells = ["", '""', "12.0", " 7 ", "1.5e2", "2.5", "-0.9", "9007199254740993", "1e30", "1e999", "nan"]
+    cells = [
+        "",
+        '""',
+        "12.0",
+        " 7 ",
+        "1.5e2",
+        "2.5",
+        "-0.9",
+        "9007199254740993",
+        "1e30",
+        "1e999",
+        "nan",
+    ]
     cells += ['"1,5"', '"a ""b"""', '""""', "TRUE", " no", "back\\", "#", "été"]
     files, texts = [], []
     for name in [*names, "gap_v4.5.csv.gz.md5", "gap_V4.6.csv.gz"]:
-        columns = RELEASE_HEADER.split(",") + rng.sample(["remarks", "RA", "ra", '"a,b"', "x.y`"], 2)
+        columns = RELEASE_HEADER.split(",") + rng.sample(
+            ["remarks", "RA", "ra", '"a,b"', "x.y`"], 2
+        )
         header = ",".join(rng.sample(columns, len(columns) - (rng.random() < 0.2)))
         published = _START + timedelta(days=rng.randrange(90))
         shown = None if name == "gap_v5.0.csv.gz" else header
         files.append({"file_name": name, "published_at": published, "header_line": shown})
         for _ in range(rng.choice([0, 1, 2, 12, 12])):
             line = ",".join(rng.choices(cells, k=rng.choice([1, 5, 11, 11, 14])))
-            texts += [(name, rng.choice([line] * 8 + ["", " \t", ",,", header]))] * rng.choice([1, 1, 2])
-    lines = [{"line_id": n, "file_name": name, "line_text": text} for n, (name, text) in enumerate(texts)]
+            texts += [
+                (name, rng.choice([line] * 8 + ["", " \t", ",,", header]))
+            ] * rng.choice([1, 1, 2])
+    lines = [
+        {"line_id": n, "file_name": name, "line_text": text} for n, (name, text) in enumerate(texts)
+    ]
     return files, lines
 
 
@@ -173,7 +200,12 @@ def _watermark() -> list[dict]:
     ]
     checked = datetime(2030, 1, 1, tzinfo=UTC)
     return [
-        {"source_name": feed, "version": version, "last_checked_at": checked, "last_ingested_at": loaded}
+        {
+            "source_name": feed,
+            "version": version,
+            "last_checked_at": checked,
+            "last_ingested_at": loaded,
+        }
         for feed, version, loaded in rows
     ]
 
@@ -188,7 +220,9 @@ def _run_log(rng: random.Random) -> list[dict]:
                 "snapshot_id": rng.randrange(-2, 40),
                 "written_at": _START + timedelta(days=rng.choice([0, 92, 93])),
                 "n_rows": rng.choice([None, 0, 5, 80]),
-                "inputs": rng.choice([chain] * 8 + [None, [], [None, f"t{number}", "outside", "outside"]]),
+                "inputs": rng.choice(
+                    [chain] * 8 + [None, [], [None, f"t{number}", "outside", "outside"]]
+                ),
             }
         )
     return rows

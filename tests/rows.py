@@ -78,7 +78,9 @@ def release_line(objid: int, ra: float = 150.0, zgrade: float = 2.0) -> str:
     return f"{objid},{ra},2.0,s{objid}.fits,mask-1,True,3,{zgrade},1000"
 
 
-def write_release(folder: Path, name: str, lines: Sequence[str], header: str = RELEASE_HEADER) -> Path:
+def write_release(
+    folder: Path, name: str, lines: Sequence[str], header: str = RELEASE_HEADER
+) -> Path:
     folder.mkdir(exist_ok=True)
     path = folder / f"{name}.csv.gz"
     path.write_bytes(gzip.compress("".join(f"{line}\n" for line in [header, *lines]).encode()))

@@ -11,16 +11,49 @@ from hypothesis import strategies as st
 from skyledger.functions.csv_cells import cells_sql
 from skyledger.operators.frames import literal_frame
 from skyledger.operators.schema import MissingColumnsError, enforce_schema
-from tests.conftest import session_settings
+from skyledger.session import session_settings
 from tests.rows import INF, NAN
 
 # Deliberately corrupted cells, made up for the test.
-JUNK = ["", " ", "--", "nan", "NaN", "inf", "Infinity", "1,5", "1d", "0x1p3", "3?", ".", "e5", "\t3", "3\n", "٣"]
+JUNK = [
+    "",
+    " ",
+    "--",
+    "nan",
+    "NaN",
+    "inf",
+    "Infinity",
+    "1,5",
+    "1d",
+    "0x1p3",
+    "3?",
+    ".",
+    "e5",
+    "\t3",
+    "3\n",
+    "٣",
+]
 
 CONVERSIONS = {
     "double": {"-2": -2.0, ".5": 0.5, "3.": 3.0, " 1.5E+02 ": 150.0, "+1e-2": 0.01, "1e999": None},
-    "int": {"3": 3, " 3.0": 3, "3.99": 3, "-0.9": 0, "3e0": 3, "2147483647.9": 2**31 - 1, "2147483648": None},
-    "boolean": {" True": True, "Y": True, "1": True, "FALSE": False, "no ": False, "0": False, "2": None},
+    "int": {
+        "3": 3,
+        " 3.0": 3,
+        "3.99": 3,
+        "-0.9": 0,
+        "3e0": 3,
+        "2147483647.9": 2**31 - 1,
+        "2147483648": None,
+    },
+    "boolean": {
+        " True": True,
+        "Y": True,
+        "1": True,
+        "FALSE": False,
+        "no ": False,
+        "0": False,
+        "2": None,
+    },
     "bigint": {
         "12.0": 12,
         "1.2e1": 12,
@@ -58,7 +91,11 @@ def test_numbers_that_a_reader_has_already_typed(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.from_regex(r"[+-]?[019]{1,20}(\.[001]{0,4})?(e-?1?[0-9])?", fullmatch=True), min_size=30))
+@given(
+    st.lists(
+        st.from_regex(r"[+-]?[019]{1,20}(\.[001]{0,4})?(e-?1?[0-9])?", fullmatch=True), min_size=30
+    )
+)
 def test_identifiers_agree_with_exact_arithmetic(spark, texts):
     numbers = map(Fraction, texts)
     expected = [int(n) if n.denominator == 1 and -(2**63) <= n < 2**63 else None for n in numbers]
@@ -82,7 +119,10 @@ def test_a_very_long_quoted_cell_is_read_whole(spark):
 
 def test_other_columns_pass_through_and_declared_ones_get_their_spelling(spark):
     rows = literal_frame(spark, [("nan", "1.5")], "`odd.name` string, RA_Peak string")
-    assert enforce_schema(rows, {"ra_peak": "double"}).first().asDict() == {"odd.name": "nan", "ra_peak": 1.5}
+    assert enforce_schema(rows, {"ra_peak": "double"}).first().asDict() == {
+        "odd.name": "nan",
+        "ra_peak": 1.5,
+    }
 
 
 def test_all_missing_columns_are_named(spark):

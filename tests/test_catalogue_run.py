@@ -24,7 +24,9 @@ def export(spark, tmp_path) -> ObservationExport:
 
 
 def new_sources(warehouse):
-    return tuples(warehouse.read(tables.GOLD).filter("is_newly_added_specz").select("id_new").distinct())
+    return tuples(
+        warehouse.read(tables.GOLD).filter("is_newly_added_specz").select("id_new").distinct()
+    )
 
 
 def test_a_run_that_crashes_is_resumed_without_losing_what_is_new(warehouse, export, tmp_path):
@@ -47,10 +49,23 @@ def test_a_run_that_crashes_is_resumed_without_losing_what_is_new(warehouse, exp
     assert tuples(warehouse.read(tables.GOLD), "updated_version") == [("v4.6",)] * 10
 
 
-def test_the_command_line_runs_the_job_and_a_failed_gate_leaves_gold_alone(warehouse, export, tmp_path, caplog, capsys):
-    landing = write_release(tmp_path / "landing", "lines_v4.5", [release_line(1), release_line(2)]).parent
+def test_the_command_line_runs_the_job_and_a_failed_gate_leaves_gold_alone(
+    warehouse, export, tmp_path, caplog, capsys
+):
+    landing = write_release(
+        tmp_path / "landing", "lines_v4.5", [release_line(1), release_line(2)]
+    ).parent
     common = ["--warehouse", warehouse.root]
-    run = ["run", *common, "--observations", export.path, "--releases", str(landing), "--feed", "lines"]
+    run = [
+        "run",
+        *common,
+        "--observations",
+        export.path,
+        "--releases",
+        str(landing),
+        "--feed",
+        "lines",
+    ]
     assert main([*run, "--one-match-per-source"]) == 0
     assert main([*run, "--gate-pct", "95"]) == 1
     assert "90.00% of 10 rows pass, and 95.0% must pass" in caplog.text
@@ -58,7 +73,9 @@ def test_the_command_line_runs_the_job_and_a_failed_gate_leaves_gold_alone(wareh
     saved = (tables.OBSERVATIONS, tables.SPECTRA, tables.MATCHES, tables.GOLD)
     assert [len(warehouse.snapshot_ids(table)) for table in saved] == [2, 1, 1, 1]
     assert warehouse.read(tables.GOLD).count() == 10
-    assert main(["show", *common, tables.GOLD, "--where", "has_filled_gap", "--order-by", "id_new"]) == 0
+    assert main(
+        ["show", *common, tables.GOLD, "--where", "has_filled_gap", "--order-by", "id_new"]
+    ) == 0
     assert capsys.readouterr().out.count("s1.fits") == 9
 
 
@@ -66,7 +83,9 @@ def test_an_empty_export_fails_the_gate(spark, warehouse):
     with pytest.raises(QualityGateError, match="there are no rows"):
         SilverStage(warehouse).refresh(observations(spark), spectra(spark, {}))
     assert warehouse.exists(tables.OBSERVATIONS) and not warehouse.exists(tables.SPECTRA)
-    assert tuples(SilverStage(warehouse).status(observations(spark))) == [(0, 0, True, 0, False, *[None] * 4)]
+    assert tuples(SilverStage(warehouse).status(observations(spark))) == [
+        (0, 0, True, 0, False, *[None] * 4)
+    ]
 
 
 def test_a_missing_column_stops_the_stage_before_anything_is_written(spark, warehouse):

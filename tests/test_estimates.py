@@ -29,7 +29,9 @@ def exact(name, folder) -> list[tuple]:
 def test_source_counts(spark, folder):
     expected = exact("exact_source_counts", folder)
     expected.sort(key=lambda row: (row[0], row[1] is None, row[1]))
-    for got, wanted in zip(tuples(queries.approx_source_counts(spark, folder)), expected, strict=True):
+    for got, wanted in zip(
+        tuples(queries.approx_source_counts(spark, folder)), expected, strict=True
+    ):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.03)
 
@@ -46,9 +48,13 @@ def test_depth_quantiles(spark, folder):
 
 def assert_heavy(reported, counts):
     total = sum(counts.values())
-    assert {source for source, n in counts.items() if n >= 0.0002 * total} <= {row[0] for row in reported}
+    assert {source for source, n in counts.items() if n >= 0.0002 * total} <= {
+        row[0] for row in reported
+    }
     for source, approx_rows, n_total in reported:
-        assert n_total == total and counts[source] >= 0.0001 * total >= abs(approx_rows - counts[source])
+        assert n_total == total and counts[source] >= 0.0001 * total >= abs(
+            approx_rows - counts[source]
+        )
 
 
 def test_heavy_sources(spark, folder):
@@ -57,7 +63,9 @@ def test_heavy_sources(spark, folder):
 
 
 def test_sources_right_on_the_threshold_stand_out_from_far_more_ids_than_counters(spark):
-    rows = spark.range(1_000_000).selectExpr("string(IF(id % 5000 < 900, id % 5000, id + 5000)) AS id_new")
+    rows = spark.range(1_000_000).selectExpr(
+        "string(IF(id % 5000 < 900, id % 5000, id + 5000)) AS id_new"
+    )
     counts = Counter(str(n % 5000 if n % 5000 < 900 else n + 5000) for n in range(1_000_000))
     assert_heavy(tuples(estimates.heavy_sources(rows)), counts)
 
@@ -67,7 +75,9 @@ def assert_overlaps(reported, objects):
     for earlier, later, n_earlier, n_later, n_shared in reported:
         a, b = objects[earlier], objects[later]
         assert (n_earlier, n_later) == pytest.approx((len(a), len(b)), rel=0.03)
-        assert abs(n_shared - len(a & b)) <= 0.03 * len(a | b) and n_shared <= min(n_earlier, n_later)
+        assert abs(
+            n_shared - len(a & b)
+        ) <= 0.03 * len(a | b) and n_shared <= min(n_earlier, n_later)
 
 
 def test_release_overlap(spark, folder):
@@ -78,9 +88,13 @@ def test_release_overlap(spark, folder):
 def test_overlap_of_large_releases_and_of_one_without_secure_objects(spark):
     def release(label, first, last):
         row = spectra(spark, {"catalogue_version": label})
-        return row.selectExpr(f"explode(sequence({first}L, {last}L - 1)) AS objid", "* EXCEPT (objid)")
+        return row.selectExpr(
+            f"explode(sequence({first}L, {last}L - 1)) AS objid", "* EXCEPT (objid)"
+        )
 
-    archive = release("v1.10", 0, 200_000).union(spectra(spark, {"catalogue_version": "v1.9", "grade": "2"}))
+    archive = release("v1.10", 0, 200_000).union(
+        spectra(spark, {"catalogue_version": "v1.9", "grade": "2"})
+    )
     series = ReleaseSeries.of(archive, release("v2.0", 150_000, 250_000))
     objects = {"v1.9": set(), "v1.10": set(range(200_000)), "current": set(range(150_000, 250_000))}
     assert_overlaps(tuples(estimates.release_overlap(series)), objects)

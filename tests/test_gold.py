@@ -1,7 +1,13 @@
 from __future__ import annotations
 
 from skyledger.catalogue.archive import ReleaseSeries, newest_release
-from skyledger.catalogue.gold import OUTCOME_FACTS, build_gold, enrich, gold_outcomes, project_outcomes
+from skyledger.catalogue.gold import (
+    OUTCOME_FACTS,
+    build_gold,
+    enrich,
+    gold_outcomes,
+    project_outcomes,
+)
 from skyledger.catalogue.matches import closest_matches, crossmatch, match_within
 from skyledger.catalogue.observations import source_positions, summarise_sources
 from skyledger.catalogue.spectra import primary_spectra
@@ -14,14 +20,24 @@ from tests.rows import ARCSEC, NAN, observations, spectra, tuples
 
 def matches(spark, *offers):
     rows = literal_frame(spark, offers, "id_new string, zgrade double")
-    return rows.selectExpr("*", "'v5.0' AS catalogue_version", "'f' AS file", "'r' AS root", "true AS is_matched")
+    return rows.selectExpr(
+        "*", "'v5.0' AS catalogue_version", "'f' AS file", "'r' AS root", "true AS is_matched"
+    )
 
 
 def test_the_longest_secure_exposure_is_primary(spark):
-    rows = [("a", "3", 100.0), ("c", "3", 200.0), ("b", "3.0", 200.0), (None, "3", 200.0), ("d", "3", NAN)]
+    rows = [
+        ("a", "3", 100.0),
+        ("c", "3", 200.0),
+        ("b", "3.0", 200.0),
+        (None, "3", 200.0),
+        ("d", "3", NAN),
+    ]
     rows += [("e", "2", 900.0), ("f", "4", 900.0)]
     raw = spectra(spark, *(dict(zip(("file", "grade", "effexptm"), row)) for row in rows))
-    assert tuples(primary_spectra(raw), "file", "n_rows_per_objid", "grating") == [("b", 5, "prism")]
+    assert tuples(
+        primary_spectra(raw), "file", "n_rows_per_objid", "grating"
+    ) == [("b", 5, "prism")]
 
 
 def test_a_tie_in_every_required_column_is_not_broken_by_the_order_of_rows(spark):
@@ -31,11 +47,24 @@ def test_a_tie_in_every_required_column_is_not_broken_by_the_order_of_rows(spark
 
 
 def test_an_unmatched_object_keeps_its_nearest_source_only_in_the_full_match(spark):
-    raw = spectra(spark, {"dec": 2 + 0.49 * ARCSEC}, {"objid": 2, "dec": 2 + 0.51 * ARCSEC}, {"objid": 3, "ra": NAN})
+    raw = spectra(
+        spark,
+        {"dec": 2 + 0.49 * ARCSEC},
+        {"objid": 2, "dec": 2 + 0.51 * ARCSEC},
+        {"objid": 3, "ra": NAN},
+    )
     sides = primary_spectra(raw), source_positions(observations(spark, {"id_new": "B"}, {}))
     columns = ("objid", "id_new", "is_matched")
-    assert tuples(crossmatch(*sides), *columns) == [(1, "A", True), (2, "A", False), (3, None, False)]
-    assert tuples(match_within(*sides), *columns) == [(1, "A", True), (2, None, False), (3, None, False)]
+    assert tuples(crossmatch(*sides), *columns) == [
+        (1, "A", True),
+        (2, "A", False),
+        (3, None, False),
+    ]
+    assert tuples(match_within(*sides), *columns) == [
+        (1, "A", True),
+        (2, None, False),
+        (3, None, False),
+    ]
 
 
 def test_any_new_redshift_wins_but_only_a_real_one_fills_a_gap(spark):
@@ -50,7 +79,9 @@ def test_any_new_redshift_wins_but_only_a_real_one_fills_a_gap(spark):
     ]
     old = observations(spark, *({"id_new": case[0], "zsp_best_avail": case[1]} for case in cases))
     gold = enrich(old, matches(spark, *((case[0], case[2]) for case in cases)))
-    assert tuples(gold, "id_new", "zsp_best_avail", "zsp_new", "zsp_best_avail_updated", "has_filled_gap") == cases
+    assert tuples(
+        gold, "id_new", "zsp_best_avail", "zsp_new", "zsp_best_avail_updated", "has_filled_gap"
+    ) == cases
 
 
 def test_two_objects_on_one_source_double_its_rows_unless_the_closest_is_chosen(spark):
@@ -58,14 +89,20 @@ def test_two_objects_on_one_source_double_its_rows_unless_the_closest_is_chosen(
     raw = spectra(spark, {"dec": 2 + 0.2 * ARCSEC}, {"objid": 2, "zgrade": 4.0, "file": None})
     both = match_within(primary_spectra(raw), source_positions(observed))
     closer, farther, unmatched = (4.0, "old.fits"), (2.0, "new.fits"), (None, "old.fits")
-    assert tuples(enrich(observed, both), "zsp_new", "file") == [farther] * 3 + [closer] * 3 + [unmatched]
-    assert tuples(enrich(observed, closest_matches(both)), "zsp_new", "file") == [closer] * 3 + [unmatched]
+    assert tuples(
+        enrich(observed, both), "zsp_new", "file"
+    ) == [farther] * 3 + [closer] * 3 + [unmatched]
+    assert tuples(
+        enrich(observed, closest_matches(both)), "zsp_new", "file"
+    ) == [closer] * 3 + [unmatched]
 
 
 def test_new_means_not_filled_in_the_snapshot_just_before(spark, warehouse):
     observed = observations(spark, {}, {"id_new": "B"})
     for filled, new in [("A", "A"), ("A", ""), ("AB", "B"), ("B", ""), ("AB", "A")]:
-        coverage = GoldStage(warehouse).publish(observed, matches(spark, *((key, 2.0) for key in filled)))
+        coverage = GoldStage(warehouse).publish(
+            observed, matches(spark, *((key, 2.0) for key in filled))
+        )
         flagged = warehouse.read(tables.GOLD).filter("is_newly_added_specz")
         assert tuples(flagged, "id_new") == [(key,) for key in new]
         assert tuple(coverage) == (2, 0, len(filled), len(new))
@@ -73,7 +110,9 @@ def test_new_means_not_filled_in_the_snapshot_just_before(spark, warehouse):
 
 def test_projected_outcomes_equal_those_of_the_gold_rows(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    earlier, later = (match_within(p, inputs.sources()) for p in (inputs.previous_primaries, inputs.primaries))
+    earlier, later = (
+        match_within(p, inputs.sources()) for p in (inputs.previous_primaries, inputs.primaries)
+    )
     actual = gold_outcomes(build_gold(inputs.flagged, later, build_gold(inputs.flagged, earlier)))
     projected = project_outcomes(summarise_sources(inputs.flagged, *OUTCOME_FACTS), later, earlier)
     assert tuples(projected, *actual.columns) == tuples(actual)
@@ -84,7 +123,9 @@ def test_releases_order_as_numbers_and_malformed_ones_are_ignored(spark):
     archive = spectra(spark, *({"catalogue_version": label} for label in labels))
     assert tuples(newest_release(archive), "catalogue_version") == [("v4.10",)]
     assert newest_release(spectra(spark)).isEmpty()
-    assert tuples(ReleaseSeries.of(archive, spectra(spark, {})).spectra, "run_no", "catalogue_version") == [
+    assert tuples(
+        ReleaseSeries.of(archive, spectra(spark, {})).spectra, "run_no", "catalogue_version"
+    ) == [
         (1, "v3.99"),
         (2, "v4.9"),
         (3, "v4.10"),

@@ -6,13 +6,20 @@ from skyledger.catalogue.matches import SourceMatcher
 from skyledger.catalogue.observations import source_positions
 from skyledger.catalogue.spectra import primary_spectra
 from skyledger.plans import tables
-from skyledger.plans.incremental import append_delivery, apply_corrections, latest_measurements, merge_matches
+from skyledger.plans.incremental import (
+    append_delivery,
+    apply_corrections,
+    latest_measurements,
+    merge_matches,
+)
 from skyledger.plans.silver import SilverStage
 from tests.rows import NAN, NOW, observations, spectra, tuples
 
 
 def test_deliveries_recount_only_their_sources_and_apply_once(spark, warehouse):
-    SilverStage(warehouse).save_observations(observations(spark, {}, {"id_new": "B"}, {"id_new": None}))
+    SilverStage(warehouse).save_observations(
+        observations(spark, {}, {"id_new": "B"}, {"id_new": None})
+    )
     first = observations(spark, {"band": "B3"}, {"id_new": "C"})
     second = observations(spark, {"id_new": None, "band": None})
     for name, delivery in (("first", first), ("second", second), ("first", first)):
@@ -29,7 +36,11 @@ def test_deliveries_recount_only_their_sources_and_apply_once(spark, warehouse):
 
 def test_the_latest_delivery_wins_whatever_the_order_of_batches(spark, warehouse):
     batches = {
-        "late": [{"delivered_at": NOW, "noise": NAN}, {"delivered_at": NOW, "noise": 3.0}, {"srcid": None}],
+        "late": [
+            {"delivered_at": NOW, "noise": NAN},
+            {"delivered_at": NOW, "noise": 3.0},
+            {"srcid": None},
+        ],
         "early": [{"delivered_at": NOW - timedelta(microseconds=1)}, {"srcid": 2}],
         "undated": [{"delivered_at": None, "noise": 0.1}],
     }

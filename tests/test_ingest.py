@@ -11,10 +11,26 @@ from skyledger.plans import tables
 from skyledger.plans.backfill import backfill_releases, read_release_history
 from skyledger.plans.bronze import land_observations
 from skyledger.plans.config import ObservationExport, ReleaseFolder
-from skyledger.plans.ingest import IngestError, Load, catch_up, ingest_releases, read_feeds, read_watermark
+from skyledger.plans.ingest import (
+    IngestError,
+    Load,
+    catch_up,
+    ingest_releases,
+    read_feeds,
+    read_watermark,
+)
 from skyledger.sources import release_files
 from skyledger.sources.csv_files import read_csv, write_csv
-from tests.rows import INF, NAN, NOW, RELEASE_HEADER, observations, release_line, tuples, write_release
+from tests.rows import (
+    INF,
+    NAN,
+    NOW,
+    RELEASE_HEADER,
+    observations,
+    release_line,
+    tuples,
+    write_release,
+)
 
 LATER = NOW + timedelta(days=1)
 
@@ -26,14 +42,35 @@ def landing(tmp_path):
 
 def test_observations_survive_the_csv_files_unchanged(spark, warehouse, landing):
     # Deliberately awkward text, made up for the test.
-    texts = [" padded ", 'a,"b"', '"', "back\\", '\\"', "#1", "two\nlines", "cr\r\nlf", "\t", "é🔭", "null", None]
-    rows = [{"id_new": text, "remarks": text} for text in texts] + [{}, {}, {"remarks": "long," * 9000}]
+    texts = [
+        " padded ",
+        'a,"b"',
+        '"',
+        "back\\",
+        '\\"',
+        "#1",
+        "two\nlines",
+        "cr\r\nlf",
+        "\t",
+        "é🔭",
+        "null",
+        None,
+    ]
+    rows = [{"id_new": text, "remarks": text} for text in texts] + [
+        {},
+        {},
+        {"remarks": "long," * 9000},
+    ]
     rows += [{"noise": number, "srcid": 2**63 - 1} for number in (NAN, INF, -INF, 5e-324, None)]
-    rows += [{"observed_at": datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC), "sn": " 007 "}]
+    rows += [
+        {"observed_at": datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC), "sn": " 007 "}
+    ]
     original = observations(spark, *rows)
     write_csv(original.repartition(3), str(landing))
     for _ in range(2):
-        assert land_observations(warehouse, ObservationExport(str(landing), original.schema)) == len(rows)
+        assert land_observations(
+            warehouse, ObservationExport(str(landing), original.schema)
+        ) == len(rows)
     landed = warehouse.read(tables.RAW_OBSERVATIONS)
     assert landed.dtypes == original.dtypes and original.exceptAll(landed).collect() == []
 
@@ -41,8 +78,14 @@ def test_observations_survive_the_csv_files_unchanged(spark, warehouse, landing)
 def test_types_are_inferred_or_declared_by_name(spark, warehouse, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b'name,RA_best,n\r\nA,1.5,007\r\n"",junk\r\nC,2,3,surplus\r\n')
-    assert read_csv(spark, str(path)).dtypes == [("name", "string"), ("RA_best", "string"), ("n", "int")]
-    land_observations(warehouse, ObservationExport(str(path), "ra_best double", {"RA_best": "ra_peak"}))
+    assert read_csv(spark, str(path)).dtypes == [
+        ("name", "string"),
+        ("RA_best", "string"),
+        ("n", "int"),
+    ]
+    land_observations(
+        warehouse, ObservationExport(str(path), "ra_best double", {"RA_best": "ra_peak"})
+    )
     assert tuples(warehouse.read(tables.RAW_OBSERVATIONS), "name", "ra_peak", "n") == [
         ("A", 1.5, "007"),
         ("C", 2.0, "3"),
@@ -64,21 +107,31 @@ def test_the_walk_stops_at_gaps_and_at_its_limits(spark):
         ([f"4.{minor}" for minor in range(5, 21)], "v4.14"),
         ([f"5.{minor}" for minor in range(21)], "v5.9"),
     ]
-    names = [(f"feed{n}_v{version}.csv.gz",) for n, (listed, _) in enumerate(walks) for version in listed]
+    names = [
+        (f"feed{n}_v{version}.csv.gz",) for n, (listed, _) in enumerate(walks) for version in listed
+    ]
     available = releases.available_releases(literal_frame(spark, names, "file_name string"))
     stored = [(f"feed{n}", "4.4", NOW, NOW) for n in range(len(walks))]
-    state = releases.seed_watermark(literal_frame(spark, stored, releases.WATERMARK_SCHEMA), available)
-    assert tuples(releases.load_plan(available, state), "source_name", "latest_version", "is_pending") == sorted(
+    state = releases.seed_watermark(
+        literal_frame(spark, stored, releases.WATERMARK_SCHEMA), available
+    )
+    assert tuples(
+        releases.load_plan(available, state), "source_name", "latest_version", "is_pending"
+    ) == sorted(
         (f"feed{n}", latest, latest != "v4.4") for n, (_, latest) in enumerate(walks)
     )
 
 
-@pytest.mark.parametrize("bytes_per_task", [release_files.GZIP_BYTES_PER_TASK, 20], ids=["small", "spread"])
+@pytest.mark.parametrize(
+    "bytes_per_task", [release_files.GZIP_BYTES_PER_TASK, 20], ids=["small", "spread"]
+)
 def test_a_release_is_read_by_its_own_header(spark, landing, monkeypatch, bytes_per_task):
     monkeypatch.setattr(release_files, "GZIP_BYTES_PER_TASK", bytes_per_task)
     # Deliberately malformed lines, made up for the test.
     lines = ['1, 2 ,"3,""x""",4,surplus', "", "  ", '5,""', '"open', "RA,ra,ra,"]
-    rows = release_files.read_release(spark, str(write_release(landing, "f [1]_v1.0", lines, "RA,ra,ra,")))
+    rows = release_files.read_release(
+        spark, str(write_release(landing, "f [1]_v1.0", lines, "RA,ra,ra,"))
+    )
     assert rows.columns == ["RA#0", "ra", "ra#2", "#3"]
     assert tuples(rows) == [
         ('"open', None, None, None),
@@ -125,7 +178,10 @@ def test_a_new_release_replaces_its_feeds_rows_and_schema_and_no_others(warehous
     for feed in "ab":
         write_release(landing, f"{feed}_v4.5", ["bright"], "note")
     ingest_releases(warehouse, folder, LATER, feeds=["a"])
-    assert tuples(read_watermark(warehouse)) == [("a", "v4.5", LATER, LATER), ("b", "v4.4", NOW, NOW)]
+    assert tuples(read_watermark(warehouse)) == [
+        ("a", "v4.5", LATER, LATER),
+        ("b", "v4.4", NOW, NOW),
+    ]
     assert tuples(read_feeds(warehouse, "ab", ["catalogue_version", "objid", "note"])) == [
         ("a", "v4.5", None, "bright"),
         ("b", "v4.4", "1", None),
@@ -142,12 +198,20 @@ def test_a_failed_load_moves_no_watermark_and_a_restart_finishes_the_same_plan(w
 
     with pytest.raises(IngestError, match="bad"):
         ingest_releases(warehouse, folder, NOW, run_id="nightly")
-    assert tuples(read_watermark(warehouse)) == [("bad", "v4.4", NOW, None), ("good", "v4.5", NOW, NOW)]
+    assert tuples(read_watermark(warehouse)) == [
+        ("bad", "v4.4", NOW, None),
+        ("good", "v4.5", NOW, NOW),
+    ]
     assert not warehouse.exists(tables.feed_table("bad"))
 
     broken.write_bytes(whole)
-    assert ingest_releases(warehouse, folder, LATER, run_id="nightly") == [Load("bad", "v4.4", "v4.5", 50_000)]
-    assert tuples(read_watermark(warehouse)) == [("bad", "v4.5", LATER, LATER), ("good", "v4.5", LATER, NOW)]
+    assert ingest_releases(warehouse, folder, LATER, run_id="nightly") == [
+        Load("bad", "v4.4", "v4.5", 50_000)
+    ]
+    assert tuples(read_watermark(warehouse)) == [
+        ("bad", "v4.5", LATER, LATER),
+        ("good", "v4.5", LATER, NOW),
+    ]
 
 
 def test_catching_up_takes_as_many_runs_as_it_needs(warehouse, landing):
@@ -160,7 +224,9 @@ def test_catching_up_takes_as_many_runs_as_it_needs(warehouse, landing):
     ]
 
 
-def test_a_backfill_rejects_incomplete_files_and_replaces_only_what_it_loads_again(warehouse, landing):
+def test_a_backfill_rejects_incomplete_files_and_replaces_only_what_it_loads_again(
+    warehouse, landing
+):
     for minor in (1, 2, 3):
         write_release(landing, f"a_v1.{minor}", [release_line(minor)])
     write_release(landing, "b_v1.0", [release_line(9)], RELEASE_HEADER.replace("zgrade", "ZGRADE"))
@@ -171,4 +237,8 @@ def test_a_backfill_rejects_incomplete_files_and_replaces_only_what_it_loads_aga
     backfill_releases(warehouse, str(landing), "a_v1.[23].*")
     backfill_releases(warehouse, str(landing), "nothing*")
     history = read_release_history(warehouse)
-    assert tuples(history, "catalogue_version", "objid") == [("v1.1", 1), ("v1.2", 20), ("v1.2", 20)]
+    assert tuples(history, "catalogue_version", "objid") == [
+        ("v1.1", 1),
+        ("v1.2", 20),
+        ("v1.2", 20),
+    ]

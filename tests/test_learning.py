@@ -33,11 +33,15 @@ def test_held_out_redshifts_do_not_reach_the_model(spark):
     rng = random.Random(1)
     odd = [None, [], [NAN, INF, -99.0, None, 1e300, 0.0], [24.0] * 9]
     mags = [[rng.uniform(22, 26) for _ in range(6)] for _ in range(200)] + odd * 3
-    prior = literal_frame(spark, [(f"S{n}", m) for n, m in enumerate(mags)], "id_new string, mags array<double>")
+    prior = literal_frame(
+        spark, [(f"S{n}", m) for n, m in enumerate(mags)], "id_new string, mags array<double>"
+    )
 
     def estimates(held_out_label):
         labels = [(f"S{n}", 1 + n / 100 if n % 5 else held_out_label) for n in range(len(mags))]
-        fitted = estimate_redshifts(prior, literal_frame(spark, labels, "id_new string, z_updated double"))
+        fitted = estimate_redshifts(
+            prior, literal_frame(spark, labels, "id_new string, z_updated double")
+        )
         return dict(tuples(fitted, "id_new", "z_estimate"))
 
     first = estimates(0.5)
@@ -48,7 +52,9 @@ def test_held_out_redshifts_do_not_reach_the_model(spark):
 @pytest.mark.parametrize("labels", [[], [("S1", 2.0)], [("S1", 2.0), ("S2", 3.0)]])
 def test_too_few_redshifts_still_give_estimates(spark, labels):
     prior = literal_frame(spark, [("S1", None), ("S2", None)], "id_new string, mags array<double>")
-    fitted = estimate_redshifts(prior, literal_frame(spark, labels, "id_new string, z_updated double"))
+    fitted = estimate_redshifts(
+        prior, literal_frame(spark, labels, "id_new string, z_updated double")
+    )
     assert fitted.filter("z_estimate BETWEEN 0 AND 3").count() == 2
 
 
@@ -66,9 +72,15 @@ def test_grade_probabilities_beat_the_base_rate_on_held_out_objects(spark, large
 @pytest.mark.parametrize("grades", [[], ["3"], ["3", "1"]])
 def test_odd_spectra_are_scored_and_held_out_grades_do_not_reach_the_model(spark, grades):
     train = [{"grade": grade, "sn_median": float(grade)} for grade in grades]
-    odd = [{"grade": "nan", "sn_median": v, "effexptm": v, "grating": None} for v in (None, NAN, INF, -1e300)]
+    odd = [
+        {"grade": "nan", "sn_median": v, "effexptm": v, "grating": None}
+        for v in (None, NAN, INF, -1e300)
+    ]
     first, second = (
-        tuples(score_spectra(type_spectra(spectra(spark, *train, *odd, {"objid": 5, "grade": grade}))), "p_secure")
+        tuples(
+            score_spectra(type_spectra(spectra(spark, *train, *odd, {"objid": 5, "grade": grade}))),
+            "p_secure",
+        )
         for grade in "31"
     )
     assert first == second and len(first) == len(grades) + 5 and all(0 <= p <= 1 for (p,) in first)
@@ -84,18 +96,28 @@ def assert_best_fit(scored):
     separations = rows.separation_arcsec.to_numpy()
     real, total = densities(separations, rows.real_share.iloc[0], rows.scatter_arcsec.iloc[0])
     best_on_grid = max(
-        np.log(densities(separations, np.linspace(0, 1 - 1e-9, 101)[:, None], scatter)[1]).mean(axis=1).max()
+        np.log(
+            densities(separations, np.linspace(0, 1 - 1e-9, 101)[:, None], scatter)[1]
+        ).mean(axis=1).max()
         for scatter in np.geomspace(0.01, 0.5, 200)
     )
     assert np.log(total).mean() > best_on_grid - 1e-5
-    assert rows.p_real.to_numpy() == pytest.approx(real / total, abs=1e-9) and rows.p_real.is_monotonic_decreasing
+    assert rows.p_real.to_numpy() == pytest.approx(
+        real / total, abs=1e-9
+    ) and rows.p_real.is_monotonic_decreasing
 
 
-@pytest.mark.parametrize(("n_real", "n_chance", "scatter"), [(700, 300, 0.12), (500, 0, 0.004), (0, 400, 1), (1, 0, 0.3)])
+@pytest.mark.parametrize(
+    ("n_real", "n_chance", "scatter"), [(700, 300, 0.12), (500, 0, 0.004), (0, 400, 1), (1, 0, 0.3)]
+)
 def test_the_match_model_reaches_the_greatest_likelihood(spark, n_real, n_chance, scatter):
     rng = np.random.default_rng(2)
     separations = [*rng.rayleigh(scatter, n_real), *(2 * np.sqrt(rng.random(n_chance))), 2.0, None]
-    rows = literal_frame(spark, [(1, "A", s) for s in separations], "objid int, id_new string, separation_arcsec double")
+    rows = literal_frame(
+        spark,
+        [(1, "A", s) for s in separations],
+        "objid int, id_new string, separation_arcsec double",
+    )
     assert_best_fit(match_reliability(rows))
 
 
@@ -108,14 +130,28 @@ def test_planted_anomalies_are_found_and_nothing_else(spark):
 
     def usual(projectid, noise):
         noise *= rng.uniform(0.8, 1.2)
-        return {"projectid": projectid, "noise": noise, "sn": str(5 / noise), "eflux_aper": 2 * noise}
-
-    rows = [usual(*programme) for programme in (("deep", 0.01), ("wide", 1.0), (None, 1.0)) for _ in range(60)]
+        return {
+            "projectid": projectid,
+            "noise": noise,
+            "sn": str(5 / noise),
+            "eflux_aper": 2 * noise,
+        }
+
+    rows = [
+        usual(*programme)
+        for programme in (("deep", 0.01), ("wide", 1.0), (None, 1.0))
+        for _ in range(60)
+    ]
     rows += [
         usual("deep", 1.0) | {"srcid": 101},
         usual("tiny", 1.0) | {"srcid": 102, "beam_maj": 2.0},
         usual("wide", 1.0) | {"srcid": 103, "frequency": 2400.0, "ra_peak": -1.0},
-        usual("wide", 1.0) | {"srcid": 104, "frequency": None, "flux_aper": "nan", "eflux_aper": 0.0},
+        usual("wide", 1.0) | {
+            "srcid": 104,
+            "frequency": None,
+            "flux_aper": "nan",
+            "eflux_aper": 0.0,
+        },
         usual("wide", 1.0) | {"srcid": 105, "band": "never seen before"},
     ]
     found = observation_anomalies(flag_observations(observations(spark, *rows)))
@@ -126,7 +162,11 @@ def test_planted_anomalies_are_found_and_nothing_else(spark):
 
 
 def test_few_of_the_sample_observations_are_anomalies(spark, large_data_dir):
-    ranked = tuples(queries.learned_observation_anomalies(spark, large_data_dir), "anomaly_rank", "anomaly_score")
+    ranked = tuples(
+        queries.learned_observation_anomalies(spark, large_data_dir),
+        "anomaly_rank",
+        "anomaly_score",
+    )
     ranks, scores = zip(*ranked)
     assert len(ranks) < 2_000 and ranks == tuple(range(1, len(ranks) + 1))
     assert list(scores) == sorted(scores, reverse=True)

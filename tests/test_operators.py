@@ -22,7 +22,10 @@ from tests.rows import tuples
 
 def skewed_rows(seed, n):
     rng = random.Random(seed)
-    return [(rng.choice(["hot", "hot", None, f"k{rng.randrange(30)}"]), rng.randrange(50)) for _ in range(n)]
+    return [
+        (rng.choice(["hot", "hot", None, f"k{rng.randrange(30)}"]), rng.randrange(50))
+        for _ in range(n)
+    ]
 
 
 def by_key(rows):
@@ -34,7 +37,13 @@ def by_key(rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_keeps_exactly_the_rows_of_a_plain_join(spark, either_size, how):
-    facts, lookup = skewed_rows(1, 600), [("hot", 1), ("hot", 2), (None, 3), ("k4", 4), ("unused", 5)]
+    facts, lookup = skewed_rows(1, 600), [
+        ("hot", 1),
+        ("hot", 2),
+        (None, 3),
+        ("k4", 4),
+        ("unused", 5),
+    ]
     partners = by_key(lookup)
     expected = {
         "left": [(*fact, found) for fact in facts for found in partners.get(fact[0], [None])],
@@ -52,7 +61,9 @@ def test_ranks_and_predecessors_carry_across_partitions(spark, either_size):
     frame = literal_frame(spark, rows, "key string, value int")
     groups = {key: sorted(values) for key, values in by_key(rows).items()}
     assert Counter(tuples(rank_within(frame, ["key"], ["value"], "rank", "size"))) == Counter(
-        (key, value, n, len(values)) for key, values in groups.items() for n, value in enumerate(values, 1)
+        (key, value, n, len(values))
+        for key, values in groups.items()
+        for n, value in enumerate(values, 1)
     )
     assert Counter(tuples(lag_within(frame, ["key"], ["value"], {"value": "before"}))) == Counter(
         (key, *pair) for key, values in groups.items() for pair in zip(values, [None, *values])
@@ -61,8 +72,12 @@ def test_ranks_and_predecessors_carry_across_partitions(spark, either_size):
 
 def test_medians_are_exact(spark, as_if_large):
     rows = skewed_rows(3, 501)
-    medians = exact_median(literal_frame(spark, [*rows, ("hot", None)], "key string, v int"), ["key"], "v", "m")
-    assert dict(tuples(medians)) == {key: statistics.median(values) for key, values in by_key(rows).items()}
+    medians = exact_median(
+        literal_frame(spark, [*rows, ("hot", None)], "key string, v int"), ["key"], "v", "m"
+    )
+    assert dict(tuples(medians)) == {
+        key: statistics.median(values) for key, values in by_key(rows).items()
+    }
 
 
 def test_sigma_clipping_agrees_with_the_textbook_loop(spark, either_size):
@@ -74,7 +89,9 @@ def test_sigma_clipping_agrees_with_the_textbook_loop(spark, either_size):
         "small": [0.0] * 9 + [1e9],
         "single": [2.0],
     }
-    rows = literal_frame(spark, [(key, v) for key in groups for v in groups[key]], "key string, v double")
+    rows = literal_frame(
+        spark, [(key, v) for key in groups for v in groups[key]], "key string, v double"
+    )
     result = {row.key: row for row in sigma_clip(rows, ["key"], "v").collect()}
     for key, kept in groups.items():
         while len(set(kept)) > 1:
@@ -83,16 +100,23 @@ def test_sigma_clipping_agrees_with_the_textbook_loop(spark, either_size):
                 break
             kept = fewer
         spread = statistics.stdev(kept) if len(kept) > 1 else None
-        assert result[key][1:] == pytest.approx((len(groups[key]), len(kept), statistics.fmean(kept), spread))
+        assert result[key][1:] == pytest.approx(
+            (len(groups[key]), len(kept), statistics.fmean(kept), spread)
+        )
 
 
-@pytest.mark.parametrize(("pairs_per_task", "chain_length"), [(assignment.PAIRS_PER_TASK, 2000), (9, 21)])
+@pytest.mark.parametrize(
+    ("pairs_per_task", "chain_length"), [(assignment.PAIRS_PER_TASK, 2000), (9, 21)]
+)
 def test_greedy_assignment_equals_going_through_the_pairs_in_order(
     spark, monkeypatch, pairs_per_task, chain_length
 ):
     monkeypatch.setattr(assignment, "PAIRS_PER_TASK", pairs_per_task)
     rng = random.Random(5)
-    costs = {(rng.choice([None, *range(40)]), f"s{rng.randrange(30)}"): rng.randrange(6) for _ in range(150)}
+    costs = {
+        (rng.choice([None, *range(40)]), f"s{rng.randrange(30)}"): rng.randrange(6)
+        for _ in range(150)
+    }
     costs |= {(100 + n // 2, f"chain{(n + 1) // 2}"): n for n in range(chain_length)}
     costs |= {(-1 - a, f"copy{b}"): 0 for a in range(7) for b in range(6)}
     taken, expected = set(), []
@@ -100,7 +124,9 @@ def test_greedy_assignment_equals_going_through_the_pairs_in_order(
         if left not in taken and right not in taken:
             taken |= {left, right}
             expected.append((left, right, costs[left, right]))
-    pairs = literal_frame(spark, [(*pair, cost) for pair, cost in costs.items()], "a int, b string, cost int")
+    pairs = literal_frame(
+        spark, [(*pair, cost) for pair, cost in costs.items()], "a int, b string, cost int"
+    )
     assert Counter(tuples(greedy_assignment(pairs, "a", "b", "cost"))) == Counter(expected)
 
 
@@ -109,8 +135,12 @@ def test_components_of_long_shuffled_chains(spark, monkeypatch, edges_per_task):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
     nodes = random.Random(6).sample(range(-500, 500), 400)
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
-    edges = literal_frame(spark, [e for chain in chains for e in zip(chain, chain[1:])], "a bigint, b bigint")
-    assert tuples(graph.connected_components(edges)) == sorted((n, min(c)) for c in chains for n in c)
+    edges = literal_frame(
+        spark, [e for chain in chains for e in zip(chain, chain[1:])], "a bigint, b bigint"
+    )
+    assert tuples(graph.connected_components(edges)) == sorted(
+        (n, min(c)) for c in chains for n in c
+    )
 
 
 def test_reachability_gives_the_shortest_depth_around_a_cycle_with_a_shortcut(spark):
@@ -123,25 +153,37 @@ def test_reachability_gives_the_shortest_depth_around_a_cycle_with_a_shortcut(sp
                 depths[target] = depths[node] + 1
                 queue.append(target)
         expected += [(origin, target, depth) for target, depth in depths.items() if depth]
-    assert tuples(graph.reachability(literal_frame(spark, edges, "origin int, target int"))) == sorted(expected)
+    assert tuples(
+        graph.reachability(literal_frame(spark, edges, "origin int, target int"))
+    ) == sorted(expected)
 
 
 def test_a_sample_has_exact_sizes_and_ignores_the_order_of_rows(spark):
     rows = skewed_rows(7, 500)
     first, second = (
-        tuples(stratified_sample(literal_frame(spark, order, "key string, v int").repartition(n), ["key"], 5))
+        tuples(
+            stratified_sample(
+                literal_frame(spark, order, "key string, v int").repartition(n), ["key"], 5
+            )
+        )
         for order, n in ((rows, 2), (rows[::-1], 7))
     )
     assert first == second
     assert Counter(row[:2] for row in first) <= Counter(rows)
     assert {(key, n, size) for key, _, n, size in first} == {
-        (key, n + 1, len(values)) for key, values in by_key(rows).items() for n in range(min(5, len(values)))
+        (key, n + 1, len(values))
+        for key, values in by_key(rows).items()
+        for n in range(min(5, len(values)))
     }
 
 
 def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_any_other_row(spark):
-    rows = spark.range(120_000).selectExpr("id DIV 60 AS stratum", "IF(id % 60 < 20, -1, id % 60) AS value")
-    copies = stratified_sample(rows, ["stratum"], 6).groupBy("stratum").agg(F.expr("count_if(value < 0) AS n"))
+    rows = spark.range(120_000).selectExpr(
+        "id DIV 60 AS stratum", "IF(id % 60 < 20, -1, id % 60) AS value"
+    )
+    copies = stratified_sample(rows, ["stratum"], 6).groupBy("stratum").agg(
+        F.expr("count_if(value < 0) AS n")
+    )
     mean, variance = copies.agg(F.avg("n"), F.variance("n")).first()
     assert mean == pytest.approx(6 / 3, abs=0.1)
     assert variance == pytest.approx(6 * (1 / 3) * (2 / 3) * (54 / 59), abs=0.15)
@@ -152,14 +194,25 @@ def test_diffs_take_null_as_a_key_and_as_a_value(spark):
     new = literal_frame(spark, [(None, 2), (1, None), (2, 5), (4, None)], "key int, v int")
     diff = diff_by_key(old, new, ["key"], ["v"])
     assert tuples(diff, "key", "change_type") == [(3, "removed"), (4, "added"), (None, "changed")]
-    assert tuples(count_changes(old, new.union(new), ["v"])) == [(1, 1, 0), (2, 0, 2), (5, 1, 2), (None, 2, 4)]
+    assert tuples(count_changes(old, new.union(new), ["v"])) == [
+        (1, 1, 0),
+        (2, 0, 2),
+        (5, 1, 2),
+        (None, 2, 4),
+    ]
 
 
 def test_a_gap_or_a_new_value_starts_a_new_range(spark):
     history = [("A", 1, None), ("A", 2, None), ("A", 3, 7), ("A", 5, 7), ("A", 6, 7), ("B", 2, 7)]
     states = literal_frame(spark, history, "key string, version int, v int")
-    assert tuples(entering_rows(states, "key", "version"), "key", "version") == [("A", 1), ("A", 5), ("B", 2)]
-    assert tuples(validity_ranges(states, "key", "version", ["v"]), "key", "valid_from", "valid_to") == [
+    assert tuples(entering_rows(states, "key", "version"), "key", "version") == [
+        ("A", 1),
+        ("A", 5),
+        ("B", 2),
+    ]
+    assert tuples(
+        validity_ranges(states, "key", "version", ["v"]), "key", "valid_from", "valid_to"
+    ) == [
         ("A", 1, 2),
         ("A", 3, 3),
         ("A", 5, 6),

@@ -44,12 +44,19 @@ def plans(spark, monkeypatch) -> list[str]:
 
 @pytest.mark.parametrize(
     "query",
-    [gold.gap_filled_sources, gold.stage_retention, matching.candidate_pairs, matching.nearest_three_sources],
+    [
+        gold.gap_filled_sources,
+        gold.stage_retention,
+        matching.candidate_pairs,
+        matching.nearest_three_sources,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_matching_uses_only_equi_joins_and_no_python(spark, odd_dir, plans, query):
     plans.append(plan_of(query(spark, odd_dir)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", "\n".join(plans))
+    assert not re.search(
+        "CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", "\n".join(plans)
+    )
 
 
 def test_source_positions_read_only_three_columns(spark, data_dir):
@@ -71,12 +78,16 @@ def test_a_hot_key_is_spread_over_the_join_tasks(spark, as_if_large):
 
 
 def test_exact_copies_of_a_row_are_ranked_by_several_tasks(spark, as_if_large):
-    copies = spark.range(0, 40_000, numPartitions=16).selectExpr("'hot' AS key", "id DIV 40000 AS value")
+    copies = spark.range(0, 40_000, numPartitions=16).selectExpr(
+        "'hot' AS key", "id DIV 40000 AS value"
+    )
     assert largest_share(rank_within(copies, ["key"], ["value"])) < 0.6
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark):
-    plan = plan_of(top_per_key(spark.range(100).selectExpr("id", "id DIV 7 AS key"), ["key"], ["-id"], 3))
+    plan = plan_of(
+        top_per_key(spark.range(100).selectExpr("id", "id DIV 7 AS key"), ["key"], ["-id"], 3)
+    )
     assert re.search(r"row_number\(\), 3, Partial", plan)
 
 

@@ -46,7 +46,9 @@ def test_an_undecided_row_fails_in_total_but_under_no_check(flagged):
 
 
 def test_failing_rows_name_their_reasons(spark):
-    flagged = flag_observations(observations(spark, {}, {"noise": 0.0, "ra_peak": -1.0, "z_phot": -1.0}))
+    flagged = flag_observations(
+        observations(spark, {}, {"noise": 0.0, "ra_peak": -1.0, "z_phot": -1.0})
+    )
     assert tuples(failing_rows(flagged, OBSERVATION_CHECKS), "failed_checks", "unknown_checks") == [
         (["qc_valid_coords", "qc_positive_noise"], ["qc_sn_consistent"])
     ]
@@ -62,7 +64,13 @@ def test_the_gate_is_met_exactly_at_its_threshold(spark, n_pass, n_fail, thresho
 
 
 def test_repeat_observations_are_counted_and_kept(spark, either_size):
-    rows = [{"band": "b3"}, {"band": None}, *[{}] * 98, {"id_new": "a", "band": None}, *[{"id_new": None}] * 2]
+    rows = [
+        {"band": "b3"},
+        {"band": None},
+        *[{}] * 98,
+        {"id_new": "a", "band": None},
+        *[{"id_new": None}] * 2,
+    ]
     assert tuples(validate_observations(observations(spark, *rows)), "id_new", *MULTIPLICITY) == [
         *[("A", 100, True, ["B6", "b3"])] * 100,
         ("a", 1, False, []),
@@ -78,4 +86,6 @@ def test_a_source_is_placed_at_its_smallest_usable_pair(spark):
 
 
 def test_an_empty_table_still_has_a_profile(spark):
-    assert tuples(profile(observations(spark), ["noise"])) == [("noise", 0, 0, None, None, None, None)]
+    assert tuples(profile(observations(spark), ["noise"])) == [
+        ("noise", 0, 0, None, None, None, None)
+    ]

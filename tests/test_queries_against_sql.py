@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from skyledger.queries import gold, matching, observations, releases, snapshots, spectra, sql
+from skyledger.session import session_settings
 from tests.compare import assert_matches_sql
-from tests.conftest import session_settings
 
 QUERIES = {
     name: query

@@ -10,7 +10,15 @@ import pytest
 from skyledger.functions.sphere import separation_arcsec
 from skyledger.operators import graph
 from skyledger.operators.frames import literal_frame
-from skyledger.operators.sky import SkyIndex, SkyPoints, SkyTree, grid, linked_groups, pairs_within, tree
+from skyledger.operators.sky import (
+    SkyIndex,
+    SkyPoints,
+    SkyTree,
+    grid,
+    linked_groups,
+    pairs_within,
+    tree,
+)
 from tests.odd_tables import near
 from tests.rows import ARCSEC, INF, NAN, tuples
 
@@ -37,7 +45,9 @@ def distances(probes, catalogue):
         return np.stack([np.cos(dec) * np.cos(ra), np.cos(dec) * np.sin(ra), np.sin(dec)], axis=1)
 
     a, b = vectors(probes)[:, None], vectors(catalogue)[None]
-    return np.degrees(np.arctan2(np.linalg.norm(np.cross(a, b), axis=2), (a * b).sum(axis=2))) * 3600
+    return np.degrees(
+        np.arctan2(np.linalg.norm(np.cross(a, b), axis=2), (a * b).sum(axis=2))
+    ) * 3600
 
 
 def brute_force_nearest(probes, catalogue, k=1, radius=np.inf):
@@ -70,7 +80,9 @@ def test_separation_is_accurate_at_every_scale_and_place(spark):
 @pytest.mark.parametrize("radius", [0.5, 40.0, 400_000.0])
 def test_pairs_within_finds_each_close_pair_once(spark, either_size, radius):
     probes, catalogue = scatter(1, 150, [0.5, 20]), scatter(2, 150, [0.5, 20])
-    pairs = pairs_within(points(spark, "p", probes + UNUSABLE), points(spark, "c", catalogue + UNUSABLE), radius)
+    pairs = pairs_within(
+        points(spark, "p", probes + UNUSABLE), points(spark, "c", catalogue + UNUSABLE), radius
+    )
     expected = np.argwhere(distances(probes, catalogue) < radius)
     assert tuples(pairs, "p", "c") == [tuple(pair) for pair in expected.tolist()]
 
@@ -80,9 +92,13 @@ def test_the_index_finds_the_nearest_within_its_radius(spark, either_size, monke
     monkeypatch.setattr(grid, "CELL_CAPACITY", capacity)
     probes, catalogue = scatter(3, 400, [1, 8]), scatter(4, 400, [1, 8]) * 2
     index = SkyIndex(points(spark, "c", catalogue + UNUSABLE), 0.5)
-    expected = [(probe, nearest) for probe, _, nearest in brute_force_nearest(probes, catalogue, radius=0.5)]
+    expected = [
+        (probe, nearest) for probe, _, nearest in brute_force_nearest(probes, catalogue, radius=0.5)
+    ]
     unmatched = [(len(probes) + n, None) for n in range(len(UNUSABLE))]
-    assert tuples(index.nearest(points(spark, "p", probes + UNUSABLE)), "p", "c") == expected + unmatched
+    assert tuples(
+        index.nearest(points(spark, "p", probes + UNUSABLE)), "p", "c"
+    ) == expected + unmatched
 
 
 @pytest.mark.parametrize(("k", "fanout"), [(1, tree.FANOUT), (3, 8), (9, 8)])
@@ -90,13 +106,17 @@ def test_the_tree_finds_the_nearest_at_any_distance(spark, either_size, monkeypa
     monkeypatch.setattr(tree, "FANOUT", fanout)
     probes = scatter(5, 300, [0.01, 30, 3_000, 500_000])
     catalogue = scatter(6, 900, [0.01, 1, 30]) + scatter(7, 10, [30]) * 20
-    nearest = SkyTree(points(spark, "c", catalogue + UNUSABLE), k).nearest(points(spark, "p", probes))
+    nearest = SkyTree(points(spark, "c", catalogue + UNUSABLE), k).nearest(
+        points(spark, "p", probes)
+    )
     assert tuples(nearest, "p", "neighbour_rank", "c") == brute_force_nearest(probes, catalogue, k)
 
 
 @pytest.mark.parametrize("catalogue", [[], [(180.0, 0.0)], [(1.0, 0.0), (359.0, 0.0)]])
 def test_the_tree_returns_what_there_is_when_that_is_fewer_than_asked(spark, catalogue):
-    nearest = SkyTree(points(spark, "c", catalogue), 3).nearest(points(spark, "p", [(0.0, 0.0), UNUSABLE[0]]))
+    nearest = SkyTree(points(spark, "c", catalogue), 3).nearest(
+        points(spark, "p", [(0.0, 0.0), UNUSABLE[0]])
+    )
     found = [(0, n + 1, n) for n in range(len(catalogue))] or [(0, None, None)]
     assert tuples(nearest, "p", "neighbour_rank", "c") == [*found, (1, None, None)]
 
@@ -118,7 +138,9 @@ def test_groups_follow_chains_and_respect_near_misses(spark, either_size, monkey
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 150)
     rng = random.Random(8)
     chain = [(100.0, -10 + 0.99 * step * ARCSEC) for step in range(120)]
-    blobs = [near(rng, 200.0, 40 + gap * ARCSEC, 0.02) for gap in (0, 1.06, 2.25) for _ in range(150)]
+    blobs = [
+        near(rng, 200.0, 40 + gap * ARCSEC, 0.02) for gap in (0, 1.06, 2.25) for _ in range(150)
+    ]
     places = scatter(9, 500, [2, 6]) + chain + blobs + chain[:5]
     rng.shuffle(places)
 

@@ -10,22 +10,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.catalogue.matches import SourceMatcher
-from skyledger.catalogue.observations import MULTIPLICITY, flag_observations, source_positions, summarise_sources
+from skyledger.catalogue.observations import (
+    MULTIPLICITY,
+    flag_observations,
+    source_positions,
+    summarise_sources,
+)
 from skyledger.catalogue.spectra import secure_spectra
 from skyledger.queries.inputs import Inputs
+from skyledger.session import session_settings
 from skyledger.sources.csv_files import write_csv
 from skyledger.streaming.observations import monitor_quality, track_multiplicity, validate_arrivals
 from skyledger.streaming.releases import land_releases, landed_releases
 from skyledger.streaming.runner import StreamSink, read_arrivals
 from skyledger.streaming.spectra import match_arrivals, raise_gap_alerts, track_primaries
-from tests.conftest import session_settings
 from tests.faults import crash_after_logging, crash_before_logging
 from tests.rows import observations, release_line, spectra, tuples, write_release
 
 
 @pytest.fixture
 def sink(warehouse) -> StreamSink:
-    return StreamSink(warehouse, "silver.streamed")
+    return StreamSink(warehouse, "silver.streamed", state_partitions=3)
 
 
 @pytest.fixture
@@ -35,7 +40,9 @@ def inputs(spark, odd_dir) -> Inputs:
 
 def run_through_crashes(start, sink):
     for crash in (crash_before_logging, crash_after_logging):
-        with crash(sink.warehouse, sink.table), pytest.raises(StreamingQueryException, match="Crash"):
+        with crash(sink.warehouse, sink.table), pytest.raises(
+            StreamingQueryException, match="Crash"
+        ):
             start().awaitTermination()
     start().awaitTermination()
 
@@ -70,7 +77,9 @@ def test_the_primary_spectrum_does_not_depend_on_arrival(inputs, replay, sink):
 def test_every_secure_spectrum_is_matched_once(inputs, replay, sink):
     matcher = SourceMatcher(inputs.sources())
     replay(inputs.spectra, partial(match_arrivals, matcher=matcher))
-    assert tuples(sink.read()) == tuples(matcher.match(secure_spectra(inputs.spectra)), *sink.read().columns)
+    assert tuples(sink.read()) == tuples(
+        matcher.match(secure_spectra(inputs.spectra)), *sink.read().columns
+    )
 
 
 def test_each_source_with_a_gap_gets_one_alert(inputs, replay, sink):
@@ -83,25 +92,37 @@ def test_each_source_with_a_gap_gets_one_alert(inputs, replay, sink):
 
 
 def test_an_alert_is_not_replaced_by_a_better_spectrum(spark, sink, tmp_path):
-    matcher = SourceMatcher(source_positions(flag_observations(observations(spark, {}, {})), "n_gap_rows"))
+    matcher = SourceMatcher(
+        source_positions(flag_observations(observations(spark, {}, {})), "n_gap_rows")
+    )
     for arrival in ({"objid": 9, "dec": 2.0001}, {"objid": 1}):
         rows = spectra(spark, arrival)
         rows.write.parquet(str(tmp_path / "inbox"), mode="append")
-        raise_gap_alerts(read_arrivals(spark, str(tmp_path / "inbox"), rows.schema), matcher, sink).awaitTermination()
+        raise_gap_alerts(
+            read_arrivals(spark, str(tmp_path / "inbox"), rows.schema), matcher, sink
+        ).awaitTermination()
         assert tuples(sink.read()) == [("A", 2, 9, "new.fits", 2.0)]
 
 
 def test_months_are_utc_and_late_csv_rows_still_count(spark, sink, tmp_path):
     midnight, tick = datetime(2023, 3, 1, tzinfo=UTC), timedelta(microseconds=1)
     deliveries = [
-        [{"observed_at": midnight, "delivered_at": midnight + timedelta(days=60)}, {"observed_at": None}],
-        [{"observed_at": midnight - tick, "delivered_at": midnight + timedelta(days=60)}, {"noise": 0.0}],
+        [
+            {"observed_at": midnight, "delivered_at": midnight + timedelta(days=60)},
+            {"observed_at": None},
+        ],
+        [
+            {"observed_at": midnight - tick, "delivered_at": midnight + timedelta(days=60)},
+            {"noise": 0.0},
+        ],
     ]
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         for number, delivery in enumerate(deliveries):
             rows = observations(spark, *delivery)
             write_csv(rows, str(tmp_path / "inbox" / str(number)))
-            monitor_quality(read_arrivals(spark, f"{tmp_path}/inbox/*", rows.schema, "csv"), sink).awaitTermination()
+            monitor_quality(
+                read_arrivals(spark, f"{tmp_path}/inbox/*", rows.schema, "csv"), sink
+            ).awaitTermination()
     assert tuples(sink.read_current(["month_start"])) == [
         (date(2023, 2, 1), 1, 1, 1, True),
         (date(2023, 3, 1), 2, 1, 0, False),
@@ -121,5 +142,9 @@ def test_each_release_lands_once_in_whatever_order(sink, tmp_path):
     start().awaitTermination()
     (landing / "a_v4.012.csv.gz").write_text("neither a release nor gzip")
     start().awaitTermination()
-    assert tuples(landed_releases(sink)) == [("a", "v4.10", 2, True), ("a", "v4.9", 1, False), ("b [2]", "v1.0", 1, True)]
+    assert tuples(landed_releases(sink)) == [
+        ("a", "v4.10", 2, True),
+        ("a", "v4.9", 1, False),
+        ("b [2]", "v1.0", 1, True),
+    ]
     assert sink.read().filter("source_name != 'a'").first().cells == {"note": "faint"}

@@ -32,7 +32,9 @@ def test_only_logged_versions_can_be_read(spark, warehouse):
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(TABLE, spark.range(1))
     with pytest.raises(PySparkException, match="made-up failure"):
-        warehouse.replace(TABLE, spark.range(99).selectExpr("IF(id < 98, id, raise_error('made-up failure')) id"))
+        warehouse.replace(
+            TABLE, spark.range(99).selectExpr("IF(id < 98, id, raise_error('made-up failure')) id")
+        )
     assert warehouse.snapshot_ids(TABLE) == [0] and tuples(warehouse.read(TABLE)) == [(0,)]
 
 
@@ -80,6 +82,8 @@ def test_the_run_log_gives_history_and_lineage(spark, warehouse):
 def test_folding_a_keyed_table_does_not_change_its_rows(spark, warehouse):
     table = KeyedTable(warehouse, TABLE, ["key"], ["-version"], fold_every=3)
     for version in (2, 5, 1, 4, 3):
-        table.upsert(literal_frame(spark, [(None, version), (version % 2, version)], "key int, version int"))
+        table.upsert(
+            literal_frame(spark, [(None, version), (version % 2, version)], "key int, version int")
+        )
     assert tuples(table.read()) == [(0, 4), (1, 5), (None, 5)]
     assert warehouse.snapshot(TABLE).n_writes == 2
