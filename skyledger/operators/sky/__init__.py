@@ -2,6 +2,7 @@
 
 from skyledger.operators.sky.grid import SkyIndex, pairs_within, summarise_nearby
 from skyledger.operators.sky.groups import linked_groups
+from skyledger.operators.sky.pairing import match_one_to_one
 from skyledger.operators.sky.points import SEPARATION, SkyPoints
 from skyledger.operators.sky.tree import NEIGHBOUR_RANK, SkyTree
 
@@ -12,6 +13,7 @@ __all__ = [
     "SkyPoints",
     "SkyTree",
     "linked_groups",
+    "match_one_to_one",
     "pairs_within",
     "summarise_nearby",
 ]

@@ -83,10 +83,9 @@ def summarise_nearby(
 
     Centres that share a position are searched once, and pairs are reduced where they are found.
     """
-    rows, position = checkpoint(centres.rows), [centres.ra, centres.dec]
-    pairs = pairs_within(
-        others, centres.with_rows(rows.select(*position).distinct()), radius_arcsec
-    )
+    rows, position = checkpoint(centres.rows), centres.position
+    spots = centres.with_rows(rows.select(*position).distinct())
+    pairs = pairs_within(others, spots, radius_arcsec)
     return lookup_join(rows, aggregate(pairs, position, **aggregates), position)
 
 

@@ -24,6 +24,11 @@ class SkyPoints:
     ra: str
     dec: str
 
+    @property
+    def position(self) -> tuple[str, str]:
+        """The names of the two coordinates."""
+        return self.ra, self.dec
+
     @property
     def is_usable(self) -> str:
         """The SQL condition for a row whose position lies on the sphere."""

@@ -41,8 +41,7 @@ class SkyTree:
         self._k = k
 
         # Among rows that share a position, only the first k can ever be an answer.
-        position = [catalogue.ra, catalogue.dec]
-        eligible = top_per_key(catalogue.usable_rows(), position, [catalogue.key], k)
+        eligible = top_per_key(catalogue.usable_rows(), catalogue.position, [catalogue.key], k)
         member = f"{struct_sql(catalogue.rows.columns)} AS member"
         along_curve = (
             eligible.selectExpr(member, *catalogue.vector_columns(""))

@@ -11,7 +11,6 @@ from skyledger.catalogue.observations import source_points
 from skyledger.catalogue.spectra import spectrum_points
 from skyledger.functions.sphere import ARCSEC_PER_DEGREE
 from skyledger.functions.sql_text import double_sql
-from skyledger.operators.assignment import greedy_assignment
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
@@ -20,6 +19,7 @@ from skyledger.operators.sky import (
     SEPARATION,
     SkyPoints,
     SkyTree,
+    match_one_to_one,
     pairs_within,
     summarise_nearby,
 )
@@ -40,17 +40,12 @@ def match_rate(matches: DataFrame) -> DataFrame:
     return union_all(levels).selectExpr("*", "try_divide(100 * n_matched, n_total) AS match_pct")
 
 
-def close_pairs(primaries: DataFrame, sources: DataFrame, radius_arcsec: float) -> DataFrame:
-    """Every object and source that lie strictly within the radius of each other."""
-    pairs = pairs_within(source_points(checkpoint(sources)), _objects(primaries), radius_arcsec)
-    return pairs.select("objid", "id_new", SEPARATION)
-
-
 def candidate_pairs(
     primaries: DataFrame, sources: DataFrame, radius_arcsec: float = REVIEW_RADIUS_ARCSEC
 ) -> DataFrame:
     """The close pairs, each with the number of rivals that either of its members has."""
-    pairs = counted = checkpoint(close_pairs(primaries, sources, radius_arcsec))
+    close = pairs_within(source_points(checkpoint(sources)), _objects(primaries), radius_arcsec)
+    pairs = counted = checkpoint(close.select("objid", "id_new", SEPARATION))
     for key, name in (("objid", "n_sources_near"), ("id_new", "n_objects_near")):
         counts = aggregate(pairs, [key], **{name: "count(*)"})
         counted = lookup_join(counted, counts, [key], rows_per_key=name)
@@ -61,8 +56,7 @@ def one_to_one_match(
     primaries: DataFrame, sources: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
     """Matches that use no object and no source twice, taking the closest pairs first."""
-    pairs = close_pairs(primaries, sources, radius_arcsec)
-    return greedy_assignment(pairs, "objid", "id_new", SEPARATION)
+    return match_one_to_one(_objects(primaries), source_points(sources), radius_arcsec)
 
 
 def nearest_sources(primaries: DataFrame, sources: DataFrame, k: int = 3) -> DataFrame:

@@ -16,7 +16,9 @@ from skyledger.operators.sky import (
     SkyTree,
     grid,
     linked_groups,
+    match_one_to_one,
     pairs_within,
+    summarise_nearby,
     tree,
 )
 from tests.odd_tables import near
@@ -134,6 +136,31 @@ def test_a_pile_on_both_sides_is_not_compared_pair_by_pair(spark):
     assert tuples(linked_groups(pile("c", 0), 1.0).drop("c").distinct()) == [(0, 62_500)]
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(1, 50), (60, 45), (40, 70)])
+def test_one_to_one_matches_with_piles_and_their_rivals(spark, n_left, n_right):
+    rng = random.Random(10)
+
+    def side(n_copies):
+        pile, smaller, *singles = (near(rng, 0.0, 30.0, 0.25) for _ in range(14))
+        places = [pile] * n_copies + [smaller] * 5 + singles
+        return rng.sample(places, len(places))
+
+    left, right = side(n_left), side(n_right)
+    apart, expected = distances(left, right), {}
+    for _, a, b in sorted((apart[a, b], a, b) for a, b in np.argwhere(apart < 0.7).tolist()):
+        if a not in expected and b not in expected.values():
+            expected[a] = b
+    matched = match_one_to_one(points(spark, "p", left + UNUSABLE), points(spark, "c", right), 0.7)
+    assert tuples(matched, "p", "c") == sorted(expected.items())
+
+
+def test_copies_on_both_sides_are_not_compared_pair_by_pair(spark):
+    probes, catalogue = (points(spark, side, [(0.0, 0.0)] * 50_000) for side in "pc")
+    assert match_one_to_one(probes, catalogue, 0.5).filter("p = c").count() == 50_000
+    counted = summarise_nearby(probes, catalogue, 0.5, n="count(*)")
+    assert counted.filter("n = 50000").count() == 50_000
+
+
 def test_groups_follow_chains_and_respect_near_misses(spark, either_size, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 150)
     rng = random.Random(8)
