@@ -14,7 +14,7 @@ from skyledger.plans import backfill, ingest
 from skyledger.plans.bronze import refresh_bronze
 from skyledger.plans.catalogue_run import refresh_silver, run_catalogue
 from skyledger.plans.config import ObservationExport, ReleaseFolder, Rules
-from skyledger.plans.gold import GoldStage
+from skyledger.plans.gold import GoldStage, StaleMatchesError
 from skyledger.reports.run_log import snapshot_history, table_lineage
 from skyledger.session import build_session
 from skyledger.sources.warehouse import SnapshotNotFoundError, Warehouse
@@ -27,6 +27,7 @@ _EXPECTED_FAILURES = (
     MissingColumnsError,
     QualityGateError,
     SnapshotNotFoundError,
+    StaleMatchesError,
     ingest.IngestError,
 )
 
@@ -103,7 +104,7 @@ def _lineage(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _export(args: argparse.Namespace) -> ObservationExport:
-    return ObservationExport(args.observations, args.schema, dict(args.rename))
+    return ObservationExport(args.observations, args.schema, dict(args.rename), not args.split_csv)
 
 
 def _folder(args: argparse.Namespace) -> ReleaseFolder:
@@ -132,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument(
         "--rename", nargs=2, action="append", default=[], metavar=("HEADER", "NAME")
     )
+    export.add_argument("--split-csv", action="store_true", help="no cell spans lines")
     folder.add_argument("--releases", required=True, help="the folder of release files")
     folder.add_argument("--seed-version", default=SEED_VERSION, help="where a new feed starts")
     folder.add_argument("--multiline-releases", action="store_true", help="cells may span lines")

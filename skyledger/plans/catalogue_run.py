@@ -11,6 +11,7 @@ from skyledger.plans.bronze import refresh_bronze
 from skyledger.plans.config import ObservationExport, ReleaseFolder, Rules
 from skyledger.plans.gold import GoldStage
 from skyledger.plans.silver import SilverStage
+from skyledger.session import shuffles_sized_for
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -39,6 +40,7 @@ def refresh_silver(
 ) -> None:
     """Run the silver stage on the saved bronze tables, taking the spectra from the given feed."""
     raw_spectra = tables.feed_table(feed)
-    SilverStage(warehouse, rules, run_id).refresh(
-        warehouse.read(tables.RAW_OBSERVATIONS), warehouse.read(raw_spectra), raw_spectra
-    )
+    with shuffles_sized_for(warehouse.spark, warehouse.snapshot(tables.RAW_OBSERVATIONS).n_bytes):
+        SilverStage(warehouse, rules, run_id).refresh(
+            warehouse.read(tables.RAW_OBSERVATIONS), warehouse.read(raw_spectra), raw_spectra
+        )

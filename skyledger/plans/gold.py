@@ -13,6 +13,7 @@ from skyledger.operators.changes import count_changes
 from skyledger.plans import tables
 from skyledger.plans.config import Rules
 from skyledger.reports.redshifts import coverage_summary
+from skyledger.session import shuffles_sized_for
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,10 @@ log = logging.getLogger(__name__)
 PUBLISHED_COLUMNS = ("id_new", "srcid", "zsp_best_avail_updated", "has_filled_gap", "file")
 
 
+class StaleMatchesError(RuntimeError):
+    """The match table is older than the observations, as it is after a failed gate."""
+
+
 @dataclass(frozen=True)
 class GoldStage:
     """Publishes gold once per ``run_id``, so a restarted run is never compared with itself."""
@@ -30,10 +35,13 @@ class GoldStage:
     run_id: str | None = None
 
     def refresh(self) -> Row:
-        """Publish gold from the saved silver tables."""
-        return self.publish(
-            self.warehouse.read(tables.OBSERVATIONS), self.warehouse.read(tables.MATCHES)
-        )
+        """Publish gold from the saved silver tables, provided that the silver stage finished."""
+        warehouse = self.warehouse
+        observations = warehouse.snapshot(tables.OBSERVATIONS)
+        if warehouse.snapshot(tables.MATCHES).written_at < observations.written_at:
+            raise StaleMatchesError("The observations changed after the match; run silver first.")
+        with shuffles_sized_for(warehouse.spark, observations.n_bytes):
+            return self.publish(warehouse.read(tables.OBSERVATIONS), warehouse.read(tables.MATCHES))
 
     def publish(
         self, observations: DataFrame, matches: DataFrame, source_facts: DataFrame | None = None

@@ -6,7 +6,7 @@ No job depends on these settings for its result; they only make it faster or tid
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which hides skew unless this is set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where every partition of a join's narrow side is this small, the wide side is not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Spark removes a checkpoint of its own making once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation triples the time to build a plan.
@@ -26,6 +28,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Parquet grows about fourfold in a shuffle, so this much of it makes a partition of usual size.
+PARQUET_BYTES_PER_PARTITION = 32 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,3 +54,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def shuffles_sized_for(spark: SparkSession, parquet_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, use enough shuffle partitions for a table of this size, and never fewer.
+
+    Adaptive execution merges them again wherever only narrow columns or totals are shuffled.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    return session_settings(spark, {setting: str(max(needed, int(spark.conf.get(setting))))})

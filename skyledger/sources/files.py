@@ -56,8 +56,8 @@ class FileSystem:
         return self._system.isDirectory(self._path(path))
 
     def size(self, path: str) -> int:
-        """A file's length in bytes."""
-        return self._system.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, if absent."""

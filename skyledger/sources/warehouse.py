@@ -29,7 +29,7 @@ from skyledger.sources.files import FileSystem, literal_path
 log = logging.getLogger(__name__)
 
 RUN_LOG_SCHEMA = """table_name string, snapshot_id bigint, written_at timestamp, n_rows bigint,
-    inputs array<string>, run_id string"""
+    n_bytes bigint, inputs array<string>, run_id string"""
 
 
 class SnapshotNotFoundError(LookupError):
@@ -47,6 +47,7 @@ class Snapshot:
     snapshot_id: int
     written_at: str
     n_rows: int
+    n_bytes: int
     inputs: list[str]
     run_id: str | None
     base_snapshot_id: int
@@ -137,7 +138,7 @@ class Warehouse:
         return self._load_entry(table, names[0]) if names else None
 
     def run_log(self) -> DataFrame:
-        """Every logged write of every table, with its time, row count and inputs."""
+        """Every logged write of every table, with its time, size and inputs."""
         folder = f"{self.root}/run_log"
         if not self._files.names(folder):
             return literal_frame(self.spark, [], RUN_LOG_SCHEMA)
@@ -153,14 +154,15 @@ class Warehouse:
     ) -> Snapshot:
         snapshot_id = max(self._entries(table), default=-1) + 1
         folder = f"{snapshot_id:09d}-{uuid.uuid4().hex}"
+        path = self._data_folder(table, folder)
         written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
-        counted.write.parquet(self._data_folder(table, folder))
+        rows.observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
         snapshot = Snapshot(
             table_name=table,
             snapshot_id=snapshot_id,
-            written_at=datetime.now(UTC).isoformat(),
+            written_at=datetime.now(UTC).isoformat(timespec="microseconds"),
             n_rows=written.get["n_rows"] + (base.n_rows if base else 0),
+            n_bytes=self._files.size(path) + (base.n_bytes if base else 0),
             inputs=list(inputs),
             run_id=run_id,
             base_snapshot_id=base.base_snapshot_id if base else snapshot_id,

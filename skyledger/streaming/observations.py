@@ -8,25 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.catalogue.observations import MULTIPLICITY, flag_observations, summarise_sources
 from skyledger.functions.times import is_later_by_sql, utc_date_sql
 from skyledger.operators.keys import aggregate
-from skyledger.operators.quality import GATE_PCT, meets_gate_sql
+from skyledger.operators.quality import meets_gate_sql
+from skyledger.plans.config import Rules
 from skyledger.streaming.runner import StreamSink
 
 LATE_AFTER_DAYS = 60
 
 
-def validate_arrivals(raw: DataFrame, sink: StreamSink) -> StreamingQuery:
+def validate_arrivals(raw: DataFrame, sink: StreamSink, rules: Rules = Rules()) -> StreamingQuery:
     """Append every observation once, typed and flagged."""
-    return sink.append(flag_observations(raw))
+    return sink.append(flag_observations(raw, rules.checks))
 
 
 def monitor_quality(
     raw: DataFrame,
     sink: StreamSink,
-    threshold_pct: float = GATE_PCT,
+    rules: Rules = Rules(),
     late_after_days: int = LATE_AFTER_DAYS,
 ) -> StreamingQuery:
     """Keep each observing month's counts and gate verdict current, keyed by ``month_start``."""
-    dated = flag_observations(raw).selectExpr(
+    dated = flag_observations(raw, rules.checks).selectExpr(
         "*", f"trunc({utc_date_sql('observed_at')}, 'month') AS month_start"
     )
     months = aggregate(
@@ -36,7 +37,7 @@ def monitor_quality(
         n_pass="count_if(qc_all_pass)",
         n_late=f"count_if({is_later_by_sql('delivered_at', 'observed_at', late_after_days)})",
     )
-    verdict = meets_gate_sql("n_pass", "n_total", threshold_pct)
+    verdict = meets_gate_sql("n_pass", "n_total", rules.gate_pct or 0)
     return sink.upsert(months.selectExpr("*", f"{verdict} AS gate_passed"), ["month_start"])
 
 

@@ -9,25 +9,28 @@ from skyledger.catalogue.matches import SourceMatcher
 from skyledger.catalogue.spectra import primary_spectra, secure_spectra
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.sky import SEPARATION
+from skyledger.plans.config import Rules
 from skyledger.streaming.runner import StreamSink
 
-_MATCHED_COLUMNS = ("objid", "file", "zgrade", "ra", "dec")
 
-
-def track_primaries(raw: DataFrame, sink: StreamSink) -> StreamingQuery:
+def track_primaries(raw: DataFrame, sink: StreamSink, rules: Rules = Rules()) -> StreamingQuery:
     """Keep each object's primary spectrum current, keyed by ``objid``.
 
     The state is one row per object: the best spectrum so far and a count.
     """
-    return sink.upsert(primary_spectra(raw), ["objid"])
+    return sink.upsert(primary_spectra(raw, rules.secure_grade), ["objid"])
 
 
-def match_arrivals(raw: DataFrame, matcher: SourceMatcher, sink: StreamSink) -> StreamingQuery:
+def match_arrivals(
+    raw: DataFrame, matcher: SourceMatcher, sink: StreamSink, rules: Rules = Rules()
+) -> StreamingQuery:
     """Append every secure spectrum once, with its source if it has one."""
-    return sink.append(secure_spectra(raw).select(*_MATCHED_COLUMNS), matcher.match)
+    return sink.append(_matchable(raw, rules), matcher.match)
 
 
-def raise_gap_alerts(raw: DataFrame, matcher: SourceMatcher, sink: StreamSink) -> StreamingQuery:
+def raise_gap_alerts(
+    raw: DataFrame, matcher: SourceMatcher, sink: StreamSink, rules: Rules = Rules()
+) -> StreamingQuery:
     """Append one alert per source, when a secure spectrum first offers the redshift that it lacks.
 
     The matcher's sources need ``n_gap_rows``. The saved alerts are the only state.
@@ -41,6 +44,8 @@ def raise_gap_alerts(raw: DataFrame, matcher: SourceMatcher, sink: StreamSink) -
             return alerts
         return alerts.join(sink.read(), "id_new", "left_anti")
 
-    return sink.append(
-        secure_spectra(raw).filter("zgrade > 0").select(*_MATCHED_COLUMNS), new_alerts
-    )
+    return sink.append(_matchable(raw, rules).filter("zgrade > 0"), new_alerts)
+
+
+def _matchable(raw: DataFrame, rules: Rules) -> DataFrame:
+    return secure_spectra(raw, rules.secure_grade).select("objid", "file", "zgrade", "ra", "dec")

@@ -69,6 +69,7 @@ def test_the_command_line_runs_the_job_and_a_failed_gate_leaves_gold_alone(
     assert main([*run, "--one-match-per-source"]) == 0
     assert main([*run, "--gate-pct", "95"]) == 1
     assert "90.00% of 10 rows pass, and 95.0% must pass" in caplog.text
+    assert main(["gold", *common]) == 1 and "run silver first" in caplog.text
 
     saved = (tables.OBSERVATIONS, tables.SPECTRA, tables.MATCHES, tables.GOLD)
     assert [len(warehouse.snapshot_ids(table)) for table in saved] == [2, 1, 1, 1]

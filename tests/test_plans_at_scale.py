@@ -15,6 +15,7 @@ from skyledger.operators.keys import top_per_key
 from skyledger.operators.ranking import rank_within
 from skyledger.operators.staging import BROADCAST_LIMIT_SETTING, shared_folder, stage
 from skyledger.queries import gold, matching, observations
+from skyledger.session import shuffles_sized_for
 
 
 def plan_of(rows) -> str:
@@ -101,6 +102,13 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
+@pytest.mark.parametrize(("n_bytes", "expected"), [(10, "8"), (2**40, "32768"), (10**14, "200000")])
+def test_shuffle_partitions_grow_with_the_table(spark, n_bytes, expected):
+    with shuffles_sized_for(spark, n_bytes):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
