@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.operators import joins
-from skyledger.session import build_session, session_settings
+from skyledger.session import build_session
 from skyledger.sources.warehouse import Warehouse
+from tests.large_tables import large_table_paths
 from tests.odd_tables import write_odd_tables
 
 
@@ -43,14 +43,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Send small tables down the paths for large ones: many partitions, salt, no broadcast."""
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark) -> Iterator[None]:
+    with large_table_paths(spark):
         yield
 
 

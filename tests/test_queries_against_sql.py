@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from skyledger.queries import gold, matching, observations, releases, snapshots, spectra, sql
 from skyledger.session import session_settings
 from tests.compare import assert_matches_sql
+from tests.large_tables import large_table_paths
 
 QUERIES = {
     name: query
@@ -25,12 +27,34 @@ UNUSUAL_SETTINGS = {
 }
 
 
+def compare_all(spark, folder, request) -> dict[str, Future]:
+    """The outcome for each selected query. One at a time, they would leave most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), sql.load_sql(name), folder)
+
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(spark, data_dir, request) -> dict[str, Future]:
+    return compare_all(spark, data_dir, request)
+
+
+@pytest.fixture(scope="module")
+def odd_outcomes(spark, odd_dir, request) -> dict[str, Future]:
+    with large_table_paths(spark), session_settings(spark, UNUSUAL_SETTINGS):
+        return compare_all(spark, odd_dir, request)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql.load_sql(name), data_dir)
+def test_on_the_sample_tables(sample_outcomes, name):
+    sample_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_with_unusual_settings(spark, odd_dir, as_if_large, name):
-    with session_settings(spark, UNUSUAL_SETTINGS):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), sql.load_sql(name), odd_dir)
+def test_on_odd_tables_as_if_large_and_with_unusual_settings(odd_outcomes, name):
+    odd_outcomes[name].result()
