@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import itertools
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.functions.ordering import sort_columns
 from skyledger.operators.frames import union_all
 from skyledger.operators.graph import connected_components
 from skyledger.operators.joins import join_null_safe, lookup_join
-from skyledger.operators.keys import aggregate, first_per_key
-from skyledger.operators.staging import checkpoint, stage
+from skyledger.operators.keys import first_per_key
+from skyledger.operators.ranking import rank_within
+from skyledger.operators.staging import stage
 
-# The most pairs of one tangle that a single task goes through in order.
+# The most pairs of one tangle that a task goes through in a pass; the rest wait for a later one.
 PAIRS_PER_TASK = 1_000_000
 MUTUAL_PASSES = 4
 
@@ -28,63 +27,51 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, cost: str) -> Dat
     happens elsewhere, and a few passes of accepting all such pairs settle nearly everything. What
     is left are tangles in which each choice waits for another, and these are independent too.
     """
-    assignment = _Assignment(left, right, cost)
-    steps = itertools.cycle([*[assignment.accept_mutual] * MUTUAL_PASSES, assignment.walk_tangles])
+    steps = itertools.cycle([*[_mutual_choices] * MUTUAL_PASSES, _walk_tangles])
     remaining = stage(pairs)
     accepted = [remaining.rows.limit(0)]
     while remaining.n_rows:
-        settled, undecided = next(steps)(remaining.rows)
-        accepted.append(settled)
-        remaining = stage(undecided)
+        settled = stage(next(steps)(remaining.rows, left, right, cost))
+        accepted.append(settled.rows)
+        free = remaining.rows
+        for member in (left, right):
+            taken = settled.reduced_to(settled.rows.select(member))
+            free = lookup_join(free, taken, [member], "left_anti")
+        remaining = stage(free)
     return union_all(accepted)
 
 
-@dataclass(frozen=True)
-class _Assignment:
-    """The two kinds of step. Each returns the pairs that it accepts and those still undecided."""
-
-    left: str
-    right: str
-    cost: str
+def _mutual_choices(pairs: DataFrame, left: str, right: str, cost: str) -> DataFrame:
+    """The pairs that come first for both of their members."""
+    by_left = first_per_key(pairs, [left], [cost, right])
+    by_right = first_per_key(pairs.select(left, right, cost), [right], [cost, left])
+    return join_null_safe(by_left, by_right.drop(cost), [left, right], "left_semi")
 
-    def accept_mutual(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        left, right, cost = self.left, self.right, self.cost
-        by_left = first_per_key(pairs, [left], [cost, right])
-        by_right = first_per_key(pairs.select(left, right, cost), [right], [cost, left])
-        mutual = stage(join_null_safe(by_left, by_right.drop(cost), [left, right], "left_semi"))
-        for member in (left, right):
-            taken = mutual.reduced_to(mutual.rows.select(member))
-            pairs = lookup_join(pairs, taken, [member], "left_anti")
-        return mutual.rows, pairs
 
-    def walk_tangles(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        left, right = self.left, self.right
+def _walk_tangles(pairs: DataFrame, left: str, right: str, cost: str) -> DataFrame:
+    """The pairs accepted by going through each tangle in order, from its cheapest."""
 
-        # Nested, so that it is shipped by value and executors need not have this package installed.
-        def walk(batches):
-            taken_left, taken_right = set(), set()
-            for batch in batches:
-                is_accepted = []
-                for a, b in zip(batch[left].to_pylist(), batch[right].to_pylist()):
-                    is_accepted.append(a not in taken_left and b not in taken_right)
-                    if is_accepted[-1]:
-                        taken_left.add(a)
-                        taken_right.add(b)
-                yield batch.filter(pa.array(is_accepted, pa.bool_()))
+    # Nested, so that it is shipped by value and executors need not have this package installed.
+    def walk(batches):
+        taken_left, taken_right = set(), set()
+        for batch in batches:
+            is_accepted = []
+            for a, b in zip(batch[left].to_pylist(), batch[right].to_pylist()):
+                is_accepted.append(a not in taken_left and b not in taken_right)
+                if is_accepted[-1]:
+                    taken_left.add(a)
+                    taken_right.add(b)
+            yield batch.filter(pa.array(is_accepted, pa.bool_()))
 
-        # A hash collision would only join two tangles, which changes no result.
-        edges = pairs.selectExpr(
-            "*", f"xxhash64(0, {left}) AS node", f"xxhash64(1, {right}) AS partner"
-        )
-        components = connected_components(edges.selectExpr("node AS a", "partner AS b"))
-        labelled = checkpoint(lookup_join(edges, components, ["node"]))
-        sizes = aggregate(labelled, ["component"], n_pairs="count(*)")
-        tangles = lookup_join(labelled, sizes, ["component"], rows_per_key="n_pairs")
-        in_order = (
-            tangles.filter(f"n_pairs <= {PAIRS_PER_TASK}")
-            .repartition("component")
-            .sortWithinPartitions(*sort_columns([self.cost, left, right]))
-            .select(pairs.columns)
-        )
-        too_large = tangles.filter(f"n_pairs > {PAIRS_PER_TASK}").select(pairs.columns)
-        return in_order.mapInArrow(walk, in_order.schema), too_large
+    # A hash collision would only join two tangles, which changes no result.
+    edges = pairs.selectExpr("*", f"xxhash64(0, {left}) AS node", f"xxhash64(1, {right}) AS other")
+    components = connected_components(edges.selectExpr("node AS a", "other AS b"))
+    tangles = lookup_join(edges, components, ["node"])
+    in_order = (
+        rank_within(tangles, ["component"], [cost, left, right], "turn")
+        .filter(f"turn <= {PAIRS_PER_TASK}")
+        .repartition("component")
+        .sortWithinPartitions("turn")
+        .select(pairs.columns)
+    )
+    return in_order.mapInArrow(walk, in_order.schema)
