@@ -144,7 +144,8 @@ class SkyIndex:
             {sort_key_sql([key])} AS tie_break,
             _row AS member))"""
         within = f"filter({measured}, _it -> _it.separation < {double_sql(self._radius_arcsec)})"
-        return met.withColumn("_best", F.expr(f"array_min({within})")).selectExpr(
+        # Behind a generator, the search is not copied into every later filter on its result.
+        return met.withColumn("_best", F.expr(f"explode(array(array_min({within})))")).selectExpr(
             *map(quoted, probes.rows.columns), "_best.member.*", f"_best.separation AS {SEPARATION}"
         )
 
