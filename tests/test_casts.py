@@ -5,7 +5,7 @@ import io
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from skyledger.functions.csv_cells import cells_sql
@@ -14,6 +14,11 @@ from skyledger.operators.schema import MissingColumnsError, enforce_schema
 from skyledger.session import session_settings
 from tests.rows import INF, NAN
 
+# Each example is a Spark job, so it holds many rows.
+FEW_LARGE_EXAMPLES = settings(
+    max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+
 # Deliberately corrupted cells, made up for the test.
 JUNK = [
     "",
@@ -90,7 +95,7 @@ def test_numbers_that_a_reader_has_already_typed(spark):
     assert converted(spark, [6, None], "int", "string") == ["6", None]
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@FEW_LARGE_EXAMPLES
 @given(
     st.lists(
         st.from_regex(r"[+-]?[019]{1,20}(\.[001]{0,4})?(e-?1?[0-9])?", fullmatch=True), min_size=30
@@ -102,7 +107,7 @@ def test_identifiers_agree_with_exact_arithmetic(spark, texts):
     assert converted(spark, texts, "string", "bigint") == expected
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@FEW_LARGE_EXAMPLES
 @given(st.lists(st.lists(st.text('a ,"\\é🔭', max_size=5), min_size=1, max_size=5), min_size=20))
 def test_cells_survive_a_round_trip_through_csv(spark, rows):
     text = io.StringIO()

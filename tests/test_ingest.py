@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -75,6 +76,17 @@ def test_observations_survive_the_csv_files_unchanged(spark, warehouse, landing)
     assert landed.dtypes == original.dtypes and original.exceptAll(landed).collect() == []
 
 
+def test_random_text_survives_the_csv_files(spark, landing):
+    # Deliberately awkward text, made up for the test.
+    rng, alphabet = random.Random(1), 'a ,""\\#\t\r\n\0\ufeff'
+    rows = [
+        ["".join(rng.choices(alphabet, k=rng.randint(1, 5))) for _ in "abc"] for _ in range(20_000)
+    ]
+    original = literal_frame(spark, rows, "a string, b string, c string")
+    write_csv(original, str(landing))
+    assert tuples(read_csv(spark, str(landing), original.schema)) == tuples(original)
+
+
 def test_types_are_inferred_or_declared_by_name(spark, warehouse, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b'name,RA_best,n\r\nA,1.5,007\r\n"",junk\r\nC,2,3,surplus\r\n')
