@@ -152,6 +152,7 @@ def _release_files(rng: random.Random) -> tuple[list[dict], list[dict]]:
         "Gap": ["4.4"],
         "long_v2.x": [f"4.{minor}" for minor in range(5, 17)],
         "leap [1] 50%+": ["7.0", "7.1", "7.3", "8.0"],
+        "_é:a/b": ["4.5", "5.0"],
         "stuck": ["5.1", "8.0", "4.05", "4.5.1"],
     }
     names = [f"{feed}_v{version}.csv.gz" for feed in versions for version in versions[feed]]
