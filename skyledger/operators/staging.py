@@ -17,6 +17,8 @@ from skyledger.functions.sql_text import quoted
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 BROADCAST_LIMIT_SETTING = "spark.skyledger.maxBroadcastBytes"
 
+# A broadcast table takes several times its rows' bytes, and a plan may hold several at once.
+_HEAP_BYTES_PER_BROADCAST_BYTE = 64
 _WORD_BYTES = 8
 
 
@@ -36,10 +38,17 @@ class Sized:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the rows are within the session's limit, unless it has turned broadcasts off."""
-        conf = self.rows.sparkSession.conf
-        if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        spark = self.rows.sparkSession
+        if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
             return False
-        return self.n_bytes <= int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+        heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        default = min(BROADCAST_LIMIT_BYTES, heap_bytes // _HEAP_BYTES_PER_BROADCAST_BYTE)
+        return self.n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast if they fit one. For joins that have no hot keys."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
 def shared_folder(spark: SparkSession) -> str:
