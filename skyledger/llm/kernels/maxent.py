@@ -69,9 +69,9 @@ class Maxent:
     ) -> None:
         """AdaGrad steps over these tokens. ``squares`` holds each row's squared gradients so far."""
         features = _features(outcomes, offsets)
-        n_steps = -(-len(outcomes) // TOKENS_PER_STEP)
-        for step in range(n_steps):
-            part = slice(step, None, n_steps)
+        shuffled = np.random.default_rng(len(outcomes)).permutation(len(outcomes))
+        for start in range(0, len(outcomes), TOKENS_PER_STEP):
+            part = shuffled[start : start + TOKENS_PER_STEP]
             rows, chosen, errors = self._predict(features[:, part], outcomes[part])
             errors.ravel()[chosen] -= 1
             touched, slots = np.unique(rows, return_inverse=True)

@@ -118,9 +118,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "inner"
     )
     rare_totals = aggregate(
-        rare, ["row"], n_rare_known="count(*)", rare_log_counts=f"sum(log10(n + {SMOOTHING}D))"
+        rare, ["row"], n_rare_known="count(*)", gain=f"sum(log10(1 + n / {SMOOTHING}D))"
     )
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
+    log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.counts.n_rows + 1))
     return scored.join(rare_totals, "row", "left").select(
         "doc_id",
@@ -245,11 +245,11 @@ def _unpack_changes(batch: pa.RecordBatch) -> np.ndarray:
 def _score(
     batches: Iterable[pa.RecordBatch], head: Broadcast, weights: Broadcast, settings: ModelSettings
 ) -> Iterator[pa.RecordBatch]:
-    """All of a text's scores but the counts of its ``rare`` words, which are left for the join."""
+    """Each text's scores as if its ``rare`` words were unseen; the join then adds their counts."""
     masses = head.value["masses"]
     model = Maxent(masses, weights.value)
     log_masses = np.log10(masses.clip(SMOOTHING))
-    log_counts = np.append(np.log10(head.value["counts"] + SMOOTHING), 0.0)
+    log_counts = np.log10(np.append(head.value["counts"], 0) + SMOOTHING)
     for batch, tokens, ranks, outcomes in _read(batches, head.value, settings):
         log_rates = model.log10_probabilities(outcomes, tokens.offsets) - log_masses[outcomes]
         rare = np.flatnonzero(ranks < 0)
