@@ -67,21 +67,18 @@ class Maxent:
     def learn(
         self, outcomes: np.ndarray, offsets: np.ndarray, squares: np.ndarray, rate: float
     ) -> None:
-        """AdaGrad steps over these tokens. ``squares`` holds each row's squared gradients so far."""
+        """AdaGrad steps over these tokens. ``squares`` sums each row's squared gradients."""
         features = _features(outcomes, offsets)
         shuffled = np.random.default_rng(len(outcomes)).permutation(len(outcomes))
         for start in range(0, len(outcomes), TOKENS_PER_STEP):
             part = shuffled[start : start + TOKENS_PER_STEP]
             rows, chosen, errors = self._predict(features[:, part], outcomes[part])
             errors.ravel()[chosen] -= 1
-            touched, slots = np.unique(rows, return_inverse=True)
-            gradient = np.zeros((len(touched), self._n_classes), np.float32)
-            for feature_slots in slots.reshape(rows.shape) * self._n_classes:
-                cells = feature_slots[:, None] + np.arange(self._n_classes)
-                np.add.at(gradient.ravel(), cells.ravel(), errors.ravel())
-            squares[touched] += np.einsum("rc,rc->r", gradient, gradient)
-            gradient *= (rate / np.sqrt(squares[touched]))[:, None]
-            self.weights[touched] = self.weights.take(touched, axis=0) - gradient
+            norms = np.einsum("rc,rc->r", errors, errors).view(np.float32)
+            for feature_rows in rows:
+                np.add.at(squares, feature_rows, norms)
+                steps = errors * (-rate / np.sqrt(squares.take(feature_rows)))[:, None]
+                _add_to_rows(self.weights, feature_rows, steps)
 
     def _predict(
         self, features: np.ndarray, outcomes: np.ndarray
@@ -100,6 +97,17 @@ class Maxent:
         return rows, chosen, scores
 
 
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values``, also where rows repeat.
+
+    ``add.at`` is fast only on flat arrays of a built-in type object, which an unpickled array
+    lacks. Viewing two floats as one complex number provides that, and halves the indices.
+    """
+    pairs = table.shape[1] // 2
+    cells = rows[:, None] * pairs + np.arange(pairs)
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), values.view(np.complex64).ravel())
+
+
 def _features(outcomes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One hash per feature and token. What lies before the start of a text counts as 0."""
     places = ranges(0, np.diff(offsets))

@@ -52,6 +52,10 @@ class ModelSettings:
     learning_rate: float = 0.5
     max_broadcast_words: int = 1 << 19
 
+    def __post_init__(self):
+        if self.n_classes < 2 or self.n_classes % 2:
+            raise ValueError("The number of classes must be even.")
+
     @property
     def n_endings(self) -> int:
         """The first half of the outcomes are endings; the others are the most frequent words."""
@@ -132,7 +136,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _head(counts: DataFrame, settings: ModelSettings) -> dict[str, np.ndarray]:
-    """The most frequent ``words`` with their ``counts``, and the smoothed ``masses`` of outcomes."""
+    """The most frequent ``words`` with their ``counts``, and the outcomes' smoothed ``masses``."""
     binned = counts.withColumn("level", F.floor(8 * F.log2("n")))
     census = aggregate(binned, ["level", "ending"], n_words="count(*)", n="sum(n)").toArrow()
     levels, endings, n_words, n_tokens = (column.to_numpy() for column in census.columns)
@@ -228,13 +232,15 @@ def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals[block] = totals.get(block, 0) + n_tokens
     if sums:
         counts = np.array(list(totals.values()))
-        yield _pack_changes(np.array(list(sums)), counts, np.stack([*sums.values()]) / counts[:, None])
+        means = np.stack(list(sums.values())) / counts[:, None]
+        yield _pack_changes(np.array(list(sums)), counts, means)
 
 
 def _pack_changes(blocks: np.ndarray, n_tokens: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
     halves = changes.astype(np.float16)
     packed = binary_array(halves.tobytes(), np.arange(len(halves) + 1) * halves[0].nbytes)
-    return pa.record_batch({"block": blocks.astype(np.int32), "n_tokens": n_tokens, "change": packed})
+    columns = {"block": blocks.astype(np.int32), "n_tokens": n_tokens, "change": packed}
+    return pa.record_batch(columns)
 
 
 def _unpack_changes(batch: pa.RecordBatch) -> np.ndarray:
