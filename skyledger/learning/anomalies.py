@@ -1,12 +1,18 @@
 """Observations that pass every fixed check, yet look unlike the rest of their band and programme.
 
-"Normal" is learned as a usual range and a spread for a few traits. Both come from quantiles, so
-they are not dragged along by the very rows that they are meant to expose. The range is wide enough
-to take in a programme's less common settings, such as a second beam size.
+"Normal" is learned as a centre and a spread for a few traits. They are a median and a median
+absolute deviation, so anomalies cannot hide each other until they are half of a group. Every group
+is treated alike: its own estimate is blended with that of the wider group, by its number of values.
+
+A programme may also use a less common setting, such as a second beam size. Its spread is widened
+to take that in, but only as far as the setting is plausible for the band.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.casts import finite_sql
@@ -17,9 +23,11 @@ from skyledger.operators.ranking import rank_within
 from skyledger.operators.staging import checkpoint
 
 # Flux differences are set against the noise plus a share of the flux, for the calibration error.
-# A source is therefore no anomaly just for being bright.
+# A source is therefore no anomaly just for being bright. A flux is itself part of the usual one,
+# which the square root makes up for.
 TRAITS = {
-    "flux_change": "try_divide(flux_peak - usual_flux, hypot(noise, 0.1D * usual_flux))",
+    "flux_change": """try_divide(
+        flux_peak - usual_flux, hypot(noise, 0.1D * usual_flux) * sqrt(1 - 1 / n_fluxes))""",
     "aperture_excess": "try_divide(flux_aper - flux_peak, hypot(eflux_aper, 0.3D * flux_aper))",
     "log_noise": "log10(noise)",
     "log_error_ratio": "log10(eflux_aper) - log10(noise)",
@@ -27,57 +35,61 @@ TRAITS = {
     "log_frequency": "log10(frequency)",
 }
 
-# The usual range leaves out this share of a group's values at either end.
-TAIL_SHARE = 0.02
-# With fewer values the tails would be empty, so a smaller programme takes its band's baseline.
-MIN_GROUP_SIZE = int(1 / TAIL_SHARE) + 1
-# A source needs this many fluxes in a band for their median to outvote a wrong one.
-MIN_REPEATS = 3
+# The wider group's baseline counts as much as this many of a group's own values.
+PRIOR_VALUES = 3
 # The least spread, so that a trait that is constant in a group does not make every change extreme.
 MIN_SPREAD = 0.02
+# A setting has at least this share of a programme, and lies within so many of its band's spreads.
+SETTING_SHARE = 0.02
+PLAUSIBLE_SPREADS = 3
 
 _IDENTITY = ("id_new", "srcid", "band", "projectid")
+_GROUP = ["trait", "depth", "band", "projectid"]
 _QUANTILE_ACCURACY = 1000
-# The distance between the quartiles of a standard normal distribution.
-_NORMAL_IQR = 1.349
+# Scales a median absolute deviation to the standard deviation of a normal distribution.
+_MAD_TO_SIGMA = 1.4826
 
 
-def observation_anomalies(flagged: DataFrame, min_score: float = 5.0) -> DataFrame:
-    """The suspicious passing observations, ranked, each with the trait that gives it away.
+def observation_anomalies(flagged: DataFrame, suspicious_from: float = 5.0) -> DataFrame:
+    """Every passing observation, ranked, with the trait in which it is least usual.
 
-    ``anomaly_score`` is how many robust standard deviations the trait lies outside its usual range.
-    ``baseline`` says whether the range is the programme's in this band, or the whole band's.
+    ``anomaly_score`` is how many robust standard deviations that trait lies from ``usual_value``.
+    ``programme_weight`` is the share of the baseline that comes from the row's own programme.
     """
     traits = checkpoint(measure_traits(flagged.filter("qc_all_pass")))
 
     def deviation(name: str) -> str:
-        normal = f"normal_{name}"
+        normal = f"normal['{name}']"
+        spread = f"IF({name} < {normal}.centre, {normal}.below, {normal}.above)"
         return f"""struct(
-            greatest({normal}.low - {name}, {name} - {normal}.high) / {normal}.spread
-                AS anomaly_score,
+            abs({name} - {normal}.centre) / {spread} AS anomaly_score,
             '{name}' AS trait,
             {name} AS trait_value,
-            {normal}.low AS usual_low,
-            {normal}.high AS usual_high,
-            {normal}.baseline AS baseline)"""
-
-    suspicious = (
-        lookup_join(traits, learn_baselines(traits), ["band", "projectid"], rows_per_key="n_rows")
-        .selectExpr(*_IDENTITY, f"inline(array(greatest({', '.join(map(deviation, TRAITS))})))")
-        .filter(f"anomaly_score >= {double_sql(min_score)}")
+            {normal}.centre AS usual_value,
+            {spread} AS usual_spread,
+            {normal}.weight AS programme_weight)"""
+
+    baselines = learn_baselines(traits)
+    compared = lookup_join(traits, baselines, ["band", "projectid"], rows_per_key="n_rows")
+    scored = compared.selectExpr(
+        *_IDENTITY, f"inline(array(greatest({', '.join(map(deviation, TRAITS))})))"
+    )
+    ranked = rank_within(checkpoint(scored), [], ["-anomaly_score", *_IDENTITY], "anomaly_rank")
+    return ranked.selectExpr(
+        "anomaly_rank",
+        "* EXCEPT (anomaly_rank)",
+        f"anomaly_score >= {double_sql(suspicious_from)} AS is_suspicious",
     )
-    ranked = rank_within(checkpoint(suspicious), [], ["-anomaly_score", *_IDENTITY], "anomaly_rank")
-    return ranked.selectExpr("anomaly_rank", "* EXCEPT (anomaly_rank)")
 
 
 def measure_traits(passing: DataFrame) -> DataFrame:
     """Each observation's identity and ``TRAITS``; a trait that cannot be measured is null."""
     usual_fluxes = aggregate(
-        passing.filter("id_new IS NOT NULL"),
+        passing.filter("id_new IS NOT NULL AND flux_peak IS NOT NULL"),
         ["id_new", "band"],
-        n_fluxes="count(flux_peak)",
-        usual_flux=f"percentile_approx(flux_peak, 0.5, {_QUANTILE_ACCURACY})",
-    ).filter(f"n_fluxes >= {MIN_REPEATS}")
+        n_fluxes="count(*)",
+        usual_flux=_median_sql("flux_peak"),
+    )
     measured = passing.select(
         *_IDENTITY, "flux_peak", "noise", "flux_aper", "eflux_aper", "beam_maj", "frequency"
     )
@@ -87,28 +99,60 @@ def measure_traits(passing: DataFrame) -> DataFrame:
 
 
 def learn_baselines(traits: DataFrame) -> DataFrame:
-    """For every band and programme, ``normal_<trait>``: its own baseline, or else its band's."""
-    fractions = f"array({TAIL_SHARE}, 0.25, 0.75, {1 - TAIL_SHARE})"
-
-    def quantiles(prefix: str) -> dict[str, str]:
-        return {
-            f"{prefix}_{name}": f"""IF(count({name}) >= {MIN_GROUP_SIZE},
-                percentile_approx({name}, {fractions}, {_QUANTILE_ACCURACY}), NULL)"""
-            for name in TRAITS
-        }
-
-    def baseline(name: str) -> str:
-        chosen = f"coalesce(programme_{name}, band_{name})"
-        return f"""struct(
-            {chosen}[0] AS low,
-            {chosen}[3] AS high,
-            greatest(({chosen}[2] - {chosen}[1]) / {_NORMAL_IQR}, {MIN_SPREAD}) AS spread,
-            IF(programme_{name} IS NULL, 'band', 'programme') AS baseline) AS normal_{name}"""
+    """For every band and programme, ``normal``: each trait's centre and spread to either side."""
+    # Each value counts at depth 0 for everything, at 1 for its band and at 2 for its programme.
+    values = (
+        traits.unpivot(["band", "projectid"], list(TRAITS), "trait", "value")
+        .filter("value IS NOT NULL")
+        .selectExpr("*", "explode(array(0, 1, 2)) AS depth")
+        .selectExpr(
+            "* EXCEPT (band, projectid)",
+            "IF(depth > 0, band, NULL) AS band",
+            "IF(depth > 1, projectid, NULL) AS projectid",
+        )
+    )
+    centres = aggregate(values, _GROUP, n="count(*)", centre=_median_sql("value"))
+    deviation = _median_sql("abs(value - centre)")
+    tails = f"array({SETTING_SHARE}, {1 - SETTING_SHARE})"
+    own = checkpoint(
+        aggregate(
+            lookup_join(values, centres, _GROUP, rows_per_key="n"),
+            [*_GROUP, "n", "centre"],
+            spread=f"greatest({_MAD_TO_SIGMA} * {deviation}, {MIN_SPREAD})",
+            tails=f"percentile_approx(value, {tails}, {_QUANTILE_ACCURACY})",
+        )
+    )
+    bands = _blend(own.filter("depth = 1"), own.filter("depth = 0"), ["trait"])
+    programmes = _blend(own.filter("depth = 2"), bands, ["trait", "band"])
+    lowest = f"greatest(tails[0], wider_centre - {PLAUSIBLE_SPREADS} * wider_spread)"
+    highest = f"least(tails[1], wider_centre + {PLAUSIBLE_SPREADS} * wider_spread)"
+    tail_spreads = NormalDist().inv_cdf(1 - SETTING_SHARE)
+    baseline = f"""struct(
+        centre,
+        greatest(spread, (centre - {lowest}) / {tail_spreads}) AS below,
+        greatest(spread, ({highest} - centre) / {tail_spreads}) AS above,
+        weight)"""
+    return aggregate(
+        programmes,
+        ["band", "projectid"],
+        n_rows="max(n)",
+        normal=f"map_from_entries(collect_list(struct(trait, {baseline})))",
+    )
+
 
-    programmes = aggregate(
-        traits, ["band", "projectid"], n_rows="count(*)", **quantiles("programme")
+def _blend(own: DataFrame, wider: DataFrame, keys: Sequence[str]) -> DataFrame:
+    prior = wider.selectExpr(*keys, "centre AS wider_centre", "spread AS wider_spread")
+    weighted = join_null_safe(own, prior, keys, "inner").selectExpr(
+        "*", f"n / (n + {PRIOR_VALUES}) AS weight"
     )
-    bands = aggregate(traits, ["band"], **quantiles("band"))
-    return join_null_safe(programmes, bands, ["band"], "inner").selectExpr(
-        "band", "projectid", "n_rows", *map(baseline, TRAITS)
+    return weighted.selectExpr(
+        "* EXCEPT (centre, spread)",
+        "weight * centre + (1 - weight) * wider_centre AS centre",
+        "pow(spread, weight) * pow(wider_spread, 1 - weight) AS spread",
     )
+
+
+def _median_sql(value: str) -> str:
+    """A median in bounded memory; that of a few values of even count is between the middle two."""
+    middle = f"percentile_approx({value}, array(0.5, 0.500001), {_QUANTILE_ACCURACY})"
+    return f"({middle}[0] / 2 + {middle}[1] / 2)"

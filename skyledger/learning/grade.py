@@ -27,9 +27,7 @@ _MEASURES = (
     "double(effexptm IS NULL)",
 )
 
-# Gratings are hashed, so that no list of them is gathered and an unseen one does no harm.
 GRATING_BUCKETS = 64
-_GRATING = f"int(pmod(xxhash64(grating), {GRATING_BUCKETS}))"
 
 
 @dataclass(frozen=True)
@@ -41,8 +39,12 @@ class GradeModel:
     grating_weights: Sequence[float] = (0.0,) * GRATING_BUCKETS
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> GradeModel:
-        """Learn from rows with the inputs and a known ``is_secure``."""
+    def fit(cls, labelled: DataFrame, grating_buckets: int = GRATING_BUCKETS) -> GradeModel:
+        """Learn from rows with the inputs and a known ``is_secure``.
+
+        Gratings are hashed to ``grating_buckets`` weights, so that no list of them is gathered and
+        an unseen one does no harm. Two in one bucket share a weight; with many gratings, raise it.
+        """
         train = stage(
             enforce_schema(labelled, INPUT_TYPES).select(*INPUT_TYPES, "is_secure"),
             n_secure="count_if(is_secure)",
@@ -51,9 +53,9 @@ class GradeModel:
         if n_secure in (0, train.n_rows):
             return cls(math.log((n_secure + 1) / (train.n_rows - n_secure + 1)))
 
-        one_hot = f"transform(sequence(0, {GRATING_BUCKETS - 1}), _n -> double(_n = bucket))"
+        one_hot = f"transform(sequence(0, {grating_buckets - 1}), _n -> double(_n = bucket))"
         features = F.expr(f"concat(array({', '.join(_MEASURES)}), {one_hot})")
-        examples = train.rows.withColumn("bucket", F.expr(_GRATING)).select(
+        examples = train.rows.withColumn("bucket", F.expr(_bucket_sql(grating_buckets))).select(
             array_to_vector(features).alias("features"), F.expr("double(is_secure) AS label")
         )
         fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
@@ -62,14 +64,15 @@ class GradeModel:
 
     def predict(self, spectra: DataFrame) -> DataFrame:
         """Add ``p_secure`` to every row, also where inputs are missing."""
-        grating = f"array({', '.join(map(double_sql, self.grating_weights))})[{_GRATING}]"
+        bucket = _bucket_sql(len(self.grating_weights))
+        grating = f"array({', '.join(map(double_sql, self.grating_weights))})[{bucket}]"
         measures = weighted_sum_sql(self.intercept, self.measure_weights, _MEASURES)
         log_odds = f"{measures} + {grating}"
         typed = enforce_schema(spectra, INPUT_TYPES)
         return typed.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS p_secure")
 
 
-def score_spectra(typed: DataFrame) -> DataFrame:
+def score_spectra(typed: DataFrame, grating_buckets: int = GRATING_BUCKETS) -> DataFrame:
     """Score every spectrum with a model of the graded ones.
 
     Objects whose id is a multiple of five are held out of the fit whole, since the spectra of one
@@ -87,5 +90,9 @@ def score_spectra(typed: DataFrame) -> DataFrame:
         f"{split} AS data_split",
         *INPUT_TYPES,
     )
-    model = GradeModel.fit(spectra.filter("data_split = 'train'"))
+    model = GradeModel.fit(spectra.filter("data_split = 'train'"), grating_buckets)
     return model.predict(spectra).drop(*INPUT_TYPES)
+
+
+def _bucket_sql(n_buckets: int) -> str:
+    return f"int(pmod(xxhash64(grating), {n_buckets}))"

@@ -2,11 +2,12 @@
 
 Spectral breaks move through the filters as redshift grows, so the signal lies in the colours, the
 differences between neighbouring magnitudes. A ridge regression on their products is fitted from
-sums in a single pass, whatever the order or partitioning of the rows.
+sums in a single pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,16 +19,28 @@ from skyledger.functions.casts import is_finite_sql
 from skyledger.functions.sql_text import double_sql, quoted
 from skyledger.operators.staging import checkpoint, stage
 
-N_FILTERS = 6
 DEGREE = 3
 RIDGE = 0.001
+# A polynomial runs wild outside its data, so each input is held within this many interquartile
+# ranges of the training rows' quartiles, and within their extremes.
+FENCE = 3
 
-# Inputs are held within plausible ranges, since a polynomial runs wild outside its data.
-COLOUR_RANGE = (-1.5, 4.0)
-MAGNITUDE_RANGE = (15.0, 32.0)
 
-_INPUTS = [*(f"colour_{n}" for n in range(N_FILTERS - 1)), "brightness"]
-_MISSING_FLAGS = [f"lacks_{name}" for name in _INPUTS]
+@dataclass(frozen=True)
+class Input:
+    """A colour or the brightness, as a SQL expression, with what the training rows say is usual."""
+
+    value: str
+    median: float
+    low: float
+    high: float
+
+    @classmethod
+    def of(cls, value: str, quantiles: Sequence[float] | None) -> Input:
+        """From the extremes and the three quartiles, which an input that is never known lacks."""
+        least, lower, median, upper, greatest = quantiles or [0.0] * 5
+        margin = FENCE * (upper - lower)
+        return cls(value, median, max(least, lower - margin), min(greatest, upper + margin))
 
 
 @dataclass(frozen=True)
@@ -35,36 +48,42 @@ class RedshiftModel:
     """Maps ``mags``, the magnitudes from blue to red, to a redshift within the labels' range."""
 
     regression: PipelineModel | None
-    input_means: dict[str, float]
+    inputs: Sequence[Input]
     z_range: tuple[float, float]
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> RedshiftModel:
-        """Learn from rows with ``mags`` and a positive ``z_label``."""
+        """Learn from rows with a positive ``z_label``, using every filter in their ``mags``."""
         train = stage(
-            _with_inputs(labelled).selectExpr(*_INPUTS, "z_label", "log1p(z_label) AS label"),
+            labelled.selectExpr("mags", "z_label", "log1p(z_label) AS label"),
             z_min="min(z_label)",
             z_max="max(z_label)",
-            **{name: f"coalesce(round(avg({name}), 2), 0)" for name in _INPUTS},
+            n_filters="greatest(max(size(mags)), 1)",
         )
-        means = {name: train.metrics[name] for name in _INPUTS}
         z_range = (train.metrics["z_min"] or 0.0, train.metrics["z_max"] or 0.0)
         if z_range[0] == z_range[1]:
-            return cls(None, means, z_range)
+            return cls(None, (), z_range)
+
+        values = _input_sql(train.metrics["n_filters"])
+        quantiles = (f"percentile_approx({each}, array(0, 0.25, 0.5, 0.75, 1))" for each in values)
+        inputs = list(map(Input.of, values, train.rows.selectExpr(*quantiles).first()))
+        numbers = range(len(inputs))
         stages = [
-            VectorAssembler(inputCols=_INPUTS, outputCol="inputs"),
+            VectorAssembler(inputCols=[f"_input_{n}" for n in numbers], outputCol="inputs"),
             PolynomialExpansion(degree=DEGREE, inputCol="inputs", outputCol="products"),
-            VectorAssembler(inputCols=["products", *_MISSING_FLAGS], outputCol="features"),
-            LinearRegression(solver="normal", regParam=RIDGE),
+            VectorAssembler(
+                inputCols=["products", *(f"_lacks_{n}" for n in numbers)], outputCol="features"
+            ),
+            LinearRegression(regParam=RIDGE),
         ]
-        return cls(Pipeline(stages=stages).fit(_centred(train.rows, means)), means, z_range)
+        return cls(Pipeline(stages=stages).fit(_with_inputs(train.rows, inputs)), inputs, z_range)
 
     def predict(self, sources: DataFrame) -> DataFrame:
         """Add ``z_estimate`` to every row, however many of its magnitudes are missing."""
         if self.regression is None:
             return sources.selectExpr("*", f"{double_sql(self.z_range[0])} AS z_estimate")
-        scored = self.regression.transform(_centred(_with_inputs(sources), self.input_means))
-        estimate = _clamp_sql("expm1(prediction)", self.z_range)
+        scored = self.regression.transform(_with_inputs(sources, self.inputs))
+        estimate = _clamp_sql("expm1(prediction)", *self.z_range)
         return scored.selectExpr(*map(quoted, sources.columns), f"{estimate} AS z_estimate")
 
 
@@ -86,24 +105,25 @@ def estimate_redshifts(prior: DataFrame, outcomes: DataFrame) -> DataFrame:
     return RedshiftModel.fit(sources.filter("data_split = 'train'")).predict(sources).drop("mags")
 
 
-def _with_inputs(sources: DataFrame) -> DataFrame:
-    entries = [f"get(mags, {n})" for n in range(N_FILTERS)]
+def _input_sql(n_filters: int) -> list[str]:
+    """The colours, then the reddest known magnitude."""
+    entries = [f"get(mags, {n})" for n in range(n_filters)]
     mags = [f"IF({entry} >= 0 AND {is_finite_sql(entry)}, {entry}, NULL)" for entry in entries]
-    colours = [_clamp_sql(f"{blue} - {red}", COLOUR_RANGE) for blue, red in zip(mags, mags[1:])]
-    brightness = _clamp_sql(f"coalesce({', '.join(reversed(mags))})", MAGNITUDE_RANGE)
-    inputs = zip([*colours, brightness], _INPUTS, strict=True)
-    return sources.selectExpr("*", *(f"{value} AS {name}" for value, name in inputs))
-
-
-def _centred(rows: DataFrame, means: dict[str, float]) -> DataFrame:
-    """Inputs relative to their means. A missing one takes the mean and raises its flag."""
-    return rows.selectExpr(
-        f"* EXCEPT ({', '.join(_INPUTS)})",
-        *(f"coalesce({name} - {double_sql(means[name])}, 0) AS {name}" for name in _INPUTS),
-        *(f"double({name} IS NULL) AS lacks_{name}" for name in _INPUTS),
-    )
+    colours = [f"({blue} - {red})" for blue, red in zip(mags, mags[1:])]
+    return [*colours, f"coalesce({', '.join(reversed(mags))})"]
+
+
+def _with_inputs(rows: DataFrame, inputs: Sequence[Input]) -> DataFrame:
+    """Inputs relative to their medians. A missing one takes the median and raises its flag."""
+    columns = []
+    for n, each in enumerate(inputs):
+        centred = f"{_clamp_sql(each.value, each.low, each.high)} - {double_sql(each.median)}"
+        columns += [
+            f"IF({each.value} IS NULL, 0, {centred}) AS _input_{n}",
+            f"double({each.value} IS NULL) AS _lacks_{n}",
+        ]
+    return rows.selectExpr("*", *columns)
 
 
-def _clamp_sql(value: str, limits: tuple[float, float]) -> str:
-    low, high = map(double_sql, limits)
-    return f"IF({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
+def _clamp_sql(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {double_sql(low)}), {double_sql(high)})"

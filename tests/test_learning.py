@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.catalogue.observations import flag_observations
 from skyledger.catalogue.spectra import type_spectra
@@ -49,6 +50,16 @@ def test_held_out_redshifts_do_not_reach_the_model(spark):
     assert [first[f"S{n}"] for n in range(200, 204)] == [first[f"S{n}"] for n in range(204, 208)]
 
 
+def test_the_filters_and_their_ranges_come_from_the_training_rows(spark):
+    colours = {f"S{n}": 5 + n / 50 for n in range(200)}
+    rows = [(name, [40.0] * 6 + [40 + colour, 40.0]) for name, colour in colours.items()]
+    fitted = estimate_redshifts(
+        literal_frame(spark, rows, "id_new string, mags array<double>"),
+        literal_frame(spark, colours.items(), "id_new string, z_updated double"),
+    )
+    assert dict(tuples(fitted, "id_new", "z_estimate")) == pytest.approx(colours, abs=0.1)
+
+
 @pytest.mark.parametrize("labels", [[], [("S1", 2.0)], [("S1", 2.0), ("S2", 3.0)]])
 def test_too_few_redshifts_still_give_estimates(spark, labels):
     prior = literal_frame(spark, [("S1", None), ("S2", None)], "id_new string, mags array<double>")
@@ -155,18 +166,40 @@ def test_planted_anomalies_are_found_and_nothing_else(spark):
         usual("wide", 1.0) | {"srcid": 105, "band": "never seen before"},
     ]
     found = observation_anomalies(flag_observations(observations(spark, *rows)))
-    assert tuples(found, "anomaly_rank", "srcid", "trait", "baseline") == [
-        (1, 101, "log_noise", "programme"),
-        (2, 102, "log_beam", "band"),
+    assert found.filter("anomaly_score >= 0").count() == len(rows) - 1
+    suspicious = found.filter("is_suspicious")
+    assert tuples(suspicious, "anomaly_rank", "srcid", "trait", "programme_weight") == [
+        (1, 101, "log_noise", 61 / 64),
+        (2, 102, "log_beam", 1 / 4),
     ]
 
 
-def test_few_of_the_sample_observations_are_anomalies(spark, large_data_dir):
-    ranked = tuples(
-        queries.learned_observation_anomalies(spark, large_data_dir),
-        "anomaly_rank",
-        "anomaly_score",
-    )
-    ranks, scores = zip(*ranked)
-    assert len(ranks) < 2_000 and ranks == tuple(range(1, len(ranks) + 1))
+def test_outliers_are_found_in_groups_of_any_size_and_do_not_hide_each_other(spark, either_size):
+    rng, planted = random.Random(4), {5: 1, 50: 1, 51: 1, 200: 6, 201: 60}
+    rows = [
+        {
+            "band": f"of {size}",
+            "srcid": int(n < n_wrong),
+            "frequency": rng.uniform(230, 250) * (1000 if n < n_wrong else 1),
+        }
+        for size, n_wrong in planted.items()
+        for n in range(size)
+    ]
+    found = observation_anomalies(flag_observations(observations(spark, *rows)))
+    verdicts = tuples(found.groupBy("srcid", "is_suspicious").count())
+    assert verdicts == [(0, False, 438), (1, True, 69)]
+
+
+def test_every_sample_observation_is_ranked_and_planted_errors_stand_out(spark, large_data_dir):
+    raw = spark.read.parquet(f"{large_data_dir}/observations.parquet")
+    is_planted = "srcid % 100 = 7"
+    wrong = raw.withColumn("frequency", F.expr(f"IF({is_planted}, 250000, frequency)"))
+    flagged = flag_observations(wrong)
+    found = observation_anomalies(flagged)
+
+    ranks, scores = zip(*tuples(found, "anomaly_rank", "anomaly_score"))
+    assert ranks == tuple(range(1, flagged.filter("qc_all_pass").count() + 1))
     assert list(scores) == sorted(scores, reverse=True)
+    assert found.filter(is_planted).count() > 500
+    assert found.filter(f"{is_planted} AND NOT is_suspicious").isEmpty()
+    assert found.filter(f"NOT {is_planted} AND is_suspicious").count() < 2_000
