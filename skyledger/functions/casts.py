@@ -41,9 +41,19 @@ def text_to_double_sql(text: str) -> str:
 
 
 def text_to_int_sql(text: str) -> str:
-    """The number that the text spells with its fraction cut off, if that fits 32 bits."""
-    number = f"try_cast(try_cast({text} AS DOUBLE) AS INT)"
-    return f"IF({is_number_sql(f'trim({text})')}, {number}, NULL)"
+    """The number that the text spells with its fraction cut off, if that fits 32 bits.
+
+    A double holds 15 digits faithfully. Longer text is cut on its digits, so it never rounds up.
+    """
+    cell = f"trim({text})"
+    digits, n_whole = _digits_sql(cell)
+    n_kept = f"int(greatest(least({n_whole}, length({cell}) + 10), 0))"
+    whole = f"concat(IF(startswith({cell}, '-'), '-0', '0'), rpad({digits}, {n_kept}, '0'))"
+    return f"""CASE
+        WHEN NOT {is_number_sql(cell)} THEN NULL
+        WHEN octet_length({text}) <= 15 THEN try_cast(try_cast({text} AS DOUBLE) AS INT)
+        ELSE try_cast({whole} AS INT)
+    END"""
 
 
 def text_to_bigint_sql(text: str) -> str:
@@ -53,15 +63,13 @@ def text_to_bigint_sql(text: str) -> str:
     2^53 keep every digit, and wholeness is read off the digits, so no tiny fraction is lost.
     """
     cell = f"trim({text})"
-    mantissa = f"regexp_extract({cell}, '[0-9.]+', 0)"
-    significant = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.', '')))"
-    before_point = f"length(substring_index({mantissa}, '.', 1))"
-    exponent = f"try_cast(coalesce(get(split({cell}, '[eE]'), 1), '0') AS DOUBLE)"
+    digits, n_whole = _digits_sql(cell)
+    significant = f"length(trim(TRAILING '0' FROM {digits}))"
     return f"""CASE
         WHEN {is_bigint_sql(cell)} THEN try_cast({cell} AS BIGINT)
         WHEN NOT {is_number_sql(cell)} THEN NULL
         WHEN {significant} = 0 THEN 0
-        WHEN {significant} <= {before_point} + {exponent} AND abs(try_cast({cell} AS DOUBLE)) < 1e19
+        WHEN {significant} <= {n_whole} AND abs(try_cast({cell} AS DOUBLE)) < 1e19
             THEN try_cast(try_cast({cell} AS DECIMAL(38, 0)) AS BIGINT)
     END"""
 
@@ -72,3 +80,11 @@ def text_to_boolean_sql(text: str) -> str:
     return (
         f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END"
     )
+
+
+def _digits_sql(number: str) -> tuple[str, str]:
+    """A number's digits, and how many places its exponent leaves before the point."""
+    mantissa = f"regexp_extract({number}, '[0-9.]+', 0)"
+    exponent = f"try_cast(coalesce(get(split({number}, '[eE]'), 1), '0') AS DOUBLE)"
+    before_point = f"length(substring_index({mantissa}, '.', 1))"
+    return f"replace({mantissa}, '.', '')", f"({before_point} + {exponent})"

@@ -49,6 +49,11 @@ CONVERSIONS = {
         "3e0": 3,
         "2147483647.9": 2**31 - 1,
         "2147483648": None,
+        "2." + "9" * 50: 2,
+        "-0.0299999999999999999e2": -2,
+        "0.000000000000000003e18": 3,
+        "1.0000000000000000e-5": 0,
+        "1.0000000000000000e999999999": None,
     },
     "boolean": {
         " True": True,
