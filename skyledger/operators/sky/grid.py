@@ -11,7 +11,6 @@ import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.ordering import sort_key_sql
 from skyledger.functions.sphere import ARCSEC_PER_DEGREE, AXES, CHORD_SLACK, chord, separation_sql
@@ -26,14 +25,14 @@ from skyledger.operators.staging import checkpoint, stage
 MIN_CELL_ARCSEC = 8.0
 # A cell that more catalogue rows can reach is searched through a tree instead of being listed.
 CELL_CAPACITY = 256
-_BITS_PER_AXIS = 21
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """The cells for one search radius, each numbered by packing its three coordinates."""
+    """The cells for one search radius, each numbered by a hash of its three coordinates."""
 
     radius_arcsec: float
+    min_cell_arcsec: float = MIN_CELL_ARCSEC
 
     def place(self, points: SkyPoints) -> DataFrame:
         """Every row with the ``_cell`` that holds it; null for an unusable position."""
@@ -48,11 +47,9 @@ class _Grid:
         return self._with_cell(usable, f"explode(array_distinct(array({cells})))")
 
     def _cell_sql(self, *offsets: float) -> str:
-        side = double_sql(max(4 * chord(self.radius_arcsec), chord(MIN_CELL_ARCSEC)))
-        return " + ".join(
-            f"shiftleft(floor((_{axis} + {double_sql(offset)}) / {side}), {n * _BITS_PER_AXIS})"
-            for n, (axis, offset) in enumerate(zip(AXES, offsets))
-        )
+        side = double_sql(max(4 * chord(self.radius_arcsec), chord(self.min_cell_arcsec)))
+        steps = (f"floor((_{axis} + {double_sql(by)}) / {side})" for axis, by in zip(AXES, offsets))
+        return f"xxhash64({', '.join(steps)})"
 
     @staticmethod
     def _with_cell(points: SkyPoints, cell: str) -> DataFrame:
@@ -60,13 +57,15 @@ class _Grid:
         return with_vector.selectExpr("* EXCEPT (_x, _y, _z)", f"{cell} AS _cell")
 
 
-def pairs_within(many: SkyPoints, few: SkyPoints, radius_arcsec: float) -> DataFrame:
+def pairs_within(
+    many: SkyPoints, few: SkyPoints, radius_arcsec: float, min_cell_arcsec: float = MIN_CELL_ARCSEC
+) -> DataFrame:
     """Every pair of rows strictly closer than the radius, with its ``separation_arcsec``.
 
     ``many`` is the side whose rows may pile up on one spot; its crowded cells are split. It may be
     read twice, so it should be a plain scan or a checkpoint.
     """
-    grid = _Grid(radius_arcsec)
+    grid = _Grid(radius_arcsec, min_cell_arcsec)
     met = lookup_join(grid.place(many), grid.spread(few), ["_cell"], "inner")
     separation = separation_sql(many.ra, many.dec, few.ra, few.dec)
     return (
@@ -76,17 +75,32 @@ def pairs_within(many: SkyPoints, few: SkyPoints, radius_arcsec: float) -> DataF
     )
 
 
+def greatest_crowding(left: SkyPoints, right: SkyPoints, radius_arcsec: float) -> int:
+    """The most distinct positions that both sides have in or around one cell."""
+    grid = _Grid(radius_arcsec, min_cell_arcsec=0)
+    lefts, rights = (s.with_rows(s.rows.select(*s.position).distinct()) for s in (left, right))
+    cells = grid.place(lefts).selectExpr("_cell", "true AS is_left")
+    both = cells.union(grid.spread(rights).selectExpr("_cell", "false"))
+    sizes = aggregate(both, ["_cell"], n="least(count_if(is_left), count_if(NOT is_left))")
+    return aggregate(sizes, n="coalesce(max(n), 0)").first().n
+
+
 def summarise_nearby(
-    centres: SkyPoints, others: SkyPoints, radius_arcsec: float, /, **aggregates: str
+    centres: SkyPoints,
+    others: SkyPoints,
+    radius_arcsec: float,
+    count: str,
+    nearest: str | None = None,
 ) -> DataFrame:
-    """Each centre with SQL aggregates over the other rows within the radius; null if there is none.
+    """Each centre with the ``count`` of other rows within the radius, and the ``nearest`` key.
 
-    Centres that share a position are searched once, and pairs are reduced where they are found.
+    No pairs are listed: rows that share a position count as one, and crowds count by whole boxes.
     """
-    rows, position = checkpoint(centres.rows), centres.position
-    spots = centres.with_rows(rows.select(*position).distinct())
-    pairs = pairs_within(others, spots, radius_arcsec)
-    return lookup_join(rows, aggregate(pairs, position, **aggregates), position)
+    placed = others.usable_rows().selectExpr(others.key, f"{others.ra} _ra", f"{others.dec} _dec")
+    spots = checkpoint(aggregate(placed, ["_ra", "_dec"], _key=f"min({others.key})", _n="count(*)"))
+    index = SkyIndex(SkyPoints(spots, "_key", "_ra", "_dec"), radius_arcsec, weight="_n")
+    added = [f"_n AS {count}", *([f"_key AS {nearest}"] if nearest else [])]
+    return index.nearest(centres).selectExpr(*map(quoted, centres.rows.columns), *added)
 
 
 class SkyIndex:
@@ -95,10 +109,14 @@ class SkyIndex:
     Each cell lists the catalogue rows that can reach it, so a lookup is one join and the nearest
     row is picked within the joined row. Crowded cells are searched through a ``SkyTree``, which
     keeps the work near linear even when both sides pile up on the same spot.
+
+    A catalogue of distinct positions may name a ``weight`` column. A lookup then returns in it the
+    sum over all rows within the radius, rather than the value of the nearest.
     """
 
-    def __init__(self, catalogue: SkyPoints, radius_arcsec: float):
+    def __init__(self, catalogue: SkyPoints, radius_arcsec: float, weight: str | None = None):
         self._catalogue = catalogue
+        self._weight = weight
         self._radius_arcsec = radius_arcsec
         self._grid = _Grid(radius_arcsec)
 
@@ -118,7 +136,7 @@ class SkyIndex:
         if self._cells.metrics["n_crowded"]:
             crowded_cells = self._cells.rows.filter("_crowded").select("_cell")
             crowd = lookup_join(reaching, crowded_cells, ["_cell"], "left_semi", costly_facts=True)
-            self._crowd = SkyTree(catalogue.with_rows(crowd.drop("_cell")))
+            self._crowd = SkyTree(catalogue.with_rows(crowd.drop("_cell")), weight=weight)
 
     def nearest(self, probes: SkyPoints) -> DataFrame:
         """Each probe row once, with the nearest catalogue row strictly within the radius.
@@ -132,6 +150,9 @@ class SkyIndex:
         met = checkpoint(met)
         in_crowd = probes.with_rows(met.filter("_crowded").drop("_cell", "_crowded", "_members"))
         searched = self._crowd.nearest(in_crowd, self._radius_arcsec).drop(NEIGHBOUR_RANK)
+        if self._weight:
+            uncounted = probes.with_rows(searched.drop(self._weight))
+            searched = self._crowd.total_within(uncounted, self._radius_arcsec, self._weight)
         return self._pick_listed(met.filter("_crowded IS NOT TRUE"), probes).unionByName(searched)
 
     def _pick_listed(self, met: DataFrame, probes: SkyPoints) -> DataFrame:
@@ -144,9 +165,16 @@ class SkyIndex:
             {sort_key_sql([key])} AS tie_break,
             _row AS member))"""
         within = f"filter({measured}, _it -> _it.separation < {double_sql(self._radius_arcsec)})"
+        total = f"aggregate(_all, 0L, (_sum, _it) -> _sum + _it.member.{self._weight})"
+        outcome = f"struct(array_min(_all) AS _best, {total if self._weight else 'NULL'} AS _total)"
+        found = (
+            f"coalesce(_total, 0) AS {n}" if n == self._weight else f"_best.member.{quoted(n)}"
+            for n in catalogue.rows.columns
+        )
         # Behind a generator, the search is not copied into every later filter on its result.
-        return met.withColumn("_best", F.expr(f"explode(array(array_min({within})))")).selectExpr(
-            *map(quoted, probes.rows.columns), "_best.member.*", f"_best.separation AS {SEPARATION}"
+        searched = met.selectExpr("*", f"inline(transform(array({within}), _all -> {outcome}))")
+        return searched.selectExpr(
+            *map(quoted, probes.rows.columns), *found, f"_best.separation AS {SEPARATION}"
         )
 
 

@@ -2,32 +2,57 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from skyledger.operators.assignment import greedy_assignment
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.ranking import rank_within
-from skyledger.operators.sky.grid import pairs_within
+from skyledger.operators.sky.grid import greatest_crowding, pairs_within
 from skyledger.operators.sky.points import SEPARATION, SkyPoints
 from skyledger.operators.staging import checkpoint
 
 # With more rows than this on one position, their pairs are worked out instead of listed.
 MAX_COPIES = 32
+FEW_PARTNERS = 8
+WIDENING = 6
 
 
 def match_one_to_one(left: SkyPoints, right: SkyPoints, radius_arcsec: float) -> DataFrame:
     """Pairs strictly within the radius, taken closest first, that use no row twice.
 
     Returns the two keys, which must be unique on their sides, and ``separation_arcsec``.
+
+    Where both sides crowd together, the search starts at a radius within which a row has only a
+    few partners, and then widens. The closest pairs come first anyway, and the rows that they use
+    up thin out the crowd, so the pairs of a crowd are never all listed.
     """
     left, right = (
         side.with_rows(checkpoint(side.usable_rows().select(side.key, *side.position)))
         for side in (left, right)
     )
+    excess = max(greatest_crowding(left, right, radius_arcsec) / FEW_PARTNERS, 1)
+    accepted = []
+    for n_widenings_left in range(math.ceil(math.log(excess, WIDENING**2)), 0, -1):
+        accepted.append(_match_within(left, right, radius_arcsec / WIDENING**n_widenings_left))
+        left, right = (_still_free(side, accepted[-1]) for side in (left, right))
+        if left.rows.isEmpty() or right.rows.isEmpty():
+            return union_all(accepted)
+    return union_all([*accepted, _match_within(left, right, radius_arcsec)])
+
+
+def _still_free(side: SkyPoints, taken: DataFrame) -> SkyPoints:
+    free = lookup_join(side.rows, taken.select(side.key), [side.key], "left_anti")
+    return side.with_rows(checkpoint(free))
+
+
+def _match_within(left: SkyPoints, right: SkyPoints, radius_arcsec: float) -> DataFrame:
     piles = aggregate(left.rows, left.position, n="count(*)").filter(f"n > {MAX_COPIES}")
     if piles.isEmpty():
-        pairs = pairs_within(right, left, radius_arcsec)
+        pairs = pairs_within(right, left, radius_arcsec, min_cell_arcsec=0)
     else:
         pairs = _pairs_in_step(left, right, radius_arcsec)
     columns = (left.key, right.key, SEPARATION)
@@ -45,7 +70,7 @@ def _pairs_in_step(left: SkyPoints, right: SkyPoints, radius_arcsec: float) -> D
     rights = rank_within(right.rows, right.position, [right.key], "right_no", "n_right")
     left_piles = left.with_rows(lefts.filter("left_no = 1").select(*left.position, "n_left"))
     right_piles = right.with_rows(rights.filter("right_no = 1").select(*right.position, "n_right"))
-    close = checkpoint(pairs_within(right_piles, left_piles, radius_arcsec))
+    close = checkpoint(pairs_within(right_piles, left_piles, radius_arcsec, min_cell_arcsec=0))
 
     near_left = aggregate(close, left.position, n_near_left="sum(n_right)")
     near_right = aggregate(close, right.position, n_near_right="sum(n_left)")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import AXES, CHORD_SLACK, chord, length_sql, separation_sql
 from skyledger.functions.sql_text import double_sql, struct_sql
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate, top_per_key
 from skyledger.operators.sky.points import SEPARATION, SkyPoints
-from skyledger.operators.staging import Sized, stage
+from skyledger.operators.staging import Sized, checkpoint, stage
 
 NEIGHBOUR_RANK = "neighbour_rank"
 FANOUT = 32
@@ -29,14 +30,19 @@ PROBES_PER_TASK = 250_000
 
 _BOX_BYTES = 128
 _CURVE_BITS = 21
+_EDGES = [(end, f"{end}_{axis}") for axis, end in itertools.product(AXES, ("min", "max"))]
+_GAP = length_sql("greatest(min_{axis} - probe_{axis}, probe_{axis} - max_{axis}, 0)")
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 _ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 class SkyTree:
-    """A catalogue prepared for finding the ``k`` rows nearest to any position."""
+    """A catalogue prepared for finding the ``k`` rows nearest to any position.
 
-    def __init__(self, catalogue: SkyPoints, k: int = 1):
+    For ``total_within``, its positions must be distinct and ``weight`` must name a column.
+    """
+
+    def __init__(self, catalogue: SkyPoints, k: int = 1, weight: str | None = None):
         self._catalogue = catalogue
         self._k = k
 
@@ -57,9 +63,15 @@ class SkyTree:
         # Giving every partition the same number of slots numbers the rows without another pass.
         stride = FANOUT * math.ceil((placed.metrics["longest"] or 1) / FANOUT)
         self._n_slots = stride * (placed.metrics["n_parts"] or 1)
-        self._points = placed.rows.selectExpr("member", *AXES, f"part * {stride}L + row_no AS slot")
-        leaves = self._points.selectExpr("member", *AXES, f"slot DIV {FANOUT} AS parent")
-        self._leaves = placed.reduced_to(leaves)
+        points = placed.rows.selectExpr(
+            "member",
+            *AXES,
+            f"{f'member.{weight}' if weight else '1L'} AS weight",
+            f"(part * {stride}L + row_no) DIV {FANOUT} AS parent",
+            f"{_in_middle_sql('row_no', FANOUT, k)} AS is_witness",
+        )
+        self._leaves = placed.reduced_to(points)
+        self._lowest_boxes = checkpoint(_enclose(_as_boxes(points), "parent", "is_witness"))
 
     def nearest(self, probes: SkyPoints, radius_arcsec: float = math.inf) -> DataFrame:
         """Each probe row with each of its ``k`` nearest catalogue rows strictly within the radius.
@@ -84,6 +96,32 @@ class SkyTree:
         within = best.filter(F.col(SEPARATION) < radius_arcsec)
         return numbered.rows.join(within, "_probe", "left").drop("_probe")
 
+    def total_within(self, probes: SkyPoints, radius_arcsec: float, name: str) -> DataFrame:
+        """Each probe row with the summed weight of the catalogue strictly within the radius.
+
+        A box that lies wholly inside the circle counts at once; only those on its rim are opened.
+        """
+        numbered = stage(probes.rows.withColumn("_probe", F.monotonically_increasing_id()))
+        spans = self._spans()
+        start = self._start(probes, numbered, radius_arcsec, spans[0])
+        is_inside = f"{_farthest_sql('')} < {double_sql(chord(radius_arcsec) - CHORD_SLACK)}"
+        frontier, counted = start, []
+        for span in spans:
+            boxes = self._boxes(span, span == spans[0])
+            visits = _step_into(frontier, boxes).filter(f"{_GAP} <= bound")
+            counted.append(visits.filter(is_inside))
+            on_rim = visits.filter(f"NOT {is_inside}").withColumn("parent", F.col("box"))
+            frontier = on_rim.select(start.columns)
+
+        ra, dec = (f"member.{coordinate}" for coordinate in self._catalogue.position)
+        distance = length_sql("{axis} - probe_{axis}")
+        is_within = f"""{distance} <= bound AND ({distance} < bound - {double_sql(2 * CHORD_SLACK)}
+            OR {separation_sql("probe_ra", "probe_dec", ra, dec)} < {double_sql(radius_arcsec)})"""
+        counted.append(_step_into(frontier, self._leaves).filter(is_within))
+        by_level = [aggregate(level, ["_probe"], weight="sum(weight)") for level in counted]
+        totals = aggregate(union_all(by_level), ["_probe"], **{name: "sum(weight)"})
+        return numbered.rows.join(totals, "_probe", "left").drop("_probe").fillna(0, name)
+
     def _spans(self) -> list[int]:
         """The number of slots under one box at each level, from the top down."""
         spans = [FANOUT]
@@ -112,31 +150,22 @@ class SkyTree:
 
     def _boxes(self, span: int, is_top: bool) -> Sized:
         """One level's boxes, and the boxes of their witnesses. A top box is its own parent."""
-        is_witness = f"slot % {span} - {max(0, span - self._k) // 2} BETWEEN 0 AND {self._k - 1}"
-        summary = {"n_witnesses": "count_if(is_witness)"}
-        for axis, end in itertools.product(AXES, ("min", "max")):
-            summary[f"{end}_{axis}"] = f"{end}({axis})"
-            summary[f"witness_{end}_{axis}"] = f"{end}(IF(is_witness, {axis}, NULL))"
-        in_boxes = self._points.selectExpr(
-            "*", f"slot DIV {span} AS box", f"{is_witness} AS is_witness"
-        )
-        boxes = aggregate(in_boxes, ["box"], **summary).selectExpr(
-            "*", f"box DIV {1 if is_top else FANOUT} AS parent"
-        )
+        boxes, n_lowest = self._lowest_boxes, span // FANOUT
+        if n_lowest > 1:
+            testifies = _in_middle_sql("box", n_lowest, math.ceil(self._k / FANOUT))
+            boxes = _enclose(boxes, f"box DIV {n_lowest}", testifies)
+        boxes = boxes.selectExpr("*", f"box DIV {1 if is_top else FANOUT} AS parent")
         n_boxes = math.ceil(self._n_slots / span)
         return Sized(boxes, n_boxes, n_boxes * _BOX_BYTES)
 
     def _prune(self, visits: DataFrame) -> DataFrame:
         """Tighten each probe's bound to the nearest set of witnesses; keep the boxes within it."""
-        gap = length_sql("greatest(min_{axis} - probe_{axis}, probe_{axis} - max_{axis}, 0)")
-        farthest = length_sql(
-            "greatest(witness_max_{axis} - probe_{axis}, probe_{axis} - witness_min_{axis})"
-        )
-        assured = f"IF(n_witnesses = {self._k}, {farthest} + {double_sql(CHORD_SLACK)}, NULL)"
+        farthest = f"{_farthest_sql('witness_')} + {double_sql(CHORD_SLACK)}"
+        assured = f"IF(n_witnesses >= {self._k}, {farthest}, NULL)"
         bound = "least(bound, min(assured) OVER (PARTITION BY _probe))"
         probe = ["_probe", "probe_ra", "probe_dec", *(f"probe_{axis}" for axis in AXES)]
         return (
-            visits.selectExpr(*probe, "box", "bound", f"{gap} AS gap", f"{assured} AS assured")
+            visits.selectExpr(*probe, "box", "bound", f"{_GAP} AS gap", f"{assured} AS assured")
             .filter("gap <= bound")
             .selectExpr(*probe, "box AS parent", "gap", f"{bound} AS bound")
             .filter("gap <= bound")
@@ -144,6 +173,34 @@ class SkyTree:
         )
 
 
+def _as_boxes(points: DataFrame) -> DataFrame:
+    """Each point as a box of no extent, with itself as the witness."""
+    edges = (f"{edge[-1]} AS {kind}{edge}" for _, edge in _EDGES for kind in ("", "witness_"))
+    return points.selectExpr("*", *edges, "1L AS n_witnesses")
+
+
+def _enclose(boxes: DataFrame, number: str, testifies: str) -> DataFrame:
+    """The larger boxes around those of equal ``number``, with the witnesses of some of them."""
+    summary = {"weight": "sum(weight)", "n_witnesses": f"sum(IF({testifies}, n_witnesses, 0))"}
+    for end, edge in _EDGES:
+        summary[edge] = f"{end}({edge})"
+        summary[f"witness_{edge}"] = f"{end}(IF({testifies}, witness_{edge}, NULL))"
+    enclosing = aggregate(boxes.selectExpr("*", f"{number} AS _around"), ["_around"], **summary)
+    return enclosing.withColumnRenamed("_around", "box")
+
+
+def _in_middle_sql(number: str, run_length: int, n: int) -> str:
+    """Whether a number is among the middle ``n`` of its run."""
+    return f"({number} % {run_length} - {max(0, run_length - n) // 2} BETWEEN 0 AND {n - 1})"
+
+
+def _farthest_sql(kind: str) -> str:
+    """The distance from the probe to the farthest corner of a box, or of that of its witnesses."""
+    return length_sql(
+        f"greatest({kind}max_{{axis}} - probe_{{axis}}, probe_{{axis}} - {kind}min_{{axis}})"
+    )
+
+
 def _step_into(frontier: DataFrame, children: Sized) -> DataFrame:
     """Replace each box of the frontier by its children. Distant probes make edge boxes hot."""
     return lookup_join(frontier, children, ["parent"], "inner", costly_facts=True)

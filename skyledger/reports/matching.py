@@ -145,8 +145,8 @@ def peak_versus_prior_match(
         spectrum_points(objects),
         SkyPoints(peaks, "id_new", "ra_peak", "dec_peak"),
         radius_arcsec,
-        peak_id_new=f"min(struct({SEPARATION}, id_new)).id_new",
-        n_peaks="count(*)",
+        count="n_peaks",
+        nearest="peak_id_new",
     )
     agreement = """CASE
         WHEN prior_id_new = peak_id_new THEN 'same'
@@ -156,11 +156,7 @@ def peak_versus_prior_match(
         ELSE 'neither'
     END"""
     return with_peaks.selectExpr(
-        "objid",
-        "prior_id_new",
-        "peak_id_new",
-        "coalesce(n_peaks, 0) AS n_peaks",
-        f"{agreement} AS agreement",
+        "objid", "prior_id_new", "peak_id_new", "n_peaks", f"{agreement} AS agreement"
     )
 
 

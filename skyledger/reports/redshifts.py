@@ -160,13 +160,9 @@ def follow_up_targets(
         "id_new", "ra_parent", "dec_parent", "best_sn"
     )
     insecure = typed_spectra.filter(f"NOT grade <=> {SECURE_GRADE}").select("objid", "ra", "dec")
-    counted = summarise_nearby(
-        source_points(targets),
-        spectrum_points(insecure),
-        radius_arcsec,
-        n_insecure_spectra="count(*)",
+    return summarise_nearby(
+        source_points(targets), spectrum_points(insecure), radius_arcsec, "n_insecure_spectra"
     )
-    return counted.fillna(0, "n_insecure_spectra")
 
 
 def stage_retention(
@@ -183,6 +179,7 @@ def stage_retention(
             matches,
             secure="sum(n_rows_per_objid)",
             primaries="count(*)",
+            searched="count(*)",
             matched="count_if(is_matched)",
         ),
         aggregate(
@@ -192,12 +189,17 @@ def stage_retention(
             gold="sum(n_rows)",
         ),
     )
+    return retention_by_stage(counts)
+
+
+def retention_by_stage(counts: DataFrame) -> DataFrame:
+    """One row per stage, from a single row that holds the counts of all tables."""
     stages = """stack(6,
         'validation', observed, validated,
         'grade_filter', spectra, secure,
         'primary_choice', secure, primaries,
         'unique_positions', observed, positions,
-        'match', primaries, matched,
+        'match', searched, matched,
         'enrichment', observed, gold) AS (stage, n_before, n_after)"""
     return (
         counts.fillna(0)

@@ -157,10 +157,54 @@ def test_one_to_one_matches_with_piles_and_their_rivals(spark, n_left, n_right):
 def test_copies_on_both_sides_are_not_compared_pair_by_pair(spark):
     probes, catalogue = (points(spark, side, [(0.0, 0.0)] * 50_000) for side in "pc")
     assert match_one_to_one(probes, catalogue, 0.5).filter("p = c").count() == 50_000
-    counted = summarise_nearby(probes, catalogue, 0.5, n="count(*)")
+    counted = summarise_nearby(probes, catalogue, 0.5, "n")
     assert counted.filter("n = 50000").count() == 50_000
 
 
+def test_counts_in_crowded_and_sparse_fields_equal_all_pairs(spark, either_size, monkeypatch):
+    monkeypatch.setattr(grid, "CELL_CAPACITY", 30)
+    monkeypatch.setattr(tree, "FANOUT", 8)
+    centres, others = scatter(11, 200, [0.3, 30]), scatter(12, 600, [0.1, 0.4, 30])
+    others += others[:50]
+    apart = distances(centres, others)
+    expected = [
+        (p, (row < 0.5).sum(), row.argmin() if row.min() < 0.5 else None)
+        for p, row in enumerate(apart)
+    ]
+    expected += [(len(centres) + n, 0, None) for n in range(len(UNUSABLE))]
+    probes = points(spark, "p", centres + UNUSABLE)
+    catalogue = points(spark, "c", others + UNUSABLE)
+    assert tuples(summarise_nearby(probes, catalogue, 0.5, "n", "c"), "p", "n", "c") == expected
+
+
+def crowd(spark, side, seed, n):
+    """Distinct points in a square of 0.7 arcsec, as a table and as a list."""
+    places = np.random.default_rng(seed).uniform(0, 0.7 * ARCSEC, (n, 2)) + [10, 0]
+    return points(spark, side, places.tolist()), places.tolist()
+
+
+def test_a_crowd_of_distinct_points_is_counted_without_listing_its_pairs(spark):
+    probes, centres = crowd(spark, "p", 1, 50_000)
+    catalogue, others = crowd(spark, "c", 2, 50_000)
+    found = tuples(summarise_nearby(probes, catalogue, 0.5, "n", "c"), "p", "n", "c")
+    apart = distances(centres[:20], others)
+    assert len(found) == 50_000
+    assert found[:20] == [(p, (row < 0.5).sum(), row.argmin()) for p, row in enumerate(apart)]
+
+
+def test_a_crowd_of_distinct_points_is_paired_off_without_listing_its_pairs(spark):
+    (left, lefts), (right, rights) = crowd(spark, "p", 3, 50_000), crowd(spark, "c", 4, 50_000)
+    a, b, gaps = map(np.array, zip(*tuples(match_one_to_one(left, right, 0.5))))
+    assert len(set(a)) == len(set(b)) == len(a) > 49_000 and gaps.max() < 0.5
+
+    # Closest-first is the only pairing in which no two rows are nearer than both their partners.
+    left_gap, right_gap = np.full((2, 50_000), 0.5)
+    left_gap[a], right_gap[b] = gaps, gaps
+    for p in [*np.argsort(-left_gap)[:150], *range(150)]:
+        [row] = distances([lefts[p]], rights)
+        assert (row > np.minimum(left_gap[p], right_gap) - 1e-8).all()
+
+
 def test_groups_follow_chains_and_respect_near_misses(spark, either_size, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 150)
     rng = random.Random(8)
