@@ -1,8 +1,35 @@
-"""Quality predicates. Each is true, false, or null when a value that it needs is missing."""
+"""Quality predicates. Each is true, false, or null when a value that it needs is missing.
+
+Each comes as a ``Column`` over column names, whatever characters these hold, and as SQL text over
+SQL expressions.
+"""
 
 from __future__ import annotations
 
-from skyledger.functions.sql_text import double_sql
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skyledger.functions.sql_text import double_sql, quoted
+
+
+def valid_coords(ra: str, dec: str) -> Column:
+    """``valid_coords_sql`` on named columns."""
+    return F.expr(valid_coords_sql(quoted(ra), quoted(dec)))
+
+
+def positive(value: str) -> Column:
+    """``positive_sql`` on a named column."""
+    return F.expr(positive_sql(quoted(value)))
+
+
+def ratio_consistent(flux: str, noise: str, stated: str, **limits: float) -> Column:
+    """``ratio_consistent_sql`` on named columns."""
+    return F.expr(ratio_consistent_sql(quoted(flux), quoted(noise), quoted(stated), **limits))
+
+
+def offset_within_beam(offset: str, beam: str, **limits: float) -> Column:
+    """``offset_within_beam_sql`` on named columns."""
+    return F.expr(offset_within_beam_sql(quoted(offset), quoted(beam), **limits))
 
 
 def valid_coords_sql(ra: str, dec: str) -> str:

@@ -2,6 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skyledger.functions.sql_text import quoted
+
+
+def prefer_new(new: str, old: str) -> Column:
+    """``prefer_new_sql`` on named columns, whatever characters their names hold."""
+    return F.expr(prefer_new_sql(quoted(new), quoted(old)))
+
+
+def filled_gap(new: str, old: str) -> Column:
+    """``filled_gap_sql`` on named columns, whatever characters their names hold."""
+    return F.expr(filled_gap_sql(quoted(new), quoted(old)))
+
 
 def prefer_new_sql(new: str, old: str) -> str:
     """The new value whenever there is one, even a negative one; otherwise the old."""

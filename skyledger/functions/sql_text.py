@@ -10,6 +10,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_sql(text: str) -> str:
+    """A string literal, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_sql(value: float) -> str:
     """A double literal; without the suffix Spark would read ``0.6`` as a decimal."""
     return f"{float(value)!r}D"

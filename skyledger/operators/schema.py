@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions import casts
 from skyledger.functions.sql_text import quoted
+from skyledger.operators.frames import union_all
 
 _FROM_TEXT = {
     "double": casts.text_to_double_sql,
@@ -50,3 +52,48 @@ def enforce_schema(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         return f"{convert_sql(quoted(column), source_type, types[name])} AS {quoted(name)}"
 
     return rows.selectExpr(*(typed(column, source_type) for column, source_type in rows.dtypes))
+
+
+def union_losslessly(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows by column name. A column whose type differs between the frames becomes text."""
+    types = {(name.lower(), kind) for frame in frames for name, kind in frame.dtypes}
+    names = [name for name, _ in types]
+
+    def common(name: str) -> str:
+        as_text = f"string({quoted(name)}) AS {quoted(name)}"
+        return as_text if names.count(name.lower()) > 1 else quoted(name)
+
+    return union_all([frame.selectExpr(*map(common, frame.columns)) for frame in frames])
+
+
+@dataclass(frozen=True)
+class OwnNames:
+    """A user's own ``headers``, each under the standard name of the part that it plays."""
+
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    def own(self, standard: str) -> str:
+        """What the user calls a column."""
+        return self.headers.get(standard, standard)
+
+    def to_standard(self, rows: DataFrame) -> DataFrame:
+        """The rows under the standard names. Fails, naming them, if stated headers are missing."""
+        require_columns(rows, self.headers.values())
+        return _renamed(rows, {own: standard for standard, own in self._pairs().items()})
+
+    def to_own(self, rows: DataFrame) -> DataFrame:
+        """Undo ``to_standard``."""
+        return _renamed(rows, self._pairs())
+
+    def _pairs(self) -> dict[str, str]:
+        """The headers, and a freed name for any other column that has a standard name."""
+        standards = {name.lower(): name for name in self.headers}
+        owns = {name.lower(): name for name in self.headers.values()}
+        freed = (name for key, name in owns.items() if key not in standards)
+        displaced = (name for key, name in standards.items() if key not in owns)
+        return {**self.headers, **dict(zip(freed, displaced))}
+
+
+def _renamed(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
+    ignoring_case = {old.lower(): new for old, new in new_names.items()}
+    return rows.toDF(*(ignoring_case.get(name.lower(), name) for name in rows.columns))
