@@ -7,17 +7,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.joins import join_null_safe
 from skyledger.operators.keys import first_per_key
+from skyledger.operators.staging import stage
+from skyledger.sources.merge_rule import MergeRule
 from skyledger.sources.warehouse import Snapshot, Warehouse
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Upserts whose cost follows the batch, not the table.
+    """Upserts that write only their batch.
 
-    Among all rows ever offered for a key, the first in ``order`` is the current one. Batches are
-    appended and resolved on reading; every ``fold_every``-th upsert rewrites the table with only
-    the current rows, so that reading stays cheap.
+    Among all rows ever offered for a key, the first in ``order`` is the current one, and it is the
+    only one that any reader gets or the log counts. Every ``fold_every``-th upsert rewrites the
+    table, which keeps reading cheap and changes no row.
     """
 
     warehouse: Warehouse
@@ -31,16 +34,22 @@ class KeyedTable:
     ) -> Snapshot:
         """Merge a batch of rows into the table."""
         warehouse = self.warehouse
-        n_batches = warehouse.snapshot(self.name).n_writes if warehouse.exists(self.name) else 0
-        if n_batches < self.fold_every:
-            return warehouse.append(self.name, changes, inputs, run_id)
-        folded = self.winners(warehouse.read(self.name).unionByName(changes))
-        return warehouse.replace(self.name, folded, inputs, run_id)
+        if applied := warehouse.written_by(self.name, run_id):
+            return applied
+        if not warehouse.exists(self.name):
+            return warehouse.replace(self.name, self._winners(changes), inputs, run_id)
+        if warehouse.snapshot(self.name).n_writes >= self.fold_every:
+            folded = self._winners(self.read().unionByName(changes))
+            return warehouse.replace(self.name, folded, inputs, run_id)
+
+        batch = stage(self._winners(changes))
+        known = join_null_safe(self.read(), batch.hinted.select(*self.keys), self.keys, "left_semi")
+        rule = MergeRule(self.keys, self.order)
+        return warehouse.append(self.name, batch.rows, inputs, run_id, rule, known.count())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.winners(self.warehouse.read(self.name))
+        return self.warehouse.read(self.name)
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The rows that would be current if the table held just these."""
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, self.order)

@@ -17,14 +17,16 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.sql_text import quoted
 from skyledger.operators.frames import literal_frame
 from skyledger.sources.files import FileSystem, literal_path
+from skyledger.sources.merge_rule import MergeRule
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +42,8 @@ class SnapshotNotFoundError(LookupError):
 class Snapshot:
     """One version of a table, as its run log entry describes it.
 
-    Its rows are those written from ``base_snapshot_id``, the last replacement, up to itself.
+    Its rows are those written from ``base_snapshot_id``, the last replacement, up to itself. They
+    are combined by the ``merge`` rule, if there is one, and ``n_rows`` counts them after that.
     """
 
     table_name: str
@@ -53,6 +56,7 @@ class Snapshot:
     base_snapshot_id: int
     folder: str
     schema: dict
+    merge: dict | None = None
 
     @property
     def n_writes(self) -> int:
@@ -76,18 +80,28 @@ class Warehouse:
         self, table: str, rows: DataFrame, inputs: Sequence[str] = (), run_id: str | None = None
     ) -> Snapshot:
         """Make these rows, with their schema, the table's new version."""
-        return self.written_by(table, run_id) or self._write(table, rows, inputs, run_id, None)
+        return self.written_by(table, run_id) or self._write(table, rows, inputs, run_id)
 
     def append(
-        self, table: str, rows: DataFrame, inputs: Sequence[str] = (), run_id: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        inputs: Sequence[str] = (),
+        run_id: str | None = None,
+        merge: MergeRule | None = None,
+        n_superseded: int = 0,
     ) -> Snapshot:
-        """Make the table's rows plus these its new version. Only the new rows are written."""
+        """Make the table's rows plus these its new version. Only the new rows are written.
+
+        A ``merge`` rule is logged with the table, and every reader applies it from then on.
+        ``n_superseded`` is the number of further rows that it hides because of this write.
+        """
         if earlier := self.written_by(table, run_id):
             return earlier
         base = self.snapshot(table) if self.exists(table) else None
         if base and _column_types(StructType.fromJson(base.schema)) != _column_types(rows.schema):
             raise ValueError(f"Cannot append {rows.schema.simpleString()} to {table}")
-        return self._write(table, rows, inputs, run_id, base)
+        return self._write(table, rows, inputs, run_id, base, merge, n_superseded)
 
     def log_snapshot(self, snapshot: Snapshot) -> None:
         """Make written rows visible. This is the single step at which a write takes effect."""
@@ -101,14 +115,28 @@ class Warehouse:
         )
 
     def read(self, table: str, snapshot_id: int | None = None) -> DataFrame:
-        """A version of a table exactly as it was written; the latest, unless an id is given."""
+        """A version of a table with its own rows and schema; the latest, unless an id is given."""
         snapshot = self.snapshot(table, snapshot_id)
-        folders = [
-            literal_path(self._data_folder(table, name.partition(".")[0]))
-            for number, name in self._entries(table).items()
-            if snapshot.base_snapshot_id <= number <= snapshot.snapshot_id
-        ]
-        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*folders)
+        if snapshot.merge:
+            return self.spark.sql(self.select_sql(table, snapshot.snapshot_id))
+        return self._scan(snapshot, self._folders(snapshot))
+
+    def read_written(self, snapshot: Snapshot) -> DataFrame:
+        """Only the rows that one write saved."""
+        return self._scan(snapshot, [snapshot.folder])
+
+    def select_sql(self, table: str, snapshot_id: int | None = None) -> str:
+        """A query on the files themselves that gives the same rows as ``read``."""
+        snapshot = self.snapshot(table, snapshot_id)
+        folders, columns = self._folders(snapshot), StructType.fromJson(snapshot.schema).names
+
+        def scan(names: Sequence[str]) -> str:
+            any_of = "{" + ",".join(names) + "}"
+            return f"parquet.{quoted(literal_path(self._data_folder(table, '')) + any_of)}"
+
+        if snapshot.merge:
+            return MergeRule(**snapshot.merge).select_sql(columns, scan(folders), scan(folders[1:]))
+        return f"SELECT {', '.join(map(quoted, columns))} FROM {scan(folders)}"
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """The latest version of a table, or no rows of the given schema if there is none."""
@@ -130,6 +158,19 @@ class Warehouse:
             raise SnapshotNotFoundError(f"{table} has no logged snapshot {wanted}")
         return self._load_entry(table, entries[wanted])
 
+    def snapshot_before(self, table: str, later: Snapshot) -> Snapshot:
+        """The version of a table that was the latest when another snapshot was written."""
+        for name in reversed(self._entries(table).values()):
+            if (snapshot := self._load_entry(table, name)).written_at <= later.written_at:
+                return snapshot
+        raise SnapshotNotFoundError(f"{table} was not saved before {later.table_name}")
+
+    def tables(self) -> list[str]:
+        """The names of all tables, layer by layer."""
+        names, folder = self._files.names, f"{self.root}/run_log"
+        listed = (f"{lay}.{unquote(n)}" for lay in names(folder) for n in names(f"{folder}/{lay}"))
+        return [table for table in listed if self.exists(table)]
+
     def written_by(self, table: str, run_id: str | None) -> Snapshot | None:
         """The version of a table that a run has logged, if it got that far."""
         if run_id is None:
@@ -150,7 +191,9 @@ class Warehouse:
         rows: DataFrame,
         inputs: Sequence[str],
         run_id: str | None,
-        base: Snapshot | None,
+        base: Snapshot | None = None,
+        merge: MergeRule | None = None,
+        n_superseded: int = 0,
     ) -> Snapshot:
         snapshot_id = max(self._entries(table), default=-1) + 1
         folder = f"{snapshot_id:09d}-{uuid.uuid4().hex}"
@@ -161,13 +204,14 @@ class Warehouse:
             table_name=table,
             snapshot_id=snapshot_id,
             written_at=datetime.now(UTC).isoformat(timespec="microseconds"),
-            n_rows=written.get["n_rows"] + (base.n_rows if base else 0),
+            n_rows=written.get["n_rows"] + (base.n_rows if base else 0) - n_superseded,
             n_bytes=self._files.size(path) + (base.n_bytes if base else 0),
             inputs=list(inputs),
             run_id=run_id,
             base_snapshot_id=base.base_snapshot_id if base else snapshot_id,
             folder=folder,
             schema=base.schema if base else rows.schema.jsonValue(),
+            merge=asdict(merge) if merge else base and base.merge,
         )
         self.log_snapshot(snapshot)
         return snapshot
@@ -179,6 +223,20 @@ class Warehouse:
     def _load_entry(self, table: str, name: str) -> Snapshot:
         return Snapshot(**json.loads(self._files.read_text(f"{self._log_folder(table)}/{name}")))
 
+    def _folders(self, snapshot: Snapshot) -> list[str]:
+        """The names of the data folders that make up a version, oldest first."""
+        if snapshot.n_writes == 1:
+            return [snapshot.folder]
+        return [
+            name.partition(".")[0]
+            for number, name in self._entries(snapshot.table_name).items()
+            if snapshot.base_snapshot_id <= number <= snapshot.snapshot_id
+        ]
+
+    def _scan(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+        paths = (literal_path(self._data_folder(snapshot.table_name, name)) for name in folders)
+        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
+
     def _data_folder(self, table: str, name: str) -> str:
         return f"{self.root}/{_table_path(table)}/{name}"
 

@@ -3,9 +3,11 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from skyledger.cli import main
 from skyledger.operators.frames import literal_frame
 from skyledger.reports.run_log import snapshot_history, table_lineage
 from skyledger.sources.keyed_table import KeyedTable
+from skyledger.sources.named_tables import NamedWarehouse
 from skyledger.sources.warehouse import SnapshotNotFoundError
 from tests.rows import tuples
 
@@ -87,3 +89,33 @@ def test_folding_a_keyed_table_does_not_change_its_rows(spark, warehouse):
         )
     assert tuples(table.read()) == [(0, 4), (1, 5), (None, 5)]
     assert warehouse.snapshot(TABLE).n_writes == 2
+
+
+def test_every_reader_and_the_log_see_one_row_per_key(spark, tmp_path, capsys):
+    warehouse = NamedWarehouse(spark, str(tmp_path / "odd [1] 'root'"), prefix="keyed_")
+    table = KeyedTable(warehouse, TABLE, ["key"], ["-version"])
+    for version in range(1, 18):
+        batch = [(None, version), (None, 0), (version % 3, version)]
+        table.upsert(literal_frame(spark, batch, "key int, version int"), run_id=str(version))
+        if version in (2, 16, 17):
+            recent = sorted((v % 3, v) for v in range(max(version - 2, 1), version + 1))
+            assert tuples(warehouse.read(TABLE)) == [*recent, (None, version)]
+            assert tuples(spark.table("keyed_silver.things")) == [*recent, (None, version)]
+            assert warehouse.snapshot(TABLE).n_rows == len(recent) + 1
+            main(["show", "--warehouse", warehouse.root, TABLE])
+            assert capsys.readouterr().out.count("NULL") == 1
+    assert tuples(warehouse.read(TABLE, 1)) == [(1, 1), (2, 2), (None, 2)]
+
+
+def test_a_name_always_means_the_latest_snapshot(spark, warehouse):
+    for name in ("bronze.feed_a", "bronze.feed_A", "bronze.feed_a"):
+        warehouse.append(name, spark.range(2))
+    named = NamedWarehouse(spark, warehouse.root, prefix="named_")
+    assert spark.table("named_bronze.feed_a").count() == 4
+    assert spark.table(named.sql_name("bronze.feed_A")).count() == 2
+
+    named.replace("bronze.feed_a", spark.range(1).selectExpr("'x' AS `other name.`"))
+    assert spark.sql("SELECT * FROM named_bronze.feed_a").first().asDict() == {"other name.": "x"}
+    listed = tuples(spark.sql("SHOW TABLES IN named_bronze"), "tableName")
+    assert listed == [("feed__41_",), ("feed_a",)]
+    assert warehouse.read("bronze.feed_a", 0).count() == 2
