@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalogue.releases import available_releases
 from skyledger.catalogue.spectra import SPECTRUM_TYPES, type_spectra
-from skyledger.functions.csv_cells import cell_sql, cells_sql, has_content_sql
+from skyledger.functions.csv_cells import cell_sql, cells_sql, has_content_sql, quoting_sql
 from skyledger.functions.sql_text import struct_sql
 from skyledger.operators.joins import lookup_join
 
@@ -36,9 +36,32 @@ def with_missing_columns(headers: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Each line with content as its ``file_name`` and its ``listed`` cells."""
+    """Each line with content, with its ``listed`` cells in place of its text."""
     content = lines.filter(has_content_sql("line_text"))
-    return content.selectExpr("file_name", f"{cells_sql('line_text')} AS listed")
+    return content.selectExpr("* EXCEPT (line_text)", f"{cells_sql('line_text')} AS listed")
+
+
+def judge_records(first_lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``n_cells``, and a ``status``: ``broken`` quoting, or ``short``, ``loaded`` or ``long``.
+
+    An empty or ill-formed header has no cells.
+    """
+
+    def n_cells(text: str) -> str:
+        return f"IF({quoting_sql(text)} = 'whole', size({cells_sql(text)}), NULL)"
+
+    widths = first_lines.selectExpr(
+        "file_name", f"coalesce(IF(header_line != '', {n_cells('header_line')}, 0), 0) AS width"
+    )
+    status = """CASE
+        WHEN n_cells IS NULL THEN 'broken'
+        WHEN n_cells < width THEN 'short'
+        WHEN n_cells > width THEN 'long'
+        ELSE 'loaded'
+    END"""
+    counted = records.selectExpr("*", f"{n_cells('line_text')} AS n_cells")
+    compared = lookup_join(counted, widths, ["file_name"], "inner")
+    return compared.selectExpr("* EXCEPT (width)", f"{status} AS status")
 
 
 def release_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:

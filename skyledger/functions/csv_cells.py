@@ -5,6 +5,22 @@ from __future__ import annotations
 # What follows a comma: a quoted cell with its inner quotes doubled, or text up to the next comma.
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _NEXT_CELL = rf",({_QUOTED_CELL}(?=,|\z)|[^,]*+)"
+_WHOLE_CELL = rf'(?:{_QUOTED_CELL}|[^",]*+)'
+
+
+def quoting_sql(text: str) -> str:
+    """``whole`` for well-formed cells, ``open`` if just a closing quote is missing, or ``bad``."""
+    return rf"""CASE
+        WHEN NOT contains({text}, '"') THEN 'whole'
+        WHEN {text} RLIKE r'^(?:{_WHOLE_CELL},)*+{_WHOLE_CELL}\z' THEN 'whole'
+        WHEN {text} RLIKE r'^(?:{_WHOLE_CELL},)*+"(?:[^"]++|"")*+\z' THEN 'open'
+        ELSE 'bad'
+    END"""
+
+
+def without_cr_sql(line: str) -> str:
+    """A line that was cut at LF, without the CR of a CRLF."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def has_content_sql(line: str) -> str:

@@ -7,6 +7,8 @@ replaces them and touches no other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,16 @@ RELEASE_KEY = ("source_name", "catalogue_version")
 _IS_ACCEPTED = "size(missing_columns) = 0"
 
 
-def backfill_releases(warehouse: Warehouse, folder: str, pattern: str = "*.csv.gz") -> DataFrame:
+def backfill_releases(
+    warehouse: Warehouse, folder: str, pattern: str = "*.csv.gz", *, multiline: bool = False
+) -> DataFrame:
     """Load the folder's releases whose names fit the pattern, all in one scan.
 
     A file that lacks a required column is rejected whole. Such files are returned, and recorded in
     the control table, each with its ``missing_columns``.
     """
-    first_lines, lines = read_release_lines(list_folder(warehouse.spark, folder, pattern))
+    listing = list_folder(warehouse.spark, folder, pattern)
+    first_lines, lines = read_release_lines(listing, multiline=multiline)
     headers = checkpoint(with_missing_columns(release_headers(first_lines)))
     accepted = headers.filter(_IS_ACCEPTED)
 
@@ -52,6 +57,10 @@ def backfill_releases(warehouse: Warehouse, folder: str, pattern: str = "*.csv.g
 def read_release_history(warehouse: Warehouse) -> DataFrame:
     """The current rows of all releases. A filter on feed or release is pushed down to the files."""
     loads = warehouse.read(tables.BACKFILL_LOADS).filter(_IS_ACCEPTED)
-    latest = aggregate(loads, RELEASE_KEY, load_id="max(load_id)")
-    rows = warehouse.read(tables.RELEASE_HISTORY)
-    return lookup_join(rows, latest, [*RELEASE_KEY, "load_id"], "left_semi").drop("load_id")
+    return of_latest_loads(warehouse.read(tables.RELEASE_HISTORY), loads, RELEASE_KEY)
+
+
+def of_latest_loads(rows: DataFrame, loads: DataFrame, release: Sequence[str]) -> DataFrame:
+    """The rows whose ``load_id`` is the highest that ``loads`` lists for their release."""
+    latest = aggregate(loads, release, load_id="max(load_id)")
+    return lookup_join(rows, latest, [*release, "load_id"], "left_semi").drop("load_id")

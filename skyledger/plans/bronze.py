@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from skyledger.plans import tables
 from skyledger.plans.config import ObservationExport, ReleaseFolder
 from skyledger.plans.ingest import Load, ingest_releases
@@ -14,17 +16,46 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def read_export(spark: SparkSession, export: ObservationExport) -> DataFrame:
+    """The export's rows as they were delivered."""
+    rows = read_csv(
+        spark,
+        export.path,
+        export.schema,
+        infer_types=export.infer_types,
+        multiline=export.multiline,
+    )
+    return rows.withColumnsRenamed(dict(export.column_names))
+
+
 def land_observations(
     warehouse: Warehouse, export: ObservationExport, run_id: str | None = None
 ) -> int:
     """Replace the raw observation table by the export, cleaning nothing. Returns its row count."""
-    rows = read_csv(warehouse.spark, export.path, export.schema, multiline=export.multiline)
-    renamed = rows.withColumnsRenamed(dict(export.column_names))
-    n_rows = warehouse.replace(tables.RAW_OBSERVATIONS, renamed, [export.path], run_id).n_rows
+    rows = read_export(warehouse.spark, export)
+    inputs = [export.path, *map(tables.delivery_table, export.includes_deliveries)]
+    n_rows = warehouse.replace(tables.RAW_OBSERVATIONS, rows, inputs, run_id).n_rows
     log.info("Ingested %d observations", n_rows)
     return n_rows
 
 
+def exported_deliveries(warehouse: Warehouse) -> list[str]:
+    """The tables of the deliveries that the latest export includes."""
+    if not warehouse.exists(tables.RAW_OBSERVATIONS):
+        return []
+    return _deliveries_among(warehouse.snapshot(tables.RAW_OBSERVATIONS).inputs)
+
+
+def observation_tables(warehouse: Warehouse) -> list[str]:
+    """The bronze tables that together hold every raw observation once."""
+    later = set(_deliveries_among(warehouse.tables())) - set(exported_deliveries(warehouse))
+    return [tables.RAW_OBSERVATIONS, *sorted(later)]
+
+
+def _deliveries_among(names: list[str]) -> list[str]:
+    return [name for name in names if name.startswith(tables.delivery_table(""))]
+
+
 def refresh_bronze(
     warehouse: Warehouse,
     export: ObservationExport,

@@ -12,20 +12,25 @@ from skyledger.catalogue.observations import OBSERVATION_CHECKS
 from skyledger.catalogue.releases import SEED_VERSION
 from skyledger.catalogue.spectra import SECURE_GRADE
 from skyledger.operators.quality import GATE_PCT, Check
+from skyledger.operators.schema import OwnNames
 
 
 @dataclass(frozen=True)
 class ObservationExport:
     """Headed CSV files of observations.
 
-    Types are inferred unless a ``schema`` is declared. ``column_names`` maps the export's own
-    header names to the standard ones, where they differ.
+    Each file is read once, and every cell stays text unless a ``schema`` declares its column.
+    ``infer_types`` takes a second pass instead. ``column_names`` renames headers for good; to keep
+    them, use ``Rules.names``. ``includes_deliveries`` lists the appended deliveries whose rows
+    this export holds itself, so that they are not counted twice.
     """
 
     path: str
     schema: StructType | str | None = None
     column_names: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = True
+    infer_types: bool = False
+    includes_deliveries: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -43,10 +48,14 @@ class ReleaseFolder:
 
 @dataclass(frozen=True)
 class Rules:
-    """The thresholds of the silver and gold stages. Without a ``gate_pct`` there is no gate."""
+    """The thresholds of the silver and gold stages. Without a ``gate_pct`` there is no gate.
+
+    The saved observations keep the user's own ``names``, while checks use the standard ones.
+    """
 
     checks: Sequence[Check] = OBSERVATION_CHECKS
     gate_pct: float | None = GATE_PCT
     secure_grade: int = SECURE_GRADE
     match_radius_arcsec: float = MATCH_RADIUS_ARCSEC
     one_match_per_source: bool = False
+    names: OwnNames = OwnNames()

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -67,8 +67,7 @@ def ingest_releases(
 
     def load(due: Row) -> Load:
         path = f"{folder.path}/{due.file_name}"
-        rows = read_release(warehouse.spark, path, multiline=folder.multiline)
-        stamped = rows.withColumn("catalogue_version", F.lit(due.latest_version))
+        stamped = read_stamped(warehouse.spark, path, due.latest_version, folder.multiline)
         snapshot = warehouse.replace(tables.feed_table(due.source_name), stamped, [path], run_id)
         return Load(due.source_name, due.stored_version, due.latest_version, snapshot.n_rows)
 
@@ -98,6 +97,12 @@ def catch_up(warehouse: Warehouse, folder: ReleaseFolder, now: datetime) -> list
     return runs
 
 
+def read_stamped(spark: SparkSession, path: str, version: str, multiline: bool) -> DataFrame:
+    """A release with its ``catalogue_version``. A column of that name is kept under another."""
+    rows = read_release(spark, path, multiline=multiline, reserved=["catalogue_version"])
+    return rows.withColumn("catalogue_version", F.lit(version))
+
+
 def read_watermark(warehouse: Warehouse) -> DataFrame:
     """The saved watermark; no rows before the first run."""
     return warehouse.read_or_empty(tables.WATERMARK, releases.WATERMARK_SCHEMA)

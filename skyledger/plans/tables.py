@@ -3,10 +3,13 @@
 RAW_OBSERVATIONS = "bronze.observations"
 RAW_SPECTRA = "bronze.feed_spectra"
 LANDED_RELEASES = "bronze.landed_releases"
+RELEASE_RECORDS = "bronze.release_records"
+RELEASE_QUARANTINE = "bronze.release_quarantine"
 
 WATERMARK = "control.ingestion_watermark"
 LOAD_PLAN = "control.load_plan"
 BACKFILL_LOADS = "control.backfill_loads"
+RECORD_LOADS = "control.record_loads"
 
 OBSERVATIONS = "silver.observations"
 SPECTRA = "silver.spectra"
@@ -22,3 +25,8 @@ GOLD = "gold.observations"
 def feed_table(feed: str) -> str:
     """The bronze table that holds a feed's most recently loaded release."""
     return f"bronze.feed_{feed}"
+
+
+def delivery_table(delivery_id: str) -> str:
+    """The bronze table that holds one later delivery of observations."""
+    return f"bronze.delivery_{delivery_id}"

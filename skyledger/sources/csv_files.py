@@ -2,9 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from skyledger.operators.schema import union_losslessly
+from skyledger.sources.files import FileSystem, literal_path
+
+log = logging.getLogger(__name__)
+
+# The rows of a larger file that cannot be split are spread over tasks of this size.
+BYTES_PER_TASK = 256 * 1024**2
+
+_HEADER_BYTES = 32 * 1024
+_HEADER_END = re.compile(rb'(?:"[^"]*+"|[^\r\n])*+(\r\n|\n|\r)')
+_CONCURRENT_PEEKS = 16
+
 # The common CSV dialect: quotes are doubled, backslashes are text, and white space is kept.
 CSV_DIALECT = {
     "header": "true",
@@ -30,19 +48,50 @@ def read_csv(
 
     A declared schema is matched to the header by name, and columns that it leaves out come as text.
     Without one, types are inferred at the price of a second pass, or all are text. Quoted cells may
-    span lines; if none does, ``multiline=False`` lets Spark split large uncompressed files.
+    span lines, and keep their line breaks as they are; if none does, ``multiline=False`` lets Spark
+    split large uncompressed files.
     """
 
-    def reader():
-        return spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+    def read(paths: list[str], **options: str) -> DataFrame:
+        def reader():
+            return spark.read.options(
+                **CSV_DIALECT, **options, multiLine=multiline, enforceSchema=False
+            )
+
+        if schema is None:
+            return reader().csv(paths, inferSchema=infer_types)
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        types = {field.name.lower(): field.dataType for field in declared}
+        header = reader().csv(paths).columns
+        fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
+        return reader().csv(paths, StructType(fields))
+
+    if not multiline:
+        return read([path])
+    by_line_end, sizes = _peek_into_files(spark, path)
+    # Left to detect the line end itself, Spark would also rewrite the line breaks within cells.
+    if len(by_line_end) > 1:
+        rows = union_losslessly([read(files, lineSep=end) for end, files in by_line_end.items()])
+    else:
+        rows = read([path], lineSep=next(iter(by_line_end), "\n"))
+    if max(sizes, default=0) <= BYTES_PER_TASK:
+        return rows
+    log.warning("One task must read %d bytes of %s; deliver it in parts", max(sizes), path)
+    return rows.repartition(sum(sizes) // BYTES_PER_TASK + 1)
+
 
-    if schema is None:
-        return reader().csv(path, inferSchema=infer_types)
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    types = {field.name.lower(): field.dataType for field in declared}
-    header = reader().csv(path).columns
-    fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
-    return reader().csv(path, StructType(fields))
+def _peek_into_files(spark: SparkSession, path: str) -> tuple[dict[str, list[str]], list[int]]:
+    """The files with content, by the line end of their header, and the sizes of all."""
+    system = FileSystem(spark, path)
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    with ThreadPoolExecutor(_CONCURRENT_PEEKS) as pool:
+        sizes = list(pool.map(system.size, files))
+        ends = pool.map(lambda file: _HEADER_END.match(system.head(file, _HEADER_BYTES)), files)
+        by_line_end = defaultdict(list)
+        for file, size, end in zip(files, sizes, ends):
+            if size:
+                by_line_end[end[1].decode() if end else "\n"].append(literal_path(file))
+    return by_line_end, sizes
 
 
 def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:

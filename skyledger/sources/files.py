@@ -16,17 +16,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` and ``path`` of what a folder holds. Nothing is opened.
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith((".", "_"))
+
 
-    Like Spark's readers, this skips names that start with a dot or an underscore.
-    """
+def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` and ``path`` of all that a folder holds. Nothing is opened."""
     files = FileSystem(spark, folder)
     if not files.is_folder(folder):
         raise FileNotFoundError(f"No such folder: {folder}")
-    names = [
-        name for name in files.names(folder) if name[0] not in "._" and fnmatchcase(name, pattern)
-    ]
+    names = [name for name in files.names(folder) if fnmatchcase(name, pattern)]
     return literal_frame(
         spark, [(name, f"{folder}/{name}") for name in names], "file_name string, path string"
     )
@@ -36,11 +36,12 @@ class FileSystem:
     """The few operations on single files that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, location: str):
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = hadoop.Path
-        self._to_paths = hadoop.FileUtil.stat2Paths
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
+        self._to_paths = self._hadoop.fs.FileUtil.stat2Paths
         self._to_sequence = spark._jvm.scala.Predef.genericWrapArray
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -59,6 +60,29 @@ class FileSystem:
         """The bytes in a file, or in all files of a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def qualified(self, path: str) -> str:
+        """The path in full, as Spark reports it for a file."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def head(self, path: str, n_bytes: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        file = self._path(path)
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
+        stream = self._system.open(file)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return stream.readNBytes(n_bytes)
+        finally:
+            stream.close()
+
+    def copy(self, path: str, new_path: str) -> None:
+        """Copy a file to a name that is not taken yet, on any file system."""
+        source, target = self._path(path), self._path(new_path)
+        there = target.getFileSystem(self._settings)
+        self._hadoop.fs.FileUtil.copy(
+            self._system, source, there, target, False, False, self._settings
+        )
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, if absent."""
         self._system.mkdirs(self._path(folder))

@@ -1,9 +1,11 @@
 """Gzip CSV releases, each read by its own header, with every cell left as text.
 
-A gzip file can only be unpacked from its start, by one task. That task does nothing else to a
-large file: its lines are spread over the cluster before they are split into cells. A release
-that is too large for this may instead be a folder of that name, holding gzip parts that all start
-with the same header.
+A gzip file can only be unpacked from its start, by one task. Its lines are spread over the cluster
+before they are split into cells. A release that is too large for this may instead be a folder of
+that name, holding gzip parts that all start with the same header.
+
+Files and parts follow one rule, in batches and in streams: lines end at LF or CRLF, the first line
+is the header, and lines of only white space are no rows.
 """
 
 from __future__ import annotations
@@ -12,88 +14,123 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.functions.csv_cells import cell_sql, cells_sql, has_content_sql
+from skyledger.functions.csv_cells import cell_sql, cells_sql, has_content_sql, without_cr_sql
 from skyledger.functions.sql_text import quoted
 from skyledger.functions.versions import release_feed_sql
+from skyledger.operators.csv_records import join_quoted_lines
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import checkpoint
-from skyledger.sources.csv_files import read_csv
-from skyledger.sources.files import FileSystem, literal_path
+from skyledger.operators.staging import checkpoint, scratch_folder
+from skyledger.sources.files import FileSystem, is_hidden, literal_path
 
 GZIP_BYTES_PER_TASK = 32 * 1024**2
 
+_WITHOUT_CR = without_cr_sql("line_text")
+
 
-def read_release(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """One release with all its columns.
+def read_release(
+    spark: SparkSession, path: str, *, multiline: bool = False, reserved: Sequence[str] = ()
+) -> DataFrame:
+    """One release with all its columns; those with a ``reserved`` name get their position added.
 
     By default every line with content is a row, so a stray quote cannot swallow the lines after
     it. With ``multiline``, quoted cells may hold line breaks instead.
     """
-    files = FileSystem(spark, path)
-    if files.is_folder(path):
-        return read_csv(spark, literal_path(path), infer_types=False, multiline=multiline)
+    parts = _parts(spark, path)
+    first_line = _scan(spark, parts[:1]).selectExpr(f"{_WITHOUT_CR} AS header")
+    header, names = first_line.selectExpr("header", cells_sql("header")).first() or ("", [""])
+    is_row = (
+        F.when(F.col("line_no") > 0, True)
+        .when(F.col("line_text") == header, False)
+        .otherwise(F.raise_error(F.lit(f"The parts of {path} have different headers")))
+    )
+    body = _records(spark, parts, multiline).filter(is_row).select("line_text")
 
-    n_full_tasks = files.size(path) / GZIP_BYTES_PER_TASK
+    n_full_tasks = FileSystem(spark, path).size(path) / GZIP_BYTES_PER_TASK
     # While cores would stand idle, much smaller tasks are worth their overhead.
     n_tasks = math.ceil(
         max(n_full_tasks, min(16 * n_full_tasks, spark.sparkContext.defaultParallelism))
     )
-
-    def spread(rows: DataFrame) -> DataFrame:
-        return rows.repartition(n_tasks) if n_tasks > 1 else rows
-
-    if multiline:
-        return spread(read_csv(spark, literal_path(path), infer_types=False))
-
-    lines = spark.read.text(literal_path(path))
-    first = lines.selectExpr(f"{cells_sql('value')} AS header").first()
-    names = _column_names(first.header if first else [""])
-    body = lines.filter(f"monotonically_increasing_id() > 0 AND {has_content_sql('value')}")
-    return (
-        spread(body)
-        .selectExpr(f"{cells_sql('value')} AS _cells")
-        .selectExpr(*(f"{cell_sql('_cells', n)} AS {quoted(name)}" for n, name in enumerate(names)))
+    spread = body.repartition(n_tasks) if n_tasks > max(len(parts), 1) else body
+    columns = enumerate(_column_names(names, reserved))
+    return spread.selectExpr(f"{cells_sql('line_text')} AS _cells").selectExpr(
+        *(f"{cell_sql('_cells', n)} AS {quoted(name)}" for n, name in columns)
     )
 
 
-def _column_names(names: Sequence[str]) -> list[str]:
-    """Names that differ in more than case, as a table needs them.
+def read_release_lines(
+    listing: DataFrame, *, multiline: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The releases among a listing's ``file_name`` and ``path`` rows, all unpacked in one scan.
 
-    A repeated name stays with its first column, preferring a lower-case spelling. The others, and
-    columns without a name, are told apart by their position.
+    Returns their headers as ``(file_name, header_line)`` and their rows as
+    ``(file_name, part_name, line_no, line_text)``, counting lines from 1 after a part's header.
     """
-    owners = {"": None}
-    for position in sorted(range(len(names)), key=lambda n: names[n] != names[n].lower()):
-        owners.setdefault(names[position].lower(), position)
-    return [name if owners[name.lower()] == n else f"{name}#{n}" for n, name in enumerate(names)]
+    spark = listing.sparkSession
+    releases = listing.filter(f"{release_feed_sql('file_name')} IS NOT NULL").select("path")
+    parts = sorted({part for row in releases.collect() for part in _parts(spark, row.path)})
+    own, parent = (f"url_decode(replace(split_part(part, '/', {n}), '+', '%2B'))" for n in (-1, -2))
+    records = checkpoint(
+        _records(spark, parts, multiline)
+        .hint("rebalance")
+        .selectExpr(
+            f"IF({release_feed_sql(parent)} IS NULL, {own}, {parent}) AS file_name",
+            f"{own} AS part_name",
+            "line_no",
+            "line_text",
+        )
+    )
+    common_header = """IF(min(line_text) = max(line_text), min(line_text),
+        raise_error(concat('The parts of ', file_name, ' have different headers')))"""
+    headers = aggregate(records.filter("line_no = 0"), ["file_name"], header_line=common_header)
+    return headers, records.filter("line_no > 0")
 
 
-def read_release_lines(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The releases among a listing's ``file_name`` and ``path`` rows, all unpacked in one scan.
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """The gzip files of a release, under names that Spark's readers do not skip."""
+    files, name = FileSystem(spark, path), path.rpartition("/")[2]
+    if files.is_folder(path):
+        return [f"{path}/{part}" for part in files.names(path) if not is_hidden(part)]
+    if not is_hidden(name):
+        return [path]
+    visible = f"{scratch_folder(spark, 'release')}/{name}/part.gz"
+    files.copy(path, visible)
+    return [visible]
 
-    Returns their first lines as ``(file_name, header_line)`` and the rest as
-    ``(file_name, line_text)``.
-    """
-    releases = listing.filter(f"{release_feed_sql('file_name')} IS NOT NULL")
-    paths = sorted({literal_path(row.path) for row in releases.select("path").collect()})
+
+def _scan(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
     # A gzip file is never split, so the ids rise with its lines.
-    lines = listing.sparkSession.read.text(paths).selectExpr(
-        "_metadata.file_path AS _part",
+    return spark.read.text(list(map(literal_path, parts)), lineSep="\n").selectExpr(
+        "_metadata.file_path AS part",
+        "monotonically_increasing_id() AS line_no",
         "value AS line_text",
-        "monotonically_increasing_id() AS _line",
     )
-    numbered = checkpoint(lines.hint("rebalance"))
 
-    own, parent = (
-        f"url_decode(replace(split_part(_part, '/', {n}), '+', '%2B'))" for n in (-1, -2)
-    )
-    parts = aggregate(numbered, ["_part"], _first="min(_line)", _n_lines="count(*)").selectExpr(
-        "*", f"IF({release_feed_sql(own)} IS NULL, {parent}, {own}) AS file_name"
-    )
-    marked = lookup_join(numbered, parts, ["_part"], "inner", rows_per_key="_n_lines")
-    common_header = """IF(min(line_text) = max(line_text), min(line_text),
-        raise_error(concat('The parts of ', file_name, ' have different headers')))"""
-    headers = aggregate(marked.filter("_line = _first"), ["file_name"], header_line=common_header)
-    return headers, marked.filter("_line > _first").select("file_name", "line_text")
+
+def _records(spark: SparkSession, parts: Sequence[str], multiline: bool) -> DataFrame:
+    """Each part's header, with ``line_no`` 0, and its rows, without their line ends."""
+    lines = _scan(spark, parts)
+    if multiline:
+        lines = join_quoted_lines(lines)
+    elif len(parts) > 1:
+        lines = checkpoint(lines)
+        starts = aggregate(lines, ["part"], start="min(line_no)", n_lines="count(*)")
+        lines = lookup_join(lines, starts, ["part"], "inner", rows_per_key="n_lines").selectExpr(
+            "part", "line_no - start AS line_no", "line_text"
+        )
+    kept = lines.filter(f"line_no = 0 OR {has_content_sql('line_text')}")
+    return kept.withColumn("line_text", F.expr(_WITHOUT_CR))
+
+
+def _column_names(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """Names that differ in more than case, as a table needs them.
+
+    A repeated name stays with its first column, preferring a lower-case spelling. The others, and
+    columns with no name or a reserved one, are told apart by their position.
+    """
+    owners = dict.fromkeys(["", *map(str.lower, reserved)])
+    for position in sorted(range(len(names)), key=lambda n: names[n] != names[n].lower()):
+        owners.setdefault(names[position].lower(), position)
+    return [name if owners[name.lower()] == n else f"{name}#{n}" for n, name in enumerate(names)]

@@ -2,38 +2,76 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.catalogue.release_rows import release_headers, release_rows
 from skyledger.functions.versions import parse_version_sql
+from skyledger.operators.frames import literal_frame
 from skyledger.operators.keys import aggregate
+from skyledger.sources.files import FileSystem, is_hidden
 from skyledger.sources.release_files import read_release_lines
 from skyledger.streaming.runner import StreamSink, read_arrivals
 
 LANDED_SCHEMA = (
     "file_name string, source_name string, catalogue_version string, cells map<string, string>"
 )
+_LISTING = "file_name string, path string"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def land_releases(
-    folder: str, sink: StreamSink, files_per_batch: int | None = None
+    folder: str, sink: StreamSink, files_per_batch: int | None = None, *, multiline: bool = False
 ) -> StreamingQuery:
     """Append the rows of every release in the folder once, with their cells by column name.
 
-    The stream keeps track of which files are new, and each batch unpacks its own in one scan.
+    The stream keeps track of which files are new, and each batch unpacks its own in one scan. The
+    parts of a release are loaded as they land. Spark's file source never reports a name that
+    starts with a dot or an underscore, so such releases are looked for at every start and batch.
     """
+    warehouse = sink.warehouse
+
+    def unpack(listing: DataFrame) -> DataFrame:
+        first_lines, lines = read_release_lines(listing, multiline=multiline)
+        return release_rows(release_headers(first_lines), lines.select("file_name", "line_text"))
+
+    def land_hidden() -> None:
+        for name, path in _hidden_release_files(FileSystem(warehouse.spark, folder), folder):
+            if not warehouse.written_by(sink.table, path):
+                listing = literal_frame(warehouse.spark, [(name, f"{folder}/{path}")], _LISTING)
+                warehouse.append(sink.table, unpack(listing), run_id=path)
 
-    def unpack(new_files: DataFrame) -> DataFrame:
-        first_lines, lines = read_release_lines(new_files)
-        return release_rows(release_headers(first_lines), lines)
+    def land_batch(new_files: DataFrame) -> DataFrame:
+        land_hidden()
+        return unpack(new_files)
 
-    files = read_arrivals(sink.warehouse.spark, folder, _FILE_SCHEMA, "binaryFile", files_per_batch)
-    return sink.append(
-        files.selectExpr("substring_index(path, '/', -1) AS file_name", "path"), unpack
+    land_hidden()
+    files = read_arrivals(
+        warehouse.spark,
+        folder,
+        _FILE_SCHEMA,
+        "binaryFile",
+        files_per_batch,
+        recursiveFileLookup=True,
     )
+    n_skipped = len(FileSystem(warehouse.spark, folder).qualified(folder).rstrip("/")) + 1
+    file_name = f"substring_index(substr(path, {n_skipped + 1}), '/', 1) AS file_name"
+    return sink.append(files.selectExpr(file_name, "path"), land_batch)
+
+
+def _hidden_release_files(files: FileSystem, folder: str) -> Iterator[tuple[str, str]]:
+    """The name of each hidden release, with the path of each of its files within the folder."""
+    for name in files.names(folder):
+        if not (is_hidden(name) and name.endswith(".csv.gz")):
+            continue
+        if files.is_folder(f"{folder}/{name}"):
+            parts = files.names(f"{folder}/{name}")
+            yield from ((name, f"{name}/{part}") for part in parts if not is_hidden(part))
+        else:
+            yield name, name
 
 
 def landed_releases(sink: StreamSink) -> DataFrame:

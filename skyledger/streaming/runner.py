@@ -24,13 +24,15 @@ def read_arrivals(
     schema: StructType | str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    **options: object,
 ) -> DataFrame:
-    """The files that land in a folder, as a stream with a declared schema.
+    """The files that land in a folder, as a stream with a declared schema and any reader options.
 
     Keep wildcard characters such as ``[`` out of the file names: for each such name, Spark's file
     source reads the other files of that batch once more.
     """
-    options = {**CSV_DIALECT, "multiLine": "true"} if file_format == "csv" else {}
+    if file_format == "csv":
+        options = {**CSV_DIALECT, "multiLine": "true", **options}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.format(file_format).schema(schema).options(**options).load(folder)

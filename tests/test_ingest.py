@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -20,7 +21,7 @@ from skyledger.plans.ingest import (
     read_feeds,
     read_watermark,
 )
-from skyledger.sources import release_files
+from skyledger.sources import csv_files, release_files
 from skyledger.sources.csv_files import read_csv, write_csv
 from tests.rows import (
     INF,
@@ -105,6 +106,29 @@ def test_types_are_inferred_or_declared_by_name(spark, warehouse, tmp_path):
     ]
 
 
+def test_line_breaks_in_cells_survive_whatever_ends_the_lines(warehouse, landing):
+    landing.mkdir()
+    for name, end in (("crlf", "\r\n"), ("lf", "\n"), ("cr [1] %", "\r")):
+        lines = ["n,text", '007,"x\r\ny\nz\r"', "2,plain", ""]
+        (landing / f"{name}.csv.gz").write_bytes(gzip.compress(end.join(lines).encode()))
+    (landing / "empty.csv").touch()
+    for path, n_files in ((landing / "crlf.csv.gz", 1), (landing, 3)):
+        land_observations(warehouse, ObservationExport(str(path)))
+        expected = [("007", "x\r\ny\nz\r")] * n_files + [("2", "plain")] * n_files
+        assert tuples(warehouse.read(tables.RAW_OBSERVATIONS)) == expected
+
+
+def test_a_large_file_that_cannot_be_split_is_spread_with_a_warning(
+    spark, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 100)
+    path = tmp_path / "export.csv"
+    path.write_text("n\n" + "123\n" * 100)
+    rows = read_csv(spark, str(path), infer_types=False)
+    assert (rows.count(), rows.rdd.getNumPartitions()) == (100, 5)
+    assert "deliver it in parts" in caplog.text
+
+
 def test_the_walk_stops_at_gaps_and_at_its_limits(spark):
     walks = [
         ([], "v4.4"),
