@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.redshifts import filled_gap_sql, prefer_new_sql
 from skyledger.functions.sql_text import quoted
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import counted_join, lookup_join
 from skyledger.operators.keys import aggregate, distinct_keys
 
 # The source facts from which ``project_outcomes`` works.
 OUTCOME_FACTS = ("n_observations", "n_gap_rows", "z_original")
+# The column in which a saved match repeats the ``n_observations`` of its source.
+SOURCE_ROWS = "n_source_rows"
 
 
 def enrich(
@@ -26,9 +28,11 @@ def enrich(
 
     The original redshift is kept beside the updated one, and ``match_columns`` are carried along.
     For observations that are only flagged, ``source_facts`` supplies ``n_observations`` and the
-    like within the same join, so that the wide rows are moved once rather than twice.
+    like within the same join, so that the wide rows are moved once rather than twice. Matches
+    that have ``SOURCE_ROWS`` must have been made from these very observations.
     """
-    offers = matches.filter("is_matched").selectExpr(
+    matched = matches.filter("is_matched")
+    offered = (
         "id_new",
         "zgrade AS zsp_new",
         "catalogue_version AS updated_version",
@@ -36,11 +40,15 @@ def enrich(
         "root AS _spectrum_root",
         *match_columns,
     )
-    if source_facts is None:
-        joined = lookup_join(observations, offers, ["id_new"])
-    else:
+    offers = matched.selectExpr(*offered)
+    if source_facts is not None:
         per_source = source_facts.join(offers, "id_new", "left")
         joined = lookup_join(observations, per_source, ["id_new"], rows_per_key="n_observations")
+    elif SOURCE_ROWS in matches.columns and "n_observations" in observations.columns:
+        counted = matched.selectExpr(*offered, f"{SOURCE_ROWS} AS n_observations")
+        joined = counted_join(observations, counted, ["id_new"], "n_observations")
+    else:
+        joined = lookup_join(observations, offers, ["id_new"])
     replaced = {"file", "root", *offers.columns[1:]}
     return joined.selectExpr(
         *(quoted(name) for name in joined.columns if name.lower() not in replaced),

@@ -67,6 +67,12 @@ SOURCE_FACTS = {
 
 MULTIPLICITY = ("n_observations", "has_multiple_observations", "bands_observed")
 
+# Totals over sources that have their ``position`` and ``n_observations``.
+SOURCE_COUNTS = {
+    "n_repeated_sources": "count_if(n_observations > 1)",
+    "n_positions": "count(id_new, ra_parent)",
+}
+
 
 def flag_observations(raw: DataFrame, rules: Sequence[Check] = OBSERVATION_CHECKS) -> DataFrame:
     """Type the raw rows and add the quality flags. Row by row, so it also works on a stream."""
@@ -78,7 +84,11 @@ def validate_observations(raw: DataFrame, rules: Sequence[Check] = OBSERVATION_C
 
     Repeat observations are wanted data and failing rows are evidence, so every row stays.
     """
-    flagged = flag_observations(raw, rules)
+    return with_multiplicity(flag_observations(raw, rules))
+
+
+def with_multiplicity(flagged: DataFrame) -> DataFrame:
+    """Add each source's ``MULTIPLICITY`` to all its rows."""
     multiplicity = summarise_sources(flagged, *MULTIPLICITY)
     return lookup_join(flagged, multiplicity, ["id_new"], rows_per_key="n_observations")
 

@@ -60,12 +60,28 @@ def lookup_join(
         facts = checkpoint(facts) if costly_facts else facts
         counts = _estimated_counts(facts, keys)
     hot = F.broadcast(_hot_keys(counts, keys))
-    sliced = join_null_safe(facts, hot, keys, "left").withColumn(
-        "_slice", F.expr(f"pmod({_scatter_sql(facts)}, coalesce(_n_slices, 1))")
-    )
-    copied = join_null_safe(lookup.rows, hot, keys, "left").withColumn(
-        "_slice", F.expr("explode(sequence(0L, coalesce(_n_slices, 1) - 1))")
-    )
+    marked = (join_null_safe(side, hot, keys, "left") for side in (facts, lookup.rows))
+    return _sliced_join(*marked, keys, how)
+
+
+def counted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """A left ``lookup_join`` of two tables that both hold each key's number of facts as ``count``.
+
+    Each side then knows by itself how a key is sliced, and no pass has to find the hot keys.
+    """
+    sized = stage(lookup)
+    if sized.fits_broadcast:
+        return join_null_safe(facts, sized.hinted.drop(count), keys, "left")
+    n_slices = F.expr(f"least(ceil({count} / {ROWS_PER_SLICE}), {MAX_SLICES})")
+    lookup = sized.rows.withColumn("_n_slices", n_slices).drop(count)
+    return _sliced_join(facts.withColumn("_n_slices", n_slices), lookup, keys, "left")
+
+
+def _sliced_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each key's facts over its ``_n_slices``, null being one, and copy its lookup rows."""
+    n_slices = "coalesce(_n_slices, 1)"
+    sliced = facts.withColumn("_slice", F.expr(f"pmod({_scatter_sql(facts)}, {n_slices})"))
+    copied = lookup.withColumn("_slice", F.expr(f"explode(sequence(0L, {n_slices} - 1))"))
     joined = join_null_safe(
         sliced.drop("_n_slices"), copied.drop("_n_slices"), [*keys, "_slice"], how
     )

@@ -6,8 +6,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Row
 
+from skyledger.operators.schema import union_losslessly
 from skyledger.plans import tables
-from skyledger.plans.bronze import refresh_bronze
+from skyledger.plans.bronze import observation_tables, refresh_bronze
 from skyledger.plans.config import ObservationExport, ReleaseFolder, Rules
 from skyledger.plans.gold import GoldStage
 from skyledger.plans.silver import SilverStage
@@ -39,8 +40,9 @@ def refresh_silver(
     warehouse: Warehouse, feed: str, rules: Rules = Rules(), run_id: str | None = None
 ) -> None:
     """Run the silver stage on the saved bronze tables, taking the spectra from the given feed."""
-    raw_spectra = tables.feed_table(feed)
-    with shuffles_sized_for(warehouse.spark, warehouse.snapshot(tables.RAW_OBSERVATIONS).n_bytes):
+    raw_spectra, bronze = tables.feed_table(feed), observation_tables(warehouse)
+    raw = union_losslessly([warehouse.read(table) for table in bronze])
+    with shuffles_sized_for(warehouse.spark, sum(warehouse.snapshot(t).n_bytes for t in bronze)):
         SilverStage(warehouse, rules, run_id).refresh(
-            warehouse.read(tables.RAW_OBSERVATIONS), warehouse.read(raw_spectra), raw_spectra
+            raw, warehouse.read(raw_spectra), raw_spectra, bronze
         )

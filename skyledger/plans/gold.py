@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -12,6 +13,7 @@ from skyledger.catalogue.matches import closest_matches
 from skyledger.operators.changes import count_changes
 from skyledger.plans import tables
 from skyledger.plans.config import Rules
+from skyledger.plans.silver import matches_are_current
 from skyledger.reports.redshifts import coverage_summary
 from skyledger.session import shuffles_sized_for
 from skyledger.sources.warehouse import Warehouse
@@ -37,28 +39,35 @@ class GoldStage:
     def refresh(self) -> Row:
         """Publish gold from the saved silver tables, provided that the silver stage finished."""
         warehouse = self.warehouse
-        observations = warehouse.snapshot(tables.OBSERVATIONS)
-        if warehouse.snapshot(tables.MATCHES).written_at < observations.written_at:
+        if not matches_are_current(warehouse):
             raise StaleMatchesError("The observations changed after the match; run silver first.")
-        with shuffles_sized_for(warehouse.spark, observations.n_bytes):
+        with shuffles_sized_for(warehouse.spark, warehouse.snapshot(tables.OBSERVATIONS).n_bytes):
             return self.publish(warehouse.read(tables.OBSERVATIONS), warehouse.read(tables.MATCHES))
 
     def publish(
-        self, observations: DataFrame, matches: DataFrame, source_facts: DataFrame | None = None
+        self,
+        observations: DataFrame,
+        matches: DataFrame,
+        source_facts: DataFrame | None = None,
+        origins: Sequence[str] = (tables.OBSERVATIONS, tables.MATCHES),
     ) -> Row:
         """Save a new snapshot, as ``build_gold`` makes it, and return its redshift coverage.
 
         Only an absent snapshot makes this a first run. One that cannot be read is an error, since
         carrying on would announce every filled gap as new.
         """
-        warehouse = self.warehouse
+        warehouse, names = self.warehouse, self.rules.names
+
+        def read_gold() -> DataFrame:
+            return names.to_standard(warehouse.read(tables.GOLD))
+
         if not warehouse.written_by(tables.GOLD, self.run_id):
-            previous = warehouse.read(tables.GOLD) if warehouse.exists(tables.GOLD) else None
+            previous = read_gold() if warehouse.exists(tables.GOLD) else None
             used = closest_matches(matches) if self.rules.one_match_per_source else matches
-            gold = build_gold(observations, used, previous, source_facts)
-            warehouse.replace(tables.GOLD, gold, [tables.OBSERVATIONS, tables.MATCHES], self.run_id)
+            gold = build_gold(names.to_standard(observations), used, previous, source_facts)
+            warehouse.replace(tables.GOLD, names.to_own(gold), origins, self.run_id)
 
-        coverage = coverage_summary(gold_outcomes(warehouse.read(tables.GOLD))).first()
+        coverage = coverage_summary(gold_outcomes(read_gold())).first()
         log.info("Sources: %d in all, %d had a redshift, %d have one, %d newly added", *coverage)
         return coverage
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from skyledger.catalogue.gold import SOURCE_ROWS
 from skyledger.catalogue.matches import crossmatch
-from skyledger.catalogue.observations import source_positions, validate_observations
+from skyledger.catalogue.observations import SOURCE_COUNTS, summarise_sources, validate_observations
 from skyledger.catalogue.spectra import primary_spectra
 from skyledger.operators.frames import literal_frame, side_by_side
 from skyledger.operators.keys import aggregate
 from skyledger.operators.quality import QualityGateError, quality_report, quality_summary
+from skyledger.operators.staging import stage
 from skyledger.plans import tables
 from skyledger.plans.config import Rules
 from skyledger.sources.warehouse import Warehouse
@@ -37,26 +39,39 @@ class SilverStage:
     run_id: str | None = None
 
     def refresh(
-        self, raw_observations: DataFrame, raw_spectra: DataFrame, origin: str = tables.RAW_SPECTRA
+        self,
+        raw_observations: DataFrame,
+        raw_spectra: DataFrame,
+        origin: str = tables.RAW_SPECTRA,
+        observation_origins: Sequence[str] = (tables.RAW_OBSERVATIONS,),
     ) -> None:
         """Run all steps. A failed gate raises, after the observations are saved for inspection."""
-        self.save_observations(raw_observations)
+        self.save_observations(raw_observations, observation_origins)
         self.save_spectra(raw_spectra, origin)
         read = self.warehouse.read
         self.save_matches(read(tables.SPECTRA), read(tables.OBSERVATIONS))
 
-    def save_observations(self, raw: DataFrame) -> Row:
+    def save_observations(
+        self, raw: DataFrame, origins: Sequence[str] = (tables.RAW_OBSERVATIONS,)
+    ) -> Row:
         """Save the validated observations, then raise ``QualityGateError`` if too few pass."""
-        checks, gate_pct = self.rules.checks, self.rules.gate_pct
-        saved = self._save(
-            tables.OBSERVATIONS, lambda: validate_observations(raw, checks), tables.RAW_OBSERVATIONS
+        names, checks = self.rules.names, self.rules.checks
+        self._save(
+            tables.OBSERVATIONS,
+            lambda: names.to_own(validate_observations(names.to_standard(raw), checks)),
+            *origins,
         )
-        report = quality_report(saved, checks, gate_pct or 0).first()
+        n_raw, n_saved = raw.count(), self.warehouse.snapshot(tables.OBSERVATIONS).n_rows
+        log.info("%d bronze and %d silver rows; they agree: %s", n_raw, n_saved, n_raw == n_saved)
+        return self.check_gate()
+
+    def check_gate(self) -> Row:
+        """Report on the saved observations, and raise ``QualityGateError`` if too few pass."""
+        saved, gate_pct = self.warehouse.read(tables.OBSERVATIONS), self.rules.gate_pct
+        report = quality_report(saved, self.rules.checks, gate_pct or 0).first()
         log.info("Observations: %d pass, %d fail", report.n_pass, report.n_fail)
         for check in report.checks:
             log.info("%s: %d fail, %d undecided", check.check_name, check.n_failed, check.n_unknown)
-        n_raw, n_saved = raw.count(), report.n_total
-        log.info("%d bronze and %d silver rows; they agree: %s", n_raw, n_saved, n_raw == n_saved)
         if gate_pct is not None and not report.gate_passed:
             raise QualityGateError(report, gate_pct)
         return report
@@ -65,24 +80,38 @@ class SilverStage:
         """Save each object's primary spectrum; ``origin`` names the raw table in the run log."""
         grade = self.rules.secure_grade
         saved = self._save(tables.SPECTRA, lambda: primary_spectra(raw, grade), origin)
-        kept = aggregate(saved, n_secure="coalesce(sum(n_rows_per_objid), 0)", n_primary="count(*)")
+        kept = aggregate(
+            saved,
+            n_secure="coalesce(sum(n_rows_per_objid), 0)",
+            n_primary="count(*)",
+            n_repeated_objects="count_if(has_multiple_rows)",
+        )
         report = side_by_side(aggregate(raw, n_spectra="count(*)"), kept).first()
-        log.info("Spectra: %d in all, %d secure, %d primary", *report)
+        log.info("Spectra: %d in all, %d secure, %d primary; %d objects have several", *report)
         return report
 
     def save_matches(self, primaries: DataFrame, observations: DataFrame) -> Row:
-        """Save every object's nearest source. Observations that failed a check count too."""
-        radius = self.rules.match_radius_arcsec
+        """Save every object's nearest source. Observations that failed a check count too.
+
+        Each match keeps its source's number of observations, from which gold sizes its join.
+        """
+        standard = self.rules.names.to_standard(observations)
+        sources = stage(summarise_sources(standard, "position", "n_observations"), **SOURCE_COUNTS)
+        log.info(
+            "Sources: %(n_repeated_sources)d observed repeatedly, %(n_positions)d unique positions",
+            sources.metrics,
+        )
+        counted = sources.rows.withColumnRenamed("n_observations", SOURCE_ROWS)
         saved = self._save(
             tables.MATCHES,
-            lambda: crossmatch(primaries, source_positions(observations), radius),
+            lambda: crossmatch(primaries, counted, self.rules.match_radius_arcsec),
             tables.SPECTRA,
             tables.OBSERVATIONS,
         )
         counts = aggregate(saved, n_matched="count_if(is_matched)", n_total="count(*)")
         report = counts.selectExpr("*", "try_divide(100 * n_matched, n_total) AS match_pct").first()
         log.info("Matched %d of %d objects (%.1f%%)", *report[:2], report.match_pct or 0)
-        return report
+        return Row(**report.asDict(), **sources.metrics)
 
     def status(self, raw_observations: DataFrame) -> DataFrame:
         """One row on the saved tables. Those after a failed gate are stale, and not counted."""
@@ -106,3 +135,12 @@ class SilverStage:
         if not self.warehouse.written_by(table, self.run_id):
             self.warehouse.replace(table, build(), inputs, self.run_id)
         return self.warehouse.read(table)
+
+
+def matches_are_current(warehouse: Warehouse) -> bool:
+    """Whether the matches were saved after the latest change to the observations."""
+    observations = warehouse.snapshot(tables.OBSERVATIONS)
+    return (
+        warehouse.exists(tables.MATCHES)
+        and warehouse.snapshot(tables.MATCHES).written_at >= observations.written_at
+    )

@@ -165,5 +165,7 @@ def publish_each(spark: SparkSession, inputs: Inputs, *releases: DataFrame) -> W
     multiplicity = sources.select("id_new", *MULTIPLICITY)
     warehouse = fresh_warehouse(spark)
     for primaries in releases:
-        gold.GoldStage(warehouse).publish(inputs.flagged, matcher.match(primaries), multiplicity)
+        gold.GoldStage(warehouse).publish(
+            inputs.flagged, matcher.match(primaries), multiplicity, ["observations", "spectra"]
+        )
     return warehouse

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.catalogue.archive import ReleaseSeries, newest_release
 from skyledger.catalogue.gold import OUTCOME_FACTS, project_outcomes
@@ -34,6 +36,12 @@ class Inputs:
         """A table as it is stored."""
         return read_table(self._spark, self._data_dir, name)
 
+    def observations_split_at(self, time: datetime) -> tuple[DataFrame, DataFrame]:
+        """The raw observations delivered before a time, and all others, undated ones included."""
+        raw = self.table("observations")
+        is_earlier = (F.col("delivered_at") < time).eqNullSafe(True)
+        return raw.filter(is_earlier), raw.filter(~is_earlier)
+
     @cached_property
     def flagged(self) -> DataFrame:
         """The observations, typed and flagged."""

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.catalogue.gold import SOURCE_ROWS
 from skyledger.catalogue.matches import MATCH_RADIUS_ARCSEC, SourceMatcher
 from skyledger.catalogue.observations import source_points
 from skyledger.operators.quality import QualityGateError
@@ -25,7 +26,7 @@ def crossmatch_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = fresh_warehouse(spark)
     SilverStage(warehouse).save_matches(inputs.primaries, inputs.flagged)
-    return warehouse.read(tables.MATCHES)
+    return warehouse.read(tables.MATCHES).drop(SOURCE_ROWS)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

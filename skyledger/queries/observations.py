@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.catalogue.observations import MEASUREMENTS, MULTIPLICITY, OBSERVATION_CHECKS
 from skyledger.functions.times import in_utc_year_sql, utc_date_sql
 from skyledger.operators import quality
-from skyledger.plans import incremental, tables
+from skyledger.plans import deliveries, incremental, tables
 from skyledger.plans.config import Rules
 from skyledger.plans.silver import SilverStage
 from skyledger.queries.inputs import Inputs, fresh_warehouse
@@ -105,12 +105,11 @@ def silver_incremental_append(
     spark: SparkSession, data_dir: str, since: datetime = LATEST_DELIVERY_FROM
 ) -> DataFrame:
     """Silver as built from the rows delivered before a time, after merging in all the others."""
-    raw = Inputs(spark, data_dir).table("observations")
-    is_earlier = (F.col("delivered_at") < since).eqNullSafe(True)
+    export, delivery = Inputs(spark, data_dir).observations_split_at(since)
     warehouse = fresh_warehouse(spark)
-    SilverStage(warehouse, Rules(gate_pct=None)).save_observations(raw.filter(is_earlier))
-    incremental.append_delivery(warehouse, raw.filter(~is_earlier), f"delivered-since-{since:%F}")
-    return warehouse.read(tables.OBSERVATIONS).select(
+    SilverStage(warehouse, Rules(gate_pct=None)).save_observations(export, ["observations"])
+    deliveries.append_delivery(warehouse, delivery, f"{since:%Y%m%d}")
+    return deliveries.merge_actions(warehouse).select(
         "id_new", "srcid", "band", "qc_all_pass", *MULTIPLICITY, "merge_action"
     )
 

@@ -6,12 +6,8 @@ from skyledger.catalogue.matches import SourceMatcher
 from skyledger.catalogue.observations import source_positions
 from skyledger.catalogue.spectra import primary_spectra
 from skyledger.plans import tables
-from skyledger.plans.incremental import (
-    append_delivery,
-    apply_corrections,
-    latest_measurements,
-    merge_matches,
-)
+from skyledger.plans.deliveries import append_delivery, merge_actions
+from skyledger.plans.incremental import apply_corrections, latest_measurements, merge_matches
 from skyledger.plans.silver import SilverStage
 from tests.rows import NAN, NOW, observations, spectra, tuples
 
@@ -24,7 +20,8 @@ def test_deliveries_recount_only_their_sources_and_apply_once(spark, warehouse):
     second = observations(spark, {"id_new": None, "band": None})
     for name, delivery in (("first", first), ("second", second), ("first", first)):
         append_delivery(warehouse, delivery, name)
-    saved = warehouse.read(tables.OBSERVATIONS)
+    saved, silver = merge_actions(warehouse), warehouse.read(tables.OBSERVATIONS)
+    assert tuples(saved, *silver.columns) == tuples(silver)
     assert tuples(saved, "id_new", "n_observations", "bands_observed", "merge_action") == [
         *[("A", 2, ["B3", "B6"], "unchanged")] * 2,
         ("B", 1, ["B6"], "unchanged"),
