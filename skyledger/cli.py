@@ -7,16 +7,21 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from skyledger.catalogue.releases import SEED_VERSION
 from skyledger.operators.quality import QualityGateError
-from skyledger.operators.schema import MissingColumnsError
-from skyledger.plans import backfill, ingest
-from skyledger.plans.bronze import refresh_bronze
+from skyledger.operators.schema import MissingColumnsError, OwnNames
+from skyledger.plans import backfill, ingest, quarantine
+from skyledger.plans.bronze import read_export, refresh_bronze
 from skyledger.plans.catalogue_run import refresh_silver, run_catalogue
 from skyledger.plans.config import ObservationExport, ReleaseFolder, Rules
+from skyledger.plans.deliveries import append_delivery
 from skyledger.plans.gold import GoldStage, StaleMatchesError
+from skyledger.plans.saved_reports import SavedRun, run_counts
 from skyledger.reports.run_log import snapshot_history, table_lineage
 from skyledger.session import build_session
+from skyledger.sources.named_tables import NamedWarehouse
 from skyledger.sources.warehouse import SnapshotNotFoundError, Warehouse
 
 log = logging.getLogger("skyledger")
@@ -81,7 +86,47 @@ def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load every release in a folder into the history table, and list the rejected files."""
-    backfill.backfill_releases(warehouse, args.releases).show(args.rows, truncate=False)
+    rejected = backfill.backfill_releases(
+        warehouse, args.releases, multiline=args.multiline_releases
+    )
+    rejected.show(args.rows, truncate=False)
+
+
+def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load every release in a folder, setting malformed records aside, and count both per file."""
+    counts = quarantine.load_with_quarantine(warehouse, args.releases)
+    counts.orderBy("file_name").show(args.rows, truncate=False)
+
+
+def _deliver(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Add a later delivery of observations to bronze, silver and the matches."""
+    delivery = read_export(warehouse.spark, _export(args))
+    append_delivery(warehouse, delivery, args.delivery_id, _rules(args))
+
+
+def _dry_run(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the filled redshifts that a release would add, take away or revise; save nothing."""
+    release = ingest.read_stamped(warehouse.spark, args.release, "trial", args.multiline_releases)
+    changes = SavedRun(warehouse, rules=_rules(args)).try_release(release)
+    changes.orderBy("id_new").show(args.rows, truncate=False)
+
+
+def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print a report on the saved tables of a past run, or the counts of all runs."""
+    run = SavedRun(warehouse, args.snapshot, _rules(args))
+    reports = {
+        "runs": lambda: run_counts(warehouse, _rules(args)).orderBy("run_no"),
+        "coverage": run.coverage,
+        "sources": run.sources,
+        "retention": run.retention,
+    }
+    reports[args.report]().show(args.rows, truncate=False)
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a statement in which every table has its name, such as SHOW TABLES IN gold."""
+    named = NamedWarehouse(warehouse.spark, warehouse.root)
+    named.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -92,8 +137,11 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """List the saved versions of all tables, newest first."""
-    history = snapshot_history(warehouse.run_log())
+    """List the saved versions of one table or of all, newest first."""
+    entries = warehouse.run_log()
+    if args.table:
+        entries = entries.filter(F.col("table_name") == warehouse.snapshot(args.table).table_name)
+    history = snapshot_history(entries)
     history.orderBy("written_at", ascending=False).show(args.rows, truncate=False)
 
 
@@ -104,7 +152,14 @@ def _lineage(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _export(args: argparse.Namespace) -> ObservationExport:
-    return ObservationExport(args.observations, args.schema, dict(args.rename), not args.split_csv)
+    return ObservationExport(
+        args.observations,
+        args.schema,
+        dict(args.rename),
+        multiline=not args.split_csv,
+        infer_types=args.infer_types,
+        includes_deliveries=args.includes_delivery,
+    )
 
 
 def _folder(args: argparse.Namespace) -> ReleaseFolder:
@@ -117,26 +172,33 @@ def _rules(args: argparse.Namespace) -> Rules:
         secure_grade=args.secure_grade,
         match_radius_arcsec=args.match_radius,
         one_match_per_source=args.one_match_per_source,
+        names=OwnNames(dict(args.own_name)),
     )
 
 
+def _operand(name: str, **options: object) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument(name, **options)
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
-    common, export, folder, feed, rules, resume, listing, table = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    common, export, folder, lines, feed, rules, resume, listing, table, version = (
+        argparse.ArgumentParser(add_help=False) for _ in range(10)
     )
     common.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     export.add_argument("--observations", required=True, help="the observation CSV file or folder")
-    export.add_argument(
-        "--schema", help="column types such as 'srcid bigint'; inferred if left out"
-    )
+    export.add_argument("--schema", help="column types such as 'srcid bigint'; the rest is text")
+    export.add_argument("--infer-types", action="store_true", help="at the price of a second pass")
+    export.add_argument("--includes-delivery", action="append", default=[], metavar="DELIVERY_ID")
     export.add_argument(
         "--rename", nargs=2, action="append", default=[], metavar=("HEADER", "NAME")
     )
     export.add_argument("--split-csv", action="store_true", help="no cell spans lines")
     folder.add_argument("--releases", required=True, help="the folder of release files")
     folder.add_argument("--seed-version", default=SEED_VERSION, help="where a new feed starts")
-    folder.add_argument("--multiline-releases", action="store_true", help="cells may span lines")
+    lines.add_argument("--multiline-releases", action="store_true", help="cells may span lines")
     feed.add_argument("--feed", required=True, help="the feed that supplies the spectra")
     rules.add_argument("--gate-pct", type=float, default=Rules.gate_pct)
     rules.add_argument("--secure-grade", type=int, default=Rules.secure_grade)
@@ -144,27 +206,36 @@ def _parser() -> argparse.ArgumentParser:
         "--match-radius", type=float, default=Rules.match_radius_arcsec, metavar="ARCSEC"
     )
     rules.add_argument("--one-match-per-source", action="store_true")
+    rules.add_argument(
+        "--own-name", nargs=2, action="append", default=[], metavar=("NAME", "HEADER")
+    )
     resume.add_argument("--run-id", help="give the same id again to resume a run that stopped")
     listing.add_argument("--rows", type=int, default=30, help="how many rows to print")
     table.add_argument("table", help="such as gold.observations")
-    table.add_argument("--snapshot", type=int, help="the version to read; the latest if left out")
+    version.add_argument("--snapshot", type=int, help="the version to read; by default the latest")
     table.add_argument("--where", default="true", help="a SQL condition, such as has_filled_gap")
     table.add_argument("--order-by", nargs="+", metavar="COLUMN")
+    report = _operand("report", choices=["runs", "coverage", "sources", "retention"])
 
     parser = argparse.ArgumentParser(
         prog="skyledger", description="Curate sky catalogues on Spark."
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, action, options in (
-        ("run", _run, [export, folder, feed, rules, resume]),
-        ("bronze", _bronze, [export, folder, feed, resume]),
+        ("run", _run, [export, folder, lines, feed, rules, resume]),
+        ("bronze", _bronze, [export, folder, lines, feed, resume]),
         ("silver", _silver, [feed, rules, resume]),
         ("gold", _gold, [rules, resume]),
-        ("ingest", _ingest, [folder, resume]),
-        ("catch-up", _catch_up, [folder]),
-        ("backfill", _backfill, [folder, listing]),
-        ("show", _show, [table, listing]),
-        ("history", _history, [listing]),
+        ("deliver", _deliver, [_operand("delivery_id"), export, rules]),
+        ("ingest", _ingest, [folder, lines, resume]),
+        ("catch-up", _catch_up, [folder, lines]),
+        ("backfill", _backfill, [folder, lines, listing]),
+        ("quarantine", _quarantine, [folder, listing]),
+        ("dry-run", _dry_run, [_operand("release"), lines, rules, listing]),
+        ("show", _show, [table, version, listing]),
+        ("sql", _sql, [_operand("statement"), listing]),
+        ("report", _report, [report, version, rules, listing]),
+        ("history", _history, [_operand("table", nargs="?"), listing]),
         ("lineage", _lineage, [listing]),
     ):
         command = commands.add_parser(name, parents=[common, *options], help=action.__doc__)

@@ -59,12 +59,14 @@ def _label_partitions(edges: DataFrame) -> DataFrame:
     return edges.mapInArrow(label, "node bigint, component bigint")
 
 
-def reachability(edges: DataFrame) -> DataFrame:
+def reachability(edges: DataFrame, by_longest_path: bool = False) -> DataFrame:
     """For directed edges ``(origin, target)``, all pairs that a path joins, and at what ``depth``.
 
     Once every path of up to ``d`` steps is known, each shortest path of up to ``2d`` steps is one
     of exactly ``d`` steps followed by a known one. So the depth covered doubles with every pass.
+    The same holds for longest paths, provided that the edges form no cycle.
     """
+    depth = "max(depth)" if by_longest_path else "min(depth)"
     direct = edges.filter("origin != target").selectExpr("origin", "target", "1 AS depth")
     covered = 1
     paths = stage(direct.distinct(), n_longest="count(*)")
@@ -77,6 +79,6 @@ def reachability(edges: DataFrame) -> DataFrame:
             .selectExpr("origin", "target", f"depth + {covered} AS depth")
         )
         covered *= 2
-        known = aggregate(paths.rows.union(extended), ["origin", "target"], depth="min(depth)")
+        known = aggregate(paths.rows.union(extended), ["origin", "target"], depth=depth)
         paths = stage(known, n_longest=f"count_if(depth = {covered})")
     return paths.rows

@@ -32,6 +32,11 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stale_tables(read_table(spark, data_dir, "run_log"))
 
 
+def rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which logged tables to rebuild now that their inputs have moved on, and in what order."""
+    return reports.rebuild_plan(read_table(spark, data_dir, "run_log"))
+
+
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged table traced back to all its direct and indirect inputs."""
     return reports.table_lineage(read_table(spark, data_dir, "run_log"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.catalogue.id_repair import POSITION_TOLERANCE_ARCSEC
 from skyledger.catalogue.observations import SOURCE_FACTS, summarise_sources
 from skyledger.functions.sphere import is_usable_sql, separation_arcsec, separation_sql
 from skyledger.functions.sql_text import double_sql
@@ -16,9 +17,6 @@ from skyledger.operators.sampling import stratified_sample
 from skyledger.operators.sky import SkyIndex, SkyPoints
 from skyledger.operators.staging import checkpoint
 
-# Two copies of one prior position lie closer than this.
-POSITION_TOLERANCE_ARCSEC = 0.1
-
 _HAS_POSITION = is_usable_sql("ra_parent", "dec_parent")
 
 

@@ -15,7 +15,7 @@ from skyledger.operators.graph import reachability
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate, top_per_key
 from skyledger.operators.ranking import lag_within
-from skyledger.operators.staging import checkpoint
+from skyledger.operators.staging import checkpoint, stage
 
 
 def snapshot_history(run_log: DataFrame) -> DataFrame:
@@ -83,3 +83,56 @@ def table_lineage(run_log: DataFrame) -> DataFrame:
         "depth",
         "is_logged IS NULL AS is_external",
     )
+
+
+def rebuild_plan(run_log: DataFrame) -> DataFrame:
+    """The tables to rebuild because an input has moved on, and the ``wave`` in which to do so.
+
+    Tables that read each other form a group, named by its least table, and are rebuilt together.
+    A table ``is_outdated`` if it reads a later table of another group. Its group is then due, and
+    so is every group downstream, each one wave after the last due group that it reads.
+    """
+    entry = "struct(snapshot_id, written_at)"
+    latest = checkpoint(aggregate(run_log, ["table_name"], entry=f"max({entry})"))
+    entries = run_log.selectExpr("table_name", f"{entry} AS entry", "inputs")
+    current = lookup_join(entries, latest, ["table_name", "entry"], "left_semi")
+    named = current.selectExpr("table_name AS origin", "explode(inputs) AS target")
+    reads = checkpoint(named.distinct())
+
+    paths = reachability(reads)
+    returns = paths.selectExpr("target AS origin", "origin AS target")
+    mutual = paths.join(returns, ["origin", "target"]).withColumnRenamed("origin", "table_name")
+    cycles = aggregate(mutual, ["table_name"], peer="min(target)")
+    grouped = stage(
+        latest.join(cycles, "table_name", "left").selectExpr(
+            "table_name", "least(table_name, peer) AS group_id", "entry.written_at"
+        )
+    )
+
+    for end in ("origin", "target"):
+        described = grouped.rows.selectExpr(f"table_name AS {end}", f"struct(*) AS {end}_table")
+        reads = lookup_join(reads, grouped.reduced_to(described), [end], "inner")
+    across = checkpoint(
+        reads.filter("origin_table.group_id != target_table.group_id").selectExpr(
+            "origin AS table_name",
+            "origin_table.group_id AS origin",
+            "target_table.group_id AS target",
+            "target_table.written_at > origin_table.written_at AS is_outdated",
+        )
+    )
+    outdated = across.filter("is_outdated")
+    downstream = lookup_join(
+        reachability(across.select("origin", "target"), by_longest_path=True),
+        outdated.selectExpr("origin AS target").distinct(),
+        ["target"],
+        "left_semi",
+    )
+    first_wave = outdated.selectExpr("origin AS group_id", "0 AS depth")
+    due = first_wave.union(downstream.select("origin", "depth"))
+    waves = aggregate(due, ["group_id"], wave="max(depth) + 1")
+    flags = outdated.select("table_name", "is_outdated").distinct()
+    return (
+        lookup_join(grouped.rows, waves, ["group_id"], "inner")
+        .join(flags, "table_name", "left")
+        .selectExpr("table_name", "group_id", "is_outdated IS TRUE AS is_outdated", "wave")
+    )
