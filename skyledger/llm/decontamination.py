@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import hashed_texts, same_document, whole_text
@@ -60,13 +60,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         passes.append(checkpoint(rows.mapInArrow(search, _HITS_SCHEMA)))
         items.unpersist()
 
-    def of_all_passes(name: str):
+    def of_all_passes(name: str) -> Column:
         return F.flatten(F.collect_set(name))
 
+    named = F.array_compact(of_all_passes("item_ids"))
     by_document = union_all(passes).groupBy("doc_id", "text_hash", "n_words")
     return by_document.agg(
         total_length(merge_spans(of_all_passes("word_spans"))).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.array_compact(of_all_passes("item_ids")))).alias("item_ids"),
+        F.sort_array(F.array_distinct(named)).alias("item_ids"),
         merge_spans(of_all_passes("spans")).alias("spans"),
     )
 
@@ -114,11 +115,13 @@ class _Windows:
         at = ranges(words.offsets[:-1], n_windows)[:, None] + np.arange(width)
         windows = symbols.take(at, mode="clip")
         windows[at >= words.offsets[items + 1, None]] = NO_SYMBOL
-        patterns, which, counts = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
+        patterns, which, counts = np.unique(
+            windows, axis=0, return_inverse=True, return_counts=True
+        )
         return cls(coded.dictionary, patterns, items[np.argsort(which)], offsets_of(counts))
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each occurrence in a shard, in text order: its pattern and the number of its first word."""
+        """Each occurrence in a shard, in text order: its pattern and its first word."""
         codes = pc.index_in(words.spellings(), value_set=self.vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(codes >= 0)
         follows_gap = np.append(True, codes < 0)

@@ -34,7 +34,7 @@ def same_document(docs: DataFrame, findings: DataFrame) -> Column:
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id``, written in decimal, leaves this remainder; false if null."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return F.coalesce(checksum % n_folds == fold, F.lit(False))
 

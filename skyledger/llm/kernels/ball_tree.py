@@ -68,7 +68,7 @@ class Search:
         self.n_scored = 0
 
     def run(self, vectors: np.ndarray, ids: np.ndarray) -> None:
-        """Fill ``scores`` and ``ids``; places for which nothing clears the bar keep ``NO_SCORE``."""
+        """Fill ``scores`` and ``ids``; where nothing clears the bar, ``NO_SCORE`` stays."""
         largest = self._norms.max() * np.linalg.norm(vectors.astype(float), axis=1).max()
         if largest >= _EXACT_IN_LONGS:
             raise OverflowError("These vectors' inner products may not fit in 64 bits.")

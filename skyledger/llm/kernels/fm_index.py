@@ -1,4 +1,4 @@
-"""An FM-index over integer symbols (Ferragina and Manzini, 2000), searched for many patterns at once."""
+"""An FM-index (Ferragina and Manzini, 2000) over integers, searched for many patterns at once."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ class BitVector:
         """The bit at each position, and the number of ones before it."""
         word = positions >> 6
         from_here = self._words[word] >> (positions & 63).view(np.uint64)
-        return (from_here & 1).astype(bool), self._ones_before[word + 1] - np.bitwise_count(from_here)
+        ones_before = self._ones_before[word + 1] - np.bitwise_count(from_here)
+        return (from_here & 1).astype(bool), ones_before
 
 
 class WaveletTree:

@@ -35,7 +35,7 @@ def encode(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
 
 
 def decode(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """The values of all sequences, one after the other. Raises if the streams do not fit together."""
+    """The values of all sequences, one after the other. Raises if the streams disagree."""
     control_bytes, found_offsets = joined_bytes(control)
     data_bytes, data_offsets = joined_bytes(data)
     control_offsets, is_used = _control_layout(counts)

@@ -16,7 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ class Targets:
     total: float | None = None
 
     def __post_init__(self):
-        if not all(0 <= weight < math.inf for weight in [*self.weights.values(), self.other_weight]):
+        if not all(0 <= each < math.inf for each in [*self.weights.values(), self.other_weight]):
             raise ValueError("Weights must be finite and not negative.")
         if len(self.weights) > PERIOD // 10:
             raise ValueError(f"Name at most {PERIOD // 10} sources, and pool the others.")
@@ -76,7 +76,7 @@ def schedule_mix(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per document, with its ``block``, that block's ``release``, ``deadline`` and ``slot``.
+    """One row per document: its ``block``, and that block's ``release``, ``deadline`` and ``slot``.
 
     A document belongs to the block in which it starts, at ``offset`` within its source. It is
     ``selected`` if that offset lies within the source's share of the total. ``weight`` is the
@@ -105,7 +105,7 @@ def schedule_mix(
     period = max(sum(quotas), 1)
     streams = literal_frame(
         spark,
-        zip(range(len(weights)), quotas, accumulate(supplies, initial=0), _shares(targets, supplies)),
+        zip(count(), quotas, accumulate(supplies, initial=0), _shares(targets, supplies)),
         "stream int, quota long, stream_start long, share long",
     )
     turns = literal_frame(spark, pfair_period(quotas), "stream int, turn long, slot_in_period long")

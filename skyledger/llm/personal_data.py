@@ -26,7 +26,7 @@ _SUMMED_AT_ONCE = 512
 
 
 def passes_luhn(digits: Column) -> Column:
-    """The check of payment cards: every second digit from the right counts by its doubled digits."""
+    """The check of payment cards, which doubles every second digit from the right."""
     doubled = F.translate(digits, "0123456789", "0246813579")
     places = F.sequence(F.lit(1), F.length(digits))
     values = F.transform(
@@ -36,7 +36,7 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def passes_mod_97(iban: Column) -> Column:
-    """The check of account numbers: read from the fifth character round, with A as 10, modulo 97."""
+    """The check of account numbers: read round from the fifth character, with A as 10."""
     rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4)))
     values = F.transform(F.split(rotated, ""), lambda symbol: F.conv(symbol, 36, 10).cast("int"))
     shifted_in = F.aggregate(
@@ -108,7 +108,8 @@ RECOGNISERS = (
     ),
     Recogniser(
         "iban",
-        r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        r"[A-Z](?<!\w\w)[A-Z][0-9]{2}"
+        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
         0.8,
         lambda match: passes_mod_97(F.replace(match, F.lit(" "))),
         ("iban", "bank", "account", "transfer"),
@@ -185,9 +186,13 @@ def _recognise(text: Column, recogniser: Recogniser) -> Column:
             reach = F.lit(CONTEXT_CHARACTERS)
             context = F.concat_ws(" ", F.right(gaps[i], reach), F.left(gaps[i + 1], reach))
             described = F.struct(
-                ends[i] - F.length(match), ends[i], F.lit(recogniser.kind), _score(context, recogniser)
+                ends[i] - F.length(match),
+                ends[i],
+                F.lit(recogniser.kind),
+                _score(context, recogniser),
             )
-            return F.when(recogniser.confirms(match), described) if recogniser.confirms else described
+            confirms = recogniser.confirms
+            return F.when(confirms(match), described) if confirms else described
 
         return F.array_compact(F.transform(matches, span)).cast(_SPANS)
 

@@ -61,7 +61,8 @@ def _copies(sketches: DataFrame) -> Sized:
     """Links ``(a, b)`` from the first text with a shingle set to each later one."""
     digest = ["set_low", "set_high"]
     repeated = aggregate(sketches, digest, a="min(id)", n="count(*)").filter("n > 1")
-    joined = lookup_join(sketches.select("id", *digest), repeated, digest, "inner", rows_per_key="n")
+    digests = sketches.select("id", *digest)
+    joined = lookup_join(digests, repeated, digest, "inner", rows_per_key="n")
     return stage(joined.filter("id != a").selectExpr("a", "id AS b"))
 
 
@@ -166,7 +167,7 @@ def _tiles(members: DataFrame, plan: Sized, among_others: bool) -> DataFrame:
     paired = counted.selectExpr(
         "*",
         "if(label = core, -1 - pmod(xxhash64(id), n_core), pmod(xxhash64(id), n_other)) AS block",
-        f"explode(if(label = core, sequence(0L, n_other - 1), sequence(-n_core, {last_met}))) AS met",
+        f"explode(if(label = core, sequence(0L, n_other - 1), sequence(-n_core, {last_met}))) met",
     )
     tile = "xxhash64(group, least(block, met), greatest(block, met)) AS tile"
     return paired.filter("block != met").selectExpr(tile, "id", "text")

@@ -1,4 +1,4 @@
-"""Column expressions on spans: structs of ``start`` and exclusive ``end``, in code points from 0."""
+"""Expressions on spans: structs of ``start`` and exclusive ``end``, in code points from 0."""
 
 from __future__ import annotations
 

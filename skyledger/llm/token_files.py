@@ -85,9 +85,11 @@ def write_tokens(
     pack = partial(_pack, ranks=np.argsort(by_rank).astype(np.uint32), id_type=id_type)
     _save(in_order.drop("place").mapInArrow(pack, _SHARD_SCHEMA), f"{folder}/shards")
 
-    sizes = sorted(spark.read.parquet(f"{folder}/shards").groupBy("shard").sum("n_tokens").collect())
+    shards = spark.read.parquet(f"{folder}/shards")
+    sizes = sorted(shards.groupBy("shard").sum("n_tokens").collect())
     starts = zip((shard for shard, _ in sizes), accumulate((n for _, n in sizes), initial=0))
-    _save(literal_frame(spark, starts, "shard int, shard_start long").coalesce(1), f"{folder}/index")
+    index = literal_frame(spark, starts, "shard int, shard_start long")
+    _save(index.coalesce(1), f"{folder}/index")
 
 
 def read_tokens(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
@@ -151,7 +153,8 @@ def _pack(
     for batch in slices(batches, "ids"):
         ids, byte_offsets = joined_bytes(batch["ids"])
         offsets = byte_offsets // id_type.itemsize
-        control, data = stream_vbyte.encode(ranks.take(np.frombuffer(ids, id_type)), np.diff(offsets))
+        ranked = ranks.take(np.frombuffer(ids, id_type))
+        control, data = stream_vbyte.encode(ranked, np.diff(offsets))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -172,5 +175,5 @@ def _unpack(
         counts = batch["n_tokens"].to_numpy()
         ids = token_ids.take(stream_vbyte.decode(batch["control"], batch["data"], counts))
         offsets = offsets_of(counts)
-        column = binary_array(ids, 4 * offsets) if as_bytes else list_array(ids.view("<i4"), offsets)
+        column = binary_array(ids, 4 * offsets) if as_bytes else list_array(ids.view("i4"), offsets)
         yield batch.drop_columns(["control", "data"]).append_column("ids", column)

@@ -1,4 +1,4 @@
-"""Allowing or blocking URLs by explicit rules, and otherwise by what their path template is known for.
+"""Allowing or blocking URLs by explicit rules, and otherwise by the record of their path template.
 
 The paths of each host form a tree. Segments that vary, by their shape or because hardly any URL
 shares them, become wildcards. Sibling branches whose labels cannot be told apart are merged. A
@@ -10,9 +10,9 @@ levels are handled in one pass, so neither a large host nor a deep path needs sp
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def judge_urls(
     is_bad: Column | None = None,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
+    """Each ``page_id`` with its ``host``, ``path``, ``rule``, ``verdict`` and ``template``.
 
     The longest fitting rule decides; of equally long ones, that with the longer host, then the
     first. Other pages are blocked if the ``purity`` of their template reaches the limit. Labels
@@ -80,7 +80,7 @@ def judge_urls(
     """
     label = F.lit(None) if is_bad is None else is_bad
     url = F.coalesce(pages["url"], F.lit(""))
-    host = F.translate(F.regexp_extract(url, _URL, 1), string.ascii_uppercase, string.ascii_lowercase)
+    host = F.translate(F.regexp_extract(url, _URL, 1), ascii_uppercase, ascii_lowercase)
     split = pages.select(
         "page_id",
         host.alias("host"),
@@ -110,7 +110,9 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
     fits = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
     ]
@@ -148,7 +150,7 @@ def _with_wildcards(
     )
     depths = aggregate(starred, ["host", "leaf"], starred="collect_list(depth)")
     keyed = leaves.withColumn("leaf", F.xxhash64(*_LEAF))
-    rewritten = F.expr("transform(segments, (name, at) -> if(array_contains(starred, at), '*', name))")
+    rewritten = F.expr("transform(segments, (it, at) -> if(array_contains(starred, at), '*', it))")
     joined = keyed.join(depths, ["host", "leaf"], "left")
     return joined.withColumn("segments", rewritten).select(*leaves.columns)
 

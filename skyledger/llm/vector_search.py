@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm.kernels.arrays import ranges
@@ -41,7 +41,7 @@ def quantise(vector: Column, scale: float = 256) -> Column:
 def top_k_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, skip_own_id: bool = True
 ) -> DataFrame:
-    """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's best ``k`` candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``; see ``quantise``. Ties go to the smaller
     id. With ``skip_own_id``, a query does not find the candidate that has its id.
@@ -83,7 +83,7 @@ def _usable(rows: DataFrame) -> Sized:
     return stage(complete.withColumn("scatter", F.xxhash64(F.monotonically_increasing_id())))
 
 
-def _copied(rows: DataFrame, name: str, numbers: range):
+def _copied(rows: DataFrame, name: str, numbers: range) -> GroupedData:
     """One copy of the rows for each number, grouped into tiles."""
     copies = F.expr(f"explode(sequence({numbers[0]}L, {numbers[-1]}L))")
     return rows.withColumn(name, copies).drop("scatter").groupBy("shard", "block")

@@ -51,7 +51,8 @@ def test_no_window_reaches_across_documents_or_over_an_unknown_word(spark):
 
 def test_spans_are_merged_and_cut_or_their_documents_dropped(spark):
     quoting = "😀 é: Red, green; BLUE gold! plain red green blue."
-    docs = with_ids(spark, [(1, quoting), (1, quoting), (None, quoting), (1, "red green"), (2, None)])
+    rows = [(1, quoting), (1, quoting), (None, quoting), (1, "red green"), (2, None)]
+    docs = with_ids(spark, rows)
     items = benchmark(spark, [(9, "red green blue gold")])
     findings = find_contamination(docs, items, 3)
     assert findings.count() == 4

@@ -45,7 +45,8 @@ def test_scores_follow_the_weighted_density(spark):
     lexicon = Lexicon({"idiot": 3.0, "fool": 1.0}, bias=-2.0)
     texts = ["word " * 48 + "f00l 1diot", "word " * 949 + "idiot", *ODD_TEXTS]
     docs = documents(spark, texts)
-    scores = [row[1] for row in sorted(docs.select("doc_id", toxicity(docs.text, lexicon)).collect())]
+    scored = docs.select("doc_id", toxicity(docs.text, lexicon))
+    scores = [score for _, score in sorted(scored.collect())]
     log_odds = [math.log(score / (1 - score)) for score in scores]
     assert log_odds == pytest.approx([2, -1.7, *[-2] * len(ODD_TEXTS)])
     kept = drop_toxic(docs.union(docs), lexicon, 0.3)
@@ -76,9 +77,11 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
 def test_held_out_accuracy_on_the_sample(spark, large_data_dir):
     scores = by_id(queries.toxicity_scores(spark, large_data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in scores.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores.values())
+    for row in scores.values():
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     marked = read_table(spark, large_data_dir, "labels").collect()
-    pairs = [(row.toxic, scores[row.doc_id].predicted) for row in marked if scores[row.doc_id].held_out]
+    unseen = [row for row in marked if scores[row.doc_id].held_out]
+    pairs = [(row.toxic, scores[row.doc_id].predicted) for row in unseen]
     caught = pairs.count((1, 1))
     assert caught > 0.9 * (caught + pairs.count((1, 0)))
     assert caught > 0.95 * (caught + pairs.count((0, 1)))

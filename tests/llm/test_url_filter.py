@@ -33,7 +33,8 @@ def pages(spark, rows):
 
 def test_the_longest_rule_decides(spark):
     rows = [(n, url, None) for n, url in enumerate(PARSED)]
-    judged = judge_urls(pages(spark, [*rows, *[(None, None, None)] * 2]), queries.URL_RULES).collect()
+    table = pages(spark, [*rows, *[(None, None, None)] * 2])
+    judged = judge_urls(table, queries.URL_RULES).collect()
     assert len(judged) == len(rows) + 2
     found = sorted(row for row in judged if row.page_id is not None)
     assert [(row.host, row.path, row.rule) for row in found] == list(PARSED.values())
