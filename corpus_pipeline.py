@@ -35,7 +35,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the largest sources, and sort the documents so that every stretch has the same mix."""
+    """Thin out the largest sources, and sort the rest so that every stretch has the same mix."""
     return apply_mix(docs, schedule_mix(docs, tempered_targets(docs)))
 
 
