@@ -122,7 +122,10 @@ def _without(
 
 
 class Matcher:
-    """One automaton for all terms and exception phrases, which match as whole folded words."""
+    """One automaton for all terms and exception phrases, which match as whole folded words.
+
+    One that ends in ``*`` is a stem, and matches whatever its last word goes on with.
+    """
 
     _EXCEPTION = -1
 
@@ -130,7 +133,9 @@ class Matcher:
         self._folding = folding
         self._automaton = ahocorasick.Automaton()
         numbers = [*range(len(terms)), *[self._EXCEPTION] * len(exceptions)]
-        for number, pattern in zip(numbers, folding.each([*terms, *exceptions])):
+        phrases = [*terms, *exceptions]
+        for number, phrase, folded in zip(numbers, phrases, folding.each(phrases)):
+            pattern = folded.rstrip() if phrase.endswith("*") else folded
             if pattern.strip():
                 self._automaton.add_word(pattern, (number, len(pattern)))
         self._automaton.make_automaton()

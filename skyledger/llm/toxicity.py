@@ -17,8 +17,9 @@ from skyledger.llm.frames import texts, whole_text
 from skyledger.llm.kernels.arrays import list_array, owners, run_offsets, slices
 from skyledger.llm.kernels.lexicon import Folding, Matcher
 from skyledger.llm.kernels.words import Words
+from skyledger.operators.frames import literal_frame
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import stage
+from skyledger.operators.staging import checkpoint, stage
 
 # Everyday English phrases in which a common term of abuse is harmless.
 EXCEPTION_PHRASES = (
@@ -38,9 +39,11 @@ EXCEPTION_PHRASES = (
 )
 # Added to every text's length, so that one word cannot give a short text an extreme density.
 LENGTH_SMOOTHING_WORDS = 50
+# Stems of these lengths let the forms of a word pool their evidence.
+STEM_LETTERS = (4, 5, 6, 7)
 
-# Before the labels are seen: the share of words that are toxic, and how far one raises the odds.
-_TOXIC_WORD_SHARE, _ODDS_RATIO = 0.002, 64
+# Before the labels are seen: the share of terms that are toxic, and how far one raises the odds.
+_TOXIC_TERM_SHARE, _ODDS_RATIO = 0.0005, 64
 _LEAST_BELIEF = 0.05
 
 
@@ -48,7 +51,8 @@ _LEAST_BELIEF = 0.05
 class Lexicon:
     """A text's log-odds are ``bias`` plus the summed ``weights`` of its terms per 100 words.
 
-    Terms are words or phrases. One that lies within an exception phrase does not count.
+    Terms are words, phrases, or stems such as ``idiot*``. One that lies within an exception
+    phrase does not count.
     """
 
     weights: Mapping[str, float]
@@ -89,9 +93,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
 
-    Words that crowd into toxic documents become terms. Their weights then come from a logistic
-    regression, which also silences words that only keep toxic company. At most ``max_examples``
-    labelled documents are used, drawn by a hash of their id.
+    Words and stems that crowd into toxic documents become terms, and harmless words with such a
+    stem join the ``exceptions``; of each, the ``max_terms`` surest. The weights then come from a
+    logistic regression, which also silences words that only keep toxic company. At most
+    ``max_examples`` labelled documents are used, drawn by a hash of their id.
 
     Null ids and labels are ignored. An id that is labelled both ways counts as toxic. Without
     toxic examples the lexicon is empty, and no text is toxic.
@@ -106,9 +111,11 @@ def learn_lexicon(
 
     folding = Folding()
     toxic_share = (sample.metrics["n_toxic"] + 1) / (sample.n_rows + 2)
-    beliefs = _likely_terms(examples, folding, toxic_share, max_terms)
+    words = checkpoint(_word_evidence(examples, folding, toxic_share))
+    beliefs = _likely_terms(words, max_terms)
     if not beliefs:
         return Lexicon({}, exceptions=exceptions)
+    exceptions = (*exceptions, *_harmless_forms(words, beliefs, max_terms))
     measure = partial(_term_densities, folding=folding, terms=list(beliefs), exceptions=exceptions)
     measured = examples.mapInArrow(measure, "toxic int, terms array<long>, densities array<double>")
     distinct = measured.groupBy(*measured.columns).count()
@@ -117,24 +124,40 @@ def learn_lexicon(
     return Lexicon(weighted, round(bias, 6), exceptions)
 
 
-def _likely_terms(
-    examples: DataFrame, folding: Folding, toxic_share: float, max_terms: int
-) -> dict[str, float]:
-    """Words, with the posterior probability that they raise the odds rather than leave them."""
+def _word_evidence(examples: DataFrame, folding: Folding, toxic_share: float) -> DataFrame:
+    """Each ``word`` with its log-likelihood ratio for raising the odds against leaving them."""
     counts = examples.mapInArrow(
-        partial(_count_documents, folding=folding), "term string, n_toxic long, n long"
+        partial(_count_documents, folding=folding), "word string, n_toxic long, n long"
     )
-    evidence = (
-        f"sum(n_toxic) * {math.log(_ODDS_RATIO)}D"
-        f" - sum(n) * {math.log1p((_ODDS_RATIO - 1) * toxic_share)}D"
-        f" + {math.log(_TOXIC_WORD_SHARE)}D"
+    gain, cost = math.log(_ODDS_RATIO), math.log1p((_ODDS_RATIO - 1) * toxic_share)
+    return counts.groupBy("word").agg(
+        (F.sum("n_toxic") * gain - F.sum("n") * cost).alias("evidence")
     )
-    weighed = aggregate(counts, ["term"], log_odds=evidence)
+
+
+def _by_stem(words: DataFrame) -> DataFrame:
+    stems = (f"IF(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LETTERS)
+    return words.selectExpr("*", f"explode(array({', '.join(stems)})) AS term").dropna()
+
+
+def _likely_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
+    """Words and stems, with the posterior probability that they are toxic."""
+    terms = words.selectExpr("*", "word AS term").union(_by_stem(words))
+    log_odds = F.round(F.sum("evidence") + math.log(_TOXIC_TERM_SHARE), 6)
+    weighed = terms.groupBy("term").agg(log_odds.alias("log_odds"))
     likely = weighed.filter(F.col("log_odds") > math.log(_LEAST_BELIEF))
     best = likely.orderBy(F.desc("log_odds"), "term").limit(max_terms).collect()
     return {row.term: float(_sigmoid(row.log_odds)) for row in best}
 
 
+def _harmless_forms(words: DataFrame, terms: Iterable[str], max_terms: int) -> list[str]:
+    """The words that have a toxic stem, although their own evidence speaks for them."""
+    chosen = literal_frame(words.sparkSession, zip(terms), "term string")
+    forms = _by_stem(words.filter("evidence < 0")).join(F.broadcast(chosen), "term").drop("term")
+    surest = forms.distinct().orderBy("evidence", "word").limit(max_terms)
+    return [row.word for row in surest.collect()]
+
+
 def _count_documents(
     batches: Iterable[pa.RecordBatch], folding: Folding
 ) -> Iterator[pa.RecordBatch]:
@@ -147,7 +170,7 @@ def _count_documents(
         terms, is_toxic = pairs.astype(np.uint32), batch["toxic"].to_numpy()[pairs >> 32] == 1
         n_toxic = np.bincount(terms[is_toxic], minlength=len(coded.dictionary))
         spelled = coded.dictionary.cast(pa.string())
-        yield pa.record_batch({"term": spelled, "n_toxic": n_toxic, "n": np.bincount(terms)})
+        yield pa.record_batch({"word": spelled, "n_toxic": n_toxic, "n": np.bincount(terms)})
 
 
 def _term_densities(

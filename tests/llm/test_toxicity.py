@@ -66,6 +66,19 @@ def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
     assert sorted(by_id(drop_toxic(unseen, lexicon, 0.3))) == list(range(20, 200))
 
 
+def test_a_stem_covers_unseen_forms_but_not_those_known_to_be_harmless(spark):
+    def text(n: int, word: str) -> str:
+        return " ".join(prose(n, 60, n_distinct=50) + [word] * 2)
+
+    forms = [f"zorg{letter}" for letter in "abcdefghijklmnop"]
+    words = [*forms, *["zorgon"] * 3, *["plain"] * 150]
+    docs = documents(spark, map(text, range(len(words)), words))
+    lexicon = learn_lexicon(docs, labels(spark, enumerate(int(word in forms) for word in words)))
+    assert "zorg*" in lexicon.weights and "zorgon" in lexicon.exceptions
+    unseen = documents(spark, [text(500, "Z0RGISH"), text(501, "zorgon")])
+    assert list(by_id(drop_toxic(unseen, lexicon, 0.3))) == [1]
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0)], [(7, 1)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, ["a b c", None])
