@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,8 @@ log = logging.getLogger(__name__)
 BYTES_PER_TASK = 256 * 1024**2
 
 _HEADER_BYTES = 32 * 1024
-_HEADER_END = re.compile(rb'(?:"[^"]*+"|[^\r\n])*+(\r\n|\n|\r)')
+# A quote opens a cell only at the start, or after a byte order mark, a comma or another quote.
+_FIRST_LINE = re.compile(rb'((?:(?<![^,\xbf"])"[^"]*+"|[^\r\n])*+)(\r\n|\n|\r)')
 _CONCURRENT_PEEKS = 16
 
 # The common CSV dialect: quotes are doubled, backslashes are text, and white space is kept.
@@ -51,47 +55,60 @@ def read_csv(
     span lines, and keep their line breaks as they are; if none does, ``multiline=False`` lets Spark
     split large uncompressed files.
     """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or []
+    types = {field.name.lower(): field.dataType for field in declared}
 
-    def read(paths: list[str], **options: str) -> DataFrame:
+    def read(paths: list[str], header: Sequence[str] = (), **options: str) -> DataFrame:
         def reader():
             return spark.read.options(
                 **CSV_DIALECT, **options, multiLine=multiline, enforceSchema=False
             )
 
-        if schema is None:
-            return reader().csv(paths, inferSchema=infer_types)
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = {field.name.lower(): field.dataType for field in declared}
-        header = reader().csv(paths).columns
-        fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
+        if schema is None and infer_types:
+            return reader().csv(paths, inferSchema=True)
+        names = header or reader().csv(paths).columns
+        fields = [StructField(name, types.get(name.lower(), StringType())) for name in names]
         return reader().csv(paths, StructType(fields))
 
-    if not multiline:
+    files = _peek_into_files(spark, path) if multiline else []
+    if not files:
         return read([path])
-    by_line_end, sizes = _peek_into_files(spark, path)
     # Left to detect the line end itself, Spark would also rewrite the line breaks within cells.
-    if len(by_line_end) > 1:
-        rows = union_losslessly([read(files, lineSep=end) for end, files in by_line_end.items()])
-    else:
-        rows = read([path], lineSep=next(iter(by_line_end), "\n"))
-    if max(sizes, default=0) <= BYTES_PER_TASK:
+    by_line_end = defaultdict(list)
+    for file in files:
+        by_line_end[file.line_end].append(literal_path(file.path))
+    if len(by_line_end) == 1:
+        by_line_end[files[0].line_end] = [path]
+    scans = [read(paths, files[0].header, lineSep=end) for end, paths in by_line_end.items()]
+    rows, sizes = union_losslessly(scans), [file.size for file in files]
+    if max(sizes) <= BYTES_PER_TASK:
         return rows
     log.warning("One task must read %d bytes of %s; deliver it in parts", max(sizes), path)
     return rows.repartition(sum(sizes) // BYTES_PER_TASK + 1)
 
 
-def _peek_into_files(spark: SparkSession, path: str) -> tuple[dict[str, list[str]], list[int]]:
-    """The files with content, by the line end of their header, and the sizes of all."""
+class _File(NamedTuple):
+    path: str
+    size: int
+    line_end: str = "\n"
+    header: Sequence[str] = ()
+
+
+def _peek_into_files(spark: SparkSession, path: str) -> list[_File]:
+    """The files that are not empty. A header with blank or repeated names is left to Spark."""
     system = FileSystem(spark, path)
-    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+
+    def peek(file: str) -> _File:
+        size = system.size(file)
+        if not (size and (line := _FIRST_LINE.match(system.head(file, _HEADER_BYTES)))):
+            return _File(file, size)
+        names = next(csv.reader([line[1].decode("utf-8-sig", "replace")]))
+        is_usable = len({name.lower() for name in names} - {""}) == len(names)
+        return _File(file, size, line[2].decode(), names if is_usable else ())
+
     with ThreadPoolExecutor(_CONCURRENT_PEEKS) as pool:
-        sizes = list(pool.map(system.size, files))
-        ends = pool.map(lambda file: _HEADER_END.match(system.head(file, _HEADER_BYTES)), files)
-        by_line_end = defaultdict(list)
-        for file, size, end in zip(files, sizes, ends):
-            if size:
-                by_line_end[end[1].decode() if end else "\n"].append(literal_path(file))
-    return by_line_end, sizes
+        files = pool.map(peek, sorted(map(unquote, spark.read.text(path).inputFiles())))
+        return [file for file in files if file.size]
 
 
 def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
