@@ -15,11 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import hashed_texts
-from skyledger.llm.kernels.arrays import list_array, slices
+from skyledger.llm.kernels.arrays import owners, run_offsets, slices
 from skyledger.llm.kernels.minhash import SKETCH_SCHEMA, CirculantMinHash, Similarity
 from skyledger.llm.kernels.paragraphs import floating_paragraphs, line_paragraphs
 from skyledger.llm.kernels.words import Words, hashed_shingles
@@ -30,13 +30,15 @@ from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint, stage
 
 PARAGRAPH_SIMILARITY = Similarity(rows_per_band=4, miss_rate=1e-3)
+# A task compares this many floating paragraphs among themselves before any is shuffled.
+PARAGRAPHS_AT_ONCE = 500_000
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start", "end"]
 _LINE_SCHEMA = f"doc_id long, text_hash long, start int, end int, {SKETCH_SCHEMA}"
 _FLOATING_SCHEMA = (
-    "doc_id long, text_hash long, "
-    "start array<int>, end array<int>, cluster array<long>, proof array<int>"
+    "doc_id long, text_hash long, start int, end int, cluster long, proof int, "
+    "has_repeats boolean, is_later boolean"
 )
 
 
@@ -63,18 +65,11 @@ def find_repeated_passages(
         raise ValueError("min_words must lie between 1 and sure_words.")
     rows = hashed_texts(docs)
     place_floating = partial(_place_floating, length=min_words, slack=sure_words - min_words)
-    floating = checkpoint(
-        rows.mapInArrow(place_floating, _FLOATING_SCHEMA).withColumn(
-            "number", F.monotonically_increasing_id()
-        )
-    )
-    repeats = _mark_later(_similar_lines(rows, similarity, min_words), ["cluster"]).union(
-        _mark_later(_colliding_floating(floating), ["cluster", "proof"])
-    )
+    lines = _mark_lines(_similar_lines(rows, similarity, min_words))
     per_document = aggregate(
-        repeats.unionByName(floating.select(*_DOCUMENT), allowMissingColumns=True),
+        lines.union(_mark_floating(rows.mapInArrow(place_floating, _FLOATING_SCHEMA))),
         _DOCUMENT,
-        has_repeats="count(start) > 0",
+        has_repeats="count_if(start < end) > 0",
         spans="collect_list(struct(start, end)) FILTER (WHERE is_later)",
     )
     merged = per_document.withColumn("spans", merge_spans(F.col("spans")))
@@ -102,27 +97,29 @@ def _similar_lines(rows: DataFrame, similarity: Similarity, min_words: int) -> D
     return places.join(components.hinted, "id").selectExpr(*_PLACE, "component AS cluster")
 
 
-def _colliding_floating(floating: DataFrame) -> DataFrame:
-    """The place and digest of each floating paragraph whose first hash another one has too."""
-    paragraphs = floating.selectExpr("number", "inline(arrays_zip(start, end, cluster, proof))")
-    buckets = aggregate(paragraphs, ["cluster"], n="count(*)").filter("n > 1")
-    colliding = lookup_join(paragraphs, buckets, ["cluster"], "inner", rows_per_key="n")
-    documents = stage(floating.select("number", *_DOCUMENT))
-    return colliding.join(documents.hinted, "number").select(*_PLACE, "cluster", "proof")
-
-
-def _mark_later(paragraphs: DataFrame, cluster: list[str]) -> DataFrame:
-    """The paragraphs of clusters that have several places, and whether each ``is_later``."""
-    paragraphs = checkpoint(paragraphs)
-    place = f"struct({', '.join(_PLACE)})"
+def _mark_lines(lines: DataFrame) -> DataFrame:
+    """The lines of clusters that have several places, and whether each ``is_later``."""
+    lines, place = checkpoint(lines), f"struct({', '.join(_PLACE)})"
     clusters = aggregate(
-        paragraphs, cluster, earliest=f"min({place})", latest=f"max({place})", n="count(*)"
+        lines, ["cluster"], earliest=f"min({place})", latest=f"max({place})", n="count(*)"
     )
     repeated = clusters.filter("earliest != latest").drop("latest")
-    joined = lookup_join(paragraphs, repeated, cluster, "inner", rows_per_key="n")
+    joined = lookup_join(lines, repeated, ["cluster"], "inner", rows_per_key="n")
     return joined.selectExpr(*_PLACE, f"{place} != earliest AS is_later")
 
 
+def _mark_floating(paragraphs: DataFrame) -> DataFrame:
+    """The same for floating paragraphs, plus the empty ones that stand for their documents.
+
+    However common a passage is, its window holds only one row from each ``_settle_locally``.
+    """
+    cluster, place = Window.partitionBy("cluster", "proof").orderBy(*_PLACE), F.struct(*_PLACE)
+    is_later = F.col("is_later") | (F.rank().over(cluster) > 1)
+    has_repeats = F.col("has_repeats") | (F.lead(place).over(cluster) != place)
+    marked = paragraphs.withColumns({"is_later": is_later, "has_repeats": has_repeats})
+    return marked.filter("is_later OR has_repeats OR start = end").select(*_PLACE, "is_later")
+
+
 def _sketch_lines(
     batches: Iterable[pa.RecordBatch], similarity: Similarity, min_words: int
 ) -> Iterator[pa.RecordBatch]:
@@ -139,11 +136,47 @@ def _sketch_lines(
 def _place_floating(
     batches: Iterable[pa.RecordBatch], length: int, slack: int
 ) -> Iterator[pa.RecordBatch]:
+    waiting = []
     for batch in slices(batches):
         words = Words.of(batch["text"])
         firsts, clusters, proofs = floating_paragraphs(words, length, slack)
-        _, starts, ends = words.locate(firsts, firsts + length)
-        offsets = np.searchsorted(firsts, words.offsets)
-        columns = {"start": starts, "end": ends, "cluster": clusters, "proof": proofs}
-        lists = {name: list_array(values, offsets) for name, values in columns.items()}
-        yield pa.record_batch({name: batch[name] for name in _DOCUMENT} | lists)
+        holders, starts, ends = words.locate(firsts, firsts + length)
+        documents = {name: batch[name].take(holders) for name in _DOCUMENT}
+        found = {"start": starts, "end": ends, "cluster": clusters, "proof": proofs}
+        waiting.append(pa.record_batch(documents | found))
+        yield _empty_paragraphs(batch)
+        if sum(map(len, waiting)) >= PARAGRAPHS_AT_ONCE:
+            yield from _settle_locally(pa.concat_batches(waiting))
+            waiting = []
+    if waiting:
+        yield from _settle_locally(pa.concat_batches(waiting))
+
+
+def _empty_paragraphs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One for each document, which brings those without any repeat into the result."""
+    ids, hashes = (batch[name].fill_null(0).to_numpy() for name in _DOCUMENT)
+    zeros, no = np.zeros(len(batch), np.int32), np.zeros(len(batch), bool)
+    columns = {"start": zeros, "end": zeros, "cluster": ids ^ hashes, "proof": zeros}
+    documents = {name: batch[name] for name in _DOCUMENT}
+    return pa.record_batch(documents | columns | {"has_repeats": no, "is_later": no})
+
+
+def _settle_locally(paragraphs: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Mark the repeats among these paragraphs. Only the first of each stays in its cluster."""
+    order = [(name, "ascending") for name in ("cluster", "proof", *_PLACE)]
+    ordered = paragraphs.sort_by(order, null_placement="at_start")
+    columns = dict(zip(ordered.schema.names, ordered.columns))
+    clusters = columns["cluster"].to_numpy()
+    runs = run_offsets(clusters ^ columns["proof"].to_numpy())
+    first = runs[owners(runs)]
+
+    is_later = np.zeros(len(first), bool)
+    for part in (columns["doc_id"].is_null(), *(columns[name].fill_null(0) for name in _PLACE)):
+        values = part.to_numpy(zero_copy_only=False)
+        is_later |= values != values[first]
+    has_repeats = np.zeros(len(first), bool)
+    has_repeats[first[is_later]] = True
+
+    scattered = clusters + np.arange(len(first)) - first
+    marks = {"cluster": scattered, "has_repeats": has_repeats, "is_later": is_later}
+    return pa.table(columns | marks).to_batches(max_chunksize=65_536)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from skyledger.llm import queries
+from skyledger.llm import queries, repeated_passages
 from skyledger.llm.repeated_passages import find_repeated_passages
 from skyledger.llm.spans import cut_spans
 from skyledger.sources.tables import read_table
@@ -56,6 +56,14 @@ def test_odd_texts_null_ids_and_repeated_rows(spark):
     assert (cut.count(), cut.filter("text IS NULL").count()) == (len(rows), 1)
 
 
+def test_a_common_passage_stays_once_however_the_tasks_divide_it(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PARAGRAPHS_AT_ONCE", 1000)
+    texts = [text(prose(n, 40), prose(0, 50), prose(-n - 10_000, 40)) for n in range(1, 3000)]
+    found = by_id(find_repeated_passages(documents(spark, texts)))
+    assert all(row.has_repeats for row in found.values())
+    assert [n for n in range(len(texts)) if not found[n].spans] == [0]
+
+
 def test_no_documents(spark):
     assert find_repeated_passages(documents(spark, [])).count() == 0
 
