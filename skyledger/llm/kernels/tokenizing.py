@@ -3,21 +3,32 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+import re
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from skyledger.llm.kernels.arrays import binary_array, joined_bytes, offsets_of, ranges, slices
+from skyledger.llm.kernels.arrays import binary_array, joined_bytes, offsets_of, ranges
 
 # Beyond this size the remembered words are forgotten, and the frequent ones soon return.
 MEMO_BYTES = 8 * 1024 * 1024
-_LIBRARY_BYTES = 32 * 1024
+
+_BLANKS, _STOPS = b" \n", b".,"
+_MAY_START_PIECE = bytes(byte in _BLANKS + _STOPS for byte in range(256))
+# Latin or Cyrillic letters, perhaps after a space. The split pattern leaves these in one piece.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
+# Byte-level vocabularies spell the bytes that do not print with the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = np.arange(256, dtype="<u2")
+_BYTE_SYMBOLS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 
 
 def splits_at_words(tokenizer_json: str) -> bool:
-    """Whether a text's ids are always those of its words, each taken with the white space before it.
+    """Whether a text's ids are always those of its words, each with the white space before it.
 
     That holds for byte-level BPE with the usual split pattern and nothing else in the way.
     """
@@ -29,10 +40,10 @@ def splits_at_words(tokenizer_json: str) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
-        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
-        and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+        and not model.get("dropout")
+        and all(
+            re.fullmatch(r"<[^\s.,]+>", token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in spec.get("added_tokens", [])
         )
     )
@@ -46,26 +57,21 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset in them."""
         if not self._by_word:
-            ids = [self._ids([text]) for text in texts.to_pylist()]
-            return np.fromiter(chain(*ids), np.uint32), offsets_of(list(map(len, ids)))
+            ids = [np.array(self._text_ids(text), np.uint32) for text in texts.to_pylist()]
+            return np.concatenate(ids), offsets_of(list(map(len, ids)))
 
         data, text_offsets = joined_bytes(texts)
         cuts = _word_cuts(data, text_offsets)
         numbers = self._remember(binary_array(data, cuts))
-        starts = self._offsets[numbers]
-        counts = self._offsets[numbers + 1] - starts
+        starts = self._offsets.take(numbers)
+        counts = self._offsets.take(numbers + 1) - starts
         offsets = offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
-        return self._memo[ranges(starts, counts)], offsets
+        return self._memo.take(ranges(starts, counts)), offsets
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
@@ -77,32 +83,49 @@ class Encoder:
             self._forget()
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, new = coded.dictionary, coded.dictionary[n_known:].view(pa.string())
-
-        parts = slices([pa.record_batch({"text": new})], max_bytes=_LIBRARY_BYTES)
-        encoded = chain.from_iterable(self._ids(part["text"].tolist()) for part in parts)
-        ids = np.fromiter(encoded, np.uint32)
-        # Tokens cover their words byte for byte, which tells where each word's tokens end.
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), joined_bytes(new)[1][1:])
-        self._offsets = np.concatenate([self._offsets, len(self._memo) + ends])
+        ids, offsets = self._encode_words(coded.dictionary[n_known:].view(pa.string()))
+        self._words = coded.dictionary
+        self._offsets = np.concatenate([self._offsets, len(self._memo) + offsets[1:]])
         self._memo = np.concatenate([self._memo, ids])
-        return coded.indices[n_known:].to_numpy()
-
-    def _ids(self, pieces: list[str]) -> list[int]:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [pieces], is_pretokenized=True, add_special_tokens=False
-        )
-        return encoding.ids
+        return coded.indices[n_known:].to_numpy().astype(np.intp)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words go straight to the merges, which spares most of the library's time."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, bounds = joined_bytes(words)
+        symbols = _BYTE_SYMBOLS.take(np.frombuffer(data, np.uint8)).tobytes().decode("utf-16-le")
+        ids, offsets, merge = array("I"), [0], self._tokenizer.model.tokenize
+        for plain, (start, end) in zip(is_plain.tolist(), pairwise(bounds.tolist())):
+            if plain:
+                ids.fromlist([token.id for token in merge(symbols[start:end])])
+            else:
+                ids.fromlist(self._text_ids(data[start:end].decode()))
+            offsets.append(len(ids))
+        return np.frombuffer(ids, np.uint32), np.array(offsets)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _word_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space or line feed whose predecessor is surely no white space."""
-    padded = np.frombuffer(bytes(3) + data, np.uint8)
-    blanks = np.flatnonzero((padded[3:] == ord(" ")) | (padded[3:] == ord("\n")))
-    last, second_last, third_last = padded[blanks + 2], padded[blanks + 1], padded[blanks]
+    """Places where the split pattern is sure to cut, whatever stands further to either side.
+
+    These are the ends of texts, blanks after anything but white space, stops after a letter, and
+    letters after a lone line feed.
+    """
+    padded = np.frombuffer(bytes(3) + data + bytes(1), np.uint8)
+    at = np.flatnonzero(np.frombuffer(data.translate(_MAY_START_PIECE), bool))
+    third_last, second_last, last, here, following = (padded[n:].take(at) for n in range(5))
     # Beyond ASCII, all white space starts with C2 (two bytes) or with E1 to E3 (three bytes).
-    may_be_wide_space = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    may_be_space = (last <= ord(" ")) | (second_last == 0xC2) | (third_last - 0xE1 < 3)
+    # The characters that start with C3 are letters, but for the signs for times and divided by.
+    is_letter = _is_ascii_letter(last) | ((second_last == 0xC3) & (last | 0x20 != 0xB7))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[(last > ord(" ")) & ~may_be_wide_space]] = True
+    is_cut[at] = np.where(here <= ord(" "), ~may_be_space, is_letter)
+    is_cut[at[is_cut[at] & (here == ord("\n")) & _is_ascii_letter(following)] + 1] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
+
+
+def _is_ascii_letter(codes: np.ndarray) -> np.ndarray:
+    return (codes | 0x20) - ord("a") < 26

@@ -22,7 +22,7 @@ from skyledger.llm.token_files import DEFAULT_TOKENIZER, read_tokens, write_toke
 from skyledger.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_ids
 
-FRAGMENTS = (*"   \n\n\t\r\x85\xa0 　\x1c'sé日😀.1\x00", "'ll", "the", "<|endoftext|>")
+FRAGMENTS = (*"   \n\n\t\r\x85\xa0 　\x1c'sAzé×÷ßж日😀..,1\x00", "'ll", "the", "<|endoftext|>")
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,7 +63,9 @@ def test_forgetting_the_words_changes_no_id(monkeypatch):
         assert encoded_by_word([text]) == [ids_of(text)]
 
 
-@pytest.mark.parametrize(("name", "end_id"), [(DEFAULT_TOKENIZER, 0), ("word_bpe_49k.json", 70_000)])
+@pytest.mark.parametrize(
+    ("name", "end_id"), [(DEFAULT_TOKENIZER, 0), ("word_bpe_49k.json", 70_000)]
+)
 def test_odd_rows_round_trip_in_order(spark, tmp_path, name, end_id):
     rows = [(None, "no id"), (-5, "same"), (-5, "same"), *enumerate(ODD_TEXTS)]
     write_tokens(with_ids(spark, rows), str(tmp_path), tokenizer_file(name), end_id)
