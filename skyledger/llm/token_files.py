@@ -57,9 +57,10 @@ def write_tokens(
     n_ids = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1)
 
+    keys = [*order, docs["doc_id"], F.xxhash64(whole_text(docs))]
     keyed = docs.select(
         docs["doc_id"].cast("long").alias("doc_id"),
-        F.struct(*order, docs["doc_id"] + 0, F.xxhash64(whole_text(docs))).alias("place"),
+        F.struct(*(key.alias(f"key_{n}") for n, key in enumerate(keys))).alias("place"),
         F.make_valid_utf8(whole_text(docs)).alias("text"),
     )
     tokenize = partial(
