@@ -57,7 +57,7 @@ class CirculantMinHash:
     """All coordinates of a signature from just two permutations of the shingle universe.
 
     The first scatters the shingles. Coordinate ``k`` is the least value that the second, shifted
-    round by ``k`` places, gives to any of them. So one shingle's values for all coordinates are a
+    circularly by ``k``, gives to any of them. So one shingle's values for all coordinates are a
     single contiguous stretch of that permutation.
     """
 

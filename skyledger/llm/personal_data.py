@@ -36,7 +36,7 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def passes_mod_97(iban: Column) -> Column:
-    """The check of account numbers: read round from the fifth character, with A as 10."""
+    """The check of account numbers: the first four characters go last, and A counts as 10."""
     rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4)))
     values = F.transform(F.split(rotated, ""), lambda symbol: F.conv(symbol, 36, 10).cast("int"))
     shifted_in = F.aggregate(

@@ -45,7 +45,7 @@ def similar_components(
     """
     sketches = sketches.filter("id IS NOT NULL AND size > 0")
     copies = _copies(sketches)
-    originals = sketches.join(copies.hinted, F.expr("id = b"), "left_anti")
+    originals = sketches.join(copies.hinted, F.expr("id = b AND set_low = digest"), "left_anti")
     weight = F.greatest(F.octet_length("text"), F.lit(LEAST_WEIGHT))
     candidates = checkpoint(with_text(_colliding(originals)).withColumn("weight", weight))
     candidates = _without_hopeless(candidates, similarity)
@@ -54,16 +54,17 @@ def similar_components(
     remaining = _tiles_across_components(candidates, stage(connected_components(links)))
     if remaining is not None:
         links = links.union(_verify(remaining, similarity))
-    return connected_components(links.union(copies.rows)).withColumnRenamed("node", "id")
+    components = connected_components(links.union(copies.rows.drop("digest")))
+    return components.withColumnRenamed("node", "id")
 
 
 def _copies(sketches: DataFrame) -> Sized:
-    """Links ``(a, b)`` from the first text with a shingle set to each later one."""
+    """Links ``(a, b)`` from the first text with a set's ``digest`` to each later one."""
     digest = ["set_low", "set_high"]
     repeated = aggregate(sketches, digest, a="min(id)", n="count(*)").filter("n > 1")
     digests = sketches.select("id", *digest)
     joined = lookup_join(digests, repeated, digest, "inner", rows_per_key="n")
-    return stage(joined.filter("id != a").selectExpr("a", "id AS b"))
+    return stage(joined.filter("id != a").selectExpr("a", "id AS b", "set_low AS digest"))
 
 
 def _colliding(sketches: DataFrame) -> DataFrame:

@@ -79,6 +79,12 @@ def test_dropping_keeps_columns_null_ids_and_rows_that_share_the_first_id(spark)
     ]
 
 
+def test_an_id_with_two_texts_has_the_links_of_both(spark):
+    first, second = (" ".join(prose(seed, 60)) for seed in (5, 6))
+    docs = with_ids(spark, [(1, first), (2, first), (2, second), (3, f"{second} more")])
+    assert [row.component_id for row in near_duplicate_groups(docs).collect()] == [1] * 4
+
+
 def test_no_documents(spark):
     assert by_id(near_duplicate_groups(documents(spark, []))) == {}
 
