@@ -72,7 +72,9 @@ class GoldStage:
         return coverage
 
 
-def gold_change_feed(warehouse: Warehouse, before_id: int, after_id: int) -> DataFrame:
+def gold_change_feed(
+    warehouse: Warehouse, before_id: int, after_id: int, rules: Rules = Rules()
+) -> DataFrame:
     """The row counts to change in a copy of one gold snapshot to make it a copy of another."""
-    before, after = (warehouse.read(tables.GOLD, snapshot) for snapshot in (before_id, after_id))
-    return count_changes(before, after, PUBLISHED_COLUMNS)
+    snapshots = (warehouse.read(tables.GOLD, snapshot) for snapshot in (before_id, after_id))
+    return count_changes(*map(rules.names.to_standard, snapshots), PUBLISHED_COLUMNS)

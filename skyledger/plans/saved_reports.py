@@ -11,6 +11,7 @@ from skyledger.catalogue.matches import match_within
 from skyledger.catalogue.observations import SOURCE_COUNTS, summarise_sources
 from skyledger.catalogue.spectra import primary_spectra, secure_spectra
 from skyledger.functions.casts import text_to_bigint_sql
+from skyledger.functions.sql_text import quoted
 from skyledger.operators.frames import literal_frame, side_by_side, union_all
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint
@@ -134,18 +135,21 @@ def run_counts(warehouse: Warehouse, rules: Rules = Rules()) -> DataFrame:
     return union_all([SavedRun(warehouse, n, rules).counts() for n in range(last + 1)])
 
 
-def reconcile_layers(warehouse: NamedWarehouse, raw_spectra: str = tables.RAW_SPECTRA) -> DataFrame:
+def reconcile_layers(warehouse: NamedWarehouse, rules: Rules = Rules()) -> DataFrame:
     """Each source's rows in bronze, silver and gold, and its matched spectra, by table name."""
-    name = warehouse.sql_name
+    name, source = warehouse.sql_name, quoted(rules.names.own("id_new"))
+    raw_spectra = warehouse.snapshot(tables.SPECTRA).inputs[0]
     bronze = warehouse.snapshot(tables.OBSERVATIONS).inputs
     objid = text_to_bigint_sql("string(objid)")
+    raw = " UNION ALL ".join(f"SELECT string({source}) AS id_new FROM {name(t)}" for t in bronze)
     return warehouse.spark.sql(f"""
-        WITH raw AS ({" UNION ALL ".join(f"SELECT id_new FROM {name(table)}" for table in bronze)}),
+        WITH raw AS ({raw}),
         objects AS (SELECT {objid} AS objid, count(*) AS n FROM {name(raw_spectra)} GROUP BY 1),
         layers AS (
             SELECT id_new, 'bronze' AS layer, 0L AS n FROM raw
-            UNION ALL SELECT id_new, 'silver', 0 FROM {name(tables.OBSERVATIONS)}
-            UNION ALL SELECT id_new, 'gold', IF(is_newly_added_specz, 1, 0) FROM {name(tables.GOLD)}
+            UNION ALL SELECT {source}, 'silver', 0 FROM {name(tables.OBSERVATIONS)}
+            UNION ALL SELECT {source}, 'gold', IF(is_newly_added_specz, 1, 0)
+                FROM {name(tables.GOLD)}
             UNION ALL SELECT id_new, 'match', n FROM {name(tables.MATCHES)} matches
                 LEFT JOIN objects ON matches.objid <=> objects.objid WHERE is_matched)
         SELECT

@@ -52,5 +52,5 @@ def learned_match_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_observation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passing observations that look unlike their band and programme, most suspicious first."""
+    """Every passing observation, ranked by how unlike its band and programme it looks."""
     return observation_anomalies(Inputs(spark, data_dir).flagged)
