@@ -41,9 +41,7 @@ class Sized:
         spark = self.rows.sparkSession
         if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
             return False
-        heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        default = min(BROADCAST_LIMIT_BYTES, heap_bytes // _HEAP_BYTES_PER_BROADCAST_BYTE)
-        return self.n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+        return self.n_bytes <= broadcast_limit(spark)
 
     @property
     def hinted(self) -> DataFrame:
@@ -51,6 +49,13 @@ class Sized:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of rows that one broadcast may hold."""
+    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    default = min(BROADCAST_LIMIT_BYTES, heap_bytes // _HEAP_BYTES_PER_BROADCAST_BYTE)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
