@@ -13,7 +13,8 @@ from skyledger.llm.kernels.arrays import slices
 from skyledger.llm.kernels.minhash import SKETCH_SCHEMA, CirculantMinHash, Similarity
 from skyledger.llm.kernels.words import Words, hashed_shingles
 from skyledger.llm.similar_sets import similar_components
-from skyledger.operators.staging import checkpoint, stage
+from skyledger.operators.key_filter import split_by_keys
+from skyledger.operators.staging import Sized, checkpoint, stage
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -31,9 +32,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sketches = checkpoint(
         rows.mapInArrow(partial(_sketch, similarity=similarity), f"id long, {SKETCH_SCHEMA}")
     )
-    components = similar_components(
-        sketches, lambda wanted: rows.join(stage(wanted).hinted, "id"), similarity
-    )
+
+    def with_text(wanted: Sized) -> DataFrame:
+        return split_by_keys(rows, wanted, ["id"]).possible.join(wanted.hinted, "id")
+
+    components = similar_components(sketches, with_text, similarity)
     return sketches.join(stage(components).hinted, "id", "left").selectExpr(
         "id AS doc_id",
         "size AS n_shingles",
@@ -45,8 +48,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
     groups = near_duplicate_groups(docs, similarity)
-    dropped = stage(groups.filter("NOT kept").select("doc_id")).hinted
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = stage(groups.filter("NOT kept").select("doc_id"))
+    suspects, unique = split_by_keys(docs, dropped, ["doc_id"])
+    is_dropped = docs["doc_id"] == dropped.rows["doc_id"]
+    return suspects.join(dropped.hinted, is_dropped, "left_anti").union(unique)
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

@@ -26,8 +26,9 @@ from skyledger.llm.kernels.words import Words, hashed_shingles
 from skyledger.llm.similar_sets import similar_components
 from skyledger.llm.spans import merge_spans, total_length
 from skyledger.operators.joins import join_null_safe, lookup_join
+from skyledger.operators.key_filter import split_by_keys
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import checkpoint, stage
+from skyledger.operators.staging import Sized, checkpoint, stage
 
 PARAGRAPH_SIMILARITY = Similarity(rows_per_band=4, miss_rate=1e-3)
 # A task compares this many floating paragraphs among themselves before any is shuffled.
@@ -84,17 +85,20 @@ def _similar_lines(rows: DataFrame, similarity: Similarity, min_words: int) -> D
     )
     places = lines.select("id", *_PLACE)
 
-    def with_text(wanted: DataFrame) -> DataFrame:
-        placed = places.join(stage(wanted).hinted, "id")
-        fields = ", ".join([*wanted.columns, "start", "end"])
-        by_document = stage(aggregate(placed, _DOCUMENT, lines=f"collect_list(struct({fields}))"))
-        found = join_null_safe(rows, by_document.hinted, _DOCUMENT, "inner")
+    def with_place(wanted: Sized) -> DataFrame:
+        return split_by_keys(places, wanted, ["id"]).possible.join(wanted.hinted, "id")
+
+    def with_text(wanted: Sized) -> DataFrame:
+        listed = f"collect_list(struct({', '.join(wanted.rows.columns)}, start, end))"
+        by_document = stage(aggregate(with_place(wanted), _DOCUMENT, lines=listed))
+        holders = split_by_keys(rows, by_document, _DOCUMENT).possible
+        found = join_null_safe(holders, by_document.hinted, _DOCUMENT, "inner")
         return found.selectExpr("text", "inline(lines)").selectExpr(
-            *wanted.columns, "substr(text, start + 1, end - start) AS text"
+            *wanted.rows.columns, "substr(text, start + 1, end - start) AS text"
         )
 
     components = stage(similar_components(lines, with_text, similarity))
-    return places.join(components.hinted, "id").selectExpr(*_PLACE, "component AS cluster")
+    return with_place(components).selectExpr(*_PLACE, "component AS cluster")
 
 
 def _mark_lines(lines: DataFrame) -> DataFrame:

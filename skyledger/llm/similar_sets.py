@@ -7,8 +7,8 @@
 4. Each candidate is verified against one central text, which unites near copies in linear work.
 5. Groups that still span several components have every pair across them verified.
 
-Verification runs on *tiles*: two blocks of a group, of bounded weight, in one task. A tile
-returns only a spanning forest of its links.
+Verification runs on *tiles*: two blocks of a group, of bounded weight, in one task. Tiles are
+planned on ids alone and get their texts last. A tile returns only a spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from skyledger.llm.kernels.minhash import Similarity, linked_roots
 from skyledger.llm.kernels.words import Words, hashed_shingles, numbered_shingles
 from skyledger.operators.graph import connected_components
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.key_filter import split_by_keys
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import Sized, checkpoint, stage
 
@@ -36,7 +37,7 @@ LEAST_WEIGHT = 2048
 
 
 def similar_components(
-    sketches: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: Similarity
+    sketches: DataFrame, with_text: Callable[[Sized], DataFrame], similarity: Similarity
 ) -> DataFrame:
     """The ``component``, its least id, of each ``id`` that is linked to another.
 
@@ -45,15 +46,23 @@ def similar_components(
     """
     sketches = sketches.filter("id IS NOT NULL AND size > 0")
     copies = _copies(sketches)
-    originals = sketches.join(copies.hinted, F.expr("id = b AND set_low = digest"), "left_anti")
-    weight = F.greatest(F.octet_length("text"), F.lit(LEAST_WEIGHT))
-    candidates = checkpoint(with_text(_colliding(originals)).withColumn("weight", weight))
-    candidates = _without_hopeless(candidates, similarity)
+    suspects, unique = split_by_keys(sketches, copies, {"b": F.col("id")})
+    is_copy = F.expr("id = b AND set_low = digest")
+    originals = suspects.join(copies.hinted, is_copy, "left_anti").union(unique)
+    colliding = stage(with_text(_colliding(originals)))
+    texts = colliding.reduced_to(colliding.rows.select("id", "text"))
+    candidates = aggregate(
+        colliding.rows,
+        ["id", "size", "groups"],
+        weight=f"sum(greatest(octet_length(text), {LEAST_WEIGHT}))",
+        n_texts="count(*)",
+    )
+    candidates = _without_hopeless(checkpoint(candidates), texts, similarity)
 
-    links = checkpoint(_verify(_tiles_around_hubs(candidates), similarity))
+    links = checkpoint(_verify(_filled(_tiles_around_hubs(candidates), texts), similarity))
     remaining = _tiles_across_components(candidates, stage(connected_components(links)))
     if remaining is not None:
-        links = links.union(_verify(remaining, similarity))
+        links = links.union(_verify(_filled(remaining, texts), similarity))
     components = connected_components(links.union(copies.rows.drop("digest")))
     return components.withColumnRenamed("node", "id")
 
@@ -61,60 +70,60 @@ def similar_components(
 def _copies(sketches: DataFrame) -> Sized:
     """Links ``(a, b)`` from the first text with a set's ``digest`` to each later one."""
     digest = ["set_low", "set_high"]
-    repeated = aggregate(sketches, digest, a="min(id)", n="count(*)").filter("n > 1")
-    digests = sketches.select("id", *digest)
+    repeated = stage(aggregate(sketches, digest, a="min(id)", n="count(*)").filter("n > 1"))
+    digests = split_by_keys(sketches.select("id", *digest), repeated, digest).possible
     joined = lookup_join(digests, repeated, digest, "inner", rows_per_key="n")
     return stage(joined.filter("id != a").selectExpr("a", "id AS b", "set_low AS digest"))
 
 
-def _colliding(sketches: DataFrame) -> DataFrame:
+def _colliding(sketches: DataFrame) -> Sized:
     """The texts that share a band with another, each with its ``groups``: at most one per band."""
     bands = sketches.select("id", "size", F.explode("bands").alias("band"))
-    buckets = aggregate(bands, ["band"], group="min(id)", n="count(*)").filter("n > 1")
-    members = lookup_join(bands, buckets, ["band"], "inner", rows_per_key="n")
-    return aggregate(members, ["id"], size="min(size)", groups="collect_set(group)")
+    buckets = stage(aggregate(bands, ["band"], group="min(id)", n="count(*)").filter("n > 1"))
+    shared = split_by_keys(bands, buckets, ["band"]).possible
+    members = lookup_join(shared, buckets, ["band"], "inner", rows_per_key="n")
+    return stage(aggregate(members, ["id"], size="min(size)", groups="collect_set(group)"))
 
 
 def _by_group(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("group", F.explode("groups")).drop("groups")
 
 
-def _without_hopeless(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_hopeless(candidates: DataFrame, texts: Sized, similarity: Similarity) -> DataFrame:
     """Take texts out of the crowded groups in which they provably have no link.
 
     Sets of sizes ``m`` and ``n`` are linked only if they share ``(m + n) t / (1 + t)`` shingles,
     and only if ``n >= t m``. A text can share no shingle that it alone has. ``n_own`` counts those.
     """
-    members = _by_group(candidates).select("group", "id", "size", "weight")
+    members = _by_group(candidates)
     groups = aggregate(members, ["group"], least_size="min(size)", load="sum(weight)", n="count(*)")
     crowded = stage(groups.filter(f"load > {BLOCK_BYTES}"))
     if not crowded.n_rows:
         return candidates.withColumn("n_own", F.lit(0))
 
     crowd = checkpoint(lookup_join(members, crowded, ["group"], "inner", rows_per_key="n"))
-    crowd_texts = candidates.join(stage(crowd.select("id").distinct()).hinted, "id", "left_semi")
-    shingles = crowd_texts.select("id", "text").mapInArrow(
+    ids = stage(crowd.select("id").distinct())
+    crowd_texts = split_by_keys(texts.rows, ids, ["id"]).possible.join(ids.hinted, "id")
+    shingles = crowd_texts.mapInArrow(
         partial(_shingle_holders, width=similarity.shingle_words), "shingle long, id long"
     )
     holders = aggregate(shingles, ["shingle"], id="min(id)", n="count(*)")
-    own = holders.filter("n = 1 AND id IS NOT NULL").selectExpr("id", "1 AS n_own", "0 AS n_texts")
-    counted = own.union(crowd_texts.selectExpr("id", "0", "1"))
+    own = aggregate(holders.filter("n = 1 AND id IS NOT NULL"), ["id"], n_own="count(*)")
     # Where several texts share an id, their counts cannot be told apart and prove nothing.
-    n_own = aggregate(counted, ["id"], n_own="if(sum(n_texts) = 1, sum(n_own), 0)")
+    n_own = F.expr("if(n_texts = 1, coalesce(n_own, 0), 0)")
 
     p, q = similarity.ratio.as_integer_ratio()
     too_few_shared = (
         f"(size - n_own) * {q} < size * {p} OR (size - n_own) * {p + q} < (size + least_size) * {p}"
     )
     verdicts = aggregate(
-        crowd.join(n_own, "id"),
+        crowd.join(own, "id", "left").withColumn("n_own", n_own),
         ["id"],
         n_own="max(n_own)",
         hopeless=f"collect_list(group) FILTER (WHERE {too_few_shared})",
     )
     judged = candidates.join(stage(verdicts).hinted, "id", "left").selectExpr(
         "id",
-        "text",
         "weight",
         "coalesce(n_own, 0) AS n_own",
         "coalesce(array_except(groups, hopeless), groups) AS groups",
@@ -154,11 +163,11 @@ def _tiles_across_components(candidates: DataFrame, components: Sized) -> DataFr
 
 
 def _tiles(members: DataFrame, plan: Sized, among_others: bool) -> DataFrame:
-    """Copy each member into its tiles. A group's core has the blocks below 0, the others the rest.
+    """List each member in its tiles. A group's core has the blocks below 0, the others the rest.
 
     Every other block meets every core block, and with ``among_others`` also every other block.
     """
-    members = members.select("group", "label", "id", "text")
+    members = members.select("group", "label", "id")
     counted = lookup_join(members, plan, ["group"], "inner", rows_per_key="n").selectExpr(
         "*",
         f"ceil(core_load / {BLOCK_BYTES}) AS n_core",
@@ -171,7 +180,16 @@ def _tiles(members: DataFrame, plan: Sized, among_others: bool) -> DataFrame:
         f"explode(if(label = core, sequence(0L, n_other - 1), sequence(-n_core, {last_met}))) met",
     )
     tile = "xxhash64(group, least(block, met), greatest(block, met)) AS tile"
-    return paired.filter("block != met").selectExpr(tile, "id", "text")
+    return paired.filter("block != met").selectExpr(tile, "id")
+
+
+def _filled(tiles: DataFrame, texts: Sized) -> DataFrame:
+    """The tiles with their texts. One that is in very many, such as a hub, is a hot key here."""
+    listed = stage(tiles)
+    if listed.fits_broadcast:
+        return texts.rows.join(listed.hinted, "id")
+    needed = split_by_keys(texts.rows, listed, ["id"]).possible
+    return lookup_join(listed.rows, texts.reduced_to(needed), ["id"], "inner")
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:

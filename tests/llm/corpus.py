@@ -15,6 +15,7 @@ from skyledger.operators.frames import literal_frame
 CLASHING_NAMES = (
     *("id", "score", "spans", "size", "text_hash", "kept", "start", "end", "group", "n", "row"),
     *("slot", "offset", "place", "toxic", "host", "path", "label", "shard", "_size", "a.b"),
+    *("block", "words"),
 )
 
 ODD_TEXTS = (

@@ -68,7 +68,7 @@ def test_texts_that_share_only_a_passage_are_not_compared_in_pairs(spark, monkey
     assert sum(n_verified) < 100
 
 
-def test_dropping_keeps_columns_null_ids_and_rows_that_share_the_first_id(spark):
+def test_dropping_keeps_columns_null_ids_and_rows_that_share_the_first_id(spark, either_size):
     text = " ".join(prose(4, 60))
     rows = [(1, text), (1, text), (2, text + " more"), (2, "other"), (None, text), (3, None)]
     docs = with_ids(spark, rows)
