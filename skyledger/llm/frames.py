@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import literal_frame
-from skyledger.operators.staging import checkpoint
+from skyledger.operators.key_filter import Split, split_by_keys
+from skyledger.operators.staging import Sized, checkpoint
 
 
 def whole_text(docs: DataFrame) -> Column:
@@ -33,6 +34,12 @@ def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
 
 
+def split_by_findings(docs: DataFrame, findings: Sized) -> Split:
+    """The documents that may be the ``same_document`` as a finding, and those that need no join."""
+    keys = {"doc_id": docs["doc_id"], "text_hash": F.xxhash64(whole_text(docs))}
+    return split_by_keys(docs, findings, keys)
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import quoted
-from skyledger.llm.frames import same_document
+from skyledger.llm.frames import same_document, split_by_findings
 from skyledger.operators.staging import stage
 
 
@@ -20,14 +20,19 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
 def merge_spans(spans: Column) -> Column:
     """The spans in order, joined where they overlap or touch. Other fields are the first one's."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        joined = F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))
-        appended = F.concat(merged, F.array(span))
-        return F.when(span["start"] <= last["end"], joined).otherwise(appended)
+    # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
+    def merge(ordered: Column, ends: Column) -> Column:
+        def gap_before(index: Column) -> Column:
+            return F.coalesce(F.get(ordered, index)["start"] > F.get(ends, index - 1), F.lit(True))
 
-    return once(F.sort_array(spans), lambda all_: F.aggregate(all_, F.slice(all_, 1, 0), add))
+        firsts = F.filter(ordered, lambda _, index: gap_before(index))
+        lasts = F.filter(ends, lambda _, index: gap_before(index + 1))
+        return F.zip_with(firsts, lasts, lambda first, end: first.withField("end", end))
+
+    def with_ends(ordered: Column) -> Column:
+        return once(F.sort_array(ordered["end"]), lambda ends: merge(ordered, ends))
+
+    return once(F.sort_array(spans), with_ends)
 
 
 def total_length(spans: Column) -> Column:
@@ -54,8 +59,9 @@ def cut_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     Every row and column stays. Only ``text`` changes, and a null text stays null.
     """
-    cuts = stage(findings.filter("size(spans) > 0").select("doc_id", "text_hash", "spans")).hinted
+    staged = stage(findings.filter("size(spans) > 0").select("doc_id", "text_hash", "spans"))
+    (suspects, untouched), cuts = split_by_findings(docs, staged), staged.hinted
     shortened = replace_spans(docs["text"], cuts["spans"], lambda _: F.lit(""))
     text = F.when(cuts["spans"].isNull(), docs["text"]).otherwise(shortened).alias("text")
     columns = [text if name == "text" else docs[quoted(name)] for name in docs.columns]
-    return docs.join(cuts, same_document(docs, cuts), "left").select(*columns)
+    return suspects.join(cuts, same_document(docs, cuts), "left").select(*columns).union(untouched)
