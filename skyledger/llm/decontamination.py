@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import hashed_texts, same_document, whole_text
+from skyledger.llm.frames import hashed_texts, same_document, split_by_findings, whole_text
 from skyledger.llm.kernels.arrays import list_array, offsets_of, ranges, slices
 from skyledger.llm.kernels.fm_index import NO_SYMBOL, FmIndex
 from skyledger.llm.kernels.words import LETTERS_AND_DIGITS, Words
@@ -75,8 +75,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which no benchmark window occurs. To keep their other text, use ``cut_spans``."""
     findings = find_contamination(docs, benchmark, window_words)
-    hit = stage(findings.filter("n_hit > 0").select("doc_id", "text_hash")).hinted
-    return docs.join(hit, same_document(docs, hit), "left_anti")
+    hit = stage(findings.filter("n_hit > 0").select("doc_id", "text_hash"))
+    suspects, clean = split_by_findings(docs, hit)
+    return suspects.join(hit.hinted, same_document(docs, hit.rows), "left_anti").union(clean)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from skyledger.llm.kernels.arrays import list_array, owners, run_offsets, slices
 from skyledger.llm.kernels.lexicon import Folding, Matcher
 from skyledger.llm.kernels.words import Words
 from skyledger.operators.frames import literal_frame
+from skyledger.operators.key_filter import split_by_keys
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint, stage
 
@@ -106,7 +107,7 @@ def learn_lexicon(
     sample = stage(drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples), n_toxic="sum(toxic)")
     if not sample.metrics["n_toxic"]:
         return Lexicon({}, exceptions=exceptions)
-    labelled = texts(docs).join(sample.hinted, "doc_id")
+    labelled = split_by_keys(texts(docs), sample, ["doc_id"]).possible.join(sample.hinted, "doc_id")
     examples = labelled.select("toxic", F.make_valid_utf8("text").alias("text"))
 
     folding = Folding()

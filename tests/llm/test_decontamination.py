@@ -49,7 +49,7 @@ def test_no_window_reaches_across_documents_or_over_an_unknown_word(spark):
     assert find_contamination(docs, benchmark(spark, [(1, "a b c")])).filter("n_hit > 0").isEmpty()
 
 
-def test_spans_are_merged_and_cut_or_their_documents_dropped(spark):
+def test_spans_are_merged_and_cut_or_their_documents_dropped(spark, either_size):
     quoting = "😀 é: Red, green; BLUE gold! plain red green blue."
     rows = [(1, quoting), (1, quoting), (None, quoting), (1, "red green"), (2, None)]
     docs = with_ids(spark, rows)
