@@ -37,10 +37,14 @@ def floating_paragraphs(
     picked = np.zeros(len(hashes), bool)
     picked[windows + (least - windows) % period] = True
     firsts = np.flatnonzero(picked)
+    return firsts, *run_digests(words, firsts, length)
 
+
+def run_digests(words: Words, firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes, of 64 and 32 bits, of each run of ``length`` words."""
     multipliers = mix(np.arange(2 * length, dtype=np.uint64)).reshape(length, 2) | 1
-    digests = hashes[firsts[:, None] + np.arange(length)] @ multipliers
-    return firsts, digests[:, 0].astype(np.int64), (digests[:, 1] >> 32).astype(np.int32)
+    digests = words.hashes[firsts[:, None] + np.arange(length)] @ multipliers
+    return digests[:, 0].astype(np.int64), (digests[:, 1] >> 32).astype(np.int32)
 
 
 def _over_runs(values: np.ndarray, width: int, combine) -> np.ndarray:

@@ -3,9 +3,10 @@
 A paragraph is a line of text. Paragraphs that collide in a band are verified by exact Jaccard
 similarity and clustered into components, of which only the first paragraph stays.
 
-A passage pasted into the middle of a line, or over a line break, makes no two lines similar. So
-the text is also covered with *floating* paragraphs, which a sliding MinHash places by content
-alone. These overlap one another, and therefore cluster only if all their words agree.
+A passage pasted into the middle of a line, or spread over short ones, makes no two long lines
+similar. So the text is also covered with *seeds*: short floating paragraphs, which a sliding
+MinHash places by content alone. Around the seeds that repeat, every single shingle is looked up.
+The least length then applies to whole runs of repeated shingles, joined across small edits.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import hashed_texts
-from skyledger.llm.kernels.arrays import owners, run_offsets, slices
+from skyledger.llm.kernels.arrays import offsets_of, owners, run_offsets, slices
 from skyledger.llm.kernels.minhash import SKETCH_SCHEMA, CirculantMinHash, Similarity
-from skyledger.llm.kernels.paragraphs import floating_paragraphs, line_paragraphs
+from skyledger.llm.kernels.paragraphs import floating_paragraphs, line_paragraphs, run_digests
+from skyledger.llm.kernels.passages import PassageRule, covered
 from skyledger.llm.kernels.words import Words, hashed_shingles
 from skyledger.llm.similar_sets import similar_components
 from skyledger.llm.spans import merge_spans, total_length
@@ -41,6 +43,8 @@ _FLOATING_SCHEMA = (
     "doc_id long, text_hash long, start int, end int, cluster long, proof int, "
     "has_repeats boolean, is_later boolean"
 )
+_SHINGLE_SCHEMA = f"from_char int, to_char int, {_FLOATING_SCHEMA}"
+_PASSAGE_SCHEMA = "doc_id long, text_hash long, start int, end int, is_later boolean"
 
 
 def find_repeated_passages(
@@ -55,9 +59,11 @@ def find_repeated_passages(
     ``n_removed_chars`` is the length of the spans. The first occurrence, by ``doc_id`` and then by
     position, is never among them; repeats within one document count too.
 
-    No repeat of fewer than ``min_words`` words is touched. A verbatim repeat of ``sure_words`` or
-    more is always found, and at most the difference of the two is left at either end. Words are
-    compared without regard to ASCII case and white space.
+    A verbatim repeat of ``min_words`` words or more is cut from its first word to its last. A
+    repeat of ``sure_words`` or more is also found if it was edited within the similarity, wherever
+    its lines break. Shorter repeats stay unless they adjoin and reach these lengths together; their
+    earlier occurrences may then lie apart. Words are compared without regard to ASCII case and
+    white space.
 
     Null and empty texts have no paragraphs. A null id comes before all others. Rows with the same
     id and text are one document and are reported once. Other columns are ignored.
@@ -65,10 +71,13 @@ def find_repeated_passages(
     if not 1 <= min_words <= sure_words:
         raise ValueError("min_words must lie between 1 and sure_words.")
     rows = hashed_texts(docs)
-    place_floating = partial(_place_floating, length=min_words, slack=sure_words - min_words)
+    width = min(similarity.shingle_words, min_words)
+    rule = PassageRule(width, similarity.ratio, min_words, sure_words)
     lines = _mark_lines(_similar_lines(rows, similarity, min_words))
+    # An empty paragraph for each document brings those without any repeat into the result.
+    empty = rows.selectExpr(*_DOCUMENT, "0 AS start", "0 AS end", "false AS is_later")
     per_document = aggregate(
-        lines.union(_mark_floating(rows.mapInArrow(place_floating, _FLOATING_SCHEMA))),
+        lines.union(_floating_passages(rows, rule)).union(empty),
         _DOCUMENT,
         has_repeats="count_if(start < end) > 0",
         spans="collect_list(struct(start, end)) FILTER (WHERE is_later)",
@@ -112,8 +121,29 @@ def _mark_lines(lines: DataFrame) -> DataFrame:
     return joined.selectExpr(*_PLACE, f"{place} != earliest AS is_later")
 
 
+def _floating_passages(rows: DataFrame, rule: PassageRule) -> DataFrame:
+    """The same for passages that pay no heed to lines."""
+    seeds = _mark_floating(rows.mapInArrow(partial(_place_seeds, rule=rule), _FLOATING_SCHEMA))
+    listed = aggregate(
+        seeds,
+        _DOCUMENT,
+        earliest="collect_list(struct(start, end)) FILTER (WHERE NOT is_later)",
+        later="collect_list(struct(start, end)) FILTER (WHERE is_later)",
+    )
+    merged = {name: merge_spans(F.col(name)) for name in ("earliest", "later")}
+    seeded = stage(listed.withColumns(merged))
+    holders = split_by_keys(rows, seeded, _DOCUMENT).possible
+    shingles = join_null_safe(holders, seeded.hinted, _DOCUMENT, "inner").mapInArrow(
+        partial(_place_shingles, rule=rule), _SHINGLE_SCHEMA
+    )
+    matches = "sort_array(collect_list(struct(start, end, from_char, to_char, is_later)))"
+    return aggregate(_mark_floating(shingles), _DOCUMENT, matches=matches).mapInArrow(
+        partial(_join_matches, rule=rule), _PASSAGE_SCHEMA
+    )
+
+
 def _mark_floating(paragraphs: DataFrame) -> DataFrame:
-    """The same for floating paragraphs, plus the empty ones that stand for their documents.
+    """The seeds or shingles that have several places. Their ``start`` and ``end`` count shingles.
 
     However common a passage is, its window holds only one row from each ``_settle_locally``.
     """
@@ -121,7 +151,7 @@ def _mark_floating(paragraphs: DataFrame) -> DataFrame:
     is_later = F.col("is_later") | (F.rank().over(cluster) > 1)
     has_repeats = F.col("has_repeats") | (F.lead(place).over(cluster) != place)
     marked = paragraphs.withColumns({"is_later": is_later, "has_repeats": has_repeats})
-    return marked.filter("is_later OR has_repeats OR start = end").select(*_PLACE, "is_later")
+    return marked.filter("is_later OR has_repeats").drop("cluster", "proof", "has_repeats")
 
 
 def _sketch_lines(
@@ -137,18 +167,83 @@ def _sketch_lines(
         yield pa.record_batch({**documents, "start": starts, "end": ends, **sketch})
 
 
-def _place_floating(
-    batches: Iterable[pa.RecordBatch], length: int, slack: int
+def _place_seeds(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    return _settled(_seeds(batch, rule) for batch in slices(batches))
+
+
+def _place_shingles(
+    batches: Iterable[pa.RecordBatch], rule: PassageRule
 ) -> Iterator[pa.RecordBatch]:
+    return _settled(_shingles_near_seeds(batch, rule) for batch in slices(batches))
+
+
+def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """Floating paragraphs so short that two copies of a passage have one in common."""
+    words, length = Words.of(batch["text"]), max(rule.intact_words * 3 // 5, rule.width)
+    firsts, clusters, proofs = floating_paragraphs(words, length, rule.intact_words - length)
+    places = _places(batch, words, firsts, firsts + length - rule.width + 1)
+    no = np.zeros(len(firsts), bool)
+    marks = {"cluster": clusters, "proof": proofs, "has_repeats": no, "is_later": no}
+    return pa.record_batch(places | marks)
+
+
+def _shingles_near_seeds(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """Each shingle within ``sure_words`` of a repeated seed.
+
+    Those inside later seeds are known to be later themselves, and make just one row per stretch.
+    """
+    words = Words.of(batch["text"])
+
+    def around(name: str, reach: int) -> np.ndarray:
+        holders, bounds = _unnested(batch[name])
+        widened = np.stack(bounds) + [[-reach], [reach]]
+        return words.offsets[holders] + widened.clip(0, words.counts[holders] - rule.width + 1)
+
+    near = np.hstack([around(name, rule.sure_words) for name in ("earliest", "later")])
+    known, n_words = around("later", 0), len(words.starts)
+    single = np.flatnonzero(covered(*near, n_words) & ~covered(*known, n_words))
+    firsts, limits = np.hstack([[single, single + 1], known])
+    places = _places(batch, words, firsts, limits)
+    _, from_chars, to_chars = words.locate(firsts, limits + rule.width - 1)
+
+    clusters, proofs = run_digests(words, firsts, rule.width)
+    is_known = np.arange(len(firsts)) >= len(single)
+    in_seed = is_known | covered(*around("earliest", 0), n_words)[firsts]
+    marks = {"cluster": clusters, "proof": proofs, "has_repeats": in_seed, "is_later": is_known}
+    return pa.record_batch({"from_char": from_chars, "to_char": to_chars} | places | marks)
+
+
+def _places(
+    batch: pa.RecordBatch, words: Words, firsts: np.ndarray, limits: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    """For ranges of a batch's shingles, their document and where in it they start and end."""
+    holders = np.searchsorted(words.offsets, firsts, side="right") - 1
+    starts, ends = (np.stack([firsts, limits]) - words.offsets[holders]).astype(np.int32)
+    return {name: batch[name].take(holders) for name in _DOCUMENT} | {"start": starts, "end": ends}
+
+
+def _join_matches(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The passages among all of a document's matches, and those among the later ones alone."""
+    for batch in batches:
+        holders, (starts, ends, from_chars, to_chars, later) = _unnested(batch["matches"])
+        for is_later, among in ((False, np.arange(len(later))), (True, np.flatnonzero(later))):
+            found = rule.passages(holders[among], starts[among], ends[among])
+            firsts, lasts = (among[at] for at in found)
+            documents = {name: batch[name].take(holders[firsts]) for name in _DOCUMENT}
+            spans = {"start": from_chars[firsts], "end": to_chars[lasts]}
+            yield pa.record_batch(documents | spans | {"is_later": np.full(len(firsts), is_later)})
+
+
+def _unnested(lists: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For lists of structs, the row that holds each struct, and the values of each field."""
+    fields = [field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()]
+    return owners(offsets_of(lists.value_lengths().to_numpy())), fields
+
+
+def _settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = []
-    for batch in slices(batches):
-        words = Words.of(batch["text"])
-        firsts, clusters, proofs = floating_paragraphs(words, length, slack)
-        holders, starts, ends = words.locate(firsts, firsts + length)
-        documents = {name: batch[name].take(holders) for name in _DOCUMENT}
-        found = {"start": starts, "end": ends, "cluster": clusters, "proof": proofs}
-        waiting.append(pa.record_batch(documents | found))
-        yield _empty_paragraphs(batch)
+    for batch in batches:
+        waiting.append(batch)
         if sum(map(len, waiting)) >= PARAGRAPHS_AT_ONCE:
             yield from _settle_locally(pa.concat_batches(waiting))
             waiting = []
@@ -156,15 +251,6 @@ def _place_floating(
         yield from _settle_locally(pa.concat_batches(waiting))
 
 
-def _empty_paragraphs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One for each document, which brings those without any repeat into the result."""
-    ids, hashes = (batch[name].fill_null(0).to_numpy() for name in _DOCUMENT)
-    zeros, no = np.zeros(len(batch), np.int32), np.zeros(len(batch), bool)
-    columns = {"start": zeros, "end": zeros, "cluster": ids ^ hashes, "proof": zeros}
-    documents = {name: batch[name] for name in _DOCUMENT}
-    return pa.record_batch(documents | columns | {"has_repeats": no, "is_later": no})
-
-
 def _settle_locally(paragraphs: pa.RecordBatch) -> list[pa.RecordBatch]:
     """Mark the repeats among these paragraphs. Only the first of each stays in its cluster."""
     order = [(name, "ascending") for name in ("cluster", "proof", *_PLACE)]
@@ -174,11 +260,11 @@ def _settle_locally(paragraphs: pa.RecordBatch) -> list[pa.RecordBatch]:
     runs = run_offsets(clusters ^ columns["proof"].to_numpy())
     first = runs[owners(runs)]
 
-    is_later = np.zeros(len(first), bool)
+    is_later = columns["is_later"].to_numpy(zero_copy_only=False, writable=True)
     for part in (columns["doc_id"].is_null(), *(columns[name].fill_null(0) for name in _PLACE)):
         values = part.to_numpy(zero_copy_only=False)
         is_later |= values != values[first]
-    has_repeats = np.zeros(len(first), bool)
+    has_repeats = columns["has_repeats"].to_numpy(zero_copy_only=False, writable=True)
     has_repeats[first[is_later]] = True
 
     scattered = clusters + np.arange(len(first)) - first

@@ -43,6 +43,27 @@ def test_later_copies_are_cut_and_everything_else_stays(spark, either_size):
     assert cut[1].spans == "own"
 
 
+def test_an_edited_passage_is_cut_over_short_lines_and_inside_a_line(spark, either_size):
+    def short_lines(words: list[str]) -> str:
+        return "\n".join(text(words[at : at + 10]) for at in range(0, len(words), 10))
+
+    a, b, c, d, footer = prose(1, 60), prose(2, 50), prose(3, 50), prose(4, 50), prose(5, 30)
+    pairs = [
+        (short_lines(a), short_lines([*a[:30], "changed", *a[31:]])),
+        (text(b), text(b[:25], ["changed"], b[26:])),
+        (text(c), text(c[:25], ["added"], c[25:])),
+        (text(d), text(d[:25], d[26:])),
+        (short_lines(footer), short_lines(footer)),
+    ]
+    middles = [middle for pair in pairs for middle in pair]
+    texts = [text(prose(100 + n, 20), [m], prose(200 + n, 20)) for n, m in enumerate(middles)]
+    found = by_id(find_repeated_passages(documents(spark, texts)))
+    for n, middle in enumerate(middles):
+        assert found[n].has_repeats == (n < 8)
+        removed = [texts[n][start:end] for start, end in found[n].spans]
+        assert removed == ([middle] if n in (1, 3, 5, 7) else [])
+
+
 def test_odd_texts_null_ids_and_repeated_rows(spark):
     twice, shared = text(prose(1, 80)), text(prose(2, 80))
     rows = [*enumerate(ODD_TEXTS), (20, twice), (20, twice), (None, shared), (21, shared)]
