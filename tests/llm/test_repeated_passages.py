@@ -64,6 +64,18 @@ def test_an_edited_passage_is_cut_over_short_lines_and_inside_a_line(spark, eith
         assert removed == ([middle] if n in (1, 3, 5, 7) else [])
 
 
+def test_repeats_are_cut_to_their_very_ends_and_new_text_between_them_stays(spark):
+    passages = [text(prose(n, n)) for n in range(34, 90)]
+    texts = [
+        text(*([passage, *prose(seed + n, 10)] for n, passage in enumerate(passages)))
+        for seed in (1000, 2000)
+    ]
+    found = by_id(find_repeated_passages(documents(spark, texts)))
+    assert not found[0].spans
+    assert [texts[1][start:end] for start, end in found[1].spans] == passages[1:]
+    assert found[1].n_removed_chars == sum(map(len, passages[1:]))
+
+
 def test_odd_texts_null_ids_and_repeated_rows(spark):
     twice, shared = text(prose(1, 80)), text(prose(2, 80))
     rows = [*enumerate(ODD_TEXTS), (20, twice), (20, twice), (None, shared), (21, shared)]
