@@ -7,6 +7,9 @@ number of slots, each source is then less than one block away from its share.
 
 That order repeats with a bounded period, so each document finds its slot by a lookup and the
 corpus is never walked in sequence.
+
+Tempered sources too many for that period take their turns as one pool, which hands its slots down
+a binary tree. Each fork keeps both of its sides within half a block of their share.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
@@ -24,25 +27,39 @@ from pyspark.sql import functions as F
 from skyledger.functions.sql_text import quoted
 from skyledger.llm.frames import same_document, whole_text, with_offsets
 from skyledger.operators.frames import literal_frame
-from skyledger.operators.joins import join_null_safe
+from skyledger.operators.joins import join_null_safe, lookup_join
 from skyledger.operators.keys import aggregate
+from skyledger.operators.ranking import rank_within
 from skyledger.operators.staging import checkpoint, stage
 
 # Weights are rounded to whole parts of this many slots. All numbers up to 10 divide it, and 100.
 PERIOD = 100_800
 
 
+@dataclass(frozen=True)
+class Tempering:
+    """A source of ``x`` times the mean size gives at most ``x ** exponent`` times the mean."""
+
+    mean: float
+    exponent: float
+
+    def amount(self, size: Column) -> Column:
+        return F.least(size, self.mean * (size / self.mean) ** self.exponent)
+
+
 @dataclass(frozen=True)
 class Targets:
     """How much of each source a mix holds.
 
     Sources that ``weights`` does not name are pooled as one, with ``other_weight``. ``total`` is
-    the size of the mix; by default, the largest in which no source runs out.
+    the size of the mix; by default, the largest in which no source runs out. With ``tempering``,
+    each pooled source has its own part of the pool, in proportion to its tempered size.
     """
 
     weights: Mapping[str | None, float]
     other_weight: float = 0.0
     total: float | None = None
+    tempering: Tempering | None = field(default=None, compare=False)
 
     def __post_init__(self):
         if not all(0 <= each < math.inf for each in [*self.weights.values(), self.other_weight]):
@@ -57,16 +74,19 @@ def tempered_targets(
     """Targets that keep sources of up to the mean size whole, and thin out the larger ones.
 
     A source of ``x`` times the mean size contributes ``x ** exponent`` times the mean. The largest
-    ``max_sources`` get a weight of their own; any others are pooled and kept whole.
+    ``max_sources`` are named; any others are tempered alike, but their weights stay distributed.
     """
     sizes = stage(aggregate(_sized(docs, size), ["source"], size="sum(size)"), total="sum(size)")
     if not sizes.n_rows:
         return Targets({})
-    mean = sizes.metrics["total"] / sizes.n_rows
-    largest = sizes.rows.orderBy(F.desc("size"), "source").limit(max_sources).collect()
-    amounts = {source: min(n, mean * (n / mean) ** exponent) for source, n in largest}
-    pooled = sizes.metrics["total"] - sum(n for _, n in largest)
-    return Targets(amounts, pooled, sum(amounts.values()) + pooled)
+    tempering = Tempering(sizes.metrics["total"] / sizes.n_rows, exponent)
+    tempered = sizes.rows.withColumn("amount", tempering.amount(F.col("size")))
+    tempered = tempered.withColumn("whole", _whole_amount(tempering))
+    largest = tempered.orderBy(F.desc("size"), "source").limit(max_sources).collect()
+    amounts, pooled = {row.source: row.amount for row in largest}, 0
+    if sizes.n_rows > max_sources:
+        pooled = tempered.agg(F.sum("whole")).first()[0] - sum(row.whole for row in largest)
+    return Targets(amounts, pooled, sum(amounts.values()) + pooled, tempering)
 
 
 def schedule_mix(
@@ -110,14 +130,16 @@ def schedule_mix(
     )
     turns = literal_frame(spark, pfair_period(quotas), "stream int, turn long, slot_in_period long")
 
-    laid_out = with_offsets(streamed, ["stream", "draw", "doc_id"], F.col("size"), "at")
+    is_divided = bool(targets.tempering and supplies[-1] and quotas[-1])
+    undivided = streamed.filter(f"stream < {len(names)}") if is_divided else streamed
+    laid_out = with_offsets(undivided, ["stream", "draw", "doc_id"], F.col("size"), "at")
     blocks = (
         laid_out.join(F.broadcast(streams), "stream")
         .selectExpr("*", "at - stream_start AS offset", "nullif(quota, 0) AS n_turns")
         .selectExpr("*", f"offset DIV {block_size} AS block")
         .selectExpr("*", "block % n_turns AS turn")
     )
-    return blocks.join(F.broadcast(turns), ["stream", "turn"], "left").selectExpr(
+    schedule = blocks.join(F.broadcast(turns), ["stream", "turn"], "left").selectExpr(
         "doc_id",
         "text_hash",
         "source",
@@ -130,6 +152,27 @@ def schedule_mix(
         f"block DIV n_turns * {period} + slot_in_period AS slot",
         "offset < share AS selected",
     )
+    if not is_divided:
+        return schedule
+
+    pool = _divide_pool(streamed.filter(f"stream = {len(names)}"), targets.tempering, block_size)
+    pool = pool.join(F.broadcast(streams), "stream").selectExpr(
+        "*",
+        "pool_block % quota AS turn",
+        "CAST(amount AS decimal(38)) * quota AS n_turns",
+        f"CAST(pool_amount AS decimal(38)) * {period} AS n_slots",
+    )
+    pool_schedule = pool.join(F.broadcast(turns), ["stream", "turn"]).selectExpr(
+        *documents.columns,
+        "double(n_turns) / double(n_slots) AS weight",
+        "offset",
+        "block",
+        "block * n_slots DIV n_turns AS release",
+        "((block + 1) * n_slots + n_turns - 1) DIV n_turns AS deadline",
+        f"pool_block DIV quota * {period} + slot_in_period AS slot",
+        "offset < bround(amount * (share / pool_amount)) AS selected",
+    )
+    return schedule.unionByName(pool_schedule)
 
 
 def apply_mix(docs: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -163,6 +206,43 @@ def pfair_period(quotas: Sequence[int]) -> list[tuple[int, int, int]]:
     return order
 
 
+def _divide_pool(documents: DataFrame, tempering: Tempering, block_size: int) -> DataFrame:
+    """Add ``offset`` and ``block`` within the source, and that block's place as ``pool_block``.
+
+    The source's part of the pool is ``amount`` out of ``pool_amount``.
+    """
+    sizes = aggregate(documents, ["source"], size="sum(size)")
+    sources = stage(sizes.withColumn("amount", _whole_amount(tempering)), total="sum(amount)")
+    started = with_offsets(sources.rows, ["source"], F.col("size"), "source_start")
+    leaves = rank_within(started.withColumn("order", -F.col("amount")), [], ["order", "source"])
+    top = max((sources.n_rows - 1).bit_length() - 1, 0)
+    steps = leaves.selectExpr("*", f"explode(sequence(0, {top})) AS level").selectExpr(
+        "source", "amount", "source_start", "level", "shiftright(rank - 1, level) AS node"
+    )
+    nodes = aggregate(steps, ["level", "node"], own="sum(amount)", n="count(*)").selectExpr(
+        "*", "sum(own) OVER (PARTITION BY level, node DIV 2) AS fork"
+    )
+    paths = aggregate(
+        lookup_join(steps, nodes, ["level", "node"], "inner", rows_per_key="n"),
+        ["source", "amount", "source_start"],
+        path="sort_array(collect_list(struct(level, node % 2 AS side, own, fork)))",
+    )
+    # A side's turn k is the fork's turn (k + 1/2) * fork / own; ``side`` settles the ties.
+    climb = "(k, s) -> (CAST(2 * k + 1 AS decimal(38)) * s.fork - s.side) DIV (2 * s.own)"
+    laid_out = with_offsets(documents, ["source", "draw", "doc_id"], F.col("size"), "at")
+    return (
+        lookup_join(laid_out, paths, ["source"], "inner")
+        .selectExpr("*", "at - source_start AS offset")
+        .selectExpr("*", f"offset DIV {block_size} AS block")
+        .selectExpr("*", f"aggregate(path, block, {climb}) AS pool_block")
+        .withColumn("pool_amount", F.lit(sources.metrics["total"]))
+    )
+
+
+def _whole_amount(tempering: Tempering) -> Column:
+    return F.greatest(F.bround(tempering.amount(F.col("size"))).cast("long"), F.lit(1))
+
+
 def _shares(targets: Targets, supplies: Sequence[int]) -> list[int]:
     """How much the mix takes from each stream."""
     weights = [*targets.weights.values(), targets.other_weight]

@@ -78,6 +78,24 @@ def test_tempering_thins_large_sources_and_pools_the_unnamed(spark):
     assert chosen == {"a": 200, "b": 40, "c": 30, "d": 20, "e": 10}
 
 
+def test_pooled_sources_are_tempered_and_scheduled_one_by_one(spark):
+    small = {f"small{n}": 10 for n in range(9)} | {"tiny": 5}
+    docs = corpus(spark, sized(a=576, b=400, c=324, d=5, **small))
+    targets = tempered_targets(docs, size=F.lit(1), max_sources=1)
+    rows = schedule_mix(docs, targets, block_size=1, size=F.lit(1)).orderBy("slot").collect()
+    assert len({row.slot for row in rows}) == len(rows) == 1400
+
+    amounts, served = Counter(a=240, b=200, c=180, d=5, **small), Counter()
+    for slot, row in enumerate(row for row in rows if row.selected):
+        assert (row.slot, row.block) == (slot, served[row.source])
+        assert row.weight == pytest.approx(amounts[row.source] / amounts.total())
+        assert row.release == row.block * amounts.total() // amounts[row.source]
+        served[row.source] += 1
+        for source, amount in amounts.items():
+            assert abs(served[source] - (slot + 1) * amount / amounts.total()) < 2
+    assert served == amounts
+
+
 def test_odd_rows_are_laid_end_to_end(spark):
     rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "twice", "a")] * 2
     docs = corpus(spark, rows)
