@@ -2,7 +2,8 @@
 
 The model predicts an *outcome*: first its class, then its place in that class. A frequent word is
 an outcome by itself, and rarer words share one by their ending. Each feature of the history is
-hashed to one row of a table, which holds a weight for every choice of a softmax.
+hashed to one row of a table, which holds a weight for every choice of a softmax. Histories consist
+of the words themselves, however rare; outcomes stand in for them only if no words are given.
 """
 
 from __future__ import annotations
@@ -55,9 +56,12 @@ class Maxent:
         self._softmax_salts = mix(np.arange(len(rates), dtype=np.uint64)).view(np.int64)
         self._ones = np.ones(self._n_classes, np.float32)
 
-    def log10_probabilities(self, outcomes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Of each outcome, given those before it in its text."""
-        features, logs = _features(outcomes, offsets), np.empty(len(outcomes))
+    def log10_probabilities(
+        self, outcomes: np.ndarray, offsets: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Of each outcome, given the words before it in its text."""
+        features = _features(outcomes if words is None else words, offsets)
+        logs = np.empty(len(outcomes))
         for start in range(0, len(outcomes), TOKENS_PER_STEP):
             part = slice(start, start + TOKENS_PER_STEP)
             _, chosen, probabilities = self._predict(features[:, part], outcomes[part])
@@ -65,10 +69,15 @@ class Maxent:
         return logs
 
     def learn(
-        self, outcomes: np.ndarray, offsets: np.ndarray, squares: np.ndarray, rate: float
+        self,
+        outcomes: np.ndarray,
+        offsets: np.ndarray,
+        squares: np.ndarray,
+        rate: float,
+        words: np.ndarray | None = None,
     ) -> None:
         """AdaGrad steps over these tokens. ``squares`` sums each row's squared gradients."""
-        features = _features(outcomes, offsets)
+        features = _features(outcomes if words is None else words, offsets)
         shuffled = np.random.default_rng(len(outcomes)).permutation(len(outcomes))
         for start in range(0, len(outcomes), TOKENS_PER_STEP):
             part = shuffled[start : start + TOKENS_PER_STEP]
@@ -108,11 +117,11 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Non
     np.add.at(table.view(np.complex64).ravel(), cells.ravel(), values.view(np.complex64).ravel())
 
 
-def _features(outcomes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _features(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One hash per feature and token. What lies before the start of a text counts as 0."""
     places = ranges(0, np.diff(offsets))
-    marked = outcomes.astype(np.uint64) + 1
-    hashes = np.empty((len(FEATURES), len(outcomes)), np.uint64)
+    marked = words.astype(np.uint64) + 1
+    hashes = np.empty((len(FEATURES), len(words)), np.uint64)
     for number, distances in enumerate(FEATURES):
         hashes[number] = number << 32
         for distance in distances:

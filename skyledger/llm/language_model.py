@@ -28,11 +28,13 @@ from skyledger.llm.kernels.arrays import binary_array, joined_bytes, list_array,
 from skyledger.llm.kernels.maxent import Maxent, Tokens
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
-from skyledger.operators.staging import Sized, checkpoint, stage
+from skyledger.operators.staging import BROADCAST_LIMIT_BYTES, Sized, checkpoint, stage
 
 SMOOTHING = 0.5
 
 _ROWS_PER_BLOCK = 64
+_LEAST_TABLE_BITS = 16
+_TOKENS_PER_ROW = 256
 _COUNTED_BYTES = 4 * 1024 * 1024
 # Damps the first steps of a row, which would otherwise learn a single example by heart.
 _INITIAL_SQUARES = 16.0
@@ -42,15 +44,19 @@ _INITIAL_SQUARES = 16.0
 class ModelSettings:
     """The model has ``n_classes`` squared outcomes, and ``2 ** table_bits`` rows of weights.
 
+    By default the table grows with the training tokens, as far as ``max_table_bytes``: every task
+    holds it in memory.
+
     Training passes over all texts once, in ``n_updates`` parts. Within a part each task takes
     gradient steps on its own texts, and the tasks' changes are then averaged.
     """
 
     n_classes: int = 32
-    table_bits: int = 16
+    table_bits: int | None = None
     n_updates: int = 3
     learning_rate: float = 0.5
     max_broadcast_words: int = 1 << 19
+    max_table_bytes: int = BROADCAST_LIMIT_BYTES
 
     def __post_init__(self):
         if self.n_classes < 2 or self.n_classes % 2:
@@ -61,6 +67,14 @@ class ModelSettings:
         """The first half of the outcomes are endings; the others are the most frequent words."""
         return self.n_classes**2 // 2
 
+    def table_rows(self, n_tokens: int) -> int:
+        """The rows of weights for this many training tokens: a power of two."""
+        bits = self.table_bits
+        if bits is None:
+            wanted = max((n_tokens // _TOKENS_PER_ROW).bit_length(), _LEAST_TABLE_BITS)
+            bits = min(wanted, (self.max_table_bytes // (4 * self.n_classes)).bit_length() - 1)
+        return max(2**bits, _ROWS_PER_BLOCK)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -87,13 +101,13 @@ def train_language_model(
     counts = stage(
         aggregate(partial_counts, ["word"], ending="min(ending)", n="sum(n)"), n_tokens="sum(n)"
     )
-    head = _head(counts.rows, settings)
+    head, n_tokens = _head(counts.rows, settings), counts.metrics["n_tokens"] or 0
     return LanguageModel(
         settings,
         counts.reduced_to(counts.rows.drop("ending")),
-        counts.metrics["n_tokens"] or 0,
+        n_tokens,
         head,
-        _train_weights(rows, head, settings),
+        _train_weights(rows, head, settings, n_tokens),
     )
 
 
@@ -157,13 +171,13 @@ def _head(counts: DataFrame, settings: ModelSettings) -> dict[str, np.ndarray]:
 
 
 def _train_weights(
-    rows: DataFrame, head: dict[str, np.ndarray], settings: ModelSettings
+    rows: DataFrame, head: dict[str, np.ndarray], settings: ModelSettings, n_tokens: int
 ) -> np.ndarray:
     context = rows.sparkSession.sparkContext
     shared_head = context.broadcast(head)
     # A task returns one table of changes, so it should see a whole partition's worth of text.
     n_tasks = max(rows.rdd.getNumPartitions() // settings.n_updates, context.defaultParallelism)
-    weights = np.zeros((max(1 << settings.table_bits, _ROWS_PER_BLOCK), settings.n_classes), "f4")
+    weights = np.zeros((settings.table_rows(n_tokens), settings.n_classes), "f4")
     schema = "block int, n_tokens long, change binary"
     for update in range(settings.n_updates):
         part = rows.filter(f"pmod(xxhash64(doc_id), {settings.n_updates}) = {update}")
@@ -215,7 +229,7 @@ def _learn(
     model = Maxent(head.value["masses"], weights.value.copy())
     squares, n_tokens = np.full(len(model.weights), _INITIAL_SQUARES, np.float32), 0
     for _, tokens, _, outcomes in _read(batches, head.value, settings):
-        model.learn(outcomes, tokens.offsets, squares, rate)
+        model.learn(outcomes, tokens.offsets, squares, rate, tokens.hashes)
         n_tokens += len(outcomes)
     if n_tokens:
         changes = (model.weights - weights.value).reshape(len(squares) // _ROWS_PER_BLOCK, -1)
@@ -257,7 +271,8 @@ def _score(
     log_masses = np.log10(masses.clip(SMOOTHING))
     log_counts = np.log10(np.append(head.value["counts"], 0) + SMOOTHING)
     for batch, tokens, ranks, outcomes in _read(batches, head.value, settings):
-        log_rates = model.log10_probabilities(outcomes, tokens.offsets) - log_masses[outcomes]
+        logs = model.log10_probabilities(outcomes, tokens.offsets, tokens.hashes)
+        log_rates = logs - log_masses[outcomes]
         rare = np.flatnonzero(ranks < 0)
         rare_offsets = np.searchsorted(rare, tokens.offsets)
         yield pa.record_batch(

@@ -53,6 +53,22 @@ def test_word_order_matters_and_every_row_is_scored_by_itself(spark):
     assert worst.score + 2 < others[0].score
 
 
+def test_rare_words_with_one_ending_are_different_histories(spark):
+    common = " ".join(["left", "right", *(f"word{n}" for n in range(29))])
+    training = ["walking left", "talking right", common, common] * 300
+    model = train_language_model(documents(spark, training), SMALL)
+    texts = ["walking left", "talking left", "talking right", "walking right"]
+    rows = sorted(score_documents(documents(spark, texts), model).collect())
+    scores = [row.score for row in rows]
+    assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
+
+
+def test_the_table_grows_with_the_training_tokens_within_its_memory():
+    assert [ModelSettings().table_rows(n) for n in (0, 5 * 10**7, 10**10)] == [2**16, 2**18, 2**19]
+    assert ModelSettings(max_table_bytes=2**30).table_rows(10**10) == 2**23
+    assert SMALL.table_rows(10**10) == 2**12
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).count() == 0
