@@ -6,38 +6,69 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.csv_cells import quoting_sql, without_cr_sql
 from skyledger.operators.keys import aggregate
+from skyledger.operators.staging import checkpoint, stage
 
+LINES_PER_BLOCK = 10_000
+
+_BLOCK = ["part", "block"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ABOVE = f"OVER (PARTITION BY part ORDER BY line_no {_EARLIER})"
-_BELOW = f"OVER (PARTITION BY part ORDER BY line_no DESC {_EARLIER})"
+_ABOVE = f"OVER (PARTITION BY part, block ORDER BY line_no {_EARLIER})"
+_BELOW = f"OVER (PARTITION BY part, block ORDER BY line_no DESC {_EARLIER})"
+_BLOCKS_ABOVE = f"OVER (PARTITION BY part ORDER BY block {_EARLIER})"
+_BLOCKS_BELOW = f"OVER (PARTITION BY part ORDER BY block DESC {_EARLIER})"
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """The records of ``(part, line_no, line_text)``, each under the number of its first line.
 
     A part's first line is its header and gets the number 0. Below it, a record is the shortest
-    well-formed run of lines; a line at which none starts is a record by itself. Only running
-    windows are used, so a part never has to fit in memory.
+    well-formed run of lines; a line at which none starts is a record by itself. Lines are sorted
+    only within blocks, and the quoting state passes between those through one row per block.
     """
-    continued = quoting_sql("""concat('"', bare)""")
-    classified = lines.selectExpr("*", f"{without_cr_sql('line_text')} AS bare").selectExpr(
-        "* EXCEPT (bare)", f"{quoting_sql('bare')} AS afresh", f"{continued} AS continued"
-    )
-    is_closed_below = f"last(nullif(continued, 'open'), true) {_BELOW} <=> 'whole'"
-    opening = classified.selectExpr("*", f"{is_closed_below} AS is_closed_below").selectExpr(
-        "*",
-        f"count(*) {_ABOVE} AS n_above",
-        f"afresh = 'open' AND is_closed_below AND count(*) {_ABOVE} > 0 AS can_open",
-    )
     # A line that can open a record closes one instead if it is inside it. So being inside
     # alternates along such lines, counted from the last line that could only close.
-    counted = opening.selectExpr("*", f"count_if(can_open) {_ABOVE} AS n_openers")
-    n_settled = f"max(IF(continued = 'whole' AND NOT can_open, n_openers, 0)) {_ABOVE}"
-    marked = counted.selectExpr("*", f"(n_openers - {n_settled}) % 2 <=> 1 AS is_inside")
-    placed = marked.selectExpr(
+    counted = _with_openers(lines).selectExpr("*", f"count_if(can_open) {_ABOVE} AS n_openers")
+    settled = "max(IF(continued = 'whole' AND NOT can_open, n_openers, NULL))"
+    opener = "max(IF(can_open, n_above, NULL))"
+    blocks = aggregate(counted, _BLOCK, n="count_if(can_open)", settled=settled, opener=opener)
+    totals = blocks.selectExpr("*", f"coalesce(sum(n) {_BLOCKS_ABOVE}, 0) AS n_before")
+    carried = totals.selectExpr(
+        *_BLOCK,
+        f"coalesce(max(n_before + settled) {_BLOCKS_ABOVE}, 0) - n_before AS settled_before",
+        f"max(opener) {_BLOCKS_ABOVE} AS opener_before",
+    )
+    local = counted.selectExpr(
+        "*", f"{settled} {_ABOVE} AS settled", f"{opener} {_ABOVE} AS opener"
+    )
+    is_inside = "(n_openers - coalesce(settled, settled_before)) % 2 = 1"
+    placed = local.join(stage(carried).hinted, _BLOCK).selectExpr(
         "part",
         "struct(line_no, line_text) AS line",
-        f"IF(is_inside, max(IF(is_inside, 0, n_above)) {_ABOVE}, n_above) AS line_no",
+        f"IF({is_inside}, coalesce(opener, opener_before), n_above) AS line_no",
     )
     text = r"array_join(sort_array(collect_list(line)).line_text, '\n')"
     return aggregate(placed, ["part", "line_no"], line_text=text)
+
+
+def _with_openers(lines: DataFrame) -> DataFrame:
+    """Add each line's ``block``, the ``n_above`` it in its part, and whether it ``can_open``."""
+    continued = quoting_sql("""concat('"', bare)""")
+    spread = lines.selectExpr("*", f"line_no DIV {LINES_PER_BLOCK} AS block").repartition(*_BLOCK)
+    classified = checkpoint(
+        spread.selectExpr("*", f"{without_cr_sql('line_text')} AS bare").selectExpr(
+            "* EXCEPT (bare)", f"{quoting_sql('bare')} AS afresh", f"{continued} AS continued"
+        )
+    )
+    ending = "min_by(continued, line_no) FILTER (WHERE continued != 'open')"
+    carried = aggregate(classified, _BLOCK, n="count(*)", ending=ending).selectExpr(
+        *_BLOCK,
+        f"coalesce(sum(n) {_BLOCKS_ABOVE}, 0) AS lines_before",
+        f"last(ending, true) {_BLOCKS_BELOW} AS ending_after",
+    )
+    below = f"coalesce(last(nullif(continued, 'open'), true) {_BELOW}, ending_after)"
+    joined = classified.join(stage(carried).hinted, _BLOCK)
+    return (
+        joined.selectExpr("*", f"{below} <=> 'whole' AS is_closed_below")
+        .selectExpr("*", f"lines_before + count(*) {_ABOVE} AS n_above")
+        .selectExpr("*", "afresh = 'open' AND is_closed_below AND n_above > 0 AS can_open")
+    )

@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from skyledger.operators import csv_records
+from skyledger.operators.frames import literal_frame
 from skyledger.plans import tables
 from skyledger.plans.backfill import backfill_releases, read_release_history
 from skyledger.plans.config import ReleaseFolder
@@ -98,3 +100,18 @@ def test_quarantine_agrees_with_reading_down_the_file(warehouse, tmp_path):
     loaded = tuples(read_loaded(warehouse), "source_name", "catalogue_version", "cells.y")
     assert loaded == [("a", "v1.0", "x\r\ny")]
     assert tuples(read_quarantined(warehouse), "file_name") == [("b_v1.0.csv.gz",)] * 2
+
+
+def test_records_cross_blocks_and_no_window_sorts_a_whole_part(spark, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 3, raising=False)
+    rng, pieces = random.Random(6), ['"', '"', ',"', '",', '""', ",", "a"]
+    lines = ['1,"long', *["cell"] * 10, 'ends"']
+    lines += ["".join(rng.choices(pieces, k=rng.randrange(1, 4))) for _ in range(900)]
+    rows = [(part, 7 + n, line) for part in "ab" for n, line in enumerate(['"header', *lines])]
+    table = literal_frame(spark, rows, "part string, line_no long, line_text string")
+    records = csv_records.join_quoted_lines(table)
+
+    expected = [(0, '"header'), *((n, text) for n, *_, text in records_by_reading_down(lines, 0))]
+    assert tuples(records) == [(part, *record) for part in "ab" for record in expected]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"windowspecdefinition\(part#\d+, (\w+)#", plan)) == {"block"}
