@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.catalogue.observations import join_by_source
 from skyledger.functions.redshifts import filled_gap_sql, prefer_new_sql
 from skyledger.functions.sql_text import quoted
 from skyledger.operators.joins import counted_join, lookup_join
 from skyledger.operators.keys import aggregate, distinct_keys
+from skyledger.operators.slots import has_slots
 
 # The source facts from which ``project_outcomes`` works.
 OUTCOME_FACTS = ("n_observations", "n_gap_rows", "z_original")
@@ -41,14 +43,15 @@ def enrich(
         *match_columns,
     )
     offers = matched.selectExpr(*offered)
+    both_counted = SOURCE_ROWS in matches.columns and "n_observations" in observations.columns
     if source_facts is not None:
         per_source = source_facts.join(offers, "id_new", "left")
-        joined = lookup_join(observations, per_source, ["id_new"], rows_per_key="n_observations")
-    elif SOURCE_ROWS in matches.columns and "n_observations" in observations.columns:
+        joined = join_by_source(observations, per_source, rows_per_key="n_observations")
+    elif both_counted and not has_slots(observations):
         counted = matched.selectExpr(*offered, f"{SOURCE_ROWS} AS n_observations")
         joined = counted_join(observations, counted, ["id_new"], "n_observations")
     else:
-        joined = lookup_join(observations, offers, ["id_new"])
+        joined = join_by_source(observations, offers)
     replaced = {"file", "root", *offers.columns[1:]}
     return joined.selectExpr(
         *(quoted(name) for name in joined.columns if name.lower() not in replaced),

@@ -13,6 +13,7 @@ from skyledger.operators.keys import aggregate
 from skyledger.operators.quality import Check, apply_checks
 from skyledger.operators.schema import enforce_schema
 from skyledger.operators.sky import SkyPoints
+from skyledger.operators.slots import has_slots, slot_join
 
 MEASUREMENTS = (
     "ra_parent",
@@ -90,7 +91,16 @@ def validate_observations(raw: DataFrame, rules: Sequence[Check] = OBSERVATION_C
 def with_multiplicity(flagged: DataFrame) -> DataFrame:
     """Add each source's ``MULTIPLICITY`` to all its rows."""
     multiplicity = summarise_sources(flagged, *MULTIPLICITY)
-    return lookup_join(flagged, multiplicity, ["id_new"], rows_per_key="n_observations")
+    return join_by_source(flagged, multiplicity, rows_per_key="n_observations")
+
+
+def join_by_source(
+    observations: DataFrame, lookup: DataFrame, how: str = "left", rows_per_key: str | None = None
+) -> DataFrame:
+    """A ``lookup_join`` on ``id_new``, made within the observations' buckets if they have any."""
+    if has_slots(observations):
+        return slot_join(observations, lookup, "id_new", how)
+    return lookup_join(observations, lookup, ["id_new"], how, rows_per_key=rows_per_key)
 
 
 def summarise_sources(observations: DataFrame, *facts: str) -> DataFrame:

@@ -58,8 +58,8 @@ def lookup_join(
         counts = lookup.rows.select(*keys, F.col(rows_per_key).alias("_n_facts"))
     else:
         facts = checkpoint(facts) if costly_facts else facts
-        counts = _estimated_counts(facts, keys)
-    hot = F.broadcast(_hot_keys(counts, keys))
+        counts = estimated_counts(facts, keys)
+    hot = F.broadcast(hot_keys(counts, keys))
     marked = (join_null_safe(side, hot, keys, "left") for side in (facts, lookup.rows))
     return _sliced_join(*marked, keys, how)
 
@@ -88,14 +88,14 @@ def _sliced_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return joined.drop("_slice")
 
 
-def _estimated_counts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def estimated_counts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key, scaled up from a sample. It only sizes the slices: every row is joined."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)
     sampled = facts.select(*keys).sample(fraction, seed=0)
     return sampled.groupBy(*keys).agg((F.count("*") / fraction).alias("_n_facts"))
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of slices for each hot key, checkpointed so that both join sides agree on it."""
     n_slices = F.expr(f"least(ceil(max(_n_facts) / {ROWS_PER_SLICE}), {MAX_SLICES}) AS _n_slices")
     hot = counts.filter(f"_n_facts > {ROWS_PER_SLICE}").groupBy(*keys).agg(n_slices)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import tables
-from skyledger.plans.config import ObservationExport, ReleaseFolder
+from skyledger.plans.config import ObservationExport, ReleaseFolder, Rules
 from skyledger.plans.ingest import Load, ingest_releases
 from skyledger.sources.csv_files import read_csv
 from skyledger.sources.warehouse import Warehouse
@@ -52,6 +52,11 @@ def observation_tables(warehouse: Warehouse) -> list[str]:
     return [tables.RAW_OBSERVATIONS, *sorted(later)]
 
 
+def read_observations(warehouse: Warehouse, rules: Rules = Rules()) -> DataFrame:
+    """Every raw observation once, still in its bucket if bronze was saved by source."""
+    return warehouse.read_by_key(observation_tables(warehouse), rules.names.own("id_new"))
+
+
 def _deliveries_among(names: list[str]) -> list[str]:
     return [name for name in names if name.startswith(tables.delivery_table(""))]
 

@@ -6,9 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Row
 
-from skyledger.operators.schema import union_losslessly
 from skyledger.plans import tables
-from skyledger.plans.bronze import observation_tables, refresh_bronze
+from skyledger.plans.bronze import observation_tables, read_observations, refresh_bronze
 from skyledger.plans.config import ObservationExport, ReleaseFolder, Rules
 from skyledger.plans.gold import GoldStage
 from skyledger.plans.silver import SilverStage
@@ -41,7 +40,7 @@ def refresh_silver(
 ) -> None:
     """Run the silver stage on the saved bronze tables, taking the spectra from the given feed."""
     raw_spectra, bronze = tables.feed_table(feed), observation_tables(warehouse)
-    raw = union_losslessly([warehouse.read(table) for table in bronze])
+    raw = read_observations(warehouse, rules)
     with shuffles_sized_for(warehouse.spark, sum(warehouse.snapshot(t).n_bytes for t in bronze)):
         SilverStage(warehouse, rules, run_id).refresh(
             raw, warehouse.read(raw_spectra), raw_spectra, bronze

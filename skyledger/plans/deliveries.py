@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from skyledger.catalogue.observations import (
     MULTIPLICITY,
     flag_observations,
+    join_by_source,
     summarise_sources,
     with_multiplicity,
 )
@@ -14,6 +15,7 @@ from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import aggregate
 from skyledger.operators.schema import union_losslessly
+from skyledger.operators.slots import with_slots, without_slots
 from skyledger.operators.staging import checkpoint
 from skyledger.plans import tables
 from skyledger.plans.bronze import exported_deliveries
@@ -36,7 +38,7 @@ def append_delivery(
     if not warehouse.exists(table):
         # Refuses a delivery that lacks a column, before it can break every later rebuild.
         flag_observations(rules.names.to_standard(delivery), rules.checks)
-        warehouse.replace(table, delivery, [delivery_id])
+        _land(warehouse, delivery, delivery_id, rules.names.own("id_new"))
     if table not in [*_silver_inputs(warehouse), *exported_deliveries(warehouse)]:
         _merge(warehouse, table, rules)
     if warehouse.exists(tables.SPECTRA) and not matches_are_current(warehouse):
@@ -63,6 +65,16 @@ def merge_actions(warehouse: Warehouse, rules: Rules = Rules()) -> DataFrame:
     return inserted.unionByName(compared)
 
 
+def _land(warehouse: Warehouse, delivery: DataFrame, delivery_id: str, source: str) -> None:
+    """Save a delivery in the export's buckets, if it has any, so that both can be read as one."""
+    table, export = tables.delivery_table(delivery_id), tables.RAW_OBSERVATIONS
+    if warehouse.exists(export) and warehouse.snapshot(export).bucket_key == source:
+        slotted = with_slots(delivery, source, warehouse.snapshot(export).n_buckets)
+        warehouse.replace(table, slotted, [delivery_id], bucket_by=source)
+    else:
+        warehouse.replace(table, delivery, [delivery_id])
+
+
 def _silver_inputs(warehouse: Warehouse) -> list[str]:
     """The bronze tables whose rows silver holds. Each write passes the list on."""
     return warehouse.snapshot(tables.OBSERVATIONS).inputs
@@ -70,17 +82,18 @@ def _silver_inputs(warehouse: Warehouse) -> list[str]:
 
 def _merge(warehouse: Warehouse, table: str, rules: Rules) -> None:
     names, inputs = rules.names, [*_silver_inputs(warehouse), table]
-    saved = names.to_standard(warehouse.read(tables.OBSERVATIONS))
-    flagged = flag_observations(names.to_standard(warehouse.read(table)), rules.checks)
-    if not set(flagged.dtypes) <= set(saved.dtypes):
-        widened = with_multiplicity(union_losslessly([saved.drop(*MULTIPLICITY), flagged]))
-        warehouse.replace(tables.OBSERVATIONS, names.to_own(widened), inputs)
+    source = names.own("id_new")
+    saved = names.to_standard(warehouse.read_by_key([tables.OBSERVATIONS], source))
+    raw = names.to_standard(warehouse.read_by_key([table], source))
+    flagged = flag_observations(raw, rules.checks)
+    if not set(without_slots(flagged).dtypes) <= set(saved.dtypes):
+        both = union_losslessly([without_slots(saved.drop(*MULTIPLICITY)), without_slots(flagged)])
+        widened = with_multiplicity(with_slots(both, "id_new"))
+        warehouse.replace(tables.OBSERVATIONS, names.to_own(widened), inputs, bucket_by=source)
         return
 
     added = checkpoint(summarise_sources(flagged, "n_observations", "bands_observed"))
-    known = lookup_join(
-        saved.select(added.columns), added.select("id_new"), ["id_new"], "left_semi"
-    )
+    known = join_by_source(saved, added.select("id_new"), "left_semi").select(added.columns)
     totals = aggregate(
         added.union(known.distinct()),
         ["id_new"],
@@ -88,7 +101,7 @@ def _merge(warehouse: Warehouse, table: str, rules: Rules) -> None:
         has_multiple_observations="sum(n_observations) > 1",
         bands_observed="sort_array(array_distinct(flatten(collect_list(bands_observed))))",
     )
-    counted = lookup_join(flagged, totals, ["id_new"], rows_per_key="n_observations")
+    counted = join_by_source(with_slots(flagged, "id_new"), totals)
     rows = names.to_own(union_all([saved.limit(0), counted]))
     # A source's count only ever grows, so its highest count marks its latest totals.
     latest_totals = MergeRule([names.own("id_new")], ["-n_observations"], MULTIPLICITY)

@@ -41,8 +41,9 @@ class GoldStage:
         warehouse = self.warehouse
         if not matches_are_current(warehouse):
             raise StaleMatchesError("The observations changed after the match; run silver first.")
+        observations = warehouse.read_by_key([tables.OBSERVATIONS], self.rules.names.own("id_new"))
         with shuffles_sized_for(warehouse.spark, warehouse.snapshot(tables.OBSERVATIONS).n_bytes):
-            return self.publish(warehouse.read(tables.OBSERVATIONS), warehouse.read(tables.MATCHES))
+            return self.publish(observations, warehouse.read(tables.MATCHES))
 
     def publish(
         self,

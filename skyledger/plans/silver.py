@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, Row
 
 from skyledger.catalogue.gold import SOURCE_ROWS
 from skyledger.catalogue.matches import crossmatch
-from skyledger.catalogue.observations import SOURCE_COUNTS, summarise_sources, validate_observations
+from skyledger.catalogue.observations import (
+    OBSERVATION_TYPES,
+    SOURCE_COUNTS,
+    summarise_sources,
+    validate_observations,
+)
 from skyledger.catalogue.spectra import primary_spectra
 from skyledger.operators.frames import literal_frame, side_by_side
 from skyledger.operators.keys import aggregate
 from skyledger.operators.quality import QualityGateError, quality_report, quality_summary
+from skyledger.operators.schema import require_columns
+from skyledger.operators.slots import with_slots
 from skyledger.operators.staging import stage
 from skyledger.plans import tables
 from skyledger.plans.config import Rules
@@ -54,13 +61,18 @@ class SilverStage:
     def save_observations(
         self, raw: DataFrame, origins: Sequence[str] = (tables.RAW_OBSERVATIONS,)
     ) -> Row:
-        """Save the validated observations, then raise ``QualityGateError`` if too few pass."""
+        """Save the validated observations, then raise ``QualityGateError`` if too few pass.
+
+        They are saved in buckets by source, so that gold can join them without moving them.
+        """
         names, checks = self.rules.names, self.rules.checks
-        self._save(
-            tables.OBSERVATIONS,
-            lambda: names.to_own(validate_observations(names.to_standard(raw), checks)),
-            *origins,
-        )
+
+        def validated() -> DataFrame:
+            standard = names.to_standard(raw)
+            require_columns(standard, OBSERVATION_TYPES)
+            return names.to_own(validate_observations(with_slots(standard, "id_new"), checks))
+
+        self._save(tables.OBSERVATIONS, validated, *origins, bucket_by=names.own("id_new"))
         n_raw, n_saved = raw.count(), self.warehouse.snapshot(tables.OBSERVATIONS).n_rows
         log.info("%d bronze and %d silver rows; they agree: %s", n_raw, n_saved, n_raw == n_saved)
         return self.check_gate()
@@ -130,10 +142,12 @@ class SilverStage:
             matching = (self.warehouse.snapshot(tables.SPECTRA).n_rows, *matches.first())
         return literal_frame(self.warehouse.spark, [validation + matching], _STATUS_SCHEMA)
 
-    def _save(self, table: str, build: Callable[[], DataFrame], *inputs: str) -> DataFrame:
+    def _save(
+        self, table: str, build: Callable[[], DataFrame], *inputs: str, bucket_by: str | None = None
+    ) -> DataFrame:
         """The table as this run saves it. Building rows already runs jobs, so it is put off."""
         if not self.warehouse.written_by(table, self.run_id):
-            self.warehouse.replace(table, build(), inputs, self.run_id)
+            self.warehouse.replace(table, build(), inputs, self.run_id, bucket_by)
         return self.warehouse.read(table)
 
 

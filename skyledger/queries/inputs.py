@@ -14,6 +14,7 @@ from skyledger.catalogue.matches import SourceMatcher, match_within
 from skyledger.catalogue.observations import flag_observations, source_positions, summarise_sources
 from skyledger.catalogue.spectra import SPECTRUM_TYPES, primary_spectra
 from skyledger.operators.staging import checkpoint, scratch_folder
+from skyledger.plans import tables
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import Warehouse
 
@@ -25,6 +26,11 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def land_by_source(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Replace the raw observations, in buckets from which any number of runs can be built."""
+    warehouse.replace(tables.RAW_OBSERVATIONS, observations, ["observations"], bucket_by="id_new")
+
+
 class Inputs:
     """A data folder, seen through the catalogue rules."""
 

@@ -21,7 +21,7 @@ from skyledger.plans.deliveries import append_delivery
 from skyledger.plans.gold import GoldStage
 from skyledger.plans.saved_reports import SavedRun, reconcile_layers, run_counts
 from skyledger.plans.silver import SilverStage
-from skyledger.queries.inputs import Inputs, fresh_warehouse
+from skyledger.queries.inputs import Inputs, fresh_warehouse, land_by_source
 from skyledger.queries.observations import LATEST_DELIVERY_FROM
 from skyledger.sources.named_tables import NamedWarehouse
 from skyledger.sources.warehouse import Warehouse
@@ -110,7 +110,7 @@ def _run(
 ) -> None:
     """Replace the bronze tables that are given, then build silver and gold from saved bronze."""
     if observations is not None:
-        warehouse.replace(tables.RAW_OBSERVATIONS, observations, ["observations"])
+        land_by_source(warehouse, observations)
     if spectra is not None:
         warehouse.replace(tables.RAW_SPECTRA, spectra, ["spectra"])
     refresh_silver(warehouse, "spectra", _UNGATED)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from skyledger.functions.ordering import sort_key_sql
 from skyledger.functions.sql_text import quoted, struct_sql
+from skyledger.operators.slots import slot_join
 
 
 @dataclass(frozen=True)
@@ -28,15 +31,22 @@ class MergeRule:
             chosen = (f"_won.{quoted(n)}" if n in values else quoted(n) for n in columns)
             return f"SELECT {', '.join(chosen)} FROM ({self._winners_sql(values, all_rows)})"
 
-        def current(name: str) -> str:
-            own = f"own.{quoted(name)}"
-            shared = f"IF(_won IS NULL, {own}, _won.{quoted(name)}) AS {quoted(name)}"
-            return shared if name in self.shared else own
-
         same_key = " AND ".join(f"own.{key} <=> latest.{key}" for key in map(quoted, self.keys))
-        return f"""SELECT {', '.join(map(current, columns))} FROM {all_rows} own
+        return f"""SELECT {', '.join(map(self._current_sql, columns))} FROM {all_rows} own
             LEFT JOIN ({self._winners_sql(self.shared, appended_rows)}) latest ON {same_key}"""
 
+    def share_in_buckets(self, rows: DataFrame, appended_rows: str) -> DataFrame:
+        """The merged table for ``shared`` columns and one key, by which the rows have slots."""
+        (key,) = self.keys
+        winners = rows.sparkSession.sql(self._winners_sql(self.shared, appended_rows))
+        joined = slot_join(rows, winners, key).alias("own")
+        return joined.selectExpr(*map(self._current_sql, rows.columns))
+
+    def _current_sql(self, name: str) -> str:
+        own = f"own.{quoted(name)}"
+        shared = f"IF(_won IS NULL, {own}, _won.{quoted(name)}) AS {quoted(name)}"
+        return shared if name in self.shared else own
+
     def _winners_sql(self, values: Sequence[str], rows: str) -> str:
         keys = ", ".join(map(quoted, self.keys))
         winner = f"min_by({struct_sql(values)}, {sort_key_sql(self.order)})"

@@ -14,7 +14,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.sql_text import quoted
 from skyledger.operators.frames import literal_frame
+from skyledger.operators.schema import union_losslessly
+from skyledger.operators.slots import ROWS_PER_BUCKET, bucket_count, with_slots, without_slots
+from skyledger.sources.bucket_files import read_buckets, write_buckets
 from skyledger.sources.files import FileSystem, literal_path
 from skyledger.sources.merge_rule import MergeRule
 
@@ -33,6 +36,9 @@ log = logging.getLogger(__name__)
 RUN_LOG_SCHEMA = """table_name string, snapshot_id bigint, written_at timestamp, n_rows bigint,
     n_bytes bigint, inputs array<string>, run_id string"""
 
+# Buckets that appended rows have filled beyond this are no longer read as one task each.
+MAX_ROWS_PER_BUCKET = 8 * ROWS_PER_BUCKET
+
 
 class SnapshotNotFoundError(LookupError):
     """A table, or the requested version of it, has never been logged."""
@@ -44,6 +50,7 @@ class Snapshot:
 
     Its rows are those written from ``base_snapshot_id``, the last replacement, up to itself. They
     are combined by the ``merge`` rule, if there is one, and ``n_rows`` counts them after that.
+    If there is a ``bucket_key``, all those writes are in ``n_buckets`` buckets by that column.
     """
 
     table_name: str
@@ -57,6 +64,8 @@ class Snapshot:
     folder: str
     schema: dict
     merge: dict | None = None
+    bucket_key: str | None = None
+    n_buckets: int | None = None
 
     @property
     def n_writes(self) -> int:
@@ -77,10 +86,19 @@ class Warehouse:
         self._files = FileSystem(spark, self.root)
 
     def replace(
-        self, table: str, rows: DataFrame, inputs: Sequence[str] = (), run_id: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        inputs: Sequence[str] = (),
+        run_id: str | None = None,
+        bucket_by: str | None = None,
     ) -> Snapshot:
-        """Make these rows, with their schema, the table's new version."""
-        return self.written_by(table, run_id) or self._write(table, rows, inputs, run_id)
+        """Make these rows, with their schema, the table's new version.
+
+        With ``bucket_by``, rows of equal key are saved together for ``read_by_key``, as are those
+        appended later. Any slots that the rows have must be by that key.
+        """
+        return self.written_by(table, run_id) or self._write(table, rows, inputs, run_id, bucket_by)
 
     def append(
         self,
@@ -99,9 +117,11 @@ class Warehouse:
         if earlier := self.written_by(table, run_id):
             return earlier
         base = self.snapshot(table) if self.exists(table) else None
-        if base and _column_types(StructType.fromJson(base.schema)) != _column_types(rows.schema):
-            raise ValueError(f"Cannot append {rows.schema.simpleString()} to {table}")
-        return self._write(table, rows, inputs, run_id, base, merge, n_superseded)
+        schema = without_slots(rows).schema
+        if base and _column_types(StructType.fromJson(base.schema)) != _column_types(schema):
+            raise ValueError(f"Cannot append {schema.simpleString()} to {table}")
+        bucket_by = base.bucket_key if base else None
+        return self._write(table, rows, inputs, run_id, bucket_by, base, merge, n_superseded)
 
     def log_snapshot(self, snapshot: Snapshot) -> None:
         """Make written rows visible. This is the single step at which a write takes effect."""
@@ -121,6 +141,24 @@ class Warehouse:
             return self.spark.sql(self.select_sql(table, snapshot.snapshot_id))
         return self._scan(snapshot, self._folders(snapshot))
 
+    def read_by_key(self, tables: Sequence[str], key: str) -> DataFrame:
+        """The latest rows of one or more tables, to be joined on ``key``.
+
+        If the tables are bucketed alike by that key, the rows come with their slots, and a
+        ``slot_join`` leaves them where they are.
+        """
+        snapshots = [self.snapshot(table) for table in tables]
+        if not (self._allows_buckets and _share_buckets(snapshots, key)):
+            return union_losslessly([self.read(table) for table in tables])
+        first = snapshots[0]
+        folders = (f"{_table_path(s.table_name)}/{f}" for s in snapshots for f in self._folders(s))
+        paths = f"{self._files.qualified(self.root)}/{_any_of(folders)}"
+        rows = read_buckets(self.spark, paths, StructType.fromJson(first.schema), first.n_buckets)
+        if not first.merge:
+            return rows
+        appended = self._scan_sql(first.table_name, self._folders(first)[1:])
+        return MergeRule(**first.merge).share_in_buckets(rows, appended)
+
     def read_written(self, snapshot: Snapshot) -> DataFrame:
         """Only the rows that one write saved."""
         return self._scan(snapshot, [snapshot.folder])
@@ -129,14 +167,11 @@ class Warehouse:
         """A query on the files themselves that gives the same rows as ``read``."""
         snapshot = self.snapshot(table, snapshot_id)
         folders, columns = self._folders(snapshot), StructType.fromJson(snapshot.schema).names
-
-        def scan(names: Sequence[str]) -> str:
-            any_of = "{" + ",".join(names) + "}"
-            return f"parquet.{quoted(literal_path(self._data_folder(table, '')) + any_of)}"
-
+        all_rows = self._scan_sql(table, folders)
         if snapshot.merge:
-            return MergeRule(**snapshot.merge).select_sql(columns, scan(folders), scan(folders[1:]))
-        return f"SELECT {', '.join(map(quoted, columns))} FROM {scan(folders)}"
+            appended = self._scan_sql(table, folders[1:])
+            return MergeRule(**snapshot.merge).select_sql(columns, all_rows, appended)
+        return f"SELECT {', '.join(map(quoted, columns))} FROM {all_rows}"
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """The latest version of a table, or no rows of the given schema if there is none."""
@@ -185,12 +220,19 @@ class Warehouse:
             return literal_frame(self.spark, [], RUN_LOG_SCHEMA)
         return self.spark.read.json(literal_path(folder), RUN_LOG_SCHEMA, recursiveFileLookup=True)
 
+    @property
+    def _allows_buckets(self) -> bool:
+        """Spark takes a catalog table's path literally to write it, but as a glob to read it."""
+        root = self._files.qualified(self.root)
+        return literal_path(root) == root
+
     def _write(
         self,
         table: str,
         rows: DataFrame,
         inputs: Sequence[str],
         run_id: str | None,
+        bucket_by: str | None,
         base: Snapshot | None = None,
         merge: MergeRule | None = None,
         n_superseded: int = 0,
@@ -198,20 +240,35 @@ class Warehouse:
         snapshot_id = max(self._entries(table), default=-1) + 1
         folder = f"{snapshot_id:09d}-{uuid.uuid4().hex}"
         path = self._data_folder(table, folder)
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
+        plain, n_buckets = without_slots(rows), None
+        if bucket_by and self._allows_buckets:
+            slotted = with_slots(rows, bucket_by)
+            n_buckets = base.n_buckets if base else bucket_count(slotted)
+            write_buckets(slotted, self._files.qualified(path), n_buckets)
+            n_rows = self.spark.read.schema(plain.schema).parquet(path).count()
+            if not n_rows:
+                # Empty buckets leave no file from which SQL could take the schema.
+                plain.limit(0).write.parquet(path, "append")
+                n_buckets = None
+        else:
+            written = Observation()
+            counted = plain.observe(written, F.expr("count(*) AS n_rows"))
+            counted.write.parquet(path)
+            n_rows = written.get["n_rows"]
         snapshot = Snapshot(
             table_name=table,
             snapshot_id=snapshot_id,
             written_at=datetime.now(UTC).isoformat(timespec="microseconds"),
-            n_rows=written.get["n_rows"] + (base.n_rows if base else 0) - n_superseded,
+            n_rows=n_rows + (base.n_rows if base else 0) - n_superseded,
             n_bytes=self._files.size(path) + (base.n_bytes if base else 0),
             inputs=list(inputs),
             run_id=run_id,
             base_snapshot_id=base.base_snapshot_id if base else snapshot_id,
             folder=folder,
-            schema=base.schema if base else rows.schema.jsonValue(),
+            schema=base.schema if base else plain.schema.jsonValue(),
             merge=asdict(merge) if merge else base and base.merge,
+            bucket_key=bucket_by if n_buckets else None,
+            n_buckets=n_buckets,
         )
         self.log_snapshot(snapshot)
         return snapshot
@@ -237,6 +294,9 @@ class Warehouse:
         paths = (literal_path(self._data_folder(snapshot.table_name, name)) for name in folders)
         return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
 
+    def _scan_sql(self, table: str, folders: Sequence[str]) -> str:
+        return f"parquet.{quoted(literal_path(self._data_folder(table, '')) + _any_of(folders))}"
+
     def _data_folder(self, table: str, name: str) -> str:
         return f"{self.root}/{_table_path(table)}/{name}"
 
@@ -244,6 +304,27 @@ class Warehouse:
         return f"{self.root}/run_log/{_table_path(table)}"
 
 
+def _share_buckets(snapshots: Sequence[Snapshot], key: str) -> bool:
+    """Whether the snapshots can be read as one table that is bucketed by the key."""
+    first = snapshots[0]
+    columns = _column_types(StructType.fromJson(first.schema))
+
+    def fits(snapshot: Snapshot) -> bool:
+        merge = snapshot.merge
+        return (
+            (snapshot.bucket_key, snapshot.n_buckets) == (key, first.n_buckets)
+            and _column_types(StructType.fromJson(snapshot.schema)) == columns
+            and (not merge or (len(snapshots) == 1 and merge["shared"] and merge["keys"] == [key]))
+        )
+
+    n_rows = sum(snapshot.n_rows for snapshot in snapshots)
+    return all(map(fits, snapshots)) and n_rows <= first.n_buckets * MAX_ROWS_PER_BUCKET
+
+
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 def _table_path(table: str) -> str:
     layer, _, name = table.partition(".")
     if not layer.isidentifier() or not name[:1].isalnum():

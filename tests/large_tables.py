@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import joins
 from skyledger.session import session_settings
@@ -21,3 +23,25 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     }
     with session_settings(spark, settings), patch.object(joins, "ROWS_PER_SLICE", 20):
         yield
+
+
+def count_shuffles(rows: DataFrame, column: str) -> int:
+    """How many shuffles in the rows' plan carry the column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))
+
+
+@contextmanager
+def shuffles_per_write(spark: SparkSession, column: str) -> Iterator[list[int]]:
+    """For every frame with the column that is written within the block, its ``count_shuffles``."""
+    frame_type, counts = type(spark.range(1)), []
+    write = frame_type.write.fget
+
+    def recording(rows: DataFrame):
+        if column in rows.columns:
+            counts.append(count_shuffles(rows, column))
+        return write(rows)
+
+    with patch.object(frame_type, "write", property(recording)):
+        yield counts
