@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 RUN_LOG_SCHEMA = """table_name string, snapshot_id bigint, written_at timestamp, n_rows bigint,
     n_bytes bigint, inputs array<string>, run_id string"""
 
+# Every version of a table is kept, so small files matter more than the fastest codec.
+COMPRESSION = "zstd"
 # Buckets that appended rows have filled beyond this are no longer read as one task each.
 MAX_ROWS_PER_BUCKET = 8 * ROWS_PER_BUCKET
 
@@ -244,7 +246,7 @@ class Warehouse:
         if bucket_by and self._allows_buckets:
             slotted = with_slots(rows, bucket_by)
             n_buckets = base.n_buckets if base else bucket_count(slotted)
-            write_buckets(slotted, self._files.qualified(path), n_buckets)
+            write_buckets(slotted, self._files.qualified(path), n_buckets, compression=COMPRESSION)
             n_rows = self.spark.read.schema(plain.schema).parquet(path).count()
             if not n_rows:
                 # Empty buckets leave no file from which SQL could take the schema.
@@ -253,7 +255,7 @@ class Warehouse:
         else:
             written = Observation()
             counted = plain.observe(written, F.expr("count(*) AS n_rows"))
-            counted.write.parquet(path)
+            counted.write.parquet(path, compression=COMPRESSION)
             n_rows = written.get["n_rows"]
         snapshot = Snapshot(
             table_name=table,

@@ -84,3 +84,9 @@ def test_an_export_and_a_delivery_are_shuffled_only_as_they_land(spark, folder,
         (3, "A", 46, 46, True),
         (3, None, 1, 1, False),
     ]
+
+
+def test_three_runs_on_one_export_shuffle_it_once(spark, folder, as_if_large):
+    with shuffles_per_write(spark, "flux_peak") as shuffles:
+        runs.saved_run_reports(spark, folder)
+    assert shuffles == [1, 0, 0, 0, 0, 0, 0]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -23,6 +24,13 @@ def test_each_version_keeps_its_own_rows_and_schema(spark, warehouse):
     assert warehouse.read(TABLE).dtypes == [("other", "double")] and warehouse.read(TABLE).isEmpty()
 
 
+def test_versions_are_saved_with_the_compact_codec(spark, warehouse, tmp_path):
+    warehouse.replace(TABLE, spark.range(9))
+    warehouse.replace(TABLE, spark.range(9), bucket_by="id")
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_only_logged_versions_can_be_read(spark, warehouse):
     with pytest.raises(SnapshotNotFoundError):
         warehouse.read(TABLE)
