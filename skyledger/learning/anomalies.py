@@ -6,6 +6,10 @@ is treated alike: its own estimate is blended with that of the wider group, by i
 
 A programme may also use a less common setting, such as a second beam size. Its spread is widened
 to take that in, but only as far as the setting is plausible for the band.
+
+A small table's medians are broadcast back to its rows. In a large one, most groups have only a few
+rows in each partition, whose sketches take more room than the rows. There ``gather`` brings each
+group's rows together once, and only the hot groups are sketched where they lie.
 """
 
 from __future__ import annotations
@@ -17,10 +21,11 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.casts import finite_sql
 from skyledger.functions.sql_text import double_sql
-from skyledger.operators.joins import join_null_safe, lookup_join
+from skyledger.operators.frames import union_all
+from skyledger.operators.joins import join_null_safe, lookup_join, split_hot_keys
 from skyledger.operators.keys import aggregate
 from skyledger.operators.ranking import rank_within
-from skyledger.operators.staging import checkpoint
+from skyledger.operators.staging import Sized, checkpoint
 
 # Flux differences are set against the noise plus a share of the flux, for the calibration error.
 # A source is therefore no anomaly just for being bright. A flux is itself part of the usual one,
@@ -44,7 +49,10 @@ SETTING_SHARE = 0.02
 PLAUSIBLE_SPREADS = 3
 
 _IDENTITY = ("id_new", "srcid", "band", "projectid")
-_GROUP = ["trait", "depth", "band", "projectid"]
+_SERIES = ["id_new", "band"]
+_LEVEL = ["depth", "band", "projectid"]
+_GROUP = ["trait", *_LEVEL]
+_TRAIT_ROW_BYTES = 128
 _QUANTILE_ACCURACY = 1000
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -56,7 +64,9 @@ def observation_anomalies(flagged: DataFrame, suspicious_from: float = 5.0) -> D
     ``anomaly_score`` is how many robust standard deviations that trait lies from ``usual_value``.
     ``programme_weight`` is the share of the baseline that comes from the row's own programme.
     """
-    traits = checkpoint(measure_traits(flagged.filter("qc_all_pass")))
+    n_rows = flagged.count()
+    gather = not Sized(flagged, n_rows, n_rows * _TRAIT_ROW_BYTES).fits_broadcast
+    traits = checkpoint(measure_traits(flagged.filter("qc_all_pass"), gather))
 
     def deviation(name: str) -> str:
         normal = f"normal['{name}']"
@@ -69,7 +79,7 @@ def observation_anomalies(flagged: DataFrame, suspicious_from: float = 5.0) -> D
             {spread} AS usual_spread,
             {normal}.weight AS programme_weight)"""
 
-    baselines = learn_baselines(traits)
+    baselines = learn_baselines(traits, gather)
     compared = lookup_join(traits, baselines, ["band", "projectid"], rows_per_key="n_rows")
     scored = compared.selectExpr(
         *_IDENTITY, f"inline(array(greatest({', '.join(map(deviation, TRAITS))})))"
@@ -82,46 +92,24 @@ def observation_anomalies(flagged: DataFrame, suspicious_from: float = 5.0) -> D
     )
 
 
-def measure_traits(passing: DataFrame) -> DataFrame:
+def measure_traits(passing: DataFrame, gather: bool = False) -> DataFrame:
     """Each observation's identity and ``TRAITS``; a trait that cannot be measured is null."""
-    usual_fluxes = aggregate(
-        passing.filter("id_new IS NOT NULL AND flux_peak IS NOT NULL"),
-        ["id_new", "band"],
-        n_fluxes="count(*)",
-        usual_flux=_median_sql("flux_peak"),
-    )
     measured = passing.select(
         *_IDENTITY, "flux_peak", "noise", "flux_aper", "eflux_aper", "beam_maj", "frequency"
     )
-    return lookup_join(measured, usual_fluxes, ["id_new", "band"]).selectExpr(
+    if gather:
+        hot, others = split_hot_keys(measured, _SERIES)
+        compared = _join_usual_flux(hot).unionByName(_gather_usual_flux(others))
+    else:
+        compared = _join_usual_flux(measured)
+    return compared.selectExpr(
         *_IDENTITY, *(f"{finite_sql(value)} AS {name}" for name, value in TRAITS.items())
     )
 
 
-def learn_baselines(traits: DataFrame) -> DataFrame:
+def learn_baselines(traits: DataFrame, gather: bool = False) -> DataFrame:
     """For every band and programme, ``normal``: each trait's centre and spread to either side."""
-    # Each value counts at depth 0 for everything, at 1 for its band and at 2 for its programme.
-    values = (
-        traits.unpivot(["band", "projectid"], list(TRAITS), "trait", "value")
-        .filter("value IS NOT NULL")
-        .selectExpr("*", "explode(array(0, 1, 2)) AS depth")
-        .selectExpr(
-            "* EXCEPT (band, projectid)",
-            "IF(depth > 0, band, NULL) AS band",
-            "IF(depth > 1, projectid, NULL) AS projectid",
-        )
-    )
-    centres = aggregate(values, _GROUP, n="count(*)", centre=_median_sql("value"))
-    deviation = _median_sql("abs(value - centre)")
-    tails = f"array({SETTING_SHARE}, {1 - SETTING_SHARE})"
-    own = checkpoint(
-        aggregate(
-            lookup_join(values, centres, _GROUP, rows_per_key="n"),
-            [*_GROUP, "n", "centre"],
-            spread=f"greatest({_MAD_TO_SIGMA} * {deviation}, {MIN_SPREAD})",
-            tails=f"percentile_approx(value, {tails}, {_QUANTILE_ACCURACY})",
-        )
-    )
+    own = checkpoint(_gathered_estimates(traits) if gather else _joined_estimates(traits))
     bands = _blend(own.filter("depth = 1"), own.filter("depth = 0"), ["trait"])
     programmes = _blend(own.filter("depth = 2"), bands, ["trait", "band"])
     lowest = f"greatest(tails[0], wider_centre - {PLAUSIBLE_SPREADS} * wider_spread)"
@@ -140,6 +128,70 @@ def learn_baselines(traits: DataFrame) -> DataFrame:
     )
 
 
+def _join_usual_flux(measured: DataFrame) -> DataFrame:
+    usual_fluxes = aggregate(
+        measured.filter("id_new IS NOT NULL AND flux_peak IS NOT NULL"),
+        _SERIES,
+        n_fluxes="count(*)",
+        usual_flux=_median_sql("flux_peak"),
+    )
+    return lookup_join(measured, usual_fluxes, _SERIES)
+
+
+def _gather_usual_flux(measured: DataFrame) -> DataFrame:
+    flux, over = "IF(id_new IS NULL, NULL, flux_peak)", _over_sql(_SERIES)
+    return measured.selectExpr(
+        "*", f"nullif(count({flux}) {over}, 0) AS n_fluxes", f"{_middle_sql(flux)} {over} AS middle"
+    ).selectExpr("* EXCEPT (middle)", f"{_halfway_sql('middle')} AS usual_flux")
+
+
+def _joined_estimates(traits: DataFrame) -> DataFrame:
+    """Each ``_GROUP`` that has values, with its own ``n``, ``centre``, ``spread`` and ``tails``."""
+    unpivoted = traits.unpivot(["band", "projectid"], list(TRAITS), "trait", "value")
+    values = _at_every_depth(unpivoted.filter("value IS NOT NULL"))
+    centres = aggregate(values, _GROUP, n="count(*)", centre=_median_sql("value"))
+    return aggregate(
+        lookup_join(values, centres, _GROUP, rows_per_key="n"),
+        [*_GROUP, "n", "centre"],
+        spread=_spread_sql("value", "centre"),
+        tails=_tails_sql("value"),
+    )
+
+
+def _gathered_estimates(traits: DataFrame) -> DataFrame:
+    """The estimates of ``_joined_estimates``, from one shuffle of rows that hold all six traits."""
+    members = _at_every_depth(traits.select("band", "projectid", *TRAITS))
+    hot, others = split_hot_keys(members, _LEVEL)
+    middles = {f"{name}_middle": _middle_sql(name) for name in TRAITS}
+    windows = (f"{middle} {_over_sql(_LEVEL)} AS {name}" for name, middle in middles.items())
+    centred = [
+        lookup_join(hot, aggregate(hot, _LEVEL, n="count(*)", **middles), _LEVEL, rows_per_key="n"),
+        others.selectExpr("*", *windows),
+    ]
+
+    def estimate(name: str) -> str:
+        centre = _halfway_sql(f"{name}_middle")
+        return f"""struct(
+            '{name}' AS trait,
+            count({name}) AS n,
+            max({centre}) AS centre,
+            {_spread_sql(name, centre)} AS spread,
+            {_tails_sql(name)} AS tails)"""
+
+    estimates = f"array({', '.join(map(estimate, TRAITS))})"
+    groups = union_all([aggregate(part, _LEVEL, estimates=estimates) for part in centred])
+    return groups.selectExpr(*_LEVEL, "inline(estimates)").filter("n > 0")
+
+
+def _at_every_depth(rows: DataFrame) -> DataFrame:
+    """Each row counts at depth 0 for everything, at 1 for its band and at 2 for its programme."""
+    return rows.selectExpr("*", "explode(array(0, 1, 2)) AS depth").selectExpr(
+        "* EXCEPT (band, projectid)",
+        "IF(depth > 0, band, NULL) AS band",
+        "IF(depth > 1, projectid, NULL) AS projectid",
+    )
+
+
 def _blend(own: DataFrame, wider: DataFrame, keys: Sequence[str]) -> DataFrame:
     prior = wider.selectExpr(*keys, "centre AS wider_centre", "spread AS wider_spread")
     weighted = join_null_safe(own, prior, keys, "inner").selectExpr(
@@ -154,5 +206,25 @@ def _blend(own: DataFrame, wider: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _median_sql(value: str) -> str:
     """A median in bounded memory; that of a few values of even count is between the middle two."""
-    middle = f"percentile_approx({value}, array(0.5, 0.500001), {_QUANTILE_ACCURACY})"
-    return f"({middle}[0] / 2 + {middle}[1] / 2)"
+    return _halfway_sql(_middle_sql(value))
+
+
+def _middle_sql(value: str) -> str:
+    return f"percentile_approx({value}, array(0.5, 0.500001), {_QUANTILE_ACCURACY})"
+
+
+def _halfway_sql(pair: str) -> str:
+    return f"({pair}[0] / 2 + {pair}[1] / 2)"
+
+
+def _spread_sql(value: str, centre: str) -> str:
+    return f"greatest({_MAD_TO_SIGMA} * {_median_sql(f'abs({value} - {centre})')}, {MIN_SPREAD})"
+
+
+def _tails_sql(value: str) -> str:
+    tails = f"array({SETTING_SHARE}, {1 - SETTING_SHARE})"
+    return f"percentile_approx({value}, {tails}, {_QUANTILE_ACCURACY})"
+
+
+def _over_sql(keys: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)})"

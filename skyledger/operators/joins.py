@@ -77,6 +77,12 @@ def counted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], count
     return _sliced_join(facts.withColumn("_n_slices", n_slices), lookup, keys, "left")
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that are too large for one task, and all others. Nothing is shuffled."""
+    hot = F.broadcast(hot_keys(estimated_counts(rows, keys), keys).select(*keys))
+    return tuple(join_null_safe(rows, hot, keys, how) for how in ("left_semi", "left_anti"))
+
+
 def _sliced_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each key's facts over its ``_n_slices``, null being one, and copy its lookup rows."""
     n_slices = "coalesce(_n_slices, 1)"

@@ -49,6 +49,9 @@ def rank_within(
         (rows_through_run - F.expr("_length + _first_slot - 1")).alias("_offset"),
         F.sum("_length").over(group).alias("_group_size"),
     )
+    if not keys:
+        # One row per partition. Spark would see how few that is only after shuffling both sides.
+        offsets = F.broadcast(offsets)
     added = [f"_slot + _offset AS {rank}", *([f"_group_size AS {size}"] if size else [])]
     numbered = join_null_safe(placed, offsets, ["_part", *keys], "inner")
     return numbered.selectExpr(*map(quoted, rows.columns), *added)
