@@ -15,6 +15,7 @@ from skyledger.operators.frames import union_all
 from skyledger.operators.keys import aggregate
 from skyledger.operators.staging import checkpoint, scratch_folder
 from skyledger.plans import tables
+from skyledger.plans.bronze import read_observations
 from skyledger.plans.catalogue_run import refresh_silver
 from skyledger.plans.config import Rules
 from skyledger.plans.deliveries import append_delivery
@@ -66,7 +67,8 @@ def named_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = NamedWarehouse(spark, scratch_folder(spark, "warehouse"), prefix)
     counts = []
     for run_no, release in enumerate([newest_release(inputs.archive), inputs.spectra], 1):
-        _run(warehouse, inputs.table("observations"), release)
+        observations = inputs.table("observations") if run_no == 1 else read_observations(warehouse)
+        _run(warehouse, observations, release)
         by_source = reconcile_layers(warehouse)
         counts.append(checkpoint(by_source.selectExpr(f"{run_no} AS run_no", "*")))
     log.info("Named tables: %s", ", ".join(map(warehouse.sql_name, warehouse.tables())))

@@ -90,3 +90,13 @@ def test_three_runs_on_one_export_shuffle_it_once(spark, folder, as_if_large):
     with shuffles_per_write(spark, "flux_peak") as shuffles:
         runs.saved_run_reports(spark, folder)
     assert shuffles == [1, 0, 0, 0, 0, 0, 0]
+
+
+def test_named_layers_are_saved_twice_with_one_shuffle(spark, folder, as_if_large):
+    with shuffles_per_write(spark, "flux_peak") as shuffles:
+        counts = runs.named_tables_sql(spark, folder)
+    assert shuffles == [1, 0, 0, 0, 0, 0]
+    assert tuples(counts.filter("run_no = 2")) == [
+        (2, "A", 46, 46, 46, 1, 1, 46),
+        (2, None, 1, 1, 1, 0, 0, 0),
+    ]
