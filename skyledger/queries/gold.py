@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalogue.gold import enrich, project_outcomes
 from skyledger.catalogue.matches import SourceMatcher, closest_matches, match_within
-from skyledger.catalogue.observations import MULTIPLICITY, summarise_sources
+from skyledger.catalogue.observations import MULTIPLICITY, flag_observations, summarise_sources
 from skyledger.catalogue.spectra import type_spectra
 from skyledger.operators.frames import literal_frame
 from skyledger.operators.quality import QualityGateError
 from skyledger.operators.staging import checkpoint
 from skyledger.plans import gold, tables
+from skyledger.plans.bronze import read_observations
 from skyledger.plans.config import Rules
 from skyledger.plans.silver import SilverStage
-from skyledger.queries.inputs import Inputs, fresh_warehouse
+from skyledger.queries.inputs import Inputs, fresh_warehouse, land_by_source
 from skyledger.reports import redshifts as reports
 from skyledger.reports import release_history
 from skyledger.sources.warehouse import Warehouse
@@ -158,14 +159,22 @@ def source_redshift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_history.source_redshift_history(inputs.series(), inputs.sources())
 
 
-def publish_each(spark: SparkSession, inputs: Inputs, *releases: DataFrame) -> Warehouse:
-    """A warehouse with one gold snapshot for each set of primary spectra, in the order given."""
-    sources = checkpoint(summarise_sources(inputs.flagged, "position", *MULTIPLICITY))
+def publish_each(
+    spark: SparkSession, inputs: Inputs, *releases: DataFrame, through_bronze: bool = False
+) -> Warehouse:
+    """A warehouse with one gold snapshot for each set of primary spectra, in the order given.
+
+    ``through_bronze`` saves the raw observations first, for these and later runs to start from.
+    """
+    warehouse, flagged = fresh_warehouse(spark), inputs.flagged
+    if through_bronze:
+        land_by_source(warehouse, inputs.table("observations"))
+        flagged = flag_observations(read_observations(warehouse))
+    sources = checkpoint(summarise_sources(flagged, "position", *MULTIPLICITY))
     matcher = SourceMatcher(sources.drop(*MULTIPLICITY))
     multiplicity = sources.select("id_new", *MULTIPLICITY)
-    warehouse = fresh_warehouse(spark)
     for primaries in releases:
         gold.GoldStage(warehouse).publish(
-            inputs.flagged, matcher.match(primaries), multiplicity, ["observations", "spectra"]
+            flagged, matcher.match(primaries), multiplicity, ["observations", "spectra"]
         )
     return warehouse

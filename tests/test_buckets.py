@@ -8,7 +8,8 @@ import pytest
 
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.slots import SLOT, has_slots, slot_join, with_slots, without_slots
-from skyledger.queries import runs
+from skyledger.queries import gold, runs
+from skyledger.queries.inputs import Inputs
 from skyledger.sources import warehouse as storage
 from skyledger.sources.warehouse import Warehouse
 from tests.large_tables import count_shuffles, shuffles_per_write
@@ -100,3 +101,11 @@ def test_named_layers_are_saved_twice_with_one_shuffle(spark, folder, as_if_larg
         (2, "A", 46, 46, 46, 1, 1, 46),
         (2, None, 1, 1, 1, 0, 0, 0),
     ]
+
+
+def test_gold_from_saved_bronze_does_not_move_the_observations(spark, folder, as_if_large):
+    inputs = Inputs(spark, folder)
+    with shuffles_per_write(spark, "flux_peak") as shuffles:
+        warehouse = gold.publish_each(spark, inputs, inputs.primaries, through_bronze=True)
+    assert shuffles == [1, 0]
+    assert tuples(warehouse.read("gold.observations")) == tuples(gold.gold_first_run(spark, folder))
