@@ -77,9 +77,9 @@ def gate_halts_gold(
     spark: SparkSession, data_dir: str, thresholds_pct: Sequence[int] = (90, 99)
 ) -> DataFrame:
     """What storage holds after a run at each gate threshold: a failed one leaves gold as it was."""
-    inputs = Inputs(spark, data_dir)
-    observations, spectra = inputs.table("observations"), inputs.table("spectra")
-    warehouse = fresh_warehouse(spark)
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    land_by_source(warehouse, inputs.table("observations"))
+    observations, spectra = read_observations(warehouse), inputs.table("spectra")
     states = []
     for run_no, threshold_pct in enumerate(thresholds_pct, 1):
         gate_passed = True

@@ -109,3 +109,10 @@ def test_gold_from_saved_bronze_does_not_move_the_observations(spark, folder, as
         warehouse = gold.publish_each(spark, inputs, inputs.primaries, through_bronze=True)
     assert shuffles == [1, 0]
     assert tuples(warehouse.read("gold.observations")) == tuples(gold.gold_first_run(spark, folder))
+
+
+def test_runs_at_two_gate_thresholds_share_one_shuffle(spark, folder, as_if_large):
+    with shuffles_per_write(spark, "flux_peak") as shuffles:
+        states = gold.gate_halts_gold(spark, folder, (90, 101))
+    assert shuffles == [1, 0, 0, 0]
+    assert tuples(states) == [(1, 90, True, 1, 1, 1, 47), (2, 101, False, 2, 1, 1, 47)]
